@@ -98,3 +98,55 @@ def sanitize_counts(turnout: DataFrame) -> DataFrame:
         F.coalesce(cast, rebuilt).alias("cast_votes"),
         cast.isNull().alias("cast_rebuilt"),
     )
+
+
+# Reference SQL (DuckDB) of the cleaned tables, the common prefix of the
+# tally queries' reference SQL: registered contests, copies once, negative
+# counts NULL, NULL or negative votes dropped, text keys added.
+CLEAN_TALLIES_SQL = """
+WITH reg AS (SELECT slug, contest AS contest_name, scope_level, contest_order FROM contest_registry),
+t0 AS (SELECT DISTINCT * FROM mesa_turnout WHERE contest IN (SELECT slug FROM reg)),
+tc AS (
+  SELECT round, dept, contest, prov, sec, loc, venue, table_id, prov_name, muni_name, loc_name, venue_name,
+         CAST(loc AS VARCHAR) || '.' || CAST(venue AS VARCHAR) AS venue_id,
+         CAST(CAST(dept AS BIGINT) * 10000 + prov * 100 + sec AS VARCHAR) AS muni_id,
+         CASE WHEN registered >= 0 THEN registered END AS registered,
+         CASE WHEN valid_reported >= 0 THEN valid_reported END AS valid_reported,
+         CASE WHEN blank_votes >= 0 THEN blank_votes END AS blank_votes,
+         CASE WHEN null_votes >= 0 THEN null_votes END AS null_votes,
+         CASE WHEN cast_votes >= 0 THEN cast_votes END AS cast_votes
+  FROM t0),
+v0 AS (SELECT DISTINCT * FROM mesa_votes WHERE contest IN (SELECT slug FROM reg)),
+vc AS (
+  SELECT round, dept, contest, table_id, party, ballot_pos, votes,
+         CAST(loc AS VARCHAR) || '.' || CAST(venue AS VARCHAR) AS venue_id,
+         CAST(CAST(dept AS BIGINT) * 10000 + prov * 100 + sec AS VARCHAR) AS muni_id
+  FROM v0 WHERE votes >= 0),
+pos AS (SELECT round, dept, contest, party, min(ballot_pos) AS ballot_pos FROM vc GROUP BY ALL),
+vt AS (
+  SELECT round, dept, contest, venue_id, min(muni_id) AS muni_id, min(venue_name) AS venue_name,
+         min(loc_name) AS loc_name, min(muni_name) AS muni_name,
+         CAST(coalesce(sum(registered), 0) AS BIGINT) AS registered,
+         CAST(coalesce(sum(valid_reported), 0) AS BIGINT) AS valid_reported,
+         CAST(coalesce(sum(blank_votes), 0) AS BIGINT) AS blank_votes,
+         CAST(coalesce(sum(null_votes), 0) AS BIGINT) AS null_votes,
+         CAST(coalesce(sum(cast_votes), 0) AS BIGINT) AS cast_votes,
+         CAST(count(*) AS BIGINT) AS polling_tables
+  FROM tc GROUP BY ALL),
+vv AS (SELECT round, dept, contest, venue_id, CAST(sum(votes) AS BIGINT) AS valid_votes FROM vc GROUP BY ALL),
+vp AS (SELECT round, dept, contest, venue_id, party, CAST(sum(votes) AS BIGINT) AS votes FROM vc GROUP BY ALL),
+sv AS (
+  SELECT vc.*, CASE WHEN reg.scope_level = 'municipio' THEN muni_id ELSE CAST(dept AS VARCHAR) END AS scope_id
+  FROM vc JOIN reg ON vc.contest = reg.slug),
+sp AS (SELECT round, dept, contest, scope_id, party, CAST(sum(votes) AS BIGINT) AS votes FROM sv GROUP BY ALL),
+sw AS (
+  SELECT round, dept, contest, scope_id, winner, winner_votes, valid_votes,
+         winner_votes / valid_votes AS winner_share
+  FROM (
+    SELECT sp.*, sum(sp.votes) OVER (PARTITION BY sp.round, sp.dept, sp.contest, sp.scope_id) AS valid_votes,
+           sp.party AS winner, sp.votes AS winner_votes,
+           row_number() OVER (PARTITION BY sp.round, sp.dept, sp.contest, sp.scope_id
+                              ORDER BY sp.votes DESC, pos.ballot_pos, sp.party) AS rn
+    FROM sp JOIN pos USING (round, dept, contest, party))
+  WHERE rn = 1 AND valid_votes > 0)
+"""

@@ -79,3 +79,42 @@ def good_downloads(downloads: DataFrame) -> DataFrame:
     return decode_payloads(downloads).filter(F.col("status") == "ok").select(
         "download_id", "round", "dept", "feed_id", "as_of"
     )
+
+
+# Reference SQL (DuckDB) of the download queries; the session time zone plays no part.
+DECODED_DOWNLOADS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM tally_downloads),
+p AS (
+  SELECT *,
+    CASE WHEN regexp_matches(fecha, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$')
+         THEN TRY_CAST(fecha AS TIMESTAMP)
+         WHEN regexp_matches(fecha, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:?\\d{2})$')
+         THEN TRY_CAST(fecha AS TIMESTAMPTZ) AT TIME ZONE 'UTC' - INTERVAL 4 HOUR
+    END AS stamped
+  FROM d)
+"""
+
+DECODE_PAYLOADS_SQL = DECODED_DOWNLOADS_SQL + """
+SELECT download_id, round, dept, feed_id,
+       CASE WHEN error IS NOT NULL THEN 'error'
+            WHEN archivo_len IS NULL AND data_archivo_len IS NULL THEN 'no_workbook' ELSE 'ok' END AS status,
+       CASE WHEN archivo_len IS NOT NULL THEN 'archivo' WHEN data_archivo_len IS NOT NULL THEN 'data.archivo' END
+         AS workbook_at,
+       coalesce(stamped, landed_at - INTERVAL 4 HOUR) AS as_of,
+       CASE WHEN stamped IS NOT NULL THEN 'fecha' ELSE 'landed' END AS as_of_source
+FROM p
+"""
+
+REFRESH_TALLY_SNAPSHOTS_SQL = DECODED_DOWNLOADS_SQL + """
+, g AS (
+  SELECT *, coalesce(stamped, landed_at - INTERVAL 4 HOUR) AS as_of,
+         error IS NULL AND (archivo_len IS NOT NULL OR data_archivo_len IS NOT NULL) AS good
+  FROM p),
+r AS (SELECT *, row_number() OVER (PARTITION BY round, dept, feed_id ORDER BY as_of DESC, download_id DESC) AS rn
+      FROM g WHERE good),
+c AS (SELECT round, dept, feed_id, count(*) FILTER (WHERE good) AS n_good, count(*) FILTER (WHERE NOT good) AS n_bad
+      FROM g GROUP BY ALL)
+SELECT r.round, r.dept, r.feed_id, r.download_id, r.as_of,
+       CAST(c.n_good - 1 AS BIGINT) AS superseded, CAST(c.n_bad AS BIGINT) AS failed
+FROM r JOIN c USING (round, dept, feed_id) WHERE rn = 1
+"""

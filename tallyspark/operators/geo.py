@@ -175,3 +175,31 @@ def filter_department(muni_layer: DataFrame, dept: int = 8) -> DataFrame:
         .when(by_code, F.lit("code"))
     )
     return muni_layer.filter(by_field | by_code).select("feature_id", code.alias("muni_id"), matched.alias("matched_by"))
+
+
+# Reference SQL (DuckDB) of the point queries.
+VENUE_POINTS_SQL = """
+SELECT venue_id, arg_min(x, feature_id) AS x, arg_min(y, feature_id) AS y FROM (
+  SELECT feature_id, CAST(id_loc AS VARCHAR) || '.' || CAST(reci AS VARCHAR) AS venue_id,
+         TRY_CAST(json_extract(geometry, '$.coordinates[0]') AS DOUBLE) AS x,
+         TRY_CAST(json_extract(geometry, '$.coordinates[1]') AS DOUBLE) AS y,
+         json_extract_string(geometry, '$.type') AS kind
+  FROM venue_layer)
+WHERE kind = 'Point' AND isfinite(x) AND isfinite(y) GROUP BY venue_id
+"""
+
+MAPPABLE_VENUES_SQL = """
+WITH f AS (
+  SELECT id_loc, reci, count(*) AS features,
+         count(*) FILTER (WHERE json_extract_string(geometry, '$.type') = 'Point'
+                          AND isfinite(TRY_CAST(json_extract(geometry, '$.coordinates[0]') AS DOUBLE))
+                          AND isfinite(TRY_CAST(json_extract(geometry, '$.coordinates[1]') AS DOUBLE))) AS usable
+  FROM venue_layer GROUP BY ALL),
+v AS (SELECT DISTINCT dept, loc, venue FROM mesa_turnout)
+SELECT dept, CAST(loc AS VARCHAR) || '.' || CAST(venue AS VARCHAR) AS venue_id,
+       coalesce(usable, 0) > 0 AS mappable,
+       CASE WHEN coalesce(usable, 0) > 0 THEN 'ok' WHEN coalesce(features, 0) = 0 THEN 'no_feature'
+            ELSE 'no_coordinates' END AS reason,
+       CAST(coalesce(features, 0) AS BIGINT) AS features
+FROM v LEFT JOIN f ON f.id_loc = v.loc AND f.reci = v.venue
+"""

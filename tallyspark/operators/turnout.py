@@ -124,3 +124,66 @@ def turnout_by_level(turnout: DataFrame, votes: DataFrame) -> DataFrame:
         _sum0("registered"), _sum0("cast_votes"), F.coalesce(F.sum("table_valid"), F.lit(0)).cast("long").alias("valid_votes")
     )
     return agg.withColumn("participation", ratio("cast_votes", "registered"))
+
+
+# Reference SQL (DuckDB) of the turnout queries, after the cleaned-table prefix.
+VENUE_TURNOUT_SQL = """
+SELECT round, dept, contest, venue_id, muni_id, venue_name, loc_name, registered, valid_reported,
+       blank_votes, null_votes, cast_votes, polling_tables
+FROM vt
+"""
+
+RECONCILE_VALID_SQL = """
+SELECT round, dept, contest, venue_id, valid_reported, coalesce(vv.valid_votes, 0) AS valid_votes, cast_votes,
+       CASE WHEN cast_votes = 0 THEN 0.0 ELSE coalesce(vv.valid_votes, 0) / cast_votes END AS valid_rate,
+       coalesce(vv.valid_votes, 0) <> valid_reported AS mismatch
+FROM vt LEFT JOIN vv USING (round, dept, contest, venue_id)
+"""
+
+ATTACH_SCOPE_SQL = """
+SELECT round, dept, contest, venue_id, reg.scope_level,
+       CASE WHEN reg.scope_level = 'municipio' THEN muni_id ELSE CAST(dept AS VARCHAR) END AS scope_id
+FROM vt JOIN reg ON vt.contest = reg.slug
+"""
+
+SCOPE_TURNOUT_SQL = """
+SELECT round, dept, contest, scope_id,
+       CAST(sum(registered) AS BIGINT) AS registered, CAST(sum(valid_votes) AS BIGINT) AS valid_votes,
+       CAST(sum(blank_votes) AS BIGINT) AS blank_votes, CAST(sum(null_votes) AS BIGINT) AS null_votes,
+       CAST(sum(cast_votes) AS BIGINT) AS cast_votes,
+       CASE WHEN sum(cast_votes) = 0 THEN 0.0 ELSE sum(valid_votes) / sum(cast_votes) END AS valid_rate
+FROM (
+  SELECT vt.*, coalesce(vv.valid_votes, 0) AS valid_votes,
+         CASE WHEN reg.scope_level = 'municipio' THEN vt.muni_id ELSE CAST(vt.dept AS VARCHAR) END AS scope_id
+  FROM vt LEFT JOIN vv USING (round, dept, contest, venue_id) JOIN reg ON vt.contest = reg.slug)
+GROUP BY ALL
+"""
+
+BALLOT_RATES_SQL = """
+SELECT round, dept, contest, venue_id,
+       CASE WHEN base = 0 THEN 0.0 ELSE blank_votes / base END AS blank_rate,
+       CASE WHEN base = 0 THEN 0.0 ELSE null_votes / base END AS null_rate,
+       CASE WHEN base = 0 THEN 0.0 ELSE 1 - valid_votes / base END AS invalid_rate
+FROM (
+  SELECT vt.*, coalesce(vv.valid_votes, 0) AS valid_votes,
+         CASE WHEN cast_votes = 0 THEN coalesce(vv.valid_votes, 0) + blank_votes + null_votes ELSE cast_votes END AS base
+  FROM vt LEFT JOIN vv USING (round, dept, contest, venue_id))
+"""
+
+TURNOUT_BY_LEVEL_SQL = """
+, tv AS (SELECT round, dept, contest, table_id, sum(votes) AS tvalid FROM vc GROUP BY ALL),
+tt AS (SELECT tc.*, tv.tvalid FROM tc LEFT JOIN tv USING (round, dept, contest, table_id)),
+units AS (
+  SELECT round, dept, contest, 'venue' AS level, venue_id AS unit_id, registered, cast_votes, tvalid FROM tt
+  UNION ALL SELECT round, dept, contest, 'municipality', muni_id, registered, cast_votes, tvalid FROM tt
+  UNION ALL SELECT round, dept, contest, 'province', CAST(CAST(dept AS BIGINT) * 100 + prov AS VARCHAR),
+                   registered, cast_votes, tvalid FROM tt
+  UNION ALL SELECT round, dept, contest, 'department', CAST(dept AS VARCHAR), registered, cast_votes, tvalid FROM tt)
+SELECT round, dept, contest, level, unit_id,
+       CAST(coalesce(sum(registered), 0) AS BIGINT) AS registered,
+       CAST(coalesce(sum(cast_votes), 0) AS BIGINT) AS cast_votes,
+       CAST(coalesce(sum(tvalid), 0) AS BIGINT) AS valid_votes,
+       CASE WHEN coalesce(sum(registered), 0) = 0 THEN 0.0 ELSE coalesce(sum(cast_votes), 0) / sum(registered) END
+         AS participation
+FROM units GROUP BY ALL
+"""

@@ -164,3 +164,77 @@ def canonical_party_votes(votes: DataFrame) -> DataFrame:
     return df.groupBy(*K, "table_id", "party_key").agg(
         F.sum("votes").cast("long").alias("votes"), F.countDistinct("party").alias("labels")
     )
+
+
+# Reference SQL (DuckDB) of the vote queries, after the cleaned-table prefix.
+PARTY_VOTES_SQL = """
+, units AS (
+  SELECT round, dept, contest, 'venue' AS level, venue_id AS unit_id, party, votes FROM vc
+  UNION ALL SELECT round, dept, contest, 'municipality', muni_id, party, votes FROM vc
+  UNION ALL SELECT round, dept, contest, 'department', CAST(dept AS VARCHAR), party, votes FROM vc),
+up AS (SELECT round, dept, contest, level, unit_id, party, sum(votes) AS votes FROM units GROUP BY ALL)
+SELECT round, dept, contest, level, unit_id, party, CAST(votes AS BIGINT) AS votes,
+       CAST(sum(votes) OVER (PARTITION BY round, dept, contest, level, unit_id) AS BIGINT) AS unit_valid
+FROM up
+"""
+
+VOTE_SHARES_SQL = """
+, units AS (
+  SELECT round, dept, contest, 'venue' AS level, venue_id AS unit_id, party, votes FROM sv
+  UNION ALL SELECT round, dept, contest, 'scope', scope_id, party, votes FROM sv),
+up AS (SELECT round, dept, contest, level, unit_id, party, sum(votes) AS votes FROM units GROUP BY ALL),
+ut AS (SELECT *, sum(votes) OVER (PARTITION BY round, dept, contest, level, unit_id) AS total FROM up)
+SELECT round, dept, contest, level, unit_id, party, CAST(votes AS BIGINT) AS votes, votes / total AS share
+FROM ut WHERE total > 0
+"""
+
+SPARSE_SHARES_SQL = """
+, units AS (
+  SELECT round, dept, contest, 'venue' AS level, venue_id AS unit_id, party, votes FROM sv
+  UNION ALL SELECT round, dept, contest, 'scope', scope_id, party, votes FROM sv),
+up AS (SELECT round, dept, contest, level, unit_id, party, sum(votes) AS votes FROM units GROUP BY ALL),
+ut AS (SELECT *, sum(votes) OVER (PARTITION BY round, dept, contest, level, unit_id) AS total FROM up)
+SELECT round, dept, contest, level, unit_id, party,
+       CAST((20000 * votes + total) // (2 * total) AS DOUBLE) / 10000 AS share
+FROM ut WHERE total > 0 AND votes > 0
+"""
+
+SCOPE_WINNERS_SQL = """
+SELECT round, dept, contest, scope_id, winner, CAST(winner_votes AS BIGINT) AS winner_votes,
+       CAST(valid_votes AS BIGINT) AS valid_votes, winner_share
+FROM sw
+"""
+
+VENUE_WINNERS_SQL = """
+, ranked AS (
+  SELECT vp.*, sum(vp.votes) OVER (PARTITION BY vp.round, vp.dept, vp.contest, vp.venue_id) AS total,
+         row_number() OVER (PARTITION BY vp.round, vp.dept, vp.contest, vp.venue_id
+                            ORDER BY vp.votes DESC, pos.ballot_pos, vp.party) AS rn
+  FROM vp JOIN pos USING (round, dept, contest, party))
+SELECT round, dept, contest, venue_id,
+       CASE WHEN total > 0 THEN party END AS winner,
+       CASE WHEN total > 0 THEN votes END AS winner_votes,
+       CAST(total AS BIGINT) AS valid_votes
+FROM ranked WHERE rn = 1
+"""
+
+WINNER_SHARE_BY_VENUE_SQL = """
+, venues AS (SELECT round, dept, contest, venue_id, min(scope_id) AS scope_id, sum(votes) AS total FROM sv GROUP BY ALL)
+SELECT venues.round, venues.dept, venues.contest, venues.venue_id, venues.scope_id, sw.winner AS scope_winner,
+       coalesce(vp.votes, 0) / venues.total AS scope_winner_share
+FROM venues JOIN sw USING (round, dept, contest, scope_id)
+LEFT JOIN vp ON vp.round = venues.round AND vp.dept = venues.dept AND vp.contest = venues.contest
+           AND vp.venue_id = venues.venue_id AND vp.party = sw.winner
+WHERE venues.total > 0
+"""
+
+CANONICAL_PARTY_VOTES_SQL = """
+, v1 AS (SELECT DISTINCT * FROM mesa_votes),
+keyed AS (
+  SELECT round, dept, contest, table_id, party, votes,
+         upper(trim(regexp_replace(strip_accents(party), '\\s+', ' ', 'g'))) AS party_key
+  FROM v1 WHERE votes >= 0)
+SELECT round, dept, contest, table_id, party_key, CAST(sum(votes) AS BIGINT) AS votes,
+       CAST(count(DISTINCT party) AS BIGINT) AS labels
+FROM keyed WHERE party_key <> '' GROUP BY ALL
+"""

@@ -182,3 +182,40 @@ def carry_coordinates(runoff_venues: DataFrame, round1_results: DataFrame) -> Da
     return runoff_venues.select("dept", "venue_id").distinct().join(published, ["dept", "venue_id"], "left").select(
         "dept", "venue_id", "x", "y", F.coalesce("matched", F.lit(False)).alias("matched")
     )
+
+
+# Reference SQL (DuckDB) of the published results, after the cleaned-table prefix.
+VENUE_RESULTS_SQL = """
+, pts AS (
+  SELECT venue_id, arg_min(x, feature_id) AS x, arg_min(y, feature_id) AS y FROM (
+    SELECT feature_id, CAST(id_loc AS VARCHAR) || '.' || CAST(reci AS VARCHAR) AS venue_id,
+           TRY_CAST(json_extract(geometry, '$.coordinates[0]') AS DOUBLE) AS x,
+           TRY_CAST(json_extract(geometry, '$.coordinates[1]') AS DOUBLE) AS y,
+           json_extract_string(geometry, '$.type') AS kind
+    FROM venue_layer)
+  WHERE kind = 'Point' AND isfinite(x) AND isfinite(y) GROUP BY venue_id),
+venues AS (SELECT round, dept, contest, venue_id, min(scope_id) AS scope_id FROM sv GROUP BY ALL),
+ws AS (
+  SELECT venues.round, venues.dept, venues.contest, venues.venue_id, coalesce(vp.votes, 0) AS wv
+  FROM venues JOIN sw USING (round, dept, contest, scope_id)
+  LEFT JOIN vp ON vp.round = venues.round AND vp.dept = venues.dept AND vp.contest = venues.contest
+             AND vp.venue_id = venues.venue_id AND vp.party = sw.winner)
+SELECT vt.round, vt.dept, vt.contest, vt.venue_id, vt.muni_id, vt.venue_name, vt.registered, vt.cast_votes,
+       vv.valid_votes, vt.blank_votes, vt.null_votes,
+       CASE WHEN vt.cast_votes = 0 THEN 0.0 ELSE vv.valid_votes / vt.cast_votes END AS valid_rate,
+       coalesce(ws.wv, 0) / vv.valid_votes AS scope_winner_share, pts.x, pts.y
+FROM vt JOIN vv USING (round, dept, contest, venue_id)
+JOIN pts USING (venue_id)
+LEFT JOIN ws USING (round, dept, contest, venue_id)
+WHERE vv.valid_votes > 0
+"""
+
+MUNICIPALITY_DIM_SQL = """
+, named AS (
+  SELECT round, dept, muni_id, arg_min(muni_name, (contest_order, muni_name)) AS muni_name
+  FROM tc JOIN reg ON tc.contest = reg.slug WHERE muni_name IS NOT NULL GROUP BY ALL),
+munis AS (SELECT DISTINCT round, dept, muni_id FROM tc),
+voted AS (SELECT DISTINCT round, dept, muni_id FROM vc WHERE votes > 0)
+SELECT munis.round, munis.dept, munis.muni_id, named.muni_name, voted.muni_id IS NOT NULL AS has_results
+FROM munis LEFT JOIN named USING (round, dept, muni_id) LEFT JOIN voted USING (round, dept, muni_id)
+"""
