@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import venue_id
 from tallyspark.operators import clean, downloads, geo, history, integrity, ranking, runoff, territory, turnout, votes
-from tallyspark.plans import governor, results
+from tallyspark import streaming
+from tallyspark.plans import governor, maps, publish, results
+from tallyspark.session import run_dir
+from tallyspark.sinks import parquet as parquet_sink
+from tallyspark.sinks import tallies as tally_sink
 from tallyspark.sources import sheets
 from tallyspark.sources.tables import Tables
 
@@ -447,3 +451,215 @@ def filter_drilldown(
     gov = r1.filter(F.col("contest") == GOVERNOR)
     rollup = territory.territory_rollup(gov, shares)
     return territory.filter_drilldown(rollup, t.muni_layer, dept, level, prov, muni)
+
+
+# Publications and stores. Each writes into ``out``, or into a new folder under
+# the session's shared folder when ``out`` is not given.
+
+
+def _out(spark: SparkSession, name: str, out: str | None) -> str:
+    return out or run_dir(spark, name)
+
+
+def publish_round_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    tc, tally = _clean(t)
+    pub = publish.publish_round_results(
+        spark,
+        _out(spark, "round-results", out),
+        tc,
+        tally,
+        geo.venue_points(t.venue_layer),
+        t.contests,
+        t.departments,
+        t.downloads,
+    )
+    return pub.rows
+
+
+def publish_governor_view(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    tc, tally = _clean(t)
+    pub = publish.publish_governor_view(
+        spark,
+        _out(spark, "governor-view", out),
+        governor.governor_rows(tc),
+        governor.governor_rows(tally),
+        geo.venue_points(t.venue_layer),
+        t.departments,
+    )
+    return pub.rows
+
+
+def publish_runoff_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    tc, tally = _clean(t)
+    pub = publish.publish_runoff_results(
+        spark,
+        _out(spark, "runoff-results", out),
+        tc,
+        tally,
+        geo.venue_points(t.venue_layer),
+        t.contests,
+        t.departments,
+        t.downloads,
+    )
+    return pub.rows
+
+
+def write_keyed_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publishes round-1 venue results per contest and governor documents per department; lists the documents."""
+    t = _tables(spark, root)
+    base = _out(spark, "keyed-json", out)
+    tc, tally = _clean(t)
+    points = geo.venue_points(t.venue_layer)
+    publish.publish_round_results(spark, f"{base}/round1", tc, tally, points, t.contests, t.departments, t.downloads)
+    publish.publish_governor_view(
+        spark, f"{base}/governor", governor.governor_rows(tc), governor.governor_rows(tally), points, t.departments
+    )
+    doc = F.regexp_extract(F.input_file_name(), r"/((contest|dept)=[^/]+)/[^/]+$", 1)
+    listed = [
+        spark.read.text(f"{base}/{folder}").select(F.lit(name).alias("publication"), doc.alias("document"))
+        for name, folder in (("round1", "round1/resultados"), ("governor", "governor/departamentos"))
+    ]
+    written = listed[0].unionByName(listed[1])
+    return written.groupBy("publication", "document").agg(F.count(F.lit(1)).alias("keys"))
+
+
+def write_tallies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    tt = clean.distinct_turnout(t.turnout)
+    vv = clean.distinct_votes(t.votes)
+    return tally_sink.write_tallies(tt, vv, t.departments, _out(spark, "tallies", out))
+
+
+def mock_runoff_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the stand-in round-2 tallies as turnout and wide vote files; returns the files written."""
+    t = _tables(spark, root)
+    tg, vg = _governor_tables(t)
+    split = runoff.reallocate_runoff(tg, vg, t.departments)
+    admin = tg.select("dept", "table_id", *[c for c in clean.ADMIN if c != "table_id"], "valid_real", "cast_real")
+    r2_turnout = split.join(admin, ["dept", "table_id"], "inner").select(
+        F.lit(2).alias("round"),
+        "dept",
+        F.lit(GOVERNOR).alias("contest"),
+        *clean.ADMIN,
+        "registered",
+        "valid_reported",
+        "blank_votes",
+        "null_votes",
+        "cast_votes",
+        "valid_real",
+        "cast_real",
+    )
+    rows = runoff.reallocation_rows(split)
+    pos = rows.join(split.select("dept", "table_id", "first_party"), ["dept", "table_id"]).select(
+        "dept", "table_id", "party", F.when(F.col("party") == F.col("first_party"), 1).otherwise(2).alias("ballot_pos"), "votes"
+    )
+    r2_votes = pos.join(admin.select("dept", "table_id", *[c for c in clean.ADMIN if c != "table_id"]), ["dept", "table_id"]).select(
+        F.lit(2).alias("round"), "dept", F.lit(GOVERNOR).alias("contest"), *clean.ADMIN, "party", "ballot_pos", "votes"
+    )
+    return tally_sink.write_tallies(r2_turnout, r2_votes, t.departments, _out(spark, "mock-runoff", out))
+
+
+def load_geo_layers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    base = _out(spark, "geo-layers", out)
+    points = geo.layer_points(t.venue_layer)
+    parquet_sink.write_table(points, f"{base}/recintos")
+    parquet_sink.write_table(geo.read_geo_features(t.muni_layer), f"{base}/municipios")
+    return spark.read.parquet(f"{base}/recintos")
+
+
+def load_past_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    base = _out(spark, "past-results", out)
+    flat = history.flatten_catalog(t.catalog)
+    parquet_sink.write_table(flat, f"{base}/catalogo")
+    parquet_sink.write_table(history.read_historical(t.history_lines), f"{base}/archivos")
+    long = history.past_results(t.history_lines, flat)
+    parquet_sink.write_partitions(long, f"{base}/resultados", ["year", "subprocess"])
+    return spark.read.parquet(f"{base}/resultados").select(
+        "file_id", "line_no", "option", "votes", "dept_code", "muni_code", "year", "subprocess"
+    )
+
+
+def write_parquet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    base = _out(spark, "past-results-store", out)
+    long = history.past_results(t.history_lines, history.flatten_catalog(t.catalog))
+    parquet_sink.write_partitions(long, base, ["year", "subprocess"])
+    return history.partition_report(spark.read.parquet(base))
+
+
+# Streams over the landed tables
+
+
+def stream_tally_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    refresh_store = streaming.RefreshStore(_out(spark, "tally-refresh", store))
+    return streaming.stream_tally_refresh(
+        spark, t.root, t.downloads.schema, refresh_store, glob="tally_downloads.parquet"
+    )
+
+
+def stream_live_turnout(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    refresh_store = streaming.RefreshStore(_out(spark, "live-turnout", store))
+    return streaming.stream_live_turnout(
+        spark,
+        t.root,
+        t.downloads.schema,
+        t.root,
+        t.sheet_rows.schema,
+        t.contests,
+        refresh_store,
+        downloads_glob="tally_downloads.parquet",
+        sheets_glob="sheet_rows.parquet",
+    )
+
+
+# Map page views
+
+
+def _map_inputs(t: Tables):
+    tc, tally = _clean(t)
+    r1 = results.venue_results(tc, tally, geo.venue_points(t.venue_layer), t.contests).filter(F.col("round") == 1)
+    shares = votes.sparse_shares(tally, t.contests).filter(F.col("round") == 1)
+    return tc, tally, r1, shares
+
+
+def venue_features(
+    spark: SparkSession, root: str, dept: int = 8, contest: str = GOVERNOR, view: str = "municipality"
+) -> DataFrame:
+    t = _tables(spark, root)
+    _, tally, r1, shares = _map_inputs(t)
+    return maps.venue_features(
+        r1,
+        shares.filter(F.col("level") == "venue"),
+        votes.venue_winners(tally),
+        votes.scope_winners(tally, t.contests),
+        t.contests,
+        dept,
+        contest,
+        view,
+    )
+
+
+def territory_features(
+    spark: SparkSession, root: str, dept: int = 8, contest: str = GOVERNOR, view: str = "municipality"
+) -> DataFrame:
+    t = _tables(spark, root)
+    tc, tally, r1, shares = _map_inputs(t)
+    rollup = territory.territory_rollup(r1, shares.filter(F.col("level") == "venue"))
+    names = territory.attach_admin_names(t.muni_layer, t.turnout, t.departments)
+    summaries = results.scope_summary(tc, tally, t.contests, t.departments)
+    return maps.territory_features(t.muni_layer, names, summaries, shares, rollup, t.contests, dept, contest, view)
+
+
+def map_department_view(
+    spark: SparkSession, root: str, dept: int = 8, contest: str = GOVERNOR, view: str = "municipality"
+) -> DataFrame:
+    return maps.department_view(
+        venue_features(spark, root, dept, contest, view), territory_features(spark, root, dept, contest, view)
+    )
