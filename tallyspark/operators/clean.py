@@ -8,7 +8,7 @@ the map side before it reaches the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import muni_id, non_negative, venue_id
@@ -20,8 +20,76 @@ TURNOUT_KEY = K + ["table_id"]
 VOTES_KEY = K + ["table_id", "ballot_pos"]
 
 
+class ContestRegistry:
+    """The contest registry inlined as literal expressions.
+
+    The registry is a fixed-size dimension (a handful of contests), so it is
+    read once and turned into ``contest IN (...)`` filters, which Spark pushes
+    into the Parquet scans, and literal maps for scope level and order, which
+    need no join at all.
+    """
+
+    MAX_CONTESTS = 10_000
+
+    def __init__(self, contests: DataFrame):
+        rows = (
+            contests.select("contest", "slug", "scope_level", "sheet_title", "contest_order")
+            .limit(self.MAX_CONTESTS + 1)
+            .collect()
+        )
+        if len(rows) > self.MAX_CONTESTS:
+            raise ValueError(f"contest registry has more than {self.MAX_CONTESTS} rows")
+        self.rows = rows
+        self.slugs = sorted({r["slug"] for r in rows if r["slug"] is not None})
+
+    def _lookup(self, field: str, col: str | Column, cast: str) -> Column:
+        pairs = [(r["slug"], r[field]) for r in self.rows if r["slug"] is not None and r[field] is not None]
+        if not pairs:
+            return F.lit(None).cast(cast)
+        mapping = F.create_map(*[F.lit(v) for kv in pairs for v in kv])
+        key = F.col(col) if isinstance(col, str) else col
+        return F.try_element_at(mapping, key).cast(cast)
+
+    def registered(self, col: str = "contest") -> Column:
+        return F.col(col).isin(self.slugs) if self.slugs else F.lit(False)
+
+    def scope_level(self, col: str | Column = "contest") -> Column:
+        return self._lookup("scope_level", col, "string")
+
+    def contest_order(self, col: str | Column = "contest") -> Column:
+        return self._lookup("contest_order", col, "int")
+
+    def contest_name(self, col: str | Column = "contest") -> Column:
+        return self._lookup("contest", col, "string")
+
+    def slug_of_sheet(self, col: str | Column = "sheet") -> Column:
+        pairs = [(r["sheet_title"], r["slug"]) for r in self.rows if r["sheet_title"] is not None and r["slug"]]
+        if not pairs:
+            return F.lit(None).cast("string")
+        seen: dict = {}
+        for title, slug in pairs:
+            seen.setdefault(title, slug)
+        mapping = F.create_map(*[F.lit(v) for kv in seen.items() for v in kv])
+        return F.try_element_at(mapping, F.col(col) if isinstance(col, str) else col)
+
+
+_REGISTRIES: dict[int, tuple[DataFrame, ContestRegistry]] = {}
+
+
+def registry(contests: DataFrame | ContestRegistry) -> ContestRegistry:
+    """The inlined registry of a contest table, read once per DataFrame."""
+    if isinstance(contests, ContestRegistry):
+        return contests
+    hit = _REGISTRIES.get(id(contests))
+    if hit is not None and hit[0] is contests:
+        return hit[1]
+    reg = ContestRegistry(contests)
+    _REGISTRIES[id(contests)] = (contests, reg)
+    return reg
+
+
 def registry_slugs(contests: DataFrame) -> DataFrame:
-    """The registered contest slugs with their scope level and order, as a broadcastable dimension."""
+    """The registered contest slugs with their name, scope level, sheet title and order."""
     return contests.select(
         F.col("slug").alias("contest"),
         F.col("contest").alias("contest_name"),
@@ -31,14 +99,14 @@ def registry_slugs(contests: DataFrame) -> DataFrame:
     )
 
 
-def registered_only(df: DataFrame, contests: DataFrame) -> DataFrame:
-    """Rows whose ``contest`` is a registered slug (broadcast semi-join on a fixed-size registry)."""
-    return df.join(F.broadcast(registry_slugs(contests).select("contest")), "contest", "left_semi")
+def registered_only(df: DataFrame, contests: DataFrame | ContestRegistry) -> DataFrame:
+    """Rows whose ``contest`` is a registered slug; the filter reaches the scan as ``contest IN (...)``."""
+    return df.filter(registry(contests).registered())
 
 
 def with_keys(df: DataFrame) -> DataFrame:
     """Adds the text keys ``venue_id`` and ``muni_id``."""
-    return df.withColumn("venue_id", venue_id()).withColumn("muni_id", muni_id())
+    return df.withColumns({"venue_id": venue_id(), "muni_id": muni_id()})
 
 
 def distinct_turnout(turnout: DataFrame) -> DataFrame:
@@ -55,24 +123,31 @@ def clean_turnout(turnout: DataFrame, contests: DataFrame | None = None) -> Data
     """Turnout of registered contests, once per polling table, negative counts as NULL, with keys."""
     df = registered_only(turnout, contests) if contests is not None else turnout
     df = distinct_turnout(df)
-    df = df.select(*[c for c in df.columns if c not in COUNTS], *[non_negative(c).alias(c) for c in COUNTS])
-    return with_keys(df)
+    return df.select(
+        *[c for c in df.columns if c not in COUNTS],
+        *[non_negative(c).alias(c) for c in COUNTS],
+        venue_id().alias("venue_id"),
+        muni_id().alias("muni_id"),
+    )
 
 
 def counted_votes(votes: DataFrame, contests: DataFrame | None = None) -> DataFrame:
-    """Vote rows of registered contests, once each, without NULL or negative counts, with keys."""
+    """Vote rows of registered contests, once each, without NULL or negative counts, with keys.
+
+    Only the columns the roll-ups need are kept, so the scan reads no names.
+    """
     df = registered_only(votes, contests) if contests is not None else votes
-    df = distinct_votes(df).filter(F.col("votes") >= 0)
-    return with_keys(df)
+    df = distinct_votes(df.filter(F.col("votes") >= 0))
+    return df.select(
+        *K, "prov", "sec", "table_id", "party", "ballot_pos", "votes", venue_id().alias("venue_id"), muni_id().alias("muni_id")
+    )
 
 
-def with_scope(df: DataFrame, contests: DataFrame, muni_col: str = "muni_id") -> DataFrame:
+def with_scope(df: DataFrame, contests: DataFrame | ContestRegistry, muni_col: str = "muni_id") -> DataFrame:
     """Adds ``scope_level`` and ``scope_id``: the municipality for municipal contests, else the department."""
-    reg = F.broadcast(registry_slugs(contests).select("contest", "scope_level"))
-    return df.join(reg, "contest", "left").withColumn(
-        "scope_id",
-        F.when(F.col("scope_level") == "municipio", F.col(muni_col)).otherwise(F.col("dept").cast("string")),
-    )
+    level = registry(contests).scope_level()
+    scope = F.when(level == "municipio", F.col(muni_col)).otherwise(F.col("dept").cast("string"))
+    return df.withColumns({"scope_level": level, "scope_id": scope})
 
 
 def party_positions(votes: DataFrame) -> DataFrame:

@@ -85,11 +85,21 @@ def sparse_shares(tally: DataFrame, contests: DataFrame) -> DataFrame:
     )
 
 
+def with_file_positions(df: DataFrame) -> DataFrame:
+    """Replaces ``ballot_pos`` by the party's smallest position in its ``(round, dept, contest)`` file.
+
+    A window over the per-party rows of a file, so no join back is needed.
+    """
+    return df.withColumn("ballot_pos", F.min("ballot_pos").over(Window.partitionBy(*K, "party")))
+
+
 def scope_party_votes(tally: DataFrame, contests: DataFrame) -> DataFrame:
     """Votes per contest scope and party, with the party's ballot position in its file."""
     fine = scoped_tally(tally, contests)
-    sp = fine.groupBy(*K, "scope_id", "party").agg(F.sum("votes").cast("long").alias("votes"))
-    return sp.join(tally_positions(tally), [*K, "party"], "left")
+    sp = fine.groupBy(*K, "scope_id", "party").agg(
+        F.sum("votes").cast("long").alias("votes"), F.min("ballot_pos").alias("ballot_pos")
+    )
+    return with_file_positions(sp)
 
 
 def scope_winners(tally: DataFrame, contests: DataFrame) -> DataFrame:
@@ -113,7 +123,10 @@ def venue_party_votes(tally: DataFrame) -> DataFrame:
 
 def venue_winners(tally: DataFrame) -> DataFrame:
     """Each venue's own winner among all its parties; no winner when its party total is 0."""
-    vp = venue_party_votes(tally).join(tally_positions(tally), [*K, "party"], "left")
+    vp = tally.groupBy(*K, "venue_id", "party").agg(
+        F.sum("votes").cast("long").alias("votes"), F.min("ballot_pos").alias("ballot_pos")
+    )
+    vp = with_file_positions(vp)
     agg = vp.groupBy(*K, "venue_id").agg(F.sum("votes").cast("long").alias("valid_votes"), best().alias("_best"))
     has = F.col("valid_votes") > 0
     return agg.select(
@@ -125,26 +138,36 @@ def venue_winners(tally: DataFrame) -> DataFrame:
     )
 
 
-def winner_share_by_venue(tally: DataFrame, contests: DataFrame) -> DataFrame:
-    """The share that the scope's winner got at each venue, whether or not it won there."""
+def venue_summary(tally: DataFrame, contests: DataFrame) -> DataFrame:
+    """Per venue: party total, contest scope and the list of its party votes (bounded by the ballot)."""
     fine = scoped_tally(tally, contests)
-    venues = fine.groupBy(*K, "venue_id").agg(
-        F.sum("votes").cast("long").alias("_total"), F.min("scope_id").alias("scope_id")
+    return fine.groupBy(*K, "venue_id").agg(
+        F.sum("votes").cast("long").alias("valid_votes"),
+        F.min("scope_id").alias("scope_id"),
+        F.collect_list(F.struct("party", "votes")).alias("_parties"),
     )
+
+
+def votes_of(parties: Column, party: Column) -> Column:
+    """Sum of a party's votes in a list of ``(party, votes)`` structs, 0 when it has none."""
+    picked = F.filter(parties, lambda p: p["party"] == party)
+    return F.aggregate(picked, F.lit(0).cast("long"), lambda acc, p: acc + p["votes"])
+
+
+def winner_share_by_venue(tally: DataFrame, contests: DataFrame) -> DataFrame:
+    """The share that the scope's winner got at each venue, whether or not it won there."""
+    venues = venue_summary(tally, contests).filter(F.col("valid_votes") > 0)
     winners = scope_winners(tally, contests).select(*K, "scope_id", F.col("winner").alias("scope_winner"))
-    tagged = venues.filter(F.col("_total") > 0).join(winners, [*K, "scope_id"], "inner")
-    at_venue = venue_party_votes(tally).select(
-        *K, "venue_id", F.col("party").alias("scope_winner"), F.col("votes").alias("_winner_votes")
-    )
-    df = tagged.join(at_venue, [*K, "venue_id", "scope_winner"], "left")
+    df = venues.join(winners, [*K, "scope_id"], "inner")
+    wv = votes_of(F.col("_parties"), F.col("scope_winner"))
     return df.select(
         *K,
         "venue_id",
         "scope_id",
         "scope_winner",
-        ratio(F.coalesce("_winner_votes", F.lit(0)), "_total").alias("scope_winner_share"),
-        F.coalesce("_winner_votes", F.lit(0)).cast("long").alias("scope_winner_votes"),
-        F.col("_total").alias("valid_votes"),
+        ratio(wv, "valid_votes").alias("scope_winner_share"),
+        wv.alias("scope_winner_votes"),
+        "valid_votes",
     )
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators import ranking, territory
-from tallyspark.operators.clean import registry_slugs
+from tallyspark.operators.clean import registry
 from tallyspark.sinks.keyed_json import JSON_OPTIONS
 
 
-def _contest_scope(contests: DataFrame, contest: str) -> DataFrame:
-    return F.broadcast(registry_slugs(contests).filter(F.col("contest") == contest).select("contest", "scope_level"))
+def _scope_level(contests: DataFrame, contest: str):
+    return registry(contests).scope_level(F.lit(contest))
 
 
 def venue_features(
@@ -41,7 +41,6 @@ def venue_features(
         F.array_sort(F.collect_list(F.struct("rank", "party", "share", "votes"))).alias("breakdown")
     )
     weighted = territory.weighted_scope_winner(v, s, view).select("venue_id", F.col("unit_winner").alias("_weighted"))
-    scope = _contest_scope(contests, contest)
     local = local_winners.select("round", "dept", "contest", "venue_id", F.col("winner").alias("local_winner"))
     muni_w = scope_winners.select(
         "round", "dept", "contest", F.col("scope_id").alias("muni_id"), F.col("winner").alias("_muni_winner")
@@ -50,7 +49,7 @@ def venue_features(
         "round", "dept", "contest", F.col("winner").alias("_dept_winner")
     )
     df = (
-        v.join(scope, "contest", "left")
+        v.withColumn("scope_level", _scope_level(contests, contest))
         .join(breakdown, ["dept", "contest", "venue_id"], "left")
         .join(local, ["round", "dept", "contest", "venue_id"], "left")
         .join(weighted, "venue_id", "left")
@@ -111,7 +110,7 @@ def territory_features(
         names.select("feature_id", "muni_name", "prov_label"), "feature_id", "left"
     )
     polys = polys.withColumn("name", F.coalesce("muni_name", "nombre")).filter(F.col("name").isNotNull())
-    polys = polys.withColumn("contest", F.lit(contest)).join(_contest_scope(contests, contest), "contest", "left")
+    polys = polys.withColumn("scope_level", _scope_level(contests, contest))
     summ = summaries.filter((F.col("round") == 1) & (F.col("dept") == dept) & (F.col("contest") == contest))
     summ = summ.select(
         F.col("scope_id").alias("muni_id"),

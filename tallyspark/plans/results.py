@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import ratio, round_ratio
-from tallyspark.operators.clean import K, registry_slugs
+from tallyspark.operators.clean import K, registry
 from tallyspark.operators.ranking import party_ranking
-from tallyspark.operators.turnout import scope_turnout, venue_turnout, venue_valid
+from tallyspark.operators.turnout import scope_turnout, venue_turnout
 from tallyspark.operators.votes import scope_winners, sparse_shares, winner_share_by_venue
 
 VENUE_RESULT_COLUMNS = [
@@ -52,13 +52,12 @@ def venue_results(
     behind each ratio (``scope_winner_votes``) are kept for exact rounding.
     """
     venues = venue_turnout(turnout)
-    df = venues.join(venue_valid(votes), [*K, "venue_id"], "left").withColumn(
-        "valid_votes", F.coalesce("valid_votes", F.lit(0)).cast("long")
-    )
     share = winner_share_by_venue(votes, contests).select(
-        *K, "venue_id", "scope_winner_share", "scope_winner_votes"
+        *K, "venue_id", "valid_votes", "scope_winner_share", "scope_winner_votes"
+    )
+    df = venues.join(share, [*K, "venue_id"], "left").withColumn(
+        "valid_votes", F.coalesce("valid_votes", F.lit(0)).cast("long")
     )
-    df = df.join(share, [*K, "venue_id"], "left")
     if not keep_empty:
         df = df.filter(F.col("valid_votes") > 0)
     df = df.join(points, "venue_id", "left" if keep_unplaced else "inner")
@@ -92,8 +91,7 @@ def municipality_dim(turnout: DataFrame, votes: DataFrame, contests: DataFrame)
 
     ``has_results`` marks municipalities with a positive vote count in the round.
     """
-    order = F.broadcast(registry_slugs(contests).select("contest", "contest_order"))
-    named = turnout.join(order, "contest", "left")
+    named = turnout.withColumn("contest_order", registry(contests).contest_order())
     first = F.min(F.when(F.col("muni_name").isNotNull(), F.struct("contest_order", "muni_name")))
     dim = named.groupBy("round", "dept", "muni_id").agg(first.alias("_first"))
     voted = votes.filter(F.col("votes") > 0).select("round", "dept", "muni_id").distinct()
@@ -114,7 +112,6 @@ def scope_summary(
     venues = venue_turnout(turnout)
     counts = scope_turnout(venues, votes, contests)
     winners = scope_winners(votes, contests).select(*K, "scope_id", "winner", "winner_share")
-    levels = F.broadcast(registry_slugs(contests).select("contest", "scope_level"))
     dept_names = F.broadcast(
         departments.select(F.col("dept").cast("string").alias("scope_id"), F.col("dept_name").alias("_dept_name"))
     )
@@ -123,7 +120,7 @@ def scope_summary(
     )
     df = (
         counts.join(winners, [*K, "scope_id"], "left")
-        .join(levels, "contest", "left")
+        .withColumn("scope_level", registry(contests).scope_level())
         .join(dept_names, "scope_id", "left")
         .join(munis, ["round", "dept", "scope_id"], "left")
     )
@@ -152,9 +149,8 @@ def party_share_table(votes: DataFrame, contests: DataFrame) -> DataFrame:
     ranking = party_ranking(votes).filter(
         ((F.col("round") == 1) & (F.col("mode") == "share_sum")) | ((F.col("round") != 1) & (F.col("mode") == "votes"))
     )
-    levels = F.broadcast(registry_slugs(contests).select("contest", "scope_level"))
     return (
-        shares.join(levels, "contest", "left")
+        shares.withColumn("scope_level", registry(contests).scope_level())
         .join(ranking.select("round", "contest", "party", F.col("rank").alias("party_rank")), ["round", "contest", "party"], "left")
         .select(*K, "scope_level", "level", "unit_id", "party", "share", "party_rank")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tallyspark.functions import slugify, whole_number
+from tallyspark.operators.clean import registry
 
 HEADER_MARK = "CodigoMesa"
 BUCKET_ROWS = 4096
@@ -117,16 +118,9 @@ def named_cell(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
 
 
-def sheet_contest(contests: DataFrame) -> DataFrame:
-    """Registry slugs by sheet title, for naming the contest of a sheet."""
-    return F.broadcast(contests.select(F.col("sheet_title").alias("sheet"), F.col("slug").alias("_slug")).dropDuplicates(["sheet"]))
-
-
 def with_contest(df: DataFrame, contests: DataFrame) -> DataFrame:
     """Adds ``contest``: the registry slug of the sheet's title, else the title slugged."""
-    return df.join(sheet_contest(contests), "sheet", "left").withColumn(
-        "contest", F.coalesce(F.col("_slug"), slugify("sheet"))
-    ).drop("_slug")
+    return df.withColumn("contest", F.coalesce(registry(contests).slug_of_sheet("sheet"), slugify("sheet")))
 
 
 def split_turnout_votes(sheet_rows: DataFrame, contests: DataFrame) -> tuple[DataFrame, DataFrame]:
