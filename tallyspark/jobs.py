@@ -288,16 +288,29 @@ def split_header_blocks(spark: SparkSession, root: str) -> DataFrame:
     return sheets.split_header_blocks(_tables(spark, root).sheet_rows)
 
 
-def split_turnout_votes(spark: SparkSession, root: str) -> DataFrame:
+def split_turnout_votes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fixed-schema turnout rows of every sheet; the party cells are written as a long vote table."""
     t = _tables(spark, root)
-    turnout_rows, _ = sheets.split_turnout_votes(t.sheet_rows, t.contests)
-    return turnout_rows.select("download_id", "contest", *[out for out, _, _ in sheets.TURNOUT_FIELDS])
+    turnout_rows, vote_rows = sheets.split_turnout_votes(t.sheet_rows, t.contests)
+    parquet_sink.write_table(
+        vote_rows.select("download_id", "contest", "table_id", "party", "votes"), f"{_out(spark, 'sheet-votes', out)}"
+    )
+    return turnout_rows.select("download_id", "contest", *[name for name, _, _ in sheets.TURNOUT_FIELDS])
 
 
-def ingest_tally_sheets(spark: SparkSession, root: str) -> DataFrame:
+def ingest_tally_sheets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parses good downloads' sheets and writes turnout, votes, quarantine and as-of tables."""
     t = _tables(spark, root)
-    parsed = sheets.ingest_tally_sheets(t.sheet_rows, downloads.good_downloads(t.downloads), t.contests)
-    return parsed["votes"].select("download_id", "round", "dept", "contest", "table_id", "party", "votes")
+    base = _out(spark, "ingest", out)
+    good = downloads.good_downloads(t.downloads)
+    parsed = sheets.ingest_tally_sheets(t.sheet_rows, good, t.contests)
+    by_file = ["round", "dept", "contest"]
+    parquet_sink.write_partitions(parsed["turnout"], f"{base}/participacion", by_file)
+    parquet_sink.write_partitions(parsed["votes"], f"{base}/validos", by_file)
+    parquet_sink.write_table(parsed["quarantine"], f"{base}/cuarentena")
+    parquet_sink.write_table(good.select("download_id", "round", "dept", "feed_id", "as_of"), f"{base}/descargas")
+    votes_back = spark.read.parquet(f"{base}/validos")
+    return votes_back.select("download_id", "round", "dept", "contest", "table_id", "party", "votes")
 
 
 # Past results
@@ -344,10 +357,17 @@ def reallocate_runoff(spark: SparkSession, root: str) -> DataFrame:
     return runoff.reallocation_rows(runoff.reallocate_runoff(tg, vg, t.departments))
 
 
-def mock_runoff_tallies(spark: SparkSession, root: str) -> DataFrame:
+def mock_runoff_tallies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stand-in round-2 tallies: writes turnout and wide vote files and a report of missing finalists."""
     t = _tables(spark, root)
     tg, vg = _governor_tables(t)
-    return runoff.reallocate_runoff(tg, vg, t.departments)
+    split = runoff.reallocate_runoff(tg, vg, t.departments)
+    base = _out(spark, "mock-runoff", out)
+    written = runoff.write_mock_runoff(split, tg, t.departments, base)
+    parquet_sink.write_table(written, f"{base}/archivos")
+    missing = runoff.absent_finalists(t.departments, governor.governor_rows(t.votes))
+    parquet_sink.write_table(missing, f"{base}/finalistas_ausentes")
+    return split
 
 
 def missing_finalists(spark: SparkSession, root: str) -> DataFrame:
@@ -376,9 +396,17 @@ def read_tallies(spark: SparkSession, root: str) -> DataFrame:
     return integrity.read_tallies(tt, vv)
 
 
-def tally_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+def tally_integrity_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Broken consistency rules per polling table; written by round and department, with a quarantine."""
     t = _tables(spark, root)
-    return integrity.tally_integrity_report(t.turnout, t.votes)
+    base = _out(spark, "integrity", out)
+    report = integrity.tally_integrity_report(t.turnout, t.votes)
+    parquet_sink.write_partitions(report, f"{base}/reporte", ["round", "dept"])
+    stored = spark.read.parquet(f"{base}/reporte")
+    missing = stored.filter(F.col("rule") == "missing_turnout").select(*clean.K, "table_id")
+    quarantined = clean.distinct_votes(t.votes).join(missing, [*clean.K, "table_id"], "left_semi")
+    parquet_sink.write_table(quarantined, f"{base}/cuarentena")
+    return stored.select(*clean.K, "table_id", "rule", "detail")
 
 
 # Keys, names and selectors
@@ -533,35 +561,6 @@ def write_tallies(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return tally_sink.write_tallies(tt, vv, t.departments, _out(spark, "tallies", out))
 
 
-def mock_runoff_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes the stand-in round-2 tallies as turnout and wide vote files; returns the files written."""
-    t = _tables(spark, root)
-    tg, vg = _governor_tables(t)
-    split = runoff.reallocate_runoff(tg, vg, t.departments)
-    admin = tg.select("dept", "table_id", *[c for c in clean.ADMIN if c != "table_id"], "valid_real", "cast_real")
-    r2_turnout = split.join(admin, ["dept", "table_id"], "inner").select(
-        F.lit(2).alias("round"),
-        "dept",
-        F.lit(GOVERNOR).alias("contest"),
-        *clean.ADMIN,
-        "registered",
-        "valid_reported",
-        "blank_votes",
-        "null_votes",
-        "cast_votes",
-        "valid_real",
-        "cast_real",
-    )
-    rows = runoff.reallocation_rows(split)
-    pos = rows.join(split.select("dept", "table_id", "first_party"), ["dept", "table_id"]).select(
-        "dept", "table_id", "party", F.when(F.col("party") == F.col("first_party"), 1).otherwise(2).alias("ballot_pos"), "votes"
-    )
-    r2_votes = pos.join(admin.select("dept", "table_id", *[c for c in clean.ADMIN if c != "table_id"]), ["dept", "table_id"]).select(
-        F.lit(2).alias("round"), "dept", F.lit(GOVERNOR).alias("contest"), *clean.ADMIN, "party", "ballot_pos", "votes"
-    )
-    return tally_sink.write_tallies(r2_turnout, r2_votes, t.departments, _out(spark, "mock-runoff", out))
-
-
 def load_geo_layers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _tables(spark, root)
     base = _out(spark, "geo-layers", out)

@@ -1,0 +1,104 @@
+"""Binary workbooks to numbered cell rows.
+
+Landed downloads carry their tallies as XLSX workbooks, one sheet per
+contest. Spark has no workbook reader, so each workbook is opened on the
+executors with ``zipfile`` and ``xml.etree`` inside ``mapInPandas``: a
+workbook is one file and is parsed where its bytes already are, and only
+the cell rows travel on. A workbook that cannot be read yields one report
+row with the reason instead of failing the job.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Parsing runs in Python workers; ship this module by value so executors need only the standard library and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+ROWS_SCHEMA = "download_id long, sheet string, row_no int, cells array<string>, error string"
+
+
+def _q(tag: str, ns: str = MAIN_NS) -> str:
+    return f"{{{ns}}}{tag}"
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref or "")
+    if not letters:
+        return -1
+    n = 0
+    for ch in letters.group(0):
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _cell_text(cell, shared: list[str]) -> str | None:
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        node = cell.find(_q("is"))
+        return None if node is None else "".join(t.text or "" for t in node.iter(_q("t")))
+    value = cell.find(_q("v"))
+    if value is None or value.text is None:
+        return None
+    if kind == "s":
+        return shared[int(value.text)]
+    return value.text
+
+
+def read_workbook(content: bytes) -> list[tuple[str, int, list]]:
+    """All sheets of one XLSX workbook as ``(sheet, row_no, cells)``, row numbers from 0."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in zf.namelist():
+            root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
+            shared = ["".join(t.text or "" for t in si.iter(_q("t"))) for si in root.iter(_q("si"))]
+        book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
+        rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels.iter(_q("Relationship", PKG_REL_NS))}
+        out = []
+        for sheet in book.iter(_q("sheet")):
+            target = targets[sheet.get(_q("id", REL_NS))].lstrip("/")
+            path = target if target.startswith("xl/") else f"xl/{target}"
+            grid = ElementTree.fromstring(zf.read(path))
+            rows = grid.iter(_q("row"))
+            for row in rows:
+                row_no = int(row.get("r")) - 1
+                cells: dict[int, str | None] = {}
+                for cell in row.iter(_q("c")):
+                    cells[_column_index(cell.get("r"))] = _cell_text(cell, shared)
+                width = max(cells) + 1 if cells else 0
+                out.append((sheet.get("name"), row_no, [cells.get(i) for i in range(width)]))
+        return out
+
+
+def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = []
+        for download_id, content in zip(pdf["download_id"], pdf["content"]):
+            try:
+                for sheet, row_no, cells in read_workbook(bytes(content)):
+                    out.append((download_id, sheet, row_no, cells, None))
+            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, TypeError) as exc:
+                out.append((download_id, None, None, None, f"{type(exc).__name__}: {exc}"[:200]))
+        yield pd.DataFrame(out, columns=["download_id", "sheet", "row_no", "cells", "error"])
+
+
+def workbook_rows(workbooks: DataFrame) -> DataFrame:
+    """Expands ``(download_id, content binary)`` workbooks into numbered cell rows.
+
+    Unreadable workbooks give one row with ``error`` set and no cells.
+    """
+    return workbooks.select("download_id", "content").mapInPandas(_rows, ROWS_SCHEMA)
