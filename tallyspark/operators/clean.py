@@ -225,3 +225,17 @@ sw AS (
     FROM sp JOIN pos USING (round, dept, contest, party))
   WHERE rn = 1 AND valid_votes > 0)
 """
+
+SANITIZE_COUNTS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM mesa_turnout),
+c AS (SELECT round, dept, contest, table_id,
+             CASE WHEN registered >= 0 THEN registered END AS registered,
+             coalesce(CASE WHEN valid_reported >= 0 THEN valid_reported END, 0) AS valid_votes,
+             CASE WHEN blank_votes >= 0 THEN blank_votes END AS blank_votes,
+             CASE WHEN null_votes >= 0 THEN null_votes END AS null_votes,
+             CASE WHEN cast_votes >= 0 THEN cast_votes END AS cast_clean FROM t)
+SELECT round, dept, contest, table_id, registered, valid_votes, blank_votes, null_votes,
+       coalesce(cast_clean, valid_votes + coalesce(blank_votes, 0) + coalesce(null_votes, 0)) AS cast_votes,
+       cast_clean IS NULL AS cast_rebuilt
+FROM c
+"""

@@ -86,3 +86,47 @@ def tally_integrity_report(turnout: DataFrame, votes: DataFrame) -> DataFrame:
     )
     out = df.select(*TURNOUT_KEY, F.explode(rules).alias("_r")).select(*TURNOUT_KEY, "_r.rule", "_r.detail")
     return out.filter(F.col("detail") > 0).withColumn("detail", F.col("detail").cast("long"))
+
+
+# Reference SQL (DuckDB) of the tally checks.
+READ_TALLIES_SQL = """
+WITH reg AS (SELECT slug FROM contest_registry),
+t AS (SELECT DISTINCT * FROM mesa_turnout WHERE contest IN (SELECT slug FROM reg)),
+v AS (SELECT DISTINCT * FROM mesa_votes WHERE contest IN (SELECT slug FROM reg)),
+tt AS (SELECT round, dept, contest, count(DISTINCT table_id) AS polling_tables FROM t GROUP BY ALL),
+vs AS (SELECT round, dept, contest, count(DISTINCT table_id) AS voted_tables, count(DISTINCT party) AS parties,
+              count(*) FILTER (WHERE votes IS NULL) AS empty_cells FROM v GROUP BY ALL),
+mt AS (SELECT round, dept, contest, count(DISTINCT table_id) AS missing_turnout FROM v
+       WHERE (round, dept, contest, table_id) NOT IN (SELECT (round, dept, contest, table_id) FROM t) GROUP BY ALL)
+SELECT tt.round, tt.dept, tt.contest, CAST(polling_tables AS BIGINT) AS polling_tables,
+       CAST(voted_tables AS BIGINT) AS voted_tables, CAST(coalesce(missing_turnout, 0) AS BIGINT) AS missing_turnout,
+       CAST(parties AS BIGINT) AS parties, CAST(empty_cells AS BIGINT) AS empty_cells
+FROM tt JOIN vs USING (round, dept, contest) LEFT JOIN mt USING (round, dept, contest)
+"""
+
+TALLY_INTEGRITY_REPORT_SQL = """
+WITH tcount AS (SELECT round, dept, contest, table_id, count(*) AS copies FROM mesa_turnout GROUP BY ALL),
+t AS (SELECT DISTINCT * FROM mesa_turnout),
+v AS (SELECT DISTINCT * FROM mesa_votes),
+vt AS (SELECT round, dept, contest, table_id, count(*) AS nrows, sum(CASE WHEN votes >= 0 THEN votes END) AS psum,
+              count(*) FILTER (WHERE votes < 0) AS neg FROM v GROUP BY ALL),
+checks AS (
+  SELECT t.round, t.dept, t.contest, t.table_id, 'repeated_row' AS rule, tcount.copies - 1 AS detail
+  FROM t JOIN tcount USING (round, dept, contest, table_id)
+  UNION ALL SELECT round, dept, contest, table_id, 'negative_count',
+    coalesce((registered < 0)::INT, 0) + coalesce((valid_reported < 0)::INT, 0) + coalesce((blank_votes < 0)::INT, 0)
+    + coalesce((null_votes < 0)::INT, 0) + coalesce((cast_votes < 0)::INT, 0) + coalesce((valid_real < 0)::INT, 0)
+    + coalesce((cast_real < 0)::INT, 0) FROM t
+  UNION ALL SELECT round, dept, contest, table_id, 'null_count',
+    (registered IS NULL)::INT + (valid_reported IS NULL)::INT + (blank_votes IS NULL)::INT + (null_votes IS NULL)::INT
+    + (cast_votes IS NULL)::INT + (valid_real IS NULL)::INT + (cast_real IS NULL)::INT FROM t
+  UNION ALL SELECT round, dept, contest, table_id, 'cast_over_registered', 1 FROM t WHERE cast_votes > registered
+  UNION ALL SELECT round, dept, contest, table_id, 'cast_mismatch', 1 FROM t
+    WHERE valid_reported + blank_votes + null_votes <> cast_votes
+  UNION ALL SELECT t.round, t.dept, t.contest, t.table_id, 'party_mismatch', 1
+    FROM t JOIN vt USING (round, dept, contest, table_id) WHERE vt.psum <> t.valid_reported
+  UNION ALL SELECT round, dept, contest, table_id, 'missing_turnout', nrows FROM vt
+    WHERE (round, dept, contest, table_id) NOT IN (SELECT (round, dept, contest, table_id) FROM t)
+  UNION ALL SELECT round, dept, contest, table_id, 'negative_votes', neg FROM vt)
+SELECT round, dept, contest, table_id, rule, CAST(detail AS BIGINT) AS detail FROM checks WHERE detail > 0
+"""

@@ -7,7 +7,15 @@ module only names them.
 
 from __future__ import annotations
 
-from tallyspark.operators.clean import CLEAN_TALLIES_SQL
+from tallyspark.operators.clean import CLEAN_TALLIES_SQL, SANITIZE_COUNTS_SQL
+from tallyspark.operators.integrity import READ_TALLIES_SQL, TALLY_INTEGRITY_REPORT_SQL
+from tallyspark.operators.runoff import (
+    MISSING_FINALISTS_SQL,
+    MOCK_RUNOFF_TALLIES_SQL,
+    REALLOCATE_RUNOFF_SQL,
+    RUNOFF_SWING_SQL,
+)
+from tallyspark.operators.territory import ADMIN_KEYS_SQL, ATTACH_ADMIN_NAMES_SQL, PARTITION_LABELS_SQL
 from tallyspark.operators.downloads import DECODE_PAYLOADS_SQL, REFRESH_TALLY_SNAPSHOTS_SQL
 from tallyspark.operators.geo import MAPPABLE_VENUES_SQL, VENUE_POINTS_SQL
 from tallyspark.operators.turnout import (
@@ -27,6 +35,16 @@ from tallyspark.operators.votes import (
     VOTE_SHARES_SQL,
     WINNER_SHARE_BY_VENUE_SQL,
 )
+from tallyspark.plans.governor import (
+    ATTACH_COORDINATES_SQL,
+    ATTACH_PARTY_METADATA_SQL,
+    BOUNDING_BOX_SQL,
+    COMPACT_VENUE_RESULTS_SQL,
+    FOLD_OTHERS_SQL,
+    GOVERNOR_PAGE_RESULTS_SQL,
+    ORDERED_RESULTS_SQL,
+    TOP_PARTIES_SQL,
+)
 from tallyspark.plans.results import MUNICIPALITY_DIM_SQL, VENUE_RESULTS_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -49,4 +67,23 @@ ORACLE_SQL: dict[str, str] = {
     "mappable_venues": MAPPABLE_VENUES_SQL,
     "decode_payloads": DECODE_PAYLOADS_SQL,
     "refresh_tally_snapshots": REFRESH_TALLY_SNAPSHOTS_SQL,
+    "top_parties": CLEAN_TALLIES_SQL + TOP_PARTIES_SQL,
+    "fold_others": CLEAN_TALLIES_SQL + FOLD_OTHERS_SQL,
+    "ordered_results": CLEAN_TALLIES_SQL + ORDERED_RESULTS_SQL,
+    "attach_coordinates": CLEAN_TALLIES_SQL + ATTACH_COORDINATES_SQL,
+    "bounding_box": CLEAN_TALLIES_SQL + BOUNDING_BOX_SQL,
+    "compact_venue_results": CLEAN_TALLIES_SQL + COMPACT_VENUE_RESULTS_SQL,
+    "publish_governor_view": CLEAN_TALLIES_SQL + COMPACT_VENUE_RESULTS_SQL,
+    "governor_page_results": CLEAN_TALLIES_SQL + GOVERNOR_PAGE_RESULTS_SQL,
+    "attach_party_metadata": ATTACH_PARTY_METADATA_SQL,
+    "reallocate_runoff": REALLOCATE_RUNOFF_SQL,
+    "mock_runoff_tallies": MOCK_RUNOFF_TALLIES_SQL,
+    "missing_finalists": MISSING_FINALISTS_SQL,
+    "runoff_swing": CLEAN_TALLIES_SQL + RUNOFF_SWING_SQL,
+    "read_tallies": READ_TALLIES_SQL,
+    "tally_integrity_report": TALLY_INTEGRITY_REPORT_SQL,
+    "sanitize_counts": SANITIZE_COUNTS_SQL,
+    "admin_keys": ADMIN_KEYS_SQL,
+    "partition_labels": PARTITION_LABELS_SQL,
+    "attach_admin_names": ATTACH_ADMIN_NAMES_SQL,
 }

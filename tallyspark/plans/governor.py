@@ -193,3 +193,120 @@ def attach_party_metadata(votes: DataFrame, party_registry: DataFrame) -> DataFr
 def venue_extent(venues: DataFrame) -> DataFrame:
     """Bounding box of each department's geolocated venues."""
     return bounding_box(venues.select("dept", "x", "y"))
+
+
+# Reference SQL (DuckDB) of the governor view, after the cleaned-table prefix:
+# geolocated round-1 governor venues, their votes and each department's top N.
+GOVERNOR_VIEW_SQL = """
+, pts AS (
+  SELECT venue_id, arg_min(x, feature_id) AS x, arg_min(y, feature_id) AS y FROM (
+    SELECT feature_id, CAST(id_loc AS VARCHAR) || '.' || CAST(reci AS VARCHAR) AS venue_id,
+           TRY_CAST(json_extract(geometry, '$.coordinates[0]') AS DOUBLE) AS x,
+           TRY_CAST(json_extract(geometry, '$.coordinates[1]') AS DOUBLE) AS y,
+           json_extract_string(geometry, '$.type') AS kind
+    FROM venue_layer)
+  WHERE kind = 'Point' AND isfinite(x) AND isfinite(y) GROUP BY venue_id),
+gt AS (SELECT * FROM vt WHERE round = 1 AND contest = 'gobernador-a'),
+gvv AS (SELECT * FROM vv WHERE round = 1 AND contest = 'gobernador-a'),
+geo AS (
+  SELECT gt.dept, gt.venue_id, gt.registered, gt.valid_reported, gvv.valid_votes, pts.x, pts.y,
+         gt.venue_name, gt.muni_name
+  FROM gt JOIN gvv USING (round, dept, contest, venue_id) JOIN pts USING (venue_id)),
+gvotes AS (SELECT vc.* FROM vc JOIN geo USING (dept, venue_id) WHERE vc.round = 1 AND vc.contest = 'gobernador-a'),
+gpos AS (SELECT dept, party, ballot_pos FROM pos WHERE round = 1 AND contest = 'gobernador-a'),
+dtot AS (SELECT dept, party, sum(votes) AS votes FROM gvotes GROUP BY ALL),
+ranked AS (
+  SELECT dtot.*, row_number() OVER (PARTITION BY dtot.dept ORDER BY votes DESC, gpos.ballot_pos, dtot.party) AS rk
+  FROM dtot JOIN gpos USING (dept, party)),
+topn AS (
+  SELECT ranked.* FROM ranked LEFT JOIN departments d USING (dept) WHERE rk <= coalesce(d.top_n, 3)),
+venue_party AS (SELECT dept, venue_id, party, sum(votes) AS votes FROM gvotes GROUP BY ALL),
+slots AS (SELECT dept, party FROM topn UNION ALL SELECT DISTINCT dept, 'otros' FROM geo),
+folded AS (
+  SELECT vp.dept, vp.venue_id, CASE WHEN t.party IS NULL THEN 'otros' ELSE vp.party END AS party, sum(vp.votes) AS votes
+  FROM venue_party vp LEFT JOIN topn t USING (dept, party) GROUP BY ALL),
+vrows AS (
+  SELECT geo.dept, geo.venue_id, slots.party, coalesce(f.votes, 0) AS votes
+  FROM geo JOIN slots USING (dept) LEFT JOIN folded f USING (dept, venue_id, party)),
+drows AS (SELECT dept, party, sum(votes) AS votes FROM vrows GROUP BY ALL)
+"""
+
+TOP_PARTIES_SQL = GOVERNOR_VIEW_SQL + """
+SELECT dept, CAST(rk AS INTEGER) AS rank, party, CAST(votes AS BIGINT) AS votes FROM topn
+"""
+
+FOLD_OTHERS_SQL = GOVERNOR_VIEW_SQL + """
+SELECT dept, 'venue' AS level, venue_id AS unit_id, party, CAST(votes AS BIGINT) AS votes FROM vrows
+UNION ALL
+SELECT dept, 'department', CAST(dept AS VARCHAR), party, CAST(votes AS BIGINT) FROM drows
+"""
+
+ORDERED_RESULTS_SQL = GOVERNOR_VIEW_SQL + """
+SELECT drows.dept, drows.party, CAST(drows.votes AS BIGINT) AS votes,
+       CASE WHEN sum(drows.votes) OVER (PARTITION BY drows.dept) = 0 THEN 0.0
+            ELSE drows.votes / sum(drows.votes) OVER (PARTITION BY drows.dept) END AS share,
+       CAST(row_number() OVER (PARTITION BY drows.dept
+                               ORDER BY drows.party = 'otros', drows.votes DESC, gpos.ballot_pos, drows.party)
+            AS INTEGER) AS rank
+FROM drows LEFT JOIN gpos USING (dept, party)
+"""
+
+ATTACH_COORDINATES_SQL = GOVERNOR_VIEW_SQL + """
+SELECT dept, venue_id, registered, valid_reported, valid_votes, x, y FROM geo
+"""
+
+BOUNDING_BOX_SQL = GOVERNOR_VIEW_SQL + """
+SELECT dept, min(x) AS min_x, min(y) AS min_y, max(x) AS max_x, max(y) AS max_y, CAST(count(*) AS BIGINT) AS venues
+FROM geo GROUP BY dept
+"""
+
+COMPACT_VENUE_RESULTS_SQL = GOVERNOR_VIEW_SQL + """
+, vwin AS (
+  SELECT dept, venue_id, CASE WHEN total > 0 THEN party END AS winner FROM (
+    SELECT vp.dept, vp.venue_id, vp.party,
+           sum(vp.votes) OVER (PARTITION BY vp.dept, vp.venue_id) AS total,
+           row_number() OVER (PARTITION BY vp.dept, vp.venue_id ORDER BY vp.votes DESC, gpos.ballot_pos, vp.party) AS rn
+    FROM venue_party vp JOIN gpos USING (dept, party))
+  WHERE rn = 1)
+SELECT geo.dept, geo.venue_id, geo.registered, vwin.winner, geo.venue_name, geo.muni_name, geo.x, geo.y,
+       vrows.party, CAST(vrows.votes AS BIGINT) AS votes
+FROM geo JOIN vrows USING (dept, venue_id) LEFT JOIN vwin USING (dept, venue_id)
+"""
+
+GOVERNOR_PAGE_RESULTS_SQL = GOVERNOR_VIEW_SQL + """
+, placed AS (SELECT vc.* FROM vc JOIN pts USING (venue_id) WHERE vc.round = 1 AND vc.contest = 'gobernador-a'),
+ptot AS (SELECT dept, party, sum(votes) AS votes, min(ballot_pos) AS ballot_pos FROM placed GROUP BY ALL),
+pranked AS (SELECT *, row_number() OVER (PARTITION BY dept ORDER BY votes DESC, ballot_pos, party) AS rk FROM ptot),
+ptop AS (SELECT pranked.* FROM pranked LEFT JOIN departments d USING (dept) WHERE rk <= coalesce(d.top_n, 3)),
+pslots AS (SELECT dept, party FROM ptop UNION ALL SELECT DISTINCT dept, 'otros' FROM ptot),
+pfold AS (
+  SELECT t.dept, CASE WHEN k.party IS NULL THEN 'otros' ELSE t.party END AS party, sum(t.votes) AS votes
+  FROM ptot t LEFT JOIN ptop k USING (dept, party) GROUP BY ALL),
+prows AS (
+  SELECT s.dept, s.party, coalesce(f.votes, 0) AS votes, p.ballot_pos
+  FROM pslots s LEFT JOIN pfold f USING (dept, party) LEFT JOIN ptot p USING (dept, party)),
+meta AS (SELECT DISTINCT dept, party, party_name, color FROM party_registry)
+SELECT prows.dept,
+       CAST(row_number() OVER (PARTITION BY prows.dept ORDER BY prows.party = 'otros', prows.votes DESC,
+                                prows.ballot_pos, prows.party) AS INTEGER) AS rank,
+       prows.party, CAST(prows.votes AS BIGINT) AS votes,
+       CASE WHEN sum(prows.votes) OVER (PARTITION BY prows.dept) = 0 THEN 0.0
+            ELSE prows.votes / sum(prows.votes) OVER (PARTITION BY prows.dept) END AS share,
+       CASE WHEN prows.party <> 'otros' THEN meta.party_name END AS party_name,
+       CASE WHEN prows.party <> 'otros' THEN meta.color END AS color
+FROM prows LEFT JOIN meta USING (dept, party)
+"""
+
+ATTACH_PARTY_METADATA_SQL = """
+WITH parties AS (SELECT DISTINCT dept, party FROM mesa_votes WHERE round = 1 AND contest = 'gobernador-a'),
+meta AS (SELECT DISTINCT dept, party, party_name, candidate, color, photo FROM party_registry)
+SELECT p.dept, p.party,
+       CASE WHEN m.party IS NOT NULL THEN m.party_name ELSE p.party END AS party_name,
+       CASE WHEN m.party IS NOT NULL THEN m.candidate ELSE '' END AS candidate,
+       CASE WHEN m.party IS NOT NULL THEN m.color ELSE '#b8b8b8' END AS color,
+       CASE WHEN m.party IS NOT NULL THEN m.photo END AS photo,
+       m.party IS NOT NULL AS known
+FROM parties p LEFT JOIN meta m USING (dept, party)
+UNION ALL
+SELECT DISTINCT dept, 'otros', 'Otros partidos', 'Otros', '#b8b8b8', NULL, false FROM parties
+"""
