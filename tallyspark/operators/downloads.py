@@ -118,3 +118,18 @@ SELECT r.round, r.dept, r.feed_id, r.download_id, r.as_of,
        CAST(c.n_good - 1 AS BIGINT) AS superseded, CAST(c.n_bad AS BIGINT) AS failed
 FROM r JOIN c USING (round, dept, feed_id) WHERE rn = 1
 """
+
+RESULTS_AS_OF_SQL = REFRESH_TALLY_SNAPSHOTS_SQL.replace(
+    "\nSELECT r.round, r.dept, r.feed_id, r.download_id, r.as_of,", "\n, current AS (\nSELECT r.round, r.dept, r.feed_id, r.download_id, r.as_of,", 1
+) + """)
+SELECT round, max(as_of) AS as_of, strftime(max(as_of), '%d/%m/%Y') AS date_text,
+       strftime(max(as_of), '%H:%M') AS time_text, CAST(count(DISTINCT dept) AS BIGINT) AS departments
+FROM current GROUP BY round
+"""
+
+STREAM_TALLY_REFRESH_SQL = REFRESH_TALLY_SNAPSHOTS_SQL.replace(
+    """SELECT r.round, r.dept, r.feed_id, r.download_id, r.as_of,
+       CAST(c.n_good - 1 AS BIGINT) AS superseded, CAST(c.n_bad AS BIGINT) AS failed
+FROM r JOIN c USING (round, dept, feed_id) WHERE rn = 1""",
+    "SELECT r.round, r.dept, r.feed_id, r.download_id, r.as_of FROM r WHERE rn = 1",
+)

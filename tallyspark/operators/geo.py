@@ -203,3 +203,12 @@ SELECT dept, CAST(loc AS VARCHAR) || '.' || CAST(venue AS VARCHAR) AS venue_id,
        CAST(coalesce(features, 0) AS BIGINT) AS features
 FROM v LEFT JOIN f ON f.id_loc = v.loc AND f.reci = v.venue
 """
+
+LOAD_GEO_LAYERS_SQL = """
+SELECT feature_id, CAST(id_loc AS VARCHAR) || '.' || CAST(reci AS VARCHAR) AS venue_id, nom_reci AS name,
+       CASE WHEN json_array_length(json_extract(geometry, '$.coordinates')) >= 2
+            THEN TRY_CAST(json_extract(geometry, '$.coordinates[0]') AS DOUBLE) END AS x,
+       CASE WHEN json_array_length(json_extract(geometry, '$.coordinates')) >= 2
+            THEN TRY_CAST(json_extract(geometry, '$.coordinates[1]') AS DOUBLE) END AS y
+FROM venue_layer
+"""

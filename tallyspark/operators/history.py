@@ -190,3 +190,101 @@ def partition_report(long: DataFrame) -> DataFrame:
         F.countDistinct("option").alias("options"),
         F.sum("votes").cast("long").alias("votes"),
     )
+
+
+# Reference SQL (DuckDB) of the catalogue and past-results queries.
+FLATTEN_CATALOG_SQL = """
+WITH p AS (SELECT id_agrupacion_proceso, nom_agrupacion_proceso, unnest(proceso_electorals) AS p FROM process_catalog),
+s AS (SELECT id_agrupacion_proceso, nom_agrupacion_proceso, p.id_proceso_electoral AS id_proceso_electoral,
+             p.nombre_proceso_electoral AS nombre_proceso_electoral, unnest(p.sub_procesos) AS s FROM p)
+SELECT id_agrupacion_proceso, nom_agrupacion_proceso, id_proceso_electoral, nombre_proceso_electoral,
+       s.id_sub_proceso AS id_sub_proceso, s.nom_sub_proceso AS nom_sub_proceso
+FROM s
+"""
+
+FILTER_CATALOG_SQL = f"""
+SELECT id_sub_proceso, nom_sub_proceso, nombre_proceso_electoral FROM ({FLATTEN_CATALOG_SQL})
+WHERE id_agrupacion_proceso = 1
+"""
+
+CATALOG_COUNTS_SQL = f"""
+SELECT CAST(count(DISTINCT id_agrupacion_proceso) AS BIGINT) AS categories,
+       CAST(count(DISTINCT id_proceso_electoral) AS BIGINT) AS processes,
+       CAST(count(DISTINCT id_sub_proceso) AS BIGINT) AS subprocesses
+FROM ({FLATTEN_CATALOG_SQL})
+"""
+
+HISTORY_FILES_SQL = """
+WITH l AS (SELECT DISTINCT file_id, subprocess_id, line_no, regexp_replace(line, '\\r+$', '') AS line FROM history_lines),
+h AS (SELECT file_id, subprocess_id, list_transform(string_split(line, '|'), lambda x: trim(x)) AS header
+      FROM l WHERE line_no = 0),
+admin AS (SELECT unnest(['PAIS', 'DEPARTAMENTO', 'PROVINCIA', 'MUNICIPIO', 'CIRCUNSCRIPCION', 'RECINTO', 'MESA']) AS lvl,
+                 unnest([1, 2, 3, 4, 5, 6, 7]) AS ord),
+names AS (SELECT 'Codigo ' || lvl AS name FROM admin UNION ALL SELECT 'Nombre ' || lvl FROM admin),
+nl AS (SELECT list(name) AS name_list FROM names),
+hs AS (
+  SELECT h.*,
+         len(list_filter(header, lambda x: list_contains(name_list, x))) > 0 AS ok,
+         len(list_filter(header, lambda x: NOT list_contains(name_list, x))) AS n_options
+  FROM h, nl)
+"""
+
+READ_HISTORICAL_SQL = HISTORY_FILES_SQL + """
+, lv AS (
+  SELECT file_id, list(lvl ORDER BY ord) AS levels FROM hs, admin
+  WHERE list_contains(header, 'Codigo ' || lvl) GROUP BY file_id),
+dl AS (SELECT file_id, count(*) AS n FROM l WHERE line_no > 0 GROUP BY file_id)
+SELECT hs.file_id, hs.subprocess_id, CASE WHEN ok THEN 'ok' ELSE 'failed' END AS status,
+       CASE WHEN ok THEN coalesce(lv.levels, []) ELSE [] END AS levels,
+       CAST(CASE WHEN ok THEN n_options ELSE 0 END AS BIGINT) AS options,
+       CAST(CASE WHEN ok THEN coalesce(dl.n, 0) ELSE 0 END AS BIGINT) AS data_lines
+FROM hs LEFT JOIN lv USING (file_id) LEFT JOIN dl USING (file_id)
+"""
+
+UNPIVOT_OPTIONS_SQL = HISTORY_FILES_SQL + """
+, d AS (SELECT l.file_id, l.line_no, string_split(l.line, '|') AS fields, hs.header
+        FROM l JOIN hs USING (file_id) WHERE hs.ok AND l.line_no > 0),
+cells AS (
+  SELECT file_id, line_no, header, fields, unnest(range(1, len(header) + 1)) AS pos FROM d),
+named AS (
+  SELECT file_id, line_no, header[pos] AS option, trim(fields[pos]) AS v,
+         CASE WHEN list_position(header, 'Codigo DEPARTAMENTO') > 0
+              THEN trim(fields[list_position(header, 'Codigo DEPARTAMENTO')]) END AS dept_code,
+         CASE WHEN list_position(header, 'Codigo MUNICIPIO') > 0
+              THEN trim(fields[list_position(header, 'Codigo MUNICIPIO')]) END AS muni_code,
+         pos
+  FROM cells)
+SELECT file_id, line_no, option,
+       CASE WHEN regexp_matches(v, '^[+-]?[0-9]+(\\.0*)?$') THEN CAST(regexp_extract(v, '^([+-]?[0-9]+)', 1) AS BIGINT) END
+         AS votes,
+       dept_code, muni_code
+FROM named WHERE option NOT IN (SELECT name FROM names) AND v IS NOT NULL AND v <> ''
+"""
+
+HISTORY_WINNERS_SQL = HISTORY_FILES_SQL + """
+, d AS (SELECT l.file_id, l.line_no, string_split(l.line, '|') AS fields, hs.header
+        FROM l JOIN hs USING (file_id) WHERE hs.ok AND l.line_no > 0),
+cells AS (SELECT file_id, line_no, header, fields, unnest(range(1, len(header) + 1)) AS pos FROM d),
+named AS (
+  SELECT file_id, line_no, header[pos] AS option, pos, trim(fields[pos]) AS v,
+         CASE WHEN list_position(header, 'Codigo MUNICIPIO') > 0
+              THEN trim(fields[list_position(header, 'Codigo MUNICIPIO')]) END AS muni_code
+  FROM cells),
+long AS (
+  SELECT file_id, line_no, option, pos, muni_code,
+         CASE WHEN regexp_matches(v, '^[+-]?[0-9]+(\\.0*)?$') THEN CAST(regexp_extract(v, '^([+-]?[0-9]+)', 1) AS BIGINT) END
+           AS votes
+  FROM named WHERE option NOT IN (SELECT name FROM names) AND v IS NOT NULL AND v <> ''),
+units AS (
+  SELECT file_id, 'line' AS level, CAST(line_no AS VARCHAR) AS unit_id, option, pos, votes FROM long WHERE votes IS NOT NULL
+  UNION ALL
+  SELECT file_id, 'municipality', muni_code, option, pos, votes FROM long
+  WHERE votes IS NOT NULL AND muni_code IS NOT NULL AND muni_code <> ''),
+per AS (SELECT file_id, level, unit_id, option, min(pos) AS pos, sum(votes) AS votes FROM units GROUP BY ALL),
+ranked AS (
+  SELECT *, sum(votes) OVER (PARTITION BY file_id, level, unit_id) AS total,
+         row_number() OVER (PARTITION BY file_id, level, unit_id ORDER BY votes DESC, pos, option) AS rn FROM per)
+SELECT file_id, level, unit_id, option AS winner, CAST(votes AS BIGINT) AS winner_votes, CAST(total AS BIGINT) AS total,
+       votes / total AS winner_share
+FROM ranked WHERE rn = 1 AND total > 0
+"""

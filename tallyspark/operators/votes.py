@@ -261,3 +261,16 @@ SELECT round, dept, contest, table_id, party_key, CAST(sum(votes) AS BIGINT) AS
        CAST(count(DISTINCT party) AS BIGINT) AS labels
 FROM keyed WHERE party_key <> '' GROUP BY ALL
 """
+
+# The sparse shares as a CTE named ``shares``, for queries built on them.
+SHARES_CTE_SQL = """
+, s_units AS (
+  SELECT round, dept, contest, 'venue' AS level, venue_id AS unit_id, party, votes FROM sv
+  UNION ALL SELECT round, dept, contest, 'scope', scope_id, party, votes FROM sv),
+s_up AS (SELECT round, dept, contest, level, unit_id, party, sum(votes) AS votes FROM s_units GROUP BY ALL),
+s_ut AS (SELECT *, sum(votes) OVER (PARTITION BY round, dept, contest, level, unit_id) AS total FROM s_up),
+shares AS (
+  SELECT round, dept, contest, level, unit_id, party,
+         CAST((20000 * votes + total) // (2 * total) AS DOUBLE) / 10000 AS share
+  FROM s_ut WHERE total > 0 AND votes > 0)
+"""

@@ -8,6 +8,14 @@ module only names them.
 from __future__ import annotations
 
 from tallyspark.operators.clean import CLEAN_TALLIES_SQL, SANITIZE_COUNTS_SQL
+from tallyspark.operators.history import (
+    CATALOG_COUNTS_SQL,
+    FILTER_CATALOG_SQL,
+    FLATTEN_CATALOG_SQL,
+    HISTORY_WINNERS_SQL,
+    READ_HISTORICAL_SQL,
+    UNPIVOT_OPTIONS_SQL,
+)
 from tallyspark.operators.integrity import READ_TALLIES_SQL, TALLY_INTEGRITY_REPORT_SQL
 from tallyspark.operators.runoff import (
     MISSING_FINALISTS_SQL,
@@ -15,9 +23,24 @@ from tallyspark.operators.runoff import (
     REALLOCATE_RUNOFF_SQL,
     RUNOFF_SWING_SQL,
 )
-from tallyspark.operators.territory import ADMIN_KEYS_SQL, ATTACH_ADMIN_NAMES_SQL, PARTITION_LABELS_SQL
-from tallyspark.operators.downloads import DECODE_PAYLOADS_SQL, REFRESH_TALLY_SNAPSHOTS_SQL
-from tallyspark.operators.geo import MAPPABLE_VENUES_SQL, VENUE_POINTS_SQL
+from tallyspark.operators.territory import (
+    ADMIN_KEYS_SQL,
+    ATTACH_ADMIN_NAMES_SQL,
+    FILTER_DEPARTMENT_SQL,
+    PARTITION_LABELS_SQL,
+    PRUNE_PARTY_TABLES_SQL,
+    RANKED_BREAKDOWN_SQL,
+    READ_GEO_FEATURES_SQL,
+    TERRITORY_ROLLUP_SQL,
+    WEIGHTED_SCOPE_WINNER_SQL,
+)
+from tallyspark.operators.downloads import (
+    DECODE_PAYLOADS_SQL,
+    REFRESH_TALLY_SNAPSHOTS_SQL,
+    RESULTS_AS_OF_SQL,
+    STREAM_TALLY_REFRESH_SQL,
+)
+from tallyspark.operators.geo import LOAD_GEO_LAYERS_SQL, MAPPABLE_VENUES_SQL, VENUE_POINTS_SQL
 from tallyspark.operators.turnout import (
     ATTACH_SCOPE_SQL,
     BALLOT_RATES_SQL,
@@ -30,6 +53,7 @@ from tallyspark.operators.votes import (
     CANONICAL_PARTY_VOTES_SQL,
     PARTY_VOTES_SQL,
     SCOPE_WINNERS_SQL,
+    SHARES_CTE_SQL,
     SPARSE_SHARES_SQL,
     VENUE_WINNERS_SQL,
     VOTE_SHARES_SQL,
@@ -45,7 +69,21 @@ from tallyspark.plans.governor import (
     ORDERED_RESULTS_SQL,
     TOP_PARTIES_SQL,
 )
-from tallyspark.plans.results import MUNICIPALITY_DIM_SQL, VENUE_RESULTS_SQL
+from tallyspark.plans.results import (
+    CARRY_COORDINATES_SQL,
+    COMBINE_DEPARTMENTS_SQL,
+    MUNICIPALITY_DIM_SQL,
+    PARTY_RANKING_SQL,
+    PARTY_SHARE_SQL,
+    PARTY_SHARE_TABLE_SQL,
+    PUBLISH_ROUND_RESULTS_SQL,
+    PUBLISH_RUNOFF_RESULTS_SQL,
+    SCOPE_SUMMARY_SQL,
+    VENUE_RESULTS_SQL,
+    WITH_VENUE_RESULTS_SQL,
+)
+
+PUBLISHED = CLEAN_TALLIES_SQL + WITH_VENUE_RESULTS_SQL + SHARES_CTE_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "venue_turnout": CLEAN_TALLIES_SQL + VENUE_TURNOUT_SQL,
@@ -86,4 +124,27 @@ ORACLE_SQL: dict[str, str] = {
     "admin_keys": ADMIN_KEYS_SQL,
     "partition_labels": PARTITION_LABELS_SQL,
     "attach_admin_names": ATTACH_ADMIN_NAMES_SQL,
+    "flatten_catalog": FLATTEN_CATALOG_SQL,
+    "filter_catalog": FILTER_CATALOG_SQL,
+    "catalog_counts": CATALOG_COUNTS_SQL,
+    "read_historical": READ_HISTORICAL_SQL,
+    "unpivot_options": UNPIVOT_OPTIONS_SQL,
+    "history_winners": HISTORY_WINNERS_SQL,
+    "results_as_of": RESULTS_AS_OF_SQL,
+    "stream_tally_refresh": STREAM_TALLY_REFRESH_SQL,
+    "scope_summary": CLEAN_TALLIES_SQL + SCOPE_SUMMARY_SQL,
+    "party_ranking": CLEAN_TALLIES_SQL + PARTY_RANKING_SQL,
+    "party_share_table": CLEAN_TALLIES_SQL + PARTY_SHARE_TABLE_SQL,
+    "combine_departments": CLEAN_TALLIES_SQL + COMBINE_DEPARTMENTS_SQL,
+    "carry_coordinates": CLEAN_TALLIES_SQL + CARRY_COORDINATES_SQL,
+    "publish_round_results": CLEAN_TALLIES_SQL + PUBLISH_ROUND_RESULTS_SQL,
+    "publish_runoff_results": CLEAN_TALLIES_SQL + PUBLISH_RUNOFF_RESULTS_SQL,
+    "party_share": CLEAN_TALLIES_SQL + PARTY_SHARE_SQL,
+    "territory_rollup": PUBLISHED + TERRITORY_ROLLUP_SQL,
+    "weighted_scope_winner": PUBLISHED + WEIGHTED_SCOPE_WINNER_SQL,
+    "ranked_breakdown": PUBLISHED + RANKED_BREAKDOWN_SQL,
+    "prune_party_tables": CLEAN_TALLIES_SQL + SHARES_CTE_SQL + PRUNE_PARTY_TABLES_SQL,
+    "read_geo_features": READ_GEO_FEATURES_SQL,
+    "filter_department": FILTER_DEPARTMENT_SQL,
+    "load_geo_layers": LOAD_GEO_LAYERS_SQL,
 }

@@ -54,6 +54,8 @@ def write_case(spark: SparkSession, folder: str, turnout=(), votes=(), departmen
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (getattr(v, "ndim", 0) > 0 and hasattr(v, "tolist")):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):
@@ -72,7 +74,7 @@ def frame_rows(pdf) -> list[tuple]:
     for r in pdf.itertuples(index=False):
         vals = []
         for x in r:
-            if x is None or (not isinstance(x, (str, bool, list, dict)) and _is_missing(x)):
+            if x is None or (getattr(x, "ndim", 0) == 0 and not isinstance(x, (str, bool, list, dict)) and _is_missing(x)):
                 vals.append(None)
             elif hasattr(x, "to_pydatetime"):
                 vals.append(x.to_pydatetime())
