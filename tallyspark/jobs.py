@@ -14,7 +14,7 @@ from tallyspark.functions import venue_id
 from tallyspark.operators import clean, downloads, geo, history, integrity, ranking, runoff, territory, turnout, votes
 from tallyspark import streaming
 from tallyspark.plans import governor, maps, publish, results
-from tallyspark.session import run_dir
+from tallyspark.session import run_dir, stored
 from tallyspark.sinks import parquet as parquet_sink
 from tallyspark.sinks import tallies as tally_sink
 from tallyspark.sources import sheets
@@ -28,8 +28,14 @@ def _tables(spark: SparkSession, root: str) -> Tables:
 
 
 def _tally(t: Tables) -> DataFrame:
-    """Counted votes of registered contests aggregated once per venue, municipality and party."""
-    return votes.party_tally(clean.counted_votes(t.votes, t.contests))
+    """Counted votes of registered contests aggregated once per venue, municipality and party.
+
+    Most jobs read the tally several times (venues, scopes, rankings), so it is
+    written once as Parquet in the session's shared folder and read back: the
+    fact rows are scanned and deduplicated once, and the lineage below the
+    tally is cut, so a lost executor never forces the fact scan again.
+    """
+    return stored(t.spark, votes.party_tally(clean.counted_votes(t.votes, t.contests)), "tally")
 
 
 def _clean(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -302,8 +308,9 @@ def ingest_tally_sheets(spark: SparkSession, root: str, out: str | None = None)
     """Parses good downloads' sheets and writes turnout, votes, quarantine and as-of tables."""
     t = _tables(spark, root)
     base = _out(spark, "ingest", out)
-    good = downloads.good_downloads(t.downloads)
-    parsed = sheets.ingest_tally_sheets(t.sheet_rows, good, t.contests)
+    good = stored(spark, downloads.good_downloads(t.downloads), "good-downloads")
+    rows = stored(spark, t.sheet_rows.join(good.select("download_id"), "download_id", "left_semi"), "good-sheets")
+    parsed = sheets.ingest_tally_sheets(rows, good, t.contests, parsed=stored(spark, sheets.parse_sheets(rows, t.contests), "parsed-sheets"))
     by_file = ["round", "dept", "contest"]
     parquet_sink.write_partitions(parsed["turnout"], f"{base}/participacion", by_file)
     parquet_sink.write_partitions(parsed["votes"], f"{base}/validos", by_file)

@@ -110,13 +110,20 @@ def with_keys(df: DataFrame) -> DataFrame:
 
 
 def distinct_turnout(turnout: DataFrame) -> DataFrame:
-    """One row per polling table and contest: identical repeated rows count once."""
-    return turnout.dropDuplicates(TURNOUT_KEY)
+    """Identical repeated turnout rows once.
+
+    A ``distinct`` over whole rows is a keys-only hash aggregation: copies are
+    collapsed on the map side and nothing is sorted.
+    """
+    return turnout.distinct()
 
 
-def distinct_votes(votes: DataFrame) -> DataFrame:
-    """One row per polling table and ballot column: identical repeated rows count once."""
-    return votes.dropDuplicates(VOTES_KEY)
+def distinct_votes(votes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Identical repeated vote rows once, over ``columns`` (which must include the natural key) or whole rows."""
+    if columns is None:
+        return votes.distinct()
+    missing = [c for c in VOTES_KEY if c not in columns]
+    return votes.select(*columns, *missing).distinct()
 
 
 def clean_turnout(turnout: DataFrame, contests: DataFrame | None = None) -> DataFrame:
@@ -137,7 +144,8 @@ def counted_votes(votes: DataFrame, contests: DataFrame | None = None) -> DataFr
     Only the columns the roll-ups need are kept, so the scan reads no names.
     """
     df = registered_only(votes, contests) if contests is not None else votes
-    df = distinct_votes(df.filter(F.col("votes") >= 0))
+    cols = [*K, "prov", "sec", "loc", "venue", "table_id", "party", "ballot_pos", "votes"]
+    df = distinct_votes(df.filter(F.col("votes") >= 0), cols)
     return df.select(
         *K, "prov", "sec", "table_id", "party", "ballot_pos", "votes", venue_id().alias("venue_id"), muni_id().alias("muni_id")
     )

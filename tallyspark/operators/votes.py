@@ -139,12 +139,16 @@ def venue_winners(tally: DataFrame) -> DataFrame:
 
 
 def venue_summary(tally: DataFrame, contests: DataFrame) -> DataFrame:
-    """Per venue: party total, contest scope and the list of its party votes (bounded by the ballot)."""
+    """Per venue: party total, contest scope and the list of its party votes (bounded by the ballot).
+
+    It reads the same tally columns as the scope roll-up, so Spark shares one
+    scan and shuffle of the tally between the two.
+    """
     fine = scoped_tally(tally, contests)
     return fine.groupBy(*K, "venue_id").agg(
         F.sum("votes").cast("long").alias("valid_votes"),
         F.min("scope_id").alias("scope_id"),
-        F.collect_list(F.struct("party", "votes")).alias("_parties"),
+        F.collect_list(F.struct("party", "votes", "ballot_pos")).alias("_parties"),
     )
 
 

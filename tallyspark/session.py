@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "tallyspark.output.dir"
 
@@ -61,3 +61,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = f"{shared_dir(spark)}/checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet in a new folder under the shared folder and reads it back.
+
+    Used for intermediate tables that a job reads several times: the plan
+    below is computed once and its lineage is cut.
+    """
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -170,15 +170,24 @@ def party_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def ingest_tally_sheets(sheet_rows: DataFrame, good: DataFrame, contests: DataFrame) -> dict[str, DataFrame]:
+def parse_sheets(sheet_rows: DataFrame, contests: DataFrame) -> DataFrame:
+    """Data rows with their block header and contest: the parsed form every tally table is cut from."""
+    return with_contest(data_rows(sheet_rows), contests)
+
+
+def ingest_tally_sheets(
+    sheet_rows: DataFrame, good: DataFrame, contests: DataFrame, parsed: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Parses the sheets of good downloads into turnout, vote and quarantine tables.
 
     ``good`` holds ``(download_id, round, dept, as_of)`` of usable downloads.
     Vote rows whose polling-table code or count is not a whole number are
-    quarantined with a reason instead of failing the job.
+    quarantined with a reason instead of failing the job. ``parsed`` may hold
+    :func:`parse_sheets` of those rows already, stored once for several writers.
     """
-    rows = sheet_rows.join(good.select("download_id"), "download_id", "left_semi")
-    parsed = with_contest(data_rows(rows), contests)
+    if parsed is None:
+        rows = sheet_rows.join(good.select("download_id"), "download_id", "left_semi")
+        parsed = parse_sheets(rows, contests)
     meta = good.select("download_id", "round", "dept", "as_of")
     cells = party_cells(parsed).join(meta, "download_id", "inner")
     reason = F.when(F.col("table_id").isNull(), F.lit("bad_table_code")).when(
