@@ -18,9 +18,8 @@ def _col(c: str | Column) -> Column:
 
 def whole_number(c: str | Column) -> Column:
     """A text cell as a whole number: ``12`` and ``12.0`` give 12; anything else gives NULL."""
-    text = _col(c).cast("string")
-    digits = F.regexp_extract(text, WHOLE_NUMBER, 1)
-    return F.when(text.rlike(WHOLE_NUMBER), digits.try_cast("long"))
+    digits = F.regexp_extract(_col(c).cast("string"), WHOLE_NUMBER, 1)
+    return F.nullif(digits, F.lit("")).try_cast("long")
 
 
 def non_negative(c: str | Column) -> Column:

@@ -305,16 +305,28 @@ def split_turnout_votes(spark: SparkSession, root: str, out: str | None = None)
 
 
 def ingest_tally_sheets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Parses good downloads' sheets and writes turnout, votes, quarantine and as-of tables."""
+    """Parses good downloads' sheets and writes turnout, votes, quarantine and as-of tables.
+
+    The parsed rows and the party cells are each stored once, so the several
+    writers read them instead of parsing the sheets again.
+    """
     t = _tables(spark, root)
     base = _out(spark, "ingest", out)
     good = stored(spark, downloads.good_downloads(t.downloads), "good-downloads")
-    rows = stored(spark, t.sheet_rows.join(good.select("download_id"), "download_id", "left_semi"), "good-sheets")
-    parsed = sheets.ingest_tally_sheets(rows, good, t.contests, parsed=stored(spark, sheets.parse_sheets(rows, t.contests), "parsed-sheets"))
+    rows = t.sheet_rows.join(good.select("download_id"), "download_id", "left_semi")
+    parsed_rows = stored(spark, sheets.parse_sheets(rows, t.contests), "parsed-sheets")
+    parsed = sheets.ingest_tally_sheets(rows, good, t.contests, parsed=parsed_rows)
+    cells = stored(spark, parsed["cells"], "party-cells")
+    votes_out = cells.filter(F.col("reason").isNull()).select(
+        "download_id", "round", "dept", "contest", "table_id", "party", "column_pos", "votes"
+    )
+    quarantine = cells.filter(F.col("reason").isNotNull()).select(
+        "download_id", "round", "dept", "contest", "sheet", "row_no", "party", "value", "reason"
+    )
     by_file = ["round", "dept", "contest"]
-    parquet_sink.write_partitions(parsed["turnout"], f"{base}/participacion", by_file)
-    parquet_sink.write_partitions(parsed["votes"], f"{base}/validos", by_file)
-    parquet_sink.write_table(parsed["quarantine"], f"{base}/cuarentena")
+    parquet_sink.write_partitions(parsed["turnout"], f"{base}/participacion", by_file, ["CodigoMesa"])
+    parquet_sink.write_partitions(votes_out, f"{base}/validos", by_file, ["table_id"])
+    parquet_sink.write_table(quarantine, f"{base}/cuarentena")
     parquet_sink.write_table(good.select("download_id", "round", "dept", "feed_id", "as_of"), f"{base}/descargas")
     votes_back = spark.read.parquet(f"{base}/validos")
     return votes_back.select("download_id", "round", "dept", "contest", "table_id", "party", "votes")
@@ -408,7 +420,7 @@ def tally_integrity_report(spark: SparkSession, root: str, out: str | None = Non
     t = _tables(spark, root)
     base = _out(spark, "integrity", out)
     report = integrity.tally_integrity_report(t.turnout, t.votes)
-    parquet_sink.write_partitions(report, f"{base}/reporte", ["round", "dept"])
+    parquet_sink.write_partitions(report, f"{base}/reporte", ["round", "dept"], ["contest", "table_id"])
     stored = spark.read.parquet(f"{base}/reporte")
     missing = stored.filter(F.col("rule") == "missing_turnout").select(*clean.K, "table_id")
     quarantined = clean.distinct_votes(t.votes).join(missing, [*clean.K, "table_id"], "left_semi")
@@ -584,7 +596,7 @@ def load_past_results(spark: SparkSession, root: str, out: str | None = None) ->
     parquet_sink.write_table(flat, f"{base}/catalogo")
     parquet_sink.write_table(history.read_historical(t.history_lines), f"{base}/archivos")
     long = history.past_results(t.history_lines, flat)
-    parquet_sink.write_partitions(long, f"{base}/resultados", ["year", "subprocess"])
+    parquet_sink.write_partitions(long, f"{base}/resultados", ["year", "subprocess"], ["file_id", "line_no"])
     return spark.read.parquet(f"{base}/resultados").select(
         "file_id", "line_no", "option", "votes", "dept_code", "muni_code", "year", "subprocess"
     )
@@ -594,7 +606,7 @@ def write_parquet(spark: SparkSession, root: str, out: str | None = None) -> Dat
     t = _tables(spark, root)
     base = _out(spark, "past-results-store", out)
     long = history.past_results(t.history_lines, history.flatten_catalog(t.catalog))
-    parquet_sink.write_partitions(long, base, ["year", "subprocess"])
+    parquet_sink.write_partitions(long, base, ["year", "subprocess"], ["file_id", "line_no"])
     return history.partition_report(spark.read.parquet(base))
 
 

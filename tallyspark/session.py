@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "tallyspark.output.dir"
 
+# Generated methods above this many bytes of bytecode are not JIT-compiled by
+# the JVM; with this limit Spark falls back from whole-stage code generation for
+# such wide stages (many parsed sheet cells per row) instead of interpreting them.
+JIT_METHOD_LIMIT = 8000
+
 
 def build_session(master: str = "local[*]", app: str = "tallyspark", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with adaptive execution on and the UI off."""
+    """A session with adaptive execution and skew-join splitting on, the UI off, and wide stages kept JIT-compiled."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -27,6 +32,7 @@ def build_session(master: str = "local[*]", app: str = "tallyspark", shuffle_par
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

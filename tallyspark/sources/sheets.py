@@ -130,12 +130,13 @@ def split_turnout_votes(sheet_rows: DataFrame, contests: DataFrame) -> tuple[Dat
     Returns ``(turnout, votes)``.
     """
     rows = with_contest(data_rows(sheet_rows), contests)
-    turnout = rows.select(
+    cells = rows.select("download_id", "contest", "sheet", "row_no", *[named_cell(src).alias(out) for out, src, _ in TURNOUT_FIELDS])
+    turnout = cells.select(
         "download_id",
         "contest",
         "sheet",
         "row_no",
-        *[whole_number(named_cell(src)).cast(kind).alias(out) for out, src, kind in TURNOUT_FIELDS],
+        *[whole_number(out).cast(kind).alias(out) for out, _, kind in TURNOUT_FIELDS],
     )
     votes = party_cells(rows)
     return turnout, votes
@@ -182,7 +183,8 @@ def ingest_tally_sheets(
 
     ``good`` holds ``(download_id, round, dept, as_of)`` of usable downloads.
     Vote rows whose polling-table code or count is not a whole number are
-    quarantined with a reason instead of failing the job. ``parsed`` may hold
+    quarantined with a reason instead of failing the job; ``cells`` holds all
+    party cells with that reason, from which both are cut. ``parsed`` may hold
     :func:`parse_sheets` of those rows already, stored once for several writers.
     """
     if parsed is None:
@@ -208,4 +210,4 @@ def ingest_tally_sheets(
         "as_of",
         *[named_cell(c).alias(c) for c in FIXED_COLUMNS],
     )
-    return {"turnout": fixed, "votes": votes, "quarantine": quarantine}
+    return {"turnout": fixed, "votes": votes, "quarantine": quarantine, "cells": cells}
