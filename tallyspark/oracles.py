@@ -59,6 +59,7 @@ from tallyspark.operators.votes import (
     VOTE_SHARES_SQL,
     WINNER_SHARE_BY_VENUE_SQL,
 )
+from tallyspark.sources.sheets import INGEST_TALLY_SHEETS_SQL, SPLIT_HEADER_BLOCKS_SQL, SPLIT_TURNOUT_VOTES_SQL
 from tallyspark.plans.governor import (
     ATTACH_COORDINATES_SQL,
     ATTACH_PARTY_METADATA_SQL,
@@ -147,4 +148,7 @@ ORACLE_SQL: dict[str, str] = {
     "read_geo_features": READ_GEO_FEATURES_SQL,
     "filter_department": FILTER_DEPARTMENT_SQL,
     "load_geo_layers": LOAD_GEO_LAYERS_SQL,
+    "split_header_blocks": SPLIT_HEADER_BLOCKS_SQL,
+    "split_turnout_votes": SPLIT_TURNOUT_VOTES_SQL,
+    "ingest_tally_sheets": INGEST_TALLY_SHEETS_SQL,
 }

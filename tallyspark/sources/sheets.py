@@ -211,3 +211,60 @@ def ingest_tally_sheets(
         *[named_cell(c).alias(c) for c in FIXED_COLUMNS],
     )
     return {"turnout": fixed, "votes": votes, "quarantine": quarantine, "cells": cells}
+
+
+# Reference SQL (DuckDB) of the sheet parsing: each data row meets the nearest
+# header above it with an as-of join.
+SHEET_BLOCKS_SQL = """
+WITH r AS (SELECT DISTINCT download_id, sheet, row_no, cells FROM sheet_rows),
+h AS (SELECT download_id, sheet, row_no AS h_row, cells AS header FROM r WHERE cells[1] = 'CodigoMesa'),
+d AS (SELECT * FROM r WHERE len(cells) > 0 AND cells[1] IS NOT NULL AND trim(cells[1]) <> ''
+                        AND cells[1] <> 'CodigoMesa'),
+dh AS (SELECT d.download_id, d.sheet, d.row_no, d.cells, h.header
+       FROM d ASOF JOIN h ON d.download_id = h.download_id AND d.sheet = h.sheet AND d.row_no > h.h_row),
+reg AS (SELECT sheet_title, min(slug) AS slug FROM contest_registry GROUP BY sheet_title),
+named AS (
+  SELECT dh.*, coalesce(reg.slug, trim(regexp_replace(lower(strip_accents(dh.sheet)), '[^a-z0-9]+', '-', 'g'), '-'))
+           AS contest
+  FROM dh LEFT JOIN reg ON reg.sheet_title = dh.sheet)
+"""
+
+SPLIT_HEADER_BLOCKS_SQL = SHEET_BLOCKS_SQL + """
+, cells AS (SELECT download_id, sheet, row_no, header, cells, unnest(range(1, len(header) + 1)) AS pos FROM dh)
+SELECT download_id, sheet, row_no, header[pos] AS column_name, cells[pos] AS value
+FROM cells WHERE header[pos] IS NOT NULL
+"""
+
+
+def _whole(expr: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(trim({expr}), '^[+-]?[0-9]+(\\.0*)?$') "
+        f"THEN TRY_CAST(regexp_extract(trim({expr}), '^([+-]?[0-9]+)', 1) AS BIGINT) END"
+    )
+
+
+def _field(name: str) -> str:
+    return f"CASE WHEN list_position(header, '{name}') > 0 THEN cells[list_position(header, '{name}')] END"
+
+
+SPLIT_TURNOUT_VOTES_SQL = SHEET_BLOCKS_SQL + """
+SELECT download_id, contest, """ + ",\n       ".join(
+    f"CAST({_whole(_field(src))} AS {'BIGINT' if kind == 'long' else 'INTEGER'}) AS {out}" for out, src, kind in TURNOUT_FIELDS
+) + """
+FROM named
+"""
+
+INGEST_TALLY_SHEETS_SQL = SHEET_BLOCKS_SQL + """
+, good AS (SELECT DISTINCT download_id, round, dept FROM tally_downloads
+           WHERE error IS NULL AND (archivo_len IS NOT NULL OR data_archivo_len IS NOT NULL)),
+cells AS (SELECT named.*, unnest(range(1, len(header) + 1)) AS pos FROM named
+          WHERE download_id IN (SELECT download_id FROM good)),
+party AS (
+  SELECT c.download_id, g.round, g.dept, c.contest, """ + _whole(_field("CodigoMesa")) + """ AS table_id,
+         c.header[c.pos] AS party, """ + _whole("c.cells[c.pos]") + """ AS votes
+  FROM cells c JOIN good g USING (download_id)
+  WHERE c.header[c.pos] IS NOT NULL AND c.cells[c.pos] IS NOT NULL
+    AND c.header[c.pos] NOT IN (""" + ", ".join(f"'{c}'" for c in FIXED_COLUMNS) + """))
+SELECT download_id, round, dept, contest, table_id, party, votes FROM party
+WHERE table_id IS NOT NULL AND votes IS NOT NULL
+"""
