@@ -681,3 +681,13 @@ def map_department_view(
     return maps.department_view(
         venue_features(spark, root, dept, contest, view), territory_features(spark, root, dept, contest, view)
     )
+
+
+# Reference SQL (DuckDB) of the default drill-down: province view of department 8, governor contest.
+FILTER_DRILLDOWN_SQL = f"""
+SELECT p.feature_id, p.muni_id, substr(p.muni_id, 1, 3) AS unit_id, r.valid_votes, r.registered, r.winner
+FROM (SELECT feature_id, ltrim(trim(c_ut), '0') AS muni_id FROM muni_layer
+      WHERE coalesce(trim(departamento) = '8', false) OR coalesce(starts_with(ltrim(trim(c_ut), '0'), '8'), false)) p
+LEFT JOIN ({results.PUBLISHED_SQL + territory.TERRITORY_ROLLUP_SQL}) r
+  ON r.dept = 8 AND r.contest = 'gobernador-a' AND r.level = 'province' AND r.unit_id = substr(p.muni_id, 1, 3)
+"""

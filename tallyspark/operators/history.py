@@ -288,3 +288,42 @@ SELECT file_id, level, unit_id, option AS winner, CAST(votes AS BIGINT) AS winne
        votes / total AS winner_share
 FROM ranked WHERE rn = 1 AND total > 0
 """
+
+PAST_RESULTS_SQL = HISTORY_FILES_SQL + """
+, coded AS (SELECT file_id FROM hs, nl WHERE ok AND len(list_filter(header, lambda x: starts_with(x, 'Codigo ')
+            AND list_contains(name_list, x))) > 0),
+d AS (SELECT l.file_id, l.line_no, string_split(l.line, '|') AS fields, hs.header, hs.subprocess_id
+      FROM l JOIN hs USING (file_id) WHERE l.file_id IN (SELECT file_id FROM coded) AND l.line_no > 0),
+cells AS (SELECT *, unnest(range(1, len(header) + 1)) AS pos FROM d),
+named AS (
+  SELECT file_id, line_no, subprocess_id, header[pos] AS option, trim(fields[pos]) AS v,
+         CASE WHEN list_position(header, 'Codigo DEPARTAMENTO') > 0
+              THEN trim(fields[list_position(header, 'Codigo DEPARTAMENTO')]) END AS dept_code,
+         CASE WHEN list_position(header, 'Codigo MUNICIPIO') > 0
+              THEN trim(fields[list_position(header, 'Codigo MUNICIPIO')]) END AS muni_code
+  FROM cells),
+flat AS (""" + FLATTEN_CATALOG_SQL + """),
+labels AS (
+  SELECT id_sub_proceso AS subprocess_id,
+         TRY_CAST(list_last(string_split_regex(trim(arg_min(nombre_proceso_electoral, id_proceso_electoral)), '\\s+'))
+                  AS INTEGER) AS year,
+         replace(lower(arg_min(nom_sub_proceso, id_proceso_electoral)), ' ', '_') AS subprocess
+  FROM flat GROUP BY id_sub_proceso),
+past AS (
+  SELECT n.file_id, n.line_no, n.option,
+         CASE WHEN regexp_matches(n.v, '^[+-]?[0-9]+(\\.0*)?$') THEN CAST(regexp_extract(n.v, '^([+-]?[0-9]+)', 1) AS BIGINT) END
+           AS votes,
+         n.dept_code, n.muni_code, labels.year, labels.subprocess
+  FROM named n LEFT JOIN labels USING (subprocess_id)
+  WHERE n.option NOT IN (SELECT name FROM names) AND n.v IS NOT NULL AND n.v <> '')
+"""
+
+LOAD_PAST_RESULTS_SQL = PAST_RESULTS_SQL + """
+SELECT file_id, line_no, option, votes, dept_code, muni_code, year, subprocess FROM past
+"""
+
+WRITE_PARQUET_SQL = PAST_RESULTS_SQL + """
+SELECT year, subprocess, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT file_id) AS BIGINT) AS files,
+       CAST(count(DISTINCT option) AS BIGINT) AS options, CAST(sum(votes) AS BIGINT) AS votes
+FROM past GROUP BY year, subprocess
+"""

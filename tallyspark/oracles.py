@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from tallyspark.operators.clean import CLEAN_TALLIES_SQL, SANITIZE_COUNTS_SQL
 from tallyspark.operators.history import (
+    LOAD_PAST_RESULTS_SQL,
+    WRITE_PARQUET_SQL,
     CATALOG_COUNTS_SQL,
     FILTER_CATALOG_SQL,
     FLATTEN_CATALOG_SQL,
@@ -24,6 +26,7 @@ from tallyspark.operators.runoff import (
     RUNOFF_SWING_SQL,
 )
 from tallyspark.operators.territory import (
+    ACTIVE_PARTIES_SQL,
     ADMIN_KEYS_SQL,
     ATTACH_ADMIN_NAMES_SQL,
     FILTER_DEPARTMENT_SQL,
@@ -59,6 +62,7 @@ from tallyspark.operators.votes import (
     VOTE_SHARES_SQL,
     WINNER_SHARE_BY_VENUE_SQL,
 )
+from tallyspark.sinks.tallies import WRITE_TALLIES_SQL
 from tallyspark.sources.sheets import INGEST_TALLY_SHEETS_SQL, SPLIT_HEADER_BLOCKS_SQL, SPLIT_TURNOUT_VOTES_SQL
 from tallyspark.plans.governor import (
     ATTACH_COORDINATES_SQL,
@@ -78,13 +82,17 @@ from tallyspark.plans.results import (
     PARTY_SHARE_SQL,
     PARTY_SHARE_TABLE_SQL,
     PUBLISH_ROUND_RESULTS_SQL,
+    PUBLISHED_SQL,
     PUBLISH_RUNOFF_RESULTS_SQL,
     SCOPE_SUMMARY_SQL,
     VENUE_RESULTS_SQL,
     WITH_VENUE_RESULTS_SQL,
 )
 
-PUBLISHED = CLEAN_TALLIES_SQL + WITH_VENUE_RESULTS_SQL + SHARES_CTE_SQL
+PUBLISHED = PUBLISHED_SQL
+
+from tallyspark.jobs import FILTER_DRILLDOWN_SQL
+from tallyspark.streaming.refresh import STREAM_LIVE_TURNOUT_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "venue_turnout": CLEAN_TALLIES_SQL + VENUE_TURNOUT_SQL,
@@ -151,4 +159,10 @@ ORACLE_SQL: dict[str, str] = {
     "split_header_blocks": SPLIT_HEADER_BLOCKS_SQL,
     "split_turnout_votes": SPLIT_TURNOUT_VOTES_SQL,
     "ingest_tally_sheets": INGEST_TALLY_SHEETS_SQL,
+    "write_tallies": WRITE_TALLIES_SQL,
+    "load_past_results": LOAD_PAST_RESULTS_SQL,
+    "write_parquet": WRITE_PARQUET_SQL,
+    "active_parties": CLEAN_TALLIES_SQL + SHARES_CTE_SQL + ACTIVE_PARTIES_SQL,
+    "filter_drilldown": FILTER_DRILLDOWN_SQL,
+    "stream_live_turnout": STREAM_LIVE_TURNOUT_SQL,
 }

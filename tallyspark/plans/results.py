@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import ratio, round_ratio
-from tallyspark.operators.clean import K, registry
+from tallyspark.operators.clean import CLEAN_TALLIES_SQL, K, registry
 from tallyspark.operators.ranking import party_ranking
 from tallyspark.operators.turnout import scope_turnout, venue_turnout
-from tallyspark.operators.votes import scope_winners, sparse_shares, winner_share_by_venue
+from tallyspark.operators.votes import SHARES_CTE_SQL, scope_winners, sparse_shares, winner_share_by_venue
 
 VENUE_RESULT_COLUMNS = [
     "round",
@@ -333,3 +333,6 @@ PARTY_SHARE_SQL = """
         FROM vc WHERE contest = 'gobernador-a' GROUP BY ALL)
 SELECT round, dept, venue_id, p / total AS share FROM v WHERE total > 0
 """
+
+# Cleaned tables, venue results and rounded shares: the published inputs of the map roll-ups.
+PUBLISHED_SQL = CLEAN_TALLIES_SQL + WITH_VENUE_RESULTS_SQL + SHARES_CTE_SQL

@@ -170,3 +170,18 @@ def read_vote_files(spark, path: str) -> DataFrame:
     return named.filter(value != "").select(
         "round", "dept_slug", "contest", "table_id", "party", value.try_cast("long").alias("votes")
     )
+
+
+# Reference SQL (DuckDB) of the vote files written.
+WRITE_TALLIES_SQL = """
+WITH v AS (SELECT DISTINCT * FROM mesa_votes),
+p AS (SELECT round, dept, contest, party, min(ballot_pos) AS pos FROM v GROUP BY ALL),
+h AS (SELECT round, dept, contest, list(party ORDER BY pos, party) AS parties FROM p GROUP BY ALL),
+n AS (SELECT round, dept, contest, count(DISTINCT table_id) AS data_rows FROM v GROUP BY ALL)
+SELECT h.round, h.dept, trim(regexp_replace(lower(strip_accents(d.dept_name)), '[^a-z0-9]+', '-', 'g'), '-') AS dept_slug,
+       h.contest,
+       ['CodigoProvincia', 'NombreProvincia', 'CodigoSeccion', 'NombreMunicipio', 'CodigoLocalidad', 'NombreLocalidad',
+        'CodigoRecinto', 'NombreRecinto', 'CodigoMesa', 'NumeroMesa'] || h.parties AS header,
+       CAST(n.data_rows AS BIGINT) AS data_rows
+FROM h JOIN n USING (round, dept, contest) LEFT JOIN departments d USING (dept)
+"""

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyspark.functions import ratio
-from tallyspark.operators.downloads import FEED, current_downloads, decode_payloads
-from tallyspark.sources.sheets import split_turnout_votes
+from tallyspark.operators.downloads import FEED, STREAM_TALLY_REFRESH_SQL, current_downloads, decode_payloads
+from tallyspark.sources.sheets import SPLIT_TURNOUT_VOTES_SQL, split_turnout_votes
 
 GOVERNOR_SHEET = "Gobernador(a)"
 
@@ -189,3 +189,21 @@ def latest_live_turnout(spark: SparkSession, store: RefreshStore) -> DataFrame:
         "_l.valid_reported",
         "_l.participation",
     )
+
+
+def _live_turnout_sql() -> str:
+    return f"""
+SELECT c.round, c.dept, CAST(count(DISTINCT s.table_id) AS BIGINT) AS counted_tables,
+       CAST(coalesce(sum(s.registered), 0) AS BIGINT) AS registered,
+       CAST(coalesce(sum(s.cast_votes), 0) AS BIGINT) AS cast_votes,
+       CAST(coalesce(sum(s.valid_reported), 0) AS BIGINT) AS valid_reported,
+       CASE WHEN coalesce(sum(s.registered), 0) = 0 THEN 0.0 ELSE coalesce(sum(s.cast_votes), 0) / sum(s.registered) END
+         AS participation
+FROM ({SPLIT_TURNOUT_VOTES_SQL}) s JOIN ({STREAM_TALLY_REFRESH_SQL}) c USING (download_id)
+WHERE s.contest = 'gobernador-a'
+GROUP BY c.round, c.dept
+"""
+
+
+# Reference SQL (DuckDB) of the live turnout once every envelope has landed.
+STREAM_LIVE_TURNOUT_SQL = _live_turnout_sql()
