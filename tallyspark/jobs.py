@@ -44,10 +44,14 @@ def _clean(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def _governor_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Round-1 governor turnout, counted votes and the geolocated venues."""
+    """Round-1 governor turnout, the party tally and the geolocated venues.
+
+    The venue table feeds several branches (top-N, folding, hull, extents), so
+    it is stored once rather than rebuilt from turnout and points in each.
+    """
     tc, vc = _clean(t)
     tg, vg = governor.governor_rows(tc), governor.governor_rows(vc)
-    venues = governor.attach_coordinates(tg, vg, geo.venue_points(t.venue_layer))
+    venues = stored(t.spark, governor.attach_coordinates(tg, vg, geo.venue_points(t.venue_layer)), "governor-venues")
     return tg, vg, venues
 
 

@@ -170,3 +170,22 @@ def test_hull_centroid_matches_single_task_computation(spark):
     got = geo.hull_centroid(df).collect()[0]
     cx, cy = hull_center(pts)
     assert (got["cx"], got["cy"]) == (round(cx, 5), round(cy, 5))
+
+
+def test_department_manifest_obeys_its_laws(spark):
+    import numpy as np
+
+    from conftest import data_dir
+
+    root = data_dir("sf0.01")
+    manifest = {r["dept"]: r for r in jobs.department_manifest(spark, root).collect()}
+    venues = jobs.attach_coordinates(spark, root).collect()
+    top1 = {r["dept"]: r["party"] for r in jobs.top_parties(spark, root).filter("rank = 1").collect()}
+    assert set(manifest) == {r["dept"] for r in venues}
+    for dept, row in manifest.items():
+        mine = [v for v in venues if v["dept"] == dept]
+        assert sum(p["votes"] for p in row["parties"]) == sum(v["valid_votes"] for v in mine)
+        assert row["parties"][-1]["party"] == "otros"
+        assert row["winner"] == top1[dept]
+        cx, cy = hull_center(np.array([[v["x"], v["y"]] for v in mine], dtype=float))
+        assert (row["cx"], row["cy"]) == (round(cx, 5), round(cy, 5))
