@@ -28,6 +28,7 @@ from tallyspark.operators.runoff import (
 from tallyspark.operators.territory import (
     ACTIVE_PARTIES_SQL,
     ADMIN_KEYS_SQL,
+    ADMIN_OPTIONS_SQL,
     ATTACH_ADMIN_NAMES_SQL,
     FILTER_DEPARTMENT_SQL,
     PARTITION_LABELS_SQL,
@@ -165,4 +166,5 @@ ORACLE_SQL: dict[str, str] = {
     "active_parties": CLEAN_TALLIES_SQL + SHARES_CTE_SQL + ACTIVE_PARTIES_SQL,
     "filter_drilldown": FILTER_DRILLDOWN_SQL,
     "stream_live_turnout": STREAM_LIVE_TURNOUT_SQL,
+    "admin_options": CLEAN_TALLIES_SQL + ADMIN_OPTIONS_SQL,
 }
