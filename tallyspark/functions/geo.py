@@ -41,3 +41,16 @@ def usable_point(geometry: str | Column) -> Column:
     kind = parsed_point(geometry).getField("type")
     x, y = first_x(geometry), first_y(geometry)
     return F.coalesce((kind == "Point") & is_finite(x) & is_finite(y), F.lit(False))
+
+
+def point_xy(parsed: Column) -> tuple[Column, Column]:
+    """First and second coordinates of an already parsed point, NULL unless it has at least two."""
+    coords = parsed.getField("coordinates")
+    two = F.size(coords) >= 2
+    return F.when(two, F.try_element_at(coords, F.lit(1))), F.when(two, F.try_element_at(coords, F.lit(2)))
+
+
+def usable_parsed_point(parsed: Column) -> Column:
+    """True when an already parsed geometry is a Point with two finite first coordinates."""
+    x, y = point_xy(parsed)
+    return F.coalesce((parsed.getField("type") == "Point") & is_finite(x) & is_finite(y), F.lit(False))

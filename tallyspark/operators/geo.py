@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions import first_x, first_y, strip_zeros, usable_point, venue_id
+from tallyspark.functions import strip_zeros, venue_id
+from tallyspark.functions.geo import parsed_point, point_xy, usable_parsed_point
 
 # The hull runs in Python workers; shipping this module by value means the
 # executors need numpy and pandas but not this package.
@@ -27,20 +28,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def layer_points(layer: DataFrame) -> DataFrame:
     """Every venue feature with its key, name and first two coordinates (NULL when absent)."""
-    return layer.select(
+    parsed = layer.select("feature_id", "id_loc", "reci", "nom_reci", parsed_point("geometry").alias("_g"))
+    x, y = point_xy(F.col("_g"))
+    return parsed.select(
         "feature_id",
         venue_id("id_loc", "reci").alias("venue_id"),
         F.col("nom_reci").alias("name"),
-        first_x("geometry").alias("x"),
-        first_y("geometry").alias("y"),
+        x.alias("x"),
+        y.alias("y"),
     )
 
 
 def venue_points(layer: DataFrame) -> DataFrame:
-    """One usable coordinate pair per venue: the usable Point feature with the smallest ``feature_id``."""
-    usable = layer.filter(usable_point("geometry")).select(
+    """One usable coordinate pair per venue: the usable Point feature with the smallest ``feature_id``.
+
+    Each geometry text is parsed once; type, coordinates and usability are read from the parsed struct.
+    """
+    parsed = layer.select("feature_id", "id_loc", "reci", parsed_point("geometry").alias("_g"))
+    x, y = point_xy(F.col("_g"))
+    usable = parsed.filter(usable_parsed_point(F.col("_g"))).select(
         venue_id("id_loc", "reci").alias("venue_id"),
-        F.struct("feature_id", first_x("geometry").alias("x"), first_y("geometry").alias("y")).alias("_p"),
+        F.struct("feature_id", x.alias("x"), y.alias("y")).alias("_p"),
     )
     return usable.groupBy("venue_id").agg(F.min("_p").alias("_p")).select("venue_id", "_p.x", "_p.y")
 
@@ -51,9 +59,10 @@ def mappable_venues(venues: DataFrame, layer: DataFrame) -> DataFrame:
     ``reason`` is ``ok``, ``no_feature`` or ``no_coordinates``; ``features`` counts
     the matching features.
     """
-    stats = layer.groupBy(F.col("id_loc").alias("loc"), F.col("reci").alias("venue")).agg(
+    parsed = layer.select("id_loc", "reci", parsed_point("geometry").alias("_g"))
+    stats = parsed.groupBy(F.col("id_loc").alias("loc"), F.col("reci").alias("venue")).agg(
         F.count(F.lit(1)).alias("features"),
-        F.sum(F.when(usable_point("geometry"), 1).otherwise(0)).alias("_usable"),
+        F.sum(F.when(usable_parsed_point(F.col("_g")), 1).otherwise(0)).alias("_usable"),
     )
     df = venues.select("dept", "loc", "venue").distinct().join(stats, ["loc", "venue"], "left")
     reason = (
