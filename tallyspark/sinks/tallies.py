@@ -148,13 +148,29 @@ def write_tallies(turnout: DataFrame, votes: DataFrame, departments: DataFrame,
     return files
 
 
+# A comma outside double quotes: the CSV field separator.
+FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def csv_cells(line: str) -> F.Column:
+    """The fields of a CSV line written by :func:`write_csv_lines`: quoted fields unquoted, ``""`` as ``"``."""
+    fields = F.split(F.col(line), FIELD_SEPARATOR, -1)
+    return F.transform(
+        fields,
+        lambda f: F.when(
+            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+            F.regexp_replace(F.substring(f, 2, 1 << 30).substr(F.lit(1), F.length(f) - 2), '""', '"'),
+        ).otherwise(f),
+    )
+
+
 def read_vote_files(spark, path: str) -> DataFrame:
     """Reads written vote files back as long rows ``(round, dept_slug, contest, table_id, party, votes)``.
 
     Each line is paired with its part file's header; empty cells give no row.
     """
     df = spark.read.text(f"{path}/validos").withColumn("_file", F.input_file_name())
-    df = df.withColumn("_cells", F.split("value", ",", -1)).withColumn("_line", F.monotonically_increasing_id())
+    df = df.withColumn("_cells", csv_cells("value"))
     is_header = F.try_element_at(F.col("_cells"), F.lit(1)) == F.lit(ADMIN_COLUMNS[0][0])
     headers = df.filter(is_header).select("_file", F.col("_cells").alias("_header"))
     data = df.filter(~is_header).join(headers, "_file", "inner")

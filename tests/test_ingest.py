@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from tallyspark import jobs
 from tallyspark.operators import downloads, history
 from tallyspark.sinks import keyed_json, tallies
@@ -151,3 +153,11 @@ def test_keyed_json_round_trip_prefers_the_first_source(spark, scratch_dir):
     assert rows_of(back.select("key", "n", "s")) == [("k1", 10, None), ("k2", 20, "x"), ("k3", 3, "y")]
     text = spark.read.text(first).collect()[0]["value"]
     assert '"s":null' in text or '"s":"x"' in text
+
+
+def test_csv_lines_with_quoted_commas_split_back_to_their_cells(spark):
+    # Made-up place names holding commas and quotes.
+    values = ["Escuela Norte, Anexo", 'Colegio "San Luis"', "7"]
+    line = spark.range(1).select(F.concat_ws(",", *[tallies._csv_cell(F.lit(v)) for v in values]).alias("value"))
+    cells = line.select(tallies.csv_cells("value").alias("c")).collect()[0]["c"]
+    assert cells == values
