@@ -328,31 +328,35 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(docs[id_col].cast("long").alias("doc"), docs[text_col].cast("binary").alias("body"))
 
 
+def cut_spans(data: bytes, spans: Iterable[tuple[int, int]]) -> tuple[bytes, int, int]:
+    """(bytes outside the spans, bytes inside, runs of bytes inside); spans are (start, length) and can overlap."""
+    kept, end, lost, runs = [], 0, 0, 0
+    for start, length in sorted(spans):
+        stop = min(start + length, len(data))
+        if stop > end and start < stop:
+            if start > end or not lost:
+                runs += 1
+                kept.append(data[end:start])
+            lost += stop - max(start, end)
+            end = stop
+    return b"".join([*kept, data[end:]]), lost, runs
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Removes each document's spans from its bytes."""
     for batch in batches:
-        out: tuple[list, ...] = ([], [], [], [])
+        rows = []
         for text, spans in zip(batch.column(1), batch.column(2), strict=True):
             data = text.as_py() or b""
-            kept, at, runs, lost = [], 0, 0, 0
-            end = -1
-            for start, stop in sorted((x["start"], x["start"] + x["length"]) for x in (spans.as_py() or ())):
-                stop = min(stop, len(data))
-                if stop <= end or start >= stop:
-                    continue
-                if start > end:
-                    runs += 1
-                    kept.append(data[at:start])
-                    lost += stop - start
-                else:
-                    lost += stop - end
-                at = end = stop
-            kept.append(data[at:])
-            for column, value in zip(out, (b"".join(kept), len(data), lost, runs), strict=True):
-                column.append(value)
+            rest, lost, runs = cut_spans(data, ((x["start"], x["length"]) for x in spans.as_py() or ()))
+            rows.append((rest, len(data), lost, runs))
         kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
-        columns = [batch.column(0), *(pa.array(v, k) for v, k in zip(out, kinds, strict=True))]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc", "remaining", "n_bytes", "n_removed", "n_spans"])
+        columns = [pa.array(v, k) for v, k in zip(list(zip(*rows, strict=True)) or [()] * 4, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc", "remaining", "n_bytes", "n_removed", "n_spans"])
+
+
+def _span_lists(docs: DataFrame, id_col: str, text_col: str, min_bytes: int) -> DataFrame:
+    spans = repeated_spans(docs, id_col, text_col, min_bytes)
+    return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("spans")).hint("shuffle_hash")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -364,8 +368,26 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     neither compared nor cut. Ids name one text each. Other columns of ``docs``
     are not read; an empty table gives no rows.
     """
-    spans = repeated_spans(docs, id_col, text_col, min_bytes)
-    lists = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    listed = _texts(docs, id_col, text_col).join(lists.hint("shuffle_hash"), "doc", "left").select("doc", "body", "spans")
+    listed = _texts(docs, id_col, text_col).join(_span_lists(docs, id_col, text_col, min_bytes), "doc", "left").select("doc", "body", "spans")
     cut = listed.mapInArrow(_cut, "doc long, remaining binary, n_bytes long, n_removed long, n_spans long")
     return cut.withColumnRenamed("doc", id_col)
+
+
+def cut_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``docs`` with all columns and rows, its texts without repeated passages. A character of which some bytes are repeated goes whole.
+
+    Null texts stay null; otherwise the cases are those of ``without_repeats``.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, spans in zip(batch.column(text_col).to_pylist(), batch.column(batch.num_columns - 1).to_pylist(), strict=True):
+                texts.append(cut_spans(text.encode(), ((x["start"], x["length"]) for x in spans))[0].decode(errors="ignore") if spans and text else text)
+            at = batch.schema.get_field_index(text_col)
+            columns = [*batch.columns[:at], pa.array(texts, batch.schema.field(at).type), *batch.columns[at + 1 : -1]]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+
+    lists = _span_lists(docs, id_col, text_col, min_bytes).toDF("__doc", "__spans")
+    listed = docs.join(lists, docs[id_col].cast("long") == lists["__doc"], "left").select(*(docs[c] for c in docs.columns), "__spans")
+    return listed.mapInArrow(cut, docs.schema)
