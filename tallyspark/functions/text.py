@@ -1,9 +1,8 @@
 """Text folding for labels and slugs.
 
 Spark has no Unicode normaliser, so accents are folded with ``translate`` over
-a table derived once from Unicode decompositions (every Latin-1 and Latin
-Extended-A letter whose canonical decomposition starts with an ASCII letter),
-and stray combining marks are removed with a regex.
+a table derived once from Unicode decompositions (every letter whose canonical
+decomposition starts with an ASCII letter), and stray combining marks are removed with a regex.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 def _accent_table() -> tuple[str, str]:
     src, dst = [], []
-    for cp in range(0x00C0, 0x0180):
+    for cp in range(0x00C0, 0x3000):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():

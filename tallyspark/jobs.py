@@ -15,6 +15,7 @@ from tallyspark.operators import clean, downloads, geo, history, integrity, rank
 from tallyspark import streaming
 from tallyspark.plans import governor, maps, publish, results
 from tallyspark.session import run_dir, stored
+from tallyspark.sinks import feed_store
 from tallyspark.sinks import parquet as parquet_sink
 from tallyspark.sinks import tallies as tally_sink
 from tallyspark.sources import sheets
@@ -27,20 +28,29 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def _tally(t: Tables) -> DataFrame:
+def _only(df: DataFrame, keep: dict[str, int | str]) -> DataFrame:
+    """Rows with the given values, filtered before anything else so that the scan skips the others."""
+    for column, value in keep.items():
+        df = df.filter(F.col(column) == value)
+    return df
+
+
+def _tally(t: Tables, **keep: int | str) -> DataFrame:
     """Counted votes of registered contests aggregated once per venue, municipality and party.
 
+    ``keep`` narrows the vote rows read, for example to one contest.
+
     Most jobs read the tally several times (venues, scopes, rankings), so it is
     written once as Parquet in the session's shared folder and read back: the
     fact rows are scanned and deduplicated once, and the lineage below the
     tally is cut, so a lost executor never forces the fact scan again.
     """
-    return stored(t.spark, votes.party_tally(clean.counted_votes(t.votes, t.contests)), "tally")
+    return stored(t.spark, votes.party_tally(clean.counted_votes(_only(t.votes, keep), t.contests)), "tally")
 
 
-def _clean(t: Tables) -> tuple[DataFrame, DataFrame]:
+def _clean(t: Tables, **keep: int | str) -> tuple[DataFrame, DataFrame]:
     """Cleaned turnout and the party tally."""
-    return clean.clean_turnout(t.turnout, t.contests), _tally(t)
+    return clean.clean_turnout(_only(t.turnout, keep), t.contests), _tally(t, **keep)
 
 
 def _governor_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -49,7 +59,7 @@ def _governor_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     The venue table feeds several branches (top-N, folding, hull, extents), so
     it is stored once rather than rebuilt from turnout and points in each.
     """
-    tc, vc = _clean(t)
+    tc, vc = _clean(t, round=1, contest=GOVERNOR)
     tg, vg = governor.governor_rows(tc), governor.governor_rows(vc)
     venues = stored(t.spark, governor.attach_coordinates(tg, vg, geo.venue_points(t.venue_layer)), "governor-venues")
     return tg, vg, venues
@@ -139,7 +149,7 @@ def winner_share_by_venue(spark: SparkSession, root: str) -> DataFrame:
 
 def party_share(spark: SparkSession, root: str, party: str = "UTVL - ANDINO", contest: str = GOVERNOR) -> DataFrame:
     t = _tables(spark, root)
-    return votes.party_share(_tally(t), party, contest)
+    return votes.party_share(_tally(t, contest=contest), party, contest)
 
 
 def canonical_party_votes(spark: SparkSession, root: str) -> DataFrame:
@@ -181,14 +191,14 @@ def party_share_table(spark: SparkSession, root: str) -> DataFrame:
 
 def combine_departments(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, vc = _clean(t)
+    tc, vc = _clean(t, round=1)
     r = results.venue_results(tc, vc, geo.venue_points(t.venue_layer), t.contests).filter(F.col("round") == 1)
     return results.combine_departments(r)
 
 
 def carry_coordinates(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, vc = _clean(t)
+    tc, vc = _clean(t, round=1, contest=GOVERNOR)
     r1 = results.venue_results(
         governor.governor_rows(tc), governor.governor_rows(vc), geo.venue_points(t.venue_layer), t.contests
     )
@@ -267,7 +277,7 @@ def department_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def governor_page_results(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    vg = governor.governor_rows(_tally(t))
+    vg = governor.governor_rows(_tally(t, round=1, contest=GOVERNOR))
     return governor.governor_page_results(vg, geo.venue_points(t.venue_layer), t.departments, t.party_registry)
 
 
@@ -283,8 +293,20 @@ def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
     return downloads.decode_payloads(_tables(spark, root).downloads)
 
 
-def refresh_tally_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return downloads.refresh_tally_snapshots(_tables(spark, root).downloads)
+def refresh_tally_snapshots(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replaces the stored tallies of feeds whose current download changed, and lists every feed's current download."""
+    t = _tables(spark, root)
+    feed_store.refresh(spark, _out(spark, "feed-tallies", store), t.downloads, t.sheet_rows, t.contests)
+    return downloads.refresh_tally_snapshots(t.downloads)
+
+
+def refresh_stored_tallies(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The vote rows stored after a refresh: those of each feed's current download."""
+    t = _tables(spark, root)
+    base = _out(spark, "feed-tallies", store)
+    feed_store.refresh(spark, base, t.downloads, t.sheet_rows, t.contests)
+    votes_now = feed_store.stored_table(spark, base)
+    return votes_now.select("round", "dept", "feed_id", "download_id", "contest", "table_id", "party", "votes")
 
 
 def results_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -324,13 +346,10 @@ def ingest_tally_sheets(spark: SparkSession, root: str, out: str | None = None)
     votes_out = cells.filter(F.col("reason").isNull()).select(
         "download_id", "round", "dept", "contest", "table_id", "party", "column_pos", "votes"
     )
-    quarantine = cells.filter(F.col("reason").isNotNull()).select(
-        "download_id", "round", "dept", "contest", "sheet", "row_no", "party", "value", "reason"
-    )
     by_file = ["round", "dept", "contest"]
     parquet_sink.write_partitions(parsed["turnout"], f"{base}/participacion", by_file, ["CodigoMesa"])
     parquet_sink.write_partitions(votes_out, f"{base}/validos", by_file, ["table_id"])
-    parquet_sink.write_table(quarantine, f"{base}/cuarentena")
+    parquet_sink.write_table(parsed["quarantine"], f"{base}/cuarentena")
     parquet_sink.write_table(good.select("download_id", "round", "dept", "feed_id", "as_of"), f"{base}/descargas")
     votes_back = spark.read.parquet(f"{base}/validos")
     return votes_back.select("download_id", "round", "dept", "contest", "table_id", "party", "votes")
@@ -403,7 +422,7 @@ def missing_finalists(spark: SparkSession, root: str) -> DataFrame:
 
 def runoff_swing(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally = _clean(t)
+    tc, tally = _clean(t, contest=GOVERNOR)
     gov_t = tc.filter(F.col("contest") == GOVERNOR)
     gov_v = tally.filter(F.col("contest") == GOVERNOR)
     return runoff.runoff_swing(gov_t, gov_v, t.departments)
@@ -457,13 +476,13 @@ def admin_options(spark: SparkSession, root: str, dept: int = 8) -> DataFrame:
 
 def prune_party_tables(spark: SparkSession, root: str, dept: int = 8) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally = _clean(t)
+    tc, tally = _clean(t, dept=dept)
     return territory.prune_party_tables(votes.sparse_shares(tally, t.contests), tc, dept)
 
 
 def active_parties(spark: SparkSession, root: str, dept: int = 8, contest: str = GOVERNOR) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally = _clean(t)
+    tc, tally = _clean(t, contest=contest)
     pruned = territory.prune_party_tables(votes.sparse_shares(tally, t.contests), tc, dept)
     return territory.active_parties(pruned, ranking.party_ranking(tally), contest)
 
@@ -471,9 +490,9 @@ def active_parties(spark: SparkSession, root: str, dept: int = 8, contest: str =
 # Map roll-ups from published venue results and shares
 
 
-def _published(t: Tables) -> tuple[DataFrame, DataFrame]:
+def _published(t: Tables, **keep: int | str) -> tuple[DataFrame, DataFrame]:
     """Round-1 venue results and the rounded venue shares the map pages read."""
-    tc, tally = _clean(t)
+    tc, tally = _clean(t, round=1, **keep)
     r1 = results.venue_results(tc, tally, geo.venue_points(t.venue_layer), t.contests).filter(F.col("round") == 1)
     shares = votes.sparse_shares(tally, t.contests).filter((F.col("round") == 1) & (F.col("level") == "venue"))
     return r1, shares
@@ -498,7 +517,7 @@ def filter_drilldown(
     spark: SparkSession, root: str, dept: int = 8, level: str = "province", prov: int | None = None, muni: str | None = None
 ) -> DataFrame:
     t = _tables(spark, root)
-    r1, shares = _published(t)
+    r1, shares = _published(t, contest=GOVERNOR)
     gov = r1.filter(F.col("contest") == GOVERNOR)
     rollup = territory.territory_rollup(gov, shares)
     return territory.filter_drilldown(rollup, t.muni_layer, dept, level, prov, muni)
@@ -514,7 +533,7 @@ def _out(spark: SparkSession, name: str, out: str | None) -> str:
 
 def publish_round_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally = _clean(t)
+    tc, tally = _clean(t, round=1)
     pub = publish.publish_round_results(
         spark,
         _out(spark, "round-results", out),
@@ -530,7 +549,7 @@ def publish_round_results(spark: SparkSession, root: str, out: str | None = None
 
 def publish_governor_view(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally = _clean(t)
+    tc, tally = _clean(t, round=1, contest=GOVERNOR)
     pub = publish.publish_governor_view(
         spark,
         _out(spark, "governor-view", out),
@@ -544,7 +563,7 @@ def publish_governor_view(spark: SparkSession, root: str, out: str | None = None
 
 def publish_runoff_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally = _clean(t)
+    tc, tally = _clean(t, round=2, contest=GOVERNOR)
     pub = publish.publish_runoff_results(
         spark,
         _out(spark, "runoff-results", out),
@@ -562,16 +581,16 @@ def write_keyed_json(spark: SparkSession, root: str, out: str | None = None) ->
     """Publishes round-1 venue results per contest and governor documents per department; lists the documents."""
     t = _tables(spark, root)
     base = _out(spark, "keyed-json", out)
-    tc, tally = _clean(t)
+    tc, tally = _clean(t, round=1)
     points = geo.venue_points(t.venue_layer)
-    publish.publish_round_results(spark, f"{base}/round1", tc, tally, points, t.contests, t.departments, t.downloads)
-    publish.publish_governor_view(
+    first = publish.publish_round_results(spark, f"{base}/round1", tc, tally, points, t.contests, t.departments, t.downloads)
+    view = publish.publish_governor_view(
         spark, f"{base}/governor", governor.governor_rows(tc), governor.governor_rows(tally), points, t.departments
     )
     doc = F.regexp_extract(F.input_file_name(), r"/((contest|dept)=[^/]+)/[^/]+$", 1)
     listed = [
-        spark.read.text(f"{base}/{folder}").select(F.lit(name).alias("publication"), doc.alias("document"))
-        for name, folder in (("round1", "round1/resultados"), ("governor", "governor/departamentos"))
+        spark.read.text(folder).select(F.lit(name).alias("publication"), doc.alias("document"))
+        for name, folder in (("round1", f"{first.path}/resultados"), ("governor", f"{view.path}/departamentos"))
     ]
     written = listed[0].unionByName(listed[1])
     return written.groupBy("publication", "document").agg(F.count(F.lit(1)).alias("keys"))
@@ -621,7 +640,7 @@ def stream_tally_refresh(spark: SparkSession, root: str, store: str | None = Non
     t = _tables(spark, root)
     refresh_store = streaming.RefreshStore(_out(spark, "tally-refresh", store))
     return streaming.stream_tally_refresh(
-        spark, t.root, t.downloads.schema, refresh_store, glob="tally_downloads.parquet"
+        spark, t.root, t.downloads.schema, t.sheet_rows, t.contests, refresh_store, glob="tally_downloads.parquet"
     )
 
 
@@ -644,8 +663,8 @@ def stream_live_turnout(spark: SparkSession, root: str, store: str | None = None
 # Map page views
 
 
-def _map_inputs(t: Tables):
-    tc, tally = _clean(t)
+def _map_inputs(t: Tables, contest: str):
+    tc, tally = _clean(t, round=1, contest=contest)
     r1 = results.venue_results(tc, tally, geo.venue_points(t.venue_layer), t.contests).filter(F.col("round") == 1)
     shares = votes.sparse_shares(tally, t.contests).filter(F.col("round") == 1)
     return tc, tally, r1, shares
@@ -655,7 +674,7 @@ def venue_features(
     spark: SparkSession, root: str, dept: int = 8, contest: str = GOVERNOR, view: str = "municipality"
 ) -> DataFrame:
     t = _tables(spark, root)
-    _, tally, r1, shares = _map_inputs(t)
+    _, tally, r1, shares = _map_inputs(t, contest)
     return maps.venue_features(
         r1,
         shares.filter(F.col("level") == "venue"),
@@ -672,7 +691,7 @@ def territory_features(
     spark: SparkSession, root: str, dept: int = 8, contest: str = GOVERNOR, view: str = "municipality"
 ) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally, r1, shares = _map_inputs(t)
+    tc, tally, r1, shares = _map_inputs(t, contest)
     rollup = territory.territory_rollup(r1, shares.filter(F.col("level") == "venue"))
     names = territory.attach_admin_names(t.muni_layer, t.turnout, t.departments)
     summaries = results.scope_summary(tc, tally, t.contests, t.departments)

@@ -8,6 +8,8 @@ the map side before it reaches the shuffle.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +31,9 @@ class ContestRegistry:
     need no join at all.
     """
 
-    MAX_CONTESTS = 10_000
-
     def __init__(self, contests: DataFrame):
-        rows = (
-            contests.select("contest", "slug", "scope_level", "sheet_title", "contest_order")
-            .limit(self.MAX_CONTESTS + 1)
-            .collect()
-        )
-        if len(rows) > self.MAX_CONTESTS:
-            raise ValueError(f"contest registry has more than {self.MAX_CONTESTS} rows")
-        self.rows = rows
-        self.slugs = sorted({r["slug"] for r in rows if r["slug"] is not None})
+        self.rows = contests.select("contest", "slug", "scope_level", "sheet_title", "contest_order").collect()
+        self.slugs = sorted({r["slug"] for r in self.rows if r["slug"] is not None})
 
     def _lookup(self, field: str, col: str | Column, cast: str) -> Column:
         pairs = [(r["slug"], r[field]) for r in self.rows if r["slug"] is not None and r[field] is not None]
@@ -73,30 +66,16 @@ class ContestRegistry:
         return F.try_element_at(mapping, F.col(col) if isinstance(col, str) else col)
 
 
-_REGISTRIES: dict[int, tuple[DataFrame, ContestRegistry]] = {}
+_REGISTRIES: WeakKeyDictionary[DataFrame, ContestRegistry] = WeakKeyDictionary()
 
 
 def registry(contests: DataFrame | ContestRegistry) -> ContestRegistry:
     """The inlined registry of a contest table, read once per DataFrame."""
     if isinstance(contests, ContestRegistry):
         return contests
-    hit = _REGISTRIES.get(id(contests))
-    if hit is not None and hit[0] is contests:
-        return hit[1]
-    reg = ContestRegistry(contests)
-    _REGISTRIES[id(contests)] = (contests, reg)
-    return reg
-
-
-def registry_slugs(contests: DataFrame) -> DataFrame:
-    """The registered contest slugs with their name, scope level, sheet title and order."""
-    return contests.select(
-        F.col("slug").alias("contest"),
-        F.col("contest").alias("contest_name"),
-        "scope_level",
-        "sheet_title",
-        "contest_order",
-    )
+    if contests not in _REGISTRIES:
+        _REGISTRIES[contests] = ContestRegistry(contests)
+    return _REGISTRIES[contests]
 
 
 def registered_only(df: DataFrame, contests: DataFrame | ContestRegistry) -> DataFrame:
@@ -104,11 +83,6 @@ def registered_only(df: DataFrame, contests: DataFrame | ContestRegistry) -> Dat
     return df.filter(registry(contests).registered())
 
 
-def with_keys(df: DataFrame) -> DataFrame:
-    """Adds the text keys ``venue_id`` and ``muni_id``."""
-    return df.withColumns({"venue_id": venue_id(), "muni_id": muni_id()})
-
-
 def distinct_turnout(turnout: DataFrame) -> DataFrame:
     """Identical repeated turnout rows once.
 
@@ -158,11 +132,6 @@ def with_scope(df: DataFrame, contests: DataFrame | ContestRegistry, muni_col: s
     return df.withColumns({"scope_level": level, "scope_id": scope})
 
 
-def party_positions(votes: DataFrame) -> DataFrame:
-    """A party's ballot position in its ``(round, dept, contest)`` file, the smallest if several."""
-    return votes.groupBy(*K, "party").agg(F.min("ballot_pos").alias("ballot_pos"))
-
-
 def sanitize_counts(turnout: DataFrame) -> DataFrame:
     """Clean counts per polling table: negatives NULL, missing valid 0, missing cast rebuilt.
 

@@ -91,7 +91,6 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def read_historical(lines: DataFrame) -> DataFrame:
     """Per file: ``ok`` or ``failed``, the levels it carries, its option columns and data lines."""
-    lines = lines.dropDuplicates(["file_id", "line_no"])
     heads = file_headers(lines)
     counts = lines.filter(F.col("line_no") > 0).groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
     ok = F.col("status") == "ok"
@@ -111,7 +110,6 @@ def unpivot_options(lines: DataFrame, require_code: bool = False) -> DataFrame:
     Files without an administrative header are skipped; with ``require_code``
     also files with no ``Codigo`` column. ``option_pos`` is the option's column.
     """
-    lines = lines.dropDuplicates(["file_id", "line_no"])
     heads = file_headers(lines).filter(F.col("status") == "ok")
     if require_code:
         heads = heads.filter(F.size("levels") > 0)

@@ -27,11 +27,6 @@ def party_tally(votes: DataFrame) -> DataFrame:
     )
 
 
-def tally_positions(tally: DataFrame) -> DataFrame:
-    """A party's ballot position in its ``(round, dept, contest)`` file, the smallest if several."""
-    return tally.groupBy(*K, "party").agg(F.min("ballot_pos").alias("ballot_pos"))
-
-
 def best(votes: str = "votes", pos: str = "ballot_pos", party: str = "party") -> Column:
     """Aggregate picking the plurality party: most votes, then smaller ballot position, then smaller label."""
     return F.min(F.struct((-F.col(votes)).alias("neg_votes"), F.col(pos).alias("pos"), F.col(party).alias("party")))
@@ -116,11 +111,6 @@ def scope_winners(tally: DataFrame, contests: DataFrame) -> DataFrame:
     )
 
 
-def venue_party_votes(tally: DataFrame) -> DataFrame:
-    """Votes per venue and party."""
-    return tally.groupBy(*K, "venue_id", "party").agg(F.sum("votes").cast("long").alias("votes"))
-
-
 def venue_winners(tally: DataFrame) -> DataFrame:
     """Each venue's own winner among all its parties; no winner when its party total is 0."""
     vp = tally.groupBy(*K, "venue_id", "party").agg(

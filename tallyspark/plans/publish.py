@@ -1,7 +1,8 @@
 """Publications: the documents the map pages load, written as keyed JSON Lines.
 
-Each publication is written into a new folder, so documents of a department
-or contest that no longer has results never linger from an earlier run. The
+Each publication is a new version below its folder, and readers take the latest,
+so documents of a department or contest that no longer has results never linger
+from an earlier run. The
 venue-level table of a publication is written once as Parquet in that folder
 and every document is derived from it, so the fact tables are scanned once
 however many documents are produced.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import round_ratio
 from tallyspark.operators import downloads as dl
 from tallyspark.plans import governor, results
-from tallyspark.sinks.keyed_json import write_keyed_json
+from tallyspark.sinks.keyed_json import new_version, write_keyed_json
 
 COUNT_FIELDS = ["valid_votes", "blank_votes", "null_votes", "cast_votes", "registered"]
 
@@ -50,6 +51,7 @@ def publish_round_results(
 
     Ratios are published rounded half up to 4 places of their exact fractions.
     """
+    out = new_version(out)
     t1 = turnout.filter(F.col("round") == round_no)
     v1 = tally.filter(F.col("round") == round_no)
     venues = results.rounded_venue_results(results.venue_results(t1, v1, points, contests))
@@ -64,10 +66,8 @@ def publish_round_results(
     levels = F.broadcast(contests.select(F.col("slug").alias("contest"), "scope_level"))
     summary = summary.join(levels, "contest", "left")
     fields = ["contest", "name", "winner", "winner_share", *COUNT_FIELDS, "valid_rate"]
-    write_keyed_json(
-        summary.filter(F.col("scope_level") != "municipio"), f"{out}/departamentos", "scope_id", fields
-    )
-    write_keyed_json(summary.filter(F.col("scope_level") == "municipio"), f"{out}/municipios", "scope_id", fields)
+    for folder, in_level in (("departamentos", F.col("scope_level") != "municipio"), ("municipios", F.col("scope_level") == "municipio")):
+        write_keyed_json(summary.filter(in_level), f"{out}/{folder}", "scope_id", fields, ["contest"])
 
     shares = results.party_share_table(v1, contests)
     shares = shares.withColumn("_key", F.concat_ws("|", "level", "unit_id", "party"))
@@ -92,6 +92,7 @@ def publish_governor_view(
 
     ``turnout`` and ``tally`` are round-1 governor rows.
     """
+    out = new_version(out)
     venues = governor.attach_coordinates(turnout, tally, points)
     venues = _materialized(spark, venues, f"{out}/_venues")
     compact = governor.compact_venue_results(turnout, tally, venues, departments)
@@ -131,6 +132,7 @@ def publish_runoff_results(
     downloads: DataFrame,
 ) -> Publication:
     """Runoff documents: venue results, municipality and department summaries, party shares and the as-of time."""
+    out = new_version(out)
     venues = _materialized(spark, runoff_venue_results(turnout, tally, points, contests), f"{out}/_venues")
     record = ["muni_id", "venue_name", *COUNT_FIELDS, "valid_rate", "scope_winner_share", "x", "y"]
     write_keyed_json(venues, f"{out}/resultados", "venue_id", record, ["dept"])

@@ -59,14 +59,10 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to the shared folder only when unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{shared_dir(spark)}/checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any store that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

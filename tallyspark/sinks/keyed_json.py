@@ -9,12 +9,15 @@ text is UTF-8. Reading merges the lines of a document back into rows.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
+from tallyspark.session import path_exists
+
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -25,6 +28,18 @@ def keyed_lines(df: DataFrame, key: str, record: Sequence[str], documents: Seque
     return df.select(*documents, line.alias("value"))
 
 
+def new_version(out: str) -> str:
+    """A new folder below ``out`` for one publication; later ones sort after it."""
+    return f"{out}/version={time.time_ns()}"
+
+
+def latest_version(spark: SparkSession, out: str) -> str:
+    """The folder of the last publication below ``out``, which readers take; earlier ones stay as they are."""
+    parent = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    listed = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(parent)
+    return f"{out}/{max(f.getPath().getName() for f in listed if f.getPath().getName().startswith('version='))}"
+
+
 def write_keyed_json(
     df: DataFrame, path: str, key: str, record: Sequence[str], documents: Sequence[str] = ()
 ) -> None:
@@ -45,13 +60,6 @@ def record_schema(df: DataFrame, record: Sequence[str]) -> StructType:
     return StructType([df.schema[c] for c in record])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_keyed_json(
     spark: SparkSession, sources: Sequence[str], schema: StructType, key: str = "key"
 ) -> DataFrame:
@@ -63,7 +71,7 @@ def read_keyed_json(
     """
     frames = []
     for rank, src in enumerate(sources):
-        if not _exists(spark, src):
+        if not path_exists(spark, src):
             continue
         df = spark.read.option("recursiveFileLookup", "false").text(src)
         doc = F.regexp_replace(

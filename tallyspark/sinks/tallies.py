@@ -88,7 +88,7 @@ def wide_vote_lines(votes: DataFrame, files: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("party", "votes"))).alias("_cells")
     )
     df = per_table.join(files.select(*K, "dept_slug", "header"), K, "inner")
-    parties = F.slice("header", len(ADMIN_COLUMNS) + 1, 1 << 20)
+    parties = F.slice("header", len(ADMIN_COLUMNS) + 1, F.size("header"))
     cells = F.transform(parties, lambda p: _csv_cell(F.element_at(F.col("_cells"), p)))
     line = F.concat_ws(",", *[_csv_cell(c) for c in admin_cols], F.array_join(cells, ",", ""))
     line = F.when(F.size(parties) > 0, line).otherwise(F.concat_ws(",", *[_csv_cell(c) for c in admin_cols]))
@@ -159,7 +159,7 @@ def csv_cells(line: str) -> F.Column:
         fields,
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(F.substring(f, 2, 1 << 30).substr(F.lit(1), F.length(f) - 2), '""', '"'),
+            F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tallyspark.functions import slugify, whole_number
+from tallyspark.functions.numbers import WHOLE_NUMBER
 from tallyspark.operators.clean import registry
 
 HEADER_MARK = "CodigoMesa"
@@ -50,6 +51,8 @@ FIXED_COLUMNS = [
     "VotoEmitidoReal",
 ]
 
+NUMERIC_COLUMNS = [c for c in FIXED_COLUMNS if not c.startswith(("Nombre", "Descripcion"))]
+
 # Turnout fields read from a data row: (output column, sheet column, type).
 TURNOUT_FIELDS = [
     ("table_id", "CodigoMesa", "long"),
@@ -78,7 +81,7 @@ def data_rows(sheet_rows: DataFrame) -> DataFrame:
     Rows before the first header, header rows, rows with no cells and rows whose
     first cell is NULL or empty are not data.
     """
-    rows = sheet_rows.dropDuplicates([*SHEET, "row_no"])
+    rows = sheet_rows
     first = _first_cell()
     headers = rows.filter(first == HEADER_MARK).select(
         *SHEET, F.col("row_no").alias("h_row"), F.col("cells").alias("header")
@@ -92,7 +95,7 @@ def data_rows(sheet_rows: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.floor(F.col("h_row") / BUCKET_ROWS), F.floor(F.greatest(top, F.col("h_row")) / BUCKET_ROWS))),
     ).drop("_last")
     data = rows.filter(
-        (F.size("cells") > 0) & first.isNotNull() & (F.trim(first) != "") & (first != HEADER_MARK)
+        (F.size("cells") > 0) & first.isNotNull() & (first != "") & (first != HEADER_MARK)
     ).withColumn("bucket", F.floor(F.col("row_no") / BUCKET_ROWS))
     joined = data.join(buckets, [*SHEET, "bucket"], "inner").filter(
         (F.col("row_no") > F.col("h_row")) & (F.col("h_end").isNull() | (F.col("row_no") < F.col("h_end")))
@@ -136,7 +139,7 @@ def split_turnout_votes(sheet_rows: DataFrame, contests: DataFrame) -> tuple[Dat
         "contest",
         "sheet",
         "row_no",
-        *[whole_number(out).cast(kind).alias(out) for out, _, kind in TURNOUT_FIELDS],
+        *[whole_number(out).try_cast(kind).alias(out) for out, _, kind in TURNOUT_FIELDS],
     )
     votes = party_cells(rows)
     return turnout, votes
@@ -182,9 +185,9 @@ def ingest_tally_sheets(
     """Parses the sheets of good downloads into turnout, vote and quarantine tables.
 
     ``good`` holds ``(download_id, round, dept, as_of)`` of usable downloads.
-    Vote rows whose polling-table code or count is not a whole number are
-    quarantined with a reason instead of failing the job; ``cells`` holds all
-    party cells with that reason, from which both are cut. ``parsed`` may hold
+    Rows with a code or count that is not a whole number are quarantined with a
+    reason instead of failing the job: one row per unreadable cell, with the
+    column in ``party``. ``cells`` holds all party cells with their reason. ``parsed`` may hold
     :func:`parse_sheets` of those rows already, stored once for several writers.
     """
     if parsed is None:
@@ -202,15 +205,21 @@ def ingest_tally_sheets(
     quarantine = cells.filter(F.col("reason").isNotNull()).select(
         "download_id", "round", "dept", "contest", "sheet", "row_no", "party", "value", "reason"
     )
-    fixed = parsed.join(meta, "download_id", "inner").select(
-        "download_id",
-        "round",
-        "dept",
-        "contest",
+    place = ["download_id", "round", "dept", "contest"]
+    named = F.transform("header", lambda name, i: F.struct(name.alias("party"), F.get("cells", i).alias("value")))
+    unreadable = F.filter(
+        named, lambda x: x["party"].isin(NUMERIC_COLUMNS) & x["value"].isNotNull() & ~x["value"].rlike(WHOLE_NUMBER)
+    )
+    fixed = parsed.join(meta, "download_id", "inner").withColumn("unreadable", unreadable)
+    turnout = fixed.filter(F.size("unreadable") == 0).select(
+        *place,
         "as_of",
-        *[named_cell(c).alias(c) for c in FIXED_COLUMNS],
+        *[(whole_number(named_cell(c)) if c in NUMERIC_COLUMNS else named_cell(c)).alias(c) for c in FIXED_COLUMNS],
+    )
+    bad_turnout = fixed.select(*place, "sheet", "row_no", F.inline("unreadable")).withColumn(
+        "reason", F.when(F.col("party").startswith("Codigo"), F.lit("bad_code")).otherwise(F.lit("bad_count"))
     )
-    return {"turnout": fixed, "votes": votes, "quarantine": quarantine, "cells": cells}
+    return {"turnout": turnout, "votes": votes, "quarantine": quarantine.unionByName(bad_turnout), "cells": cells}
 
 
 # Reference SQL (DuckDB) of the sheet parsing: each data row meets the nearest
@@ -218,7 +227,7 @@ def ingest_tally_sheets(
 SHEET_BLOCKS_SQL = """
 WITH r AS (SELECT DISTINCT download_id, sheet, row_no, cells FROM sheet_rows),
 h AS (SELECT download_id, sheet, row_no AS h_row, cells AS header FROM r WHERE cells[1] = 'CodigoMesa'),
-d AS (SELECT * FROM r WHERE len(cells) > 0 AND cells[1] IS NOT NULL AND trim(cells[1]) <> ''
+d AS (SELECT * FROM r WHERE len(cells) > 0 AND cells[1] IS NOT NULL AND cells[1] <> ''
                         AND cells[1] <> 'CodigoMesa'),
 dh AS (SELECT d.download_id, d.sheet, d.row_no, d.cells, h.header
        FROM d ASOF JOIN h ON d.download_id = h.download_id AND d.sheet = h.sheet AND d.row_no > h.h_row),
@@ -249,7 +258,7 @@ def _field(name: str) -> str:
 
 SPLIT_TURNOUT_VOTES_SQL = SHEET_BLOCKS_SQL + """
 SELECT download_id, contest, """ + ",\n       ".join(
-    f"CAST({_whole(_field(src))} AS {'BIGINT' if kind == 'long' else 'INTEGER'}) AS {out}" for out, src, kind in TURNOUT_FIELDS
+    f"TRY_CAST({_whole(_field(src))} AS {'BIGINT' if kind == 'long' else 'INTEGER'}) AS {out}" for out, src, kind in TURNOUT_FIELDS
 ) + """
 FROM named
 """

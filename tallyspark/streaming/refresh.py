@@ -6,11 +6,12 @@ micro-batch is handled by ``foreachBatch``:
 * the feed's current download is a ``max`` over ``(as_of, download_id)``, so a
   late envelope with an older time, or an envelope landed twice, never rolls a
   feed back and replays change nothing;
-* the batch's candidates are appended to a pointer log; appends are safe to
-  repeat, because readers reduce the log with the same ``max``;
+* the tallies of feeds whose current download changed are parsed and replaced in
+  the feed store; for live progress the batch's candidates are appended to a
+  pointer log, which readers reduce with the same ``max``;
 * sheet rows are stored in their download's own partition, and readers take
-  only the partitions the pointers name, so a feed's rows switch only when its
-  current download changes and a superseded download contributes nothing.
+  only the partitions the pointers name, so a superseded download contributes
+  nothing. A sheet can land before, with or after its download.
 
 Progress lives in the checkpoint folder, so a restarted query resumes from the
 files not yet processed, without loss or double counting.
@@ -18,6 +19,7 @@ files not yet processed, without loss or double counting.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,8 @@ from pyspark.sql.types import StructType
 
 from tallyspark.functions import ratio
 from tallyspark.operators.downloads import FEED, STREAM_TALLY_REFRESH_SQL, current_downloads, decode_payloads
+from tallyspark.session import path_exists
+from tallyspark.sinks import feed_store
 from tallyspark.sources.sheets import SPLIT_TURNOUT_VOTES_SQL, split_turnout_votes
 
 GOVERNOR_SHEET = "Gobernador(a)"
@@ -75,13 +79,15 @@ def stream_tally_refresh(
     spark: SparkSession,
     landing: str,
     schema: StructType,
+    sheet_rows: DataFrame,
+    contests: DataFrame,
     store: RefreshStore,
     glob: str | None = None,
 ) -> DataFrame:
-    """Runs the refresh over every envelope landed so far and returns each feed's current download.
+    """Replaces the stored tallies of every feed with a newer download, and returns each feed's current download.
 
     ``landing`` is the folder where envelopes land as Parquet files; ``glob``
-    optionally restricts the files read.
+    optionally restricts the files read. ``sheet_rows`` has their sheets.
     """
     reader = spark.readStream.schema(schema)
     if glob:
@@ -89,7 +95,7 @@ def stream_tally_refresh(
     stream = reader.parquet(landing)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _append_pointers(store, batch)
+        feed_store.refresh(spark, store.root, batch, sheet_rows, contests)
 
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -98,7 +104,7 @@ def stream_tally_refresh(
         .start()
     )
     query.awaitTermination()
-    return current_pointers(spark, store)
+    return feed_store.stored_feeds(spark, store.root).drop("batch")
 
 
 def governor_sheet_turnout(sheet_rows: DataFrame, current: DataFrame, contests: DataFrame) -> DataFrame:
@@ -131,8 +137,9 @@ def stream_live_turnout(
     """Live counting progress per round and department, updated as downloads and their sheets land.
 
     Sheet rows stream into the store partitioned by download; each downloads
-    batch moves the feed pointers and recomputes the departments whose current
-    download changed. A superseded download contributes nothing.
+    batch moves the feed pointers and recomputes the departments it touches. If
+    sheets landed too, all departments are recomputed at the end, since their
+    downloads may have landed earlier. A superseded download contributes nothing.
     """
     sheet_reader = spark.readStream.schema(sheets_schema)
     if sheets_glob:
@@ -152,14 +159,16 @@ def stream_live_turnout(
     if downloads_glob:
         dl_reader = dl_reader.option("pathGlobFilter", downloads_glob)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        depts = _append_pointers(store, batch)
+    def recompute(depts: DataFrame) -> None:
         current = current_pointers(spark, store).join(depts, ["round", "dept"], "left_semi")
-        landed = spark.read.parquet(store.sheets)
+        landed = spark.read.parquet(store.sheets) if path_exists(spark, store.sheets) else spark.createDataFrame([], sheets_schema)
         progress = governor_sheet_turnout(landed, current, contests)
-        live = depts.join(progress, ["round", "dept"], "left").withColumn("epoch", F.lit(epoch).cast("long"))
+        live = depts.join(progress, ["round", "dept"], "left").withColumn("computed_at", F.lit(time.time_ns()))
         live.write.mode("append").parquet(store.live)
 
+    def handle(batch: DataFrame, epoch: int) -> None:
+        recompute(_append_pointers(store, batch))
+
     dl_q = (
         dl_reader.parquet(landing_downloads)
         .writeStream.foreachBatch(handle)
@@ -168,6 +177,8 @@ def stream_live_turnout(
         .start()
     )
     dl_q.awaitTermination()
+    if any(p["numInputRows"] for p in sheets_q.recentProgress) and path_exists(spark, store.pointers):
+        recompute(current_pointers(spark, store).select("round", "dept").distinct())
     return latest_live_turnout(spark, store)
 
 
@@ -177,7 +188,7 @@ def latest_live_turnout(spark: SparkSession, store: RefreshStore) -> DataFrame:
     live = spark.read.parquet(store.live)
     agg = live.groupBy("round", "dept").agg(
         F.max(
-            F.struct("epoch", "counted_tables", "registered", "cast_votes", "valid_reported", "participation")
+            F.struct("computed_at", "counted_tables", "registered", "cast_votes", "valid_reported", "participation")
         ).alias("_l")
     )
     return agg.filter(F.col("_l.counted_tables").isNotNull()).select(

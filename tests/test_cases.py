@@ -189,3 +189,7 @@ def test_department_manifest_obeys_its_laws(spark):
         assert row["winner"] == top1[dept]
         cx, cy = hull_center(np.array([[v["x"], v["y"]] for v in mine], dtype=float))
         assert (row["cx"], row["cy"]) == (round(cx, 5), round(cy, 5))
+
+
+def test_letters_beyond_latin_extended_lose_their_accents(spark):
+    assert spark.range(1).select(party_key(F.lit("  tẽtã  ỹvy "))).first()[0] == "TETA YVY"

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyspark import jobs
 from tallyspark.operators import downloads, history
-from tallyspark.sinks import keyed_json, tallies
+from tallyspark.sinks import feed_store, keyed_json, tallies
 from tallyspark.sources import sheets
-from tallyspark.streaming import RefreshStore, stream_tally_refresh
+from tallyspark.streaming import RefreshStore, stream_live_turnout, stream_tally_refresh
 
 from conftest import data_dir
 from helpers import rows_of
@@ -100,12 +100,82 @@ def test_streaming_refresh_equals_batch_refresh_in_any_landing_order(spark, scra
     landing = os.path.join(scratch_dir, "landing")
     parts = table.orderBy("landed_at", ascending=False).collect()
     store = RefreshStore(os.path.join(scratch_dir, "store"))
-    for i in range(0, len(parts), 7):
-        spark.createDataFrame(parts[i : i + 7], table.schema).coalesce(1).write.mode("append").parquet(landing)
-        got = stream_tally_refresh(spark, landing, table.schema, store)
+    sheet_rows = spark.read.parquet(os.path.join(data_dir("sf0.01"), "sheet_rows.parquet"))
+    contests = spark.read.parquet(os.path.join(data_dir("sf0.01"), "contest_registry.parquet"))
+    step = len(parts) // 3 + 1
+    for i in range(0, len(parts), step):
+        spark.createDataFrame(parts[i : i + step], table.schema).coalesce(1).write.mode("append").parquet(landing)
+        got = stream_tally_refresh(spark, landing, table.schema, sheet_rows, contests, store)
     spark.createDataFrame(parts[:5], table.schema).coalesce(1).write.mode("append").parquet(landing)
-    got = stream_tally_refresh(spark, landing, table.schema, store)
+    got = stream_tally_refresh(spark, landing, table.schema, sheet_rows, contests, store)
     assert rows_of(got) == expected
+    current = {r[3] for r in expected}
+    stored = feed_store.stored_table(spark, store.root)
+    landed = jobs.ingest_tally_sheets(spark, data_dir("sf0.01")).filter(F.col("download_id").isin(current))
+    columns = ["download_id", "contest", "table_id", "party", "votes"]
+    assert rows_of(stored.select(columns)) == rows_of(landed.select(columns))
+
+
+def _made_up_sheet(download, tables, votes="5", registered="100"):
+    rows = [(download, "Gobernador(a)", 0, FIXED + ["A"])]
+    cells = [_row(t, [votes]) for t in tables]
+    for c in cells:
+        c[FIXED.index("InscritosHabilitados")] = registered
+    return rows + [(download, "Gobernador(a)", i + 1, c) for i, c in enumerate(cells)]
+
+
+def test_a_newer_good_download_replaces_only_its_feed(spark, scratch_dir):
+    t = dt.datetime(2026, 4, 1, 12, 0, 0)
+    contests = spark.createDataFrame(CONTESTS, CONTEST_SCHEMA)
+    sheet_rows = spark.createDataFrame(
+        [r for d, tables in ((1, [11, 12]), (2, [21]), (3, [11]), (4, [99])) for r in _made_up_sheet(d, tables, str(d))], SHEET_SCHEMA
+    )
+    first = [(1, 1, 1, 10, t, "2026-04-02 08:00:00", 5, None, None), (2, 1, 1, 20, t, "2026-04-02 08:00:00", 5, None, None)]
+    newer, bad = (3, 1, 1, 10, t, "2026-04-03 08:00:00", 5, None, None), (4, 1, 1, 20, t, "2026-04-04 08:00:00", None, None, "timeout")
+    tallies_now = []
+    for landed in (first, [*first, newer, bad], [newer, *first]):
+        feed_store.refresh(spark, scratch_dir, _downloads(spark, landed), sheet_rows, contests)
+        tallies_now.append(rows_of(feed_store.stored_table(spark, scratch_dir).select("feed_id", "table_id", "votes")))
+    assert tallies_now == [[(10, 11, 1), (10, 12, 1), (20, 21, 2)], [(10, 11, 3), (20, 21, 2)], [(10, 11, 3), (20, 21, 2)]]
+
+
+def test_sheets_count_whether_they_land_with_or_after_their_download(spark, scratch_dir):
+    t = dt.datetime(2026, 4, 1, 12, 0, 0)
+    contests = spark.createDataFrame(CONTESTS, CONTEST_SCHEMA)
+    down = _downloads(spark, [(i, 1, i, 10, t, None, 5, None, None) for i in (1, 2)])
+    down.write.parquet(f"{scratch_dir}/downloads")
+    landed = spark.createDataFrame([], SHEET_SCHEMA)
+    store = RefreshStore(f"{scratch_dir}/store")
+    seen = []
+    for rows in (_made_up_sheet(1, [11, 12]), _made_up_sheet(2, [21])):
+        spark.createDataFrame(rows, SHEET_SCHEMA).write.mode("append").parquet(f"{scratch_dir}/sheets")
+        got = stream_live_turnout(spark, f"{scratch_dir}/downloads", down.schema, f"{scratch_dir}/sheets", landed.schema, contests, store)
+        seen.append(rows_of(got.select("dept", "counted_tables", "registered")))
+    assert seen == [[(1, 2, 200)], [(1, 2, 200), (2, 1, 100)]]
+
+
+def test_unreadable_codes_and_counts_are_quarantined(spark):
+    # Made-up cells: a code that is no number, a count that is none, and one beyond an int.
+    rows = _made_up_sheet(1, ["x1", 12]) + _made_up_sheet(2, [13], registered="many") + _made_up_sheet(3, ["3000000000", " "])
+    contests = spark.createDataFrame(CONTESTS, CONTEST_SCHEMA)
+    good = spark.createDataFrame([(i, 1, 1, None) for i in (1, 2, 3)], "download_id long, round int, dept int, as_of timestamp_ntz")
+    tables = sheets.ingest_tally_sheets(spark.createDataFrame(rows, SHEET_SCHEMA), good, contests)
+    assert rows_of(tables["turnout"].select("CodigoMesa")) == [(12,), (3000000000,)]
+    assert rows_of(tables["votes"].select("table_id")) == [(12,), (13,), (3000000000,)]
+    bad = rows_of(tables["quarantine"].filter("party != 'A'").select("download_id", "party", "value", "reason"))
+    assert bad == [(1, "CodigoMesa", "x1", "bad_code"), (2, "InscritosHabilitados", "many", "bad_count"), (3, "CodigoMesa", " ", "bad_code")]
+
+
+def test_publishing_twice_leaves_no_stale_document(spark, scratch_dir):
+    root, out = data_dir("sf0.001"), os.path.join(scratch_dir, "view")
+    jobs.publish_governor_view(spark, root, out)
+    first = keyed_json.latest_version(spark, out)
+    jobs.publish_governor_view(spark, root, out)
+    assert keyed_json.latest_version(spark, out) > first
+    jobs.publish_round_results(spark, root, f"{out}-1")
+    lines = spark.read.text(f"{keyed_json.latest_version(spark, f'{out}-1')}/departamentos")
+    keys = lines.select("contest", F.regexp_extract("value", '^{"([^"]+)"', 1).alias("key"))
+    assert keys.count() == keys.distinct().count() > 0
 
 
 def test_history_files_are_read_by_their_own_header(spark):
