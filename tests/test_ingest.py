@@ -174,7 +174,7 @@ def test_publishing_twice_leaves_no_stale_document(spark, scratch_dir):
     assert keyed_json.latest_version(spark, out) > first
     jobs.publish_round_results(spark, root, f"{out}-1")
     lines = spark.read.text(f"{keyed_json.latest_version(spark, f'{out}-1')}/departamentos")
-    keys = lines.select("contest", F.regexp_extract("value", '^{"([^"]+)"', 1).alias("key"))
+    keys = lines.select("contest", F.regexp_extract("value", r'^\{"([^"]+)"', 1).alias("key"))
     assert keys.count() == keys.distinct().count() > 0
 
 
