@@ -68,7 +68,8 @@ class OffsetEncoder:
         inner = any("▁" in p.piece.lstrip("▁") for p in proto.pieces)
         bpe = proto.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE
         self.by_word = self.plain and self.rules.add_dummy_prefix and bpe and not inner and not own
-        self.words = Remembered(lambda word: self._pieces(word[1:]).tobytes())
+        space = np.array([[self.library.piece_to_id("▁"), len(MARK)]], dtype=np.int32).tobytes()
+        self.words = Remembered(lambda word: space if word == " " else self._pieces(word[1:]).tobytes())
 
     def _pieces(self, text: str) -> np.ndarray:
         """(id, bytes in the rewritten text) of each piece."""

@@ -46,7 +46,8 @@ class ByteEncoder:
     """Byte-level BPE of the tokenizers library; strings of its special tokens in a text are ordinary text."""
 
     OTHER_SPACE = re.compile(r"[^\S \n]")
-    WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+    # Letters and digits end a word of their own where ASCII punctuation follows.
+    WORDS = re.compile(r"[ \n]*[0-9A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~]|\Z)|[ \n]*[^ \n]+|[ \n]+")
 
     def __init__(self, model: bytes):
         self.library = tokenizers.Tokenizer.from_str(model.decode())
