@@ -50,11 +50,14 @@ def notice_vectors(notices=NOTICES) -> tuple[dict[str, float], list[tuple[int, s
 
 
 def needed_words(rows: list[tuple[int, str, str, float]], threshold: float) -> set[str]:
-    """Words of which a line must have one to reach ``threshold`` with any notice: the others together weigh too little."""
+    """Words of which a line must have one to reach ``threshold`` with any notice: the others together weigh too little.
+
+    Long words are taken first, since few other lines have them.
+    """
     needed = set()
     for notice in {r[0] for r in rows}:
         left = 1.0
-        for _, _, word, share in sorted((r for r in rows if r[0] == notice), key=lambda r: (-r[3], r[2])):
+        for _, _, word, share in sorted((r for r in rows if r[0] == notice), key=lambda r: (-len(r[2]), r[2])):
             if math.sqrt(max(left, 0)) < threshold:
                 break
             needed.add(word)
