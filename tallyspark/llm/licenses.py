@@ -16,6 +16,8 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.session import stored
+
 SIMILARITY = 0.75
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 # SPDX identifier and the notice that the licence, or common usage, gives for it.
@@ -66,23 +68,31 @@ def needed_words(rows: list[tuple[int, str, str, float]], threshold: float) -> s
 
 
 def file_notices(files: DataFrame, notices=NOTICES, threshold: float = SIMILARITY) -> DataFrame:
-    """(path, licence, similarity) of each licence whose notice stands in a file; ``files`` has path and text."""
+    """(path, licence, similarity) of each licence whose notice stands in a file; ``files`` has path and text.
+
+    A line is compared where it is read, so only lines with a notice leave their task.
+    """
     weights, rows = notice_vectors(notices)
+    by_word: dict[str, list[tuple[int, float]]] = {}
+    for notice, _, word, share in rows:
+        by_word.setdefault(word, []).append((notice, share))
+    unknown = 1 + math.log(len(notices))
+
+    def nearest_notice(line: str) -> list[tuple[str, float]]:
+        dots, square = Counter(), 0.0
+        for word, n in Counter(WORD.findall(line.lower())).items():
+            weight = n * weights.get(word, unknown)
+            square += weight * weight
+            for notice, share in by_word.get(word, ()):
+                dots[notice] += weight * share
+        similarity, licence = max(((dot / math.sqrt(square), notices[i][0]) for i, dot in dots.items()), default=(0.0, None))
+        return [(licence, similarity)] if similarity >= threshold - 1e-9 else []
+
+    compare = F.udf(nearest_notice, "array<struct<licence: string, similarity: double>>", useArrow=True)
     any_word = "|".join(re.escape(w) for w in sorted(needed_words(rows, threshold)))
-    lines = files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    lines = files.select("path", F.explode(F.split("text", "\n")).alias("content"))
     likely = lines.where(F.lower("content").rlike(rf"(?<![a-z0-9])(?:{any_word})(?![a-z0-9])"))
-    words = likely.select("path", "line", F.explode(F.regexp_extract_all(F.lower("content"), F.lit(WORD.pattern), F.lit(0))).alias("word"))
-    spark = files.sparkSession
-    known = F.broadcast(spark.createDataFrame(list(weights.items()), "word string, weight double"))
-    rare = 1 + math.log(len(notices))
-    counts = words.groupBy("path", "line", "word").count().join(known, "word", "left")
-    weighted = counts.select("path", "line", "word", (F.col("count") * F.coalesce("weight", F.lit(rare))).alias("weight"))
-    shares = F.broadcast(spark.createDataFrame(rows, "notice int, licence string, word string, share double"))
-    norms = weighted.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    dots = weighted.join(shares, "word").groupBy("path", "line", "notice", "licence").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
-    scored = dots.join(norms, ["path", "line"]).withColumn("similarity", F.col("dot") / F.col("norm")).where(F.col("similarity") >= threshold - 1e-9)
-    best = scored.groupBy("path", "line").agg(F.max(F.struct("similarity", "licence")).alias("best"))
-    return best.groupBy("path", F.col("best.licence").alias("licence")).agg(F.max("best.similarity").alias("similarity"))
+    return likely.select("path", F.inline(compare("content"))).groupBy("path", "licence").agg(F.max("similarity").alias("similarity"))
 
 
 def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", notices=NOTICES, threshold: float = SIMILARITY) -> DataFrame:
@@ -94,7 +104,7 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     """
     own = files.select(files[path_col].alias("path"), files[text_col].alias("text"))
     found = file_notices(own.withColumn("path", F.coalesce("path", F.lit(""))), notices, threshold)
-    noted = found.groupBy("path").agg(F.array_sort(F.collect_set("licence")).alias("own"))
+    noted = stored(files.sparkSession, found.groupBy("path").agg(F.array_sort(F.collect_set("licence")).alias("own")), "notices")
     folder = F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1)
     licensed = noted.where(F.regexp_extract("path", r"(?s)([^/]*)$", 1).rlike(LICENSE_FILE)).select(folder.alias("above"), F.explode("own").alias("licence"))
     licensed = licensed.groupBy("above").agg(F.array_sort(F.collect_set("licence")).alias("given"))
