@@ -131,4 +131,6 @@ def token_digests(files: DataFrame) -> DataFrame:
 
     earlier = Window.orderBy("part", "path").rowsBetween(Window.unboundedPreceding, -1)
     based = files.select("path", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("base"))
-    return based.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A list of files is tiny, so adaptive execution would read them all in one task unless the number of tasks is given.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return based.repartition(tasks, "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
