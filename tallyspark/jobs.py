@@ -503,6 +503,12 @@ def territory_rollup(spark: SparkSession, root: str) -> DataFrame:
     return territory.territory_rollup(r1, shares)
 
 
+def territory_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    r1, shares = _published(t)
+    return territory.territory_breakdown(r1, shares, t.contests)
+
+
 def weighted_scope_winner(spark: SparkSession, root: str, level: str = "municipality") -> DataFrame:
     r1, shares = _published(_tables(spark, root))
     return territory.weighted_scope_winner(r1, shares, level)

@@ -35,6 +35,7 @@ from tallyspark.operators.territory import (
     PRUNE_PARTY_TABLES_SQL,
     RANKED_BREAKDOWN_SQL,
     READ_GEO_FEATURES_SQL,
+    TERRITORY_BREAKDOWN_SQL,
     TERRITORY_ROLLUP_SQL,
     WEIGHTED_SCOPE_WINNER_SQL,
 )
@@ -151,6 +152,7 @@ ORACLE_SQL: dict[str, str] = {
     "publish_runoff_results": CLEAN_TALLIES_SQL + PUBLISH_RUNOFF_RESULTS_SQL,
     "party_share": CLEAN_TALLIES_SQL + PARTY_SHARE_SQL,
     "territory_rollup": PUBLISHED + TERRITORY_ROLLUP_SQL,
+    "territory_breakdown": PUBLISHED + TERRITORY_BREAKDOWN_SQL,
     "weighted_scope_winner": PUBLISHED + WEIGHTED_SCOPE_WINNER_SQL,
     "ranked_breakdown": PUBLISHED + RANKED_BREAKDOWN_SQL,
     "prune_party_tables": CLEAN_TALLIES_SQL + SHARES_CTE_SQL + PRUNE_PARTY_TABLES_SQL,
