@@ -699,16 +699,23 @@ def territory_features(
     t = _tables(spark, root)
     tc, tally, r1, shares = _map_inputs(t, contest)
     rollup = territory.territory_rollup(r1, shares.filter(F.col("level") == "venue"))
+    breakdown = territory.territory_breakdown(r1, shares, t.contests)
     names = territory.attach_admin_names(t.muni_layer, t.turnout, t.departments)
     summaries = results.scope_summary(tc, tally, t.contests, t.departments)
-    return maps.territory_features(t.muni_layer, names, summaries, shares, rollup, t.contests, dept, contest, view)
+    return maps.territory_features(t.muni_layer, names, summaries, shares, rollup, breakdown, t.contests, dept, contest, view)
 
 
 def map_department_view(
-    spark: SparkSession, root: str, dept: int = 8, contest: str = GOVERNOR, view: str = "municipality"
+    spark: SparkSession,
+    root: str,
+    dept: int = 8,
+    contest: str = GOVERNOR,
+    view: str = "municipality",
+    prov: int | None = None,
+    muni: str | None = None,
 ) -> DataFrame:
     return maps.department_view(
-        venue_features(spark, root, dept, contest, view), territory_features(spark, root, dept, contest, view)
+        venue_features(spark, root, dept, contest, view), territory_features(spark, root, dept, contest, view), prov, muni
     )
 
 

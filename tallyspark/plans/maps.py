@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions import prov_unit_of_code
 from tallyspark.operators import ranking, territory
 from tallyspark.operators.clean import registry
 from tallyspark.sinks.keyed_json import JSON_OPTIONS
 
 
+BALLOT_FIGURES = ["blank_votes", "null_votes", "cast_votes", "invalid_rate"]
+
+
 def _scope_level(contests: DataFrame, contest: str):
     return registry(contests).scope_level(F.lit(contest))
 
@@ -80,6 +84,7 @@ def venue_features(
         "dept",
         "contest",
         "venue_id",
+        "muni_id",
         "venue_name",
         "local_winner",
         scope_winner.alias("scope_winner"),
@@ -95,6 +100,7 @@ def territory_features(
     summaries: DataFrame,
     scope_shares: DataFrame,
     rollup: DataFrame,
+    breakdown: DataFrame,
     contests: DataFrame,
     dept: int = 8,
     contest: str = "gobernador-a",
@@ -103,7 +109,8 @@ def territory_features(
     """One feature per named municipality polygon of the department.
 
     A municipal contest carries the municipality's summary and shares; a
-    departmental one the province or municipality roll-up of ``view``.
+    departmental one the province or municipality roll-up of ``view``, with its
+    ballot figures and ranked parties from ``breakdown``.
     Polygons are not dissolved; polygons without a name are dropped.
     """
     polys = territory.department_polygons(polygons, dept).join(
@@ -135,12 +142,18 @@ def territory_features(
         F.col("registered").alias("r_registered"),
         F.col("valid_per_registered").alias("r_rate"),
     )
+    parties = breakdown.filter((F.col("dept") == dept) & (F.col("contest") == contest) & (F.col("level") == view))
+    parties = parties.groupBy(F.col("unit_id").alias("_roll_unit")).agg(
+        *[F.first(c).alias(c) for c in BALLOT_FIGURES],
+        F.array_sort(F.collect_list(F.struct("rank", "party", "share", "votes"))).alias("breakdown"),
+    )
     municipal = F.col("scope_level") == "municipio"
     df = (
         polys.withColumn("_roll_unit", territory.unit_of(view))
         .join(summ, "muni_id", "left")
         .join(sh, "muni_id", "left")
         .join(roll, "_roll_unit", "left")
+        .join(parties, "_roll_unit", "left")
     )
 
     def pick(m: str, r: str) -> F.Column:
@@ -159,8 +172,10 @@ def territory_features(
         pick("m_registered", "r_registered").alias("registered"),
         pick("m_rate", "r_rate").alias("valid_rate"),
         F.when(municipal, F.col("m_shares")).alias("shares"),
+        *BALLOT_FIGURES,
+        "breakdown",
     )
-    props = F.struct("muni_id", "unit_id", "name", "prov_label", "winner", "winner_share", "valid_votes", "registered", "valid_rate", "shares")
+    props = F.struct("muni_id", "unit_id", "name", "prov_label", "winner", "winner_share", "valid_votes", "registered", "valid_rate", "shares", *BALLOT_FIGURES, "breakdown")
     feature = F.concat(
         F.lit('{"type":"Feature","geometry":'),
         F.col("geometry"),
@@ -171,8 +186,14 @@ def territory_features(
     return df.select("feature_id", "muni_id", "unit_id", "name", "winner", "valid_votes", "registered", feature.alias("feature"))
 
 
-def department_view(venue_feats: DataFrame, territory_feats: DataFrame) -> DataFrame:
-    """Both layers of a map view as ``(layer, id, feature)`` rows."""
+def department_view(venue_feats: DataFrame, territory_feats: DataFrame, prov: int | None = None, muni: str | None = None) -> DataFrame:
+    """Both layers of a map view as ``(layer, id, feature)`` rows, drilled down to a province or municipality if given."""
+    inside = F.lit(True)
+    if prov is not None:
+        inside &= prov_unit_of_code("muni_id").endswith(f"{prov:02d}")
+    if muni is not None:
+        inside &= F.col("muni_id") == muni
+    venue_feats, territory_feats = venue_feats.filter(inside), territory_feats.filter(inside)
     points = venue_feats.select(F.lit("venues").alias("layer"), F.col("venue_id").alias("id"), "feature")
     polys = territory_feats.select(F.lit("territories").alias("layer"), F.col("feature_id").cast("string").alias("id"), "feature")
     return points.unionByName(polys)
