@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 WINDOW = 10
 BROADCAST_WINDOWS = 500_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# ASCII letters and digits, and everything beyond ASCII, are parts of words.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The same words before lower-casing, each with the gap before it; and the gap at the end.
+# What separates words: all of ASCII but digits and lower-case letters.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words before lower-casing, each with the gap before it; and the gap at the end.
 GAP_AND_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 LAST_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*\z"
 
 
 def word_list(text: Column) -> Column:
     """The words of a text with A-Z lower-cased; an empty list for null."""
-    return F.coalesce(F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(F.translate(text, UPPER, LOWER), GAP), ""), F.array().cast("array<string>"))
 
 
 def _windows(words: str, length: int) -> Column:
