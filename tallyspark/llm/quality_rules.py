@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.skew import join_hot
 from tallyspark.session import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -121,6 +122,6 @@ def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str =
     measures = stored(spark, text_measures(docs, id_col, text_col, stratum_col), "measures")
     cutoffs = proven_cutoffs(measures, labels.where("quality = 1").select(id_col))
     by_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    joined = measures.join(by_stratum, "stratum", "left")
+    joined = join_hot(measures, stored(spark, by_stratum, "cutoffs"), "stratum", ["doc"])
     passed = reduce(lambda a, b: a & b, (F.coalesce(rate <= F.col("cutoffs")[rule], F.lit(True)) for rule, rate in _rates().items()))
     return joined.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & passed).drop("cutoffs").withColumnRenamed("doc", id_col)

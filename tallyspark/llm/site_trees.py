@@ -23,11 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.skew import join_hot
 from tallyspark.session import stored
 
 IMPORTANT = 0.3
-BROADCAST_HOSTS = 100_000
-SALTS = 16
 PART = r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>"""
 MARKUP = re.compile(PART, re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -209,10 +208,6 @@ def extract_text(spark: SparkSession, pages: DataFrame, id_col: str = "page_id",
     nodes = stored(spark, sources.select("host", "html").mapInArrow(_nodes, "host string, node long, role int, style long, text long"), "page-nodes")
     weak = importances(nodes).where(F.col("importance") < IMPORTANT)
     cuts = stored(spark, weak.groupBy("host").agg(F.collect_set("node").alias("removed")), "site-cuts")
-    if cuts.count() <= BROADCAST_HOSTS:
-        joined = sources.join(F.broadcast(cuts), "host", "left")
-    else:
-        salted = cuts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = sources.withColumn("salt", F.pmod(F.xxhash64("id", "url"), F.lit(SALTS)).cast("int")).join(salted, ["host", "salt"], "left")
+    joined = join_hot(sources, cuts, "host", ["id", "url"])
     texts = joined.select("id", "url", "html", "removed").mapInArrow(_texts, f"id {dict(sources.dtypes)['id']}, url string, text string, n_removed int")
     return texts.withColumnsRenamed({"id": id_col, "url": url_col})

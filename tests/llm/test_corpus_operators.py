@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tallyspark.llm import chat_format, decontamination, licenses, order_minhash, piece_offsets, quality_rules, site_trees, subword, token_files, url_vocabulary
+from tallyspark.llm import chat_format, decontamination, licenses, order_minhash, piece_offsets, quality_rules, site_trees, skew, subword, token_files, url_vocabulary
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "  two  spaces ", "été — naïve\t x", "</s><s>[INST] <|endoftext|>", "it's 1,000.5% ok…. b", "日本語 " * 40, "word " * 3000]
 
@@ -63,6 +64,23 @@ def test_benchmark_words_are_found_with_and_without_a_broadcast(spark, monkeypat
     assert cut == {0: "x! y", 1: "one two three", 2: "a b", 3: None, 4: "ten nine"}
 
 
+@pytest.mark.parametrize("limit", [0, 100])
+def test_hot_joins_keep_every_row(spark, monkeypatch, limit):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", limit)
+    rows = spark.createDataFrame([(i, "hot" if i % 3 else "cold") for i in range(60)] + [(60, "none"), (60, None)], "id long, key string")
+    keyed = spark.createDataFrame([("hot", 1), ("cold", 2)], "key string, value int")
+    got = skew.join_hot(rows, keyed, "key", ["id"])
+    assert got.columns == ["key", "id", "value"]
+    assert sorted(got.groupBy("value").count().collect(), key=str) == [(1, 40), (2, 20), (None, 2)]
+
+
+def test_words_are_those_of_the_pattern(spark):
+    words = frame(spark, ODD_TEXTS).select("text", decontamination.word_list(F.col("text")).alias("words")).collect()
+    for row in words:
+        lowered = (row.text or "").translate(str.maketrans(decontamination.UPPER, decontamination.LOWER))
+        assert row.words == re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
 def test_quality_cutoffs_reject_few_good_documents(spark):
     rng = random.Random(6)
     texts = [prose(rng, 60) for _ in range(1500)] + [prose(rng, 60).replace(" ", "### ") for _ in range(100)] + ["few words", None]
