@@ -680,9 +680,10 @@ def venue_features(
     spark: SparkSession, root: str, dept: int = 8, contest: str = GOVERNOR, view: str = "municipality"
 ) -> DataFrame:
     t = _tables(spark, root)
-    _, tally, r1, shares = _map_inputs(t, contest)
+    tc, tally, r1, shares = _map_inputs(t, contest)
     return maps.venue_features(
         r1,
+        maps.municipality_names(tc, t.departments, dept),
         shares.filter(F.col("level") == "venue"),
         votes.venue_winners(tally),
         votes.scope_winners(tally, t.contests),

@@ -8,6 +8,9 @@ aggregation with map-side combine, so a hot scope never lands in one window task
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -113,10 +116,10 @@ def scope_winners(tally: DataFrame, contests: DataFrame) -> DataFrame:
 
 def venue_winners(tally: DataFrame) -> DataFrame:
     """Each venue's own winner among all its parties; no winner when its party total is 0."""
-    vp = tally.groupBy(*K, "venue_id", "party").agg(
-        F.sum("votes").cast("long").alias("votes"), F.min("ballot_pos").alias("ballot_pos")
-    )
-    vp = with_file_positions(vp)
+    vp = tally.groupBy(*K, "venue_id", "party").agg(F.sum("votes").cast("long").alias("votes"))
+    # One row per ballot line: a window over venues would put a party's venues in one task.
+    lines = tally.groupBy(*K, "party").agg(F.min("ballot_pos").alias("ballot_pos")).toDF(*(f"_{c}" for c in [*K, "party"]), "ballot_pos")
+    vp = vp.join(lines, reduce(and_, (vp[c].eqNullSafe(lines[f"_{c}"]) for c in [*K, "party"])), "left")
     agg = vp.groupBy(*K, "venue_id").agg(F.sum("votes").cast("long").alias("valid_votes"), best().alias("_best"))
     has = F.col("valid_votes") > 0
     return agg.select(

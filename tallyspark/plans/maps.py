@@ -7,7 +7,7 @@ feature text with ``to_json``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import prov_unit_of_code
@@ -23,8 +23,17 @@ def _scope_level(contests: DataFrame, contest: str):
     return registry(contests).scope_level(F.lit(contest))
 
 
+def municipality_names(turnout: DataFrame, departments: DataFrame, dept: int) -> DataFrame:
+    """(muni_id, muni_name, prov_name, dept_name) of a department; a province without a name gets a generated label."""
+    munis = turnout.filter(F.col("dept") == dept).groupBy("dept", "prov", "muni_id").agg(F.min("muni_name").alias("muni_name"), F.min("prov_name").alias("_prov"))
+    prov_name = F.coalesce(F.min("_prov").over(Window.partitionBy("prov")), F.format_string("Provincia %02d", "prov"))
+    depts = departments.filter(F.col("dept") == dept).groupBy("dept").agg(F.min("dept_name").alias("dept_name"))
+    return munis.withColumn("prov_name", prov_name).join(depts, "dept", "left").select("muni_id", "muni_name", "prov_name", "dept_name")
+
+
 def venue_features(
     venues: DataFrame,
+    names: DataFrame,
     shares: DataFrame,
     local_winners: DataFrame,
     scope_winners: DataFrame,
@@ -54,6 +63,7 @@ def venue_features(
     )
     df = (
         v.withColumn("scope_level", _scope_level(contests, contest))
+        .join(names, "muni_id", "left")
         .join(breakdown, ["dept", "contest", "venue_id"], "left")
         .join(local, ["round", "dept", "contest", "venue_id"], "left")
         .join(weighted, "venue_id", "left")
@@ -67,6 +77,9 @@ def venue_features(
         "venue_id",
         "venue_name",
         "muni_id",
+        "muni_name",
+        "prov_name",
+        "dept_name",
         "registered",
         "cast_votes",
         "valid_votes",

@@ -23,6 +23,7 @@ def test_departmental_features_carry_parties_and_drill_down(spark, scratch_dir):
     rows = jobs.map_department_view(spark, folder, dept=1, muni="10102").collect()
     found = {r.layer: json.loads(r.feature)["properties"] for r in rows}
     assert sorted(r.layer for r in rows) == ["territories", "venues"]
+    assert [found["venues"][f"{unit}_name"] for unit in ("muni", "prov", "dept")] == ["Muni", "Prov", "Alto Sumaj"]
     assert found["venues"]["local_winner"] == found["territories"]["winner"] == "B"
     assert [(p["rank"], p["party"], p["share"], p["votes"]) for p in found["territories"]["breakdown"]] == [(1, "B", 0.75, 60), (2, "A", 0.25, 20)]
     assert (found["territories"]["blank_votes"], found["territories"]["null_votes"], found["territories"]["cast_votes"]) == (10, 10, 100)
