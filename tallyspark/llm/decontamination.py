@@ -25,11 +25,14 @@ def word_list(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(F.translate(text, UPPER, LOWER), GAP), ""), F.array().cast("array<string>"))
 
 
-def _windows(words: str, length: int) -> Column:
-    """A hash of each run of ``length`` words, in order."""
-    last = F.size(words) - length
-    hashes = F.transform(F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice(words, i, length)))
-    return F.when(last >= 0, hashes)
+def _windows(texts: DataFrame, length: int) -> DataFrame:
+    """(doc, at, run, hash) of each run of ``length`` words, ``at`` its first word's position from 0.
+
+    Positions are exploded before words are read, so that runs are cut and hashed in generated code.
+    """
+    last = F.size("words") - length
+    starts = texts.select("doc", "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+    return starts.select("doc", "at", F.slice("words", F.col("at") + 1, length).alias("run")).withColumn("hash", F.xxhash64("run"))
 
 
 def benchmark_windows(items: DataFrame, item_col: str = "item_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
@@ -49,10 +52,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
     words = docs.select(docs[id_col].alias("doc"), word_list(docs[text_col]).alias("words"))
     found = None
     for length in sorted(sizes) or [window]:
-        runs = words.select("doc", "words", F.posexplode(_windows("words", length)).alias("at", "hash"))
         same = grams.where(F.col("length") == length).select("hash", "gram", "item")
-        hits = runs.join(F.broadcast(same) if small else same, "hash")
-        hits = hits.where(F.slice("words", F.col("at") + 1, length) == F.col("gram")).select("doc", "item", "at", F.lit(length).alias("length"))
+        hits = _windows(words, length).join(F.broadcast(same) if small else same, "hash")
+        hits = hits.where("run = gram").select("doc", "item", "at", F.lit(length).alias("length"))
         found = hits if found is None else found.union(hits)
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1))))
     by_doc = found.groupBy("doc").agg(F.collect_set(F.struct("at", "length")).alias("spans"), F.collect_set("item").alias("items"))
