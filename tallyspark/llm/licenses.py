@@ -1,10 +1,11 @@
-"""Licences of files, from notices in their text and from the folders above them.
-
-Each line of a file is compared with the notices of known licences by the cosine
-of sparse TF-IDF vectors. A line can only be similar enough if it has one of the
-words that carry most of a notice's weight, so other lines are skipped without
-loss. A file without a notice has the licences of the licence file in the nearest
-folder above it, found by joining the distinct folders with their ancestors.
+"""Licences of files, from the licence texts and notices in them and from the folders above them.
+
+A file's words are compared with known licences: whole texts, the headers that they
+ask for, and one-sentence notices. Every window of a file that is as long as a
+template is compared with it, by the cosine of sparse TF-IDF vectors, so line breaks,
+comment marks and the text around a notice do not matter. A file without a notice has
+the licences of the licence file in the nearest folder above it, found by joining the
+distinct folders with their ancestors.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,30 @@ from tallyspark.session import stored
 
 SIMILARITY = 0.75
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+TEXTS = Path(__file__).parent / "license_texts"
+GNU_HEADER = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation, "
+    "either version {2} of the License, or (at your option) any later version. This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details."
+)
+# SPDX identifier and the header that the licence asks for in each file.
+HEADERS = (
+    ("GPL-2.0", GNU_HEADER.format("program", "General Public License", "2")),
+    ("GPL-3.0", GNU_HEADER.format("program", "General Public License", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("program", "Affero General Public License", "3")),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at '
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.',
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+)
 # SPDX identifier and the notice that the licence, or common usage, gives for it.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -35,64 +62,101 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Released into the public domain under CC0 1.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 )
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
 
 
-def notice_vectors(notices=NOTICES) -> tuple[dict[str, float], list[tuple[int, str, str, float]]]:
-    """Weight of each word, and (notice number, licence, word, share of the notice's vector)."""
-    counts = [Counter(WORD.findall(text.lower())) for _, text in notices]
-    seen = Counter(w for c in counts for w in c)
-    weights = {w: 1 + math.log(len(notices) / n) for w, n in seen.items()}
-    rows = []
-    for i, ((licence, _), count) in enumerate(zip(notices, counts, strict=True)):
-        norm = math.sqrt(sum((n * weights[w]) ** 2 for w, n in count.items()))
-        rows += [(i, licence, w, n * weights[w] / norm) for w, n in count.items()]
-    return weights, rows
+def license_texts() -> tuple[tuple[str, str], ...]:
+    """SPDX identifier and full text of the licences in ``TEXTS``, and of the AGPL, which is the GPL under its own name but for one section."""
+    texts = {path.stem: path.read_text() for path in sorted(TEXTS.glob("*.txt"))}
+    affero = re.sub(r"(?i)GNU(\s+)General", r"GNU\1Affero General", texts["GPL-3.0"])
+    return (*texts.items(), ("AGPL-3.0", affero))
+
+
+class Templates:
+    """Groups of (licence, text) as TF-IDF vectors. Where matches overlap, those of earlier groups count, and within a group the most similar one."""
+
+    def __init__(self, groups: tuple[tuple[tuple[str, str], ...], ...]):
+        flat = [(rank, licence, WORD.findall(text.lower())) for rank, group in enumerate(groups) for licence, text in group]
+        seen = Counter(w for _, _, words in flat for w in set(words))
+        self.weights = {w: 1 + math.log(len(flat) / n) for w, n in seen.items()}
+        self.unknown = 1 + math.log(len(flat))
+        self.places = {w: i for i, w in enumerate(self.weights)}
+        self.known = frozenset(self.places)
+        self.squares = np.zeros((len(self.places), len(flat)))
+        self.templates = []
+        for i, (rank, licence, words) in enumerate(flat):
+            vector = {w: (1 + math.log(n)) * self.weights[w] for w, n in Counter(words).items()}
+            norm = math.sqrt(sum(x * x for x in vector.values()))
+            self.templates.append((rank, licence, len(words), {w: x / norm for w, x in vector.items()}))
+            for w, x in vector.items():
+                self.squares[self.places[w], i] = (x / norm) ** 2
+
+    def _windows(self, words: list[str], size: int, shares: dict[str, float], threshold: float) -> list[tuple[float, int, int]]:
+        """(similarity, begin, end) of the best window in each run of windows that are similar enough."""
+        size = min(size, len(words))
+        counts: dict[str, int] = {}
+        dot = square = 0.0
+        found, last = [], -2
+        for at, new in enumerate(words):
+            for word, step in ((new, 1), (words[at - size], -1)) if at >= size else ((new, 1),):
+                before = counts.get(word, 0)
+                counts[word] = after = before + step
+                weight = self.weights.get(word, self.unknown)
+                old, now = (weight * (1 + math.log(n)) if n else 0.0 for n in (before, after))
+                square += now * now - old * old
+                dot += shares.get(word, 0.0) * (now - old)
+            if at >= size - 1 and dot > 0 and (similarity := dot / math.sqrt(square)) >= threshold - 1e-9:
+                match = (similarity, at + 1 - size, at + 1)
+                if last == at - 1:
+                    found[-1] = max(found[-1], match)
+                else:
+                    found.append(match)
+                last = at
+        return found
+
+    def matches(self, text: str, threshold: float) -> list[tuple[str, float]]:
+        """(licence, similarity) of the templates found in a text.
+
+        A template is only searched for if the text has words that carry enough of its weight.
+        """
+        words = WORD.findall(text.lower())
+        there = self.known.intersection(words)
+        if not there:
+            return []
+        held = self.squares[[self.places[w] for w in there]].sum(axis=0)
+        found = []
+        for i in np.flatnonzero(held >= threshold**2 - 1e-9):
+            rank, licence, size, shares = self.templates[i]
+            found += [(rank, -similarity, begin, end, licence) for similarity, begin, end in self._windows(words, size, shares, threshold)]
+        taken: list[tuple[int, int]] = []
+        best: dict[str, float] = {}
+        for _, similarity, begin, end, licence in sorted(found):
+            if all(end <= a or b <= begin for a, b in taken):
+                taken.append((begin, end))
+                best[licence] = max(best.get(licence, 0.0), -similarity)
+        return list(best.items())
 
 
-def needed_words(rows: list[tuple[int, str, str, float]], threshold: float) -> set[str]:
-    """Words of which a line must have one to reach ``threshold`` with any notice: the others together weigh too little.
+def file_notices(files: DataFrame, notices=NOTICES, threshold: float = SIMILARITY) -> DataFrame:
+    """(path, licence, similarity) of each licence whose text, header or notice stands in a file; ``files`` has path and text.
 
-    Long words are taken first, since few other lines have them.
+    A file is compared where it is read, so only what is found leaves its task.
     """
-    needed = set()
-    for notice in {r[0] for r in rows}:
-        left = 1.0
-        for _, _, word, share in sorted((r for r in rows if r[0] == notice), key=lambda r: (-len(r[2]), r[2])):
-            if math.sqrt(max(left, 0)) < threshold:
-                break
-            needed.add(word)
-            left -= share**2
-    return needed
+    templates = Templates((license_texts(), HEADERS, notices))
 
+    def compare(text: str | None) -> list[tuple[str, float]]:
+        return templates.matches(text or "", threshold)
 
-def file_notices(files: DataFrame, notices=NOTICES, threshold: float = SIMILARITY) -> DataFrame:
-    """(path, licence, similarity) of each licence whose notice stands in a file; ``files`` has path and text.
-
-    A line is compared where it is read, so only lines with a notice leave their task.
-    """
-    weights, rows = notice_vectors(notices)
-    by_word: dict[str, list[tuple[int, float]]] = {}
-    for notice, _, word, share in rows:
-        by_word.setdefault(word, []).append((notice, share))
-    unknown = 1 + math.log(len(notices))
-
-    def nearest_notice(line: str) -> list[tuple[str, float]]:
-        dots, square = Counter(), 0.0
-        for word, n in Counter(WORD.findall(line.lower())).items():
-            weight = n * weights.get(word, unknown)
-            square += weight * weight
-            for notice, share in by_word.get(word, ()):
-                dots[notice] += weight * share
-        similarity, licence = max(((dot / math.sqrt(square), notices[i][0]) for i, dot in dots.items()), default=(0.0, None))
-        return [(licence, similarity)] if similarity >= threshold - 1e-9 else []
-
-    compare = F.udf(nearest_notice, "array<struct<licence: string, similarity: double>>", useArrow=True)
-    any_word = "|".join(re.escape(w) for w in sorted(needed_words(rows, threshold)))
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("content"))
-    likely = lines.where(F.lower("content").rlike(rf"(?<![a-z0-9])(?:{any_word})(?![a-z0-9])"))
-    return likely.select("path", F.inline(compare("content"))).groupBy("path", "licence").agg(F.max("similarity").alias("similarity"))
+    found = F.udf(compare, "array<struct<licence: string, similarity: double>>", useArrow=True)
+    return files.select("path", F.inline(found("text"))).groupBy("path", "licence").agg(F.max("similarity").alias("similarity"))
 
 
 def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", notices=NOTICES, threshold: float = SIMILARITY) -> DataFrame:

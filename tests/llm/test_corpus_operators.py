@@ -174,3 +174,21 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/y.py", "# Licensed under the Apache License, Version 2.0."), ("d/z.py", "the license of version"), ("d/e", None)]
     got = {r.path: (r.licenses, r.inherited_from) for r in licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/LICENSE": (["MIT"], None), "a/b/c/x.py": (["MIT"], "a"), "a/b/y.py": (["Apache-2.0"], None), "d/z.py": ([], None), "d/e": ([], None)}
+
+
+def test_licence_texts_and_headers_are_found_across_lines():
+    templates = licenses.Templates((licenses.license_texts(), licenses.HEADERS, licenses.NOTICES))
+    headers, texts = dict(licenses.HEADERS), dict(licenses.license_texts())
+    code = "\n".join(f"def step_{i}(value): return value + {i}" for i in range(50))
+    cases = [
+        ("GPL-3.0", "# Copyright 2020 A. Writer\n# " + headers["GPL-3.0"].replace(", ", ",\n# ") + "\n" + code),
+        ("Apache-2.0", f"{code}\nThis module, like all others in this folder, is licensed under the Apache License, Version 2.0, and comes without any promise\n"),
+        ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n" + code),
+        ("MIT", " ".join(texts["MIT"].split("\n\n")[1].split())),
+        ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n"),
+        ("Apache-2.0", "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n"),
+        *texts.items(),
+    ]
+    for licence, text in cases:
+        assert [found for found, _ in templates.matches(text, licenses.SIMILARITY)] == [licence], text[:80]
+    assert templates.matches(code + " the license of this version", licenses.SIMILARITY) == []
