@@ -6,14 +6,18 @@ smallest hashes, and keeps them in text order. Two texts agree on such a sketch
 when they hold the same shingles in the same order, so sketches follow edit
 similarity, where plain min-hashes would also match reordered text.
 
-Equal texts are grouped first. Then each text is compared with the smallest id
-under each of its sketches, by word alignment within a band that is as wide as
-the threshold allows. Verified links are closed to classes.
+Equal texts are grouped first. Texts with a sketch in common form a bucket. In
+rounds, some texts of each bucket become its hubs, and the others are compared with
+them, by word alignment within a band that is as wide as the threshold allows.
+Verified links are closed to classes. A bucket is done when it is within one class
+or when each of its texts has been a hub, so classes do not depend on the order of ids.
+Texts with many links become hubs first, which joins the copies of one text early.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,10 @@ SIMILARITY = 0.8
 BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 LAST = np.uint64(2**64 - 1)
+# Word counts are compared in so many bins before texts are aligned.
+BINS = 64
+# From round to round, a bucket has so many times more hubs.
+MORE_HUBS = 8
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
@@ -57,14 +65,19 @@ def _labelled(shingles: np.ndarray, row: np.ndarray) -> np.ndarray:
     return mix(shingles + mix(count))
 
 
-def sketch(data: np.ndarray, offsets: np.ndarray, hasher: Hasher, tables: int = TABLES) -> tuple[np.ndarray, np.ndarray]:
-    """(one row of ``tables`` sketches per text, number of words) of joined texts; texts without words have zeros."""
+def sketch(data: np.ndarray, offsets: np.ndarray, hasher: Hasher, tables: int = TABLES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(one row of ``tables`` sketches per text, number of words, words by bin) of joined texts; texts without words have zeros.
+
+    A bin counts up to 255 words.
+    """
     words, at = _word_hashes(data, offsets, hasher)
     counts = np.diff(at)
+    places = np.repeat(np.arange(len(counts)), counts) * BINS + (mix(words) % np.uint64(BINS)).astype(np.int64)
+    bins = np.minimum(np.bincount(places, minlength=len(counts) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
     out = np.zeros((len(counts), tables), dtype=np.uint64)
     full = np.flatnonzero(counts)
     if not len(full):
-        return out, counts
+        return out, counts, bins
     sizes = np.maximum(counts[full] - SHINGLE + 1, 1)
     begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     row = np.repeat(np.arange(len(full)), sizes)
@@ -92,7 +105,7 @@ def sketch(data: np.ndarray, offsets: np.ndarray, hasher: Hasher, tables: int =
             there = ordered[k] != LAST
             value = mix(value * np.uint64(0x100000001B3) + np.where(there, shingles[np.where(there, ordered[k], 0).astype(np.int64)], np.uint64(k)))
         out[full, table] = value
-    return out, counts
+    return out, counts, bins
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +118,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = data[offsets[at] : offsets[stop]]
             if hasher is None or len(hasher.up) <= len(part):
                 hasher = Hasher(max(PIECE, len(part)))
-            values, counts = sketch(part, offsets[at : stop + 1] - offsets[at], hasher)
+            values, counts, bins = sketch(part, offsets[at : stop + 1] - offsets[at], hasher)
             lists = pa.ListArray.from_arrays(np.arange(0, values.size + 1, TABLES, dtype=np.int32), pa.array(values.ravel().view(np.int64)))
             rest = [batch.column(i).slice(at, stop - at) for i in (0, 2, 3)]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(counts), lists], names=["doc", "h1", "h2", "n_words", "sketch"])
+            yield pa.RecordBatch.from_arrays([*rest, pa.array(counts), lists, pa.array([row.tobytes() for row in bins], pa.binary())], names=["doc", "h1", "h2", "n_words", "sketch", "bins"])
             at = stop
 
 
@@ -162,6 +175,56 @@ def _verified(threshold: float):
     return links
 
 
+def _possible(threshold: float):
+    """Drops pairs whose word counts differ too much for ``threshold``: one edit moves one word of the longer text at most."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (flat(batch.column(i))[0].reshape(-1, BINS).astype(np.int32) for i in (4, 5))
+            longer = np.maximum(batch.column(2).to_numpy(), batch.column(3).to_numpy())
+            # A full bin may hide further words that both texts have.
+            apart = np.maximum(np.maximum(x - y, 0).sum(axis=1), np.maximum(y - x, 0).sum(axis=1))
+            yield batch.select([0, 1]).filter(pa.array(apart <= (1 - threshold) * longer + 1e-9))
+
+    return pairs
+
+
+def _links(spark: SparkSession, firsts: DataFrame, texts: DataFrame, threshold: float) -> list[DataFrame]:
+    """Stored tables (a, b) of similar texts that connect every class of the texts ``firsts``."""
+    buckets = firsts.select("first", F.explode("sketch").alias("value"))
+    shared = buckets.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+    members = buckets.join(shared, "value").select("value", "first", F.col("first").alias("class"), F.lit(0).cast("long").alias("n_links"), F.lit(False).alias("was_hub"))
+    members = stored(spark, members, "buckets")
+    counts = firsts.select("first", "n_words", "bins")
+    found, n_hubs = [], 1
+    while members.head(1):
+        # Each bucket is dealt into groups, and the text with most links in each group becomes a hub.
+        group = F.pmod(F.xxhash64("first", F.lit(n_hubs)), F.lit(n_hubs))
+        chosen = members.where("not was_hub").groupBy("value", group.alias("group")).agg(F.max_by(F.struct(F.col("first").alias("hub"), F.col("class").alias("hub_class")), F.struct("n_links", -F.col("first"))).alias("chosen"))
+        hubs = stored(spark, chosen.select("value", "chosen.*"), "hubs")
+        met = members.where("not was_hub").join(hubs, "value").where("class != hub_class")
+        pairs = met.select(F.least("hub", "first").alias("a"), F.greatest("hub", "first").alias("b")).distinct()
+        counted = pairs.join(counts.toDF("a", "n_a", "bins_a"), "a").join(counts.toDF("b", "n_b", "bins_b"), "b")
+        near = counted.where(F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b") - 1e-9).select("a", "b", "n_a", "n_b", "bins_a", "bins_b")
+        possible = stored(spark, near.mapInArrow(_possible(threshold), "a long, b long"), "pairs")
+        left = possible.join(texts.select(F.col("doc").alias("b"), F.col("body").alias("body_b")), "b")
+        both = left.join(texts.select(F.col("doc").alias("a"), F.col("body").alias("body_a")), "a").select("a", "b", "body_a", "body_b")
+        links = stored(spark, both.mapInArrow(_verified(threshold), "a long, b long"), "links")
+        found.append(links)
+        members = members.join(hubs.select("value", F.col("hub").alias("first"), F.lit(True).alias("is_hub")), ["value", "first"], "left")
+        members = members.withColumn("was_hub", F.col("was_hub") | F.col("is_hub").isNotNull()).drop("is_hub")
+        if links.head(1):
+            degrees = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("new_links"))
+            roots = components(spark, reduce(DataFrame.union, found)).toDF("first", "root")
+            members = members.join(roots.join(degrees, "first", "left"), "first", "left")
+            members = members.select("value", "first", F.coalesce("root", "class").alias("class"), (F.col("n_links") + F.coalesce("new_links", F.lit(0))).alias("n_links"), "was_hub")
+        members = stored(spark, members, "buckets")
+        unsettled = members.groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("was_hub").alias("done")).where("low != high and not done")
+        members = stored(spark, members.join(unsettled.select("value"), "value", "left_semi"), "buckets")
+        n_hubs *= MORE_HUBS
+    return found
+
+
 def duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """Each document with the class of its near duplicates: the id, ``class_id`` (smallest id in the class) and ``n_words``.
 
@@ -172,17 +235,11 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc"), docs[text_col].cast("binary").alias("body")).where("doc is not null")
     hashed = texts.select("doc", "body", F.xxhash64("body").alias("h1"), F.xxhash64(F.lit(1), "body").alias("h2"))
-    sketched = stored(spark, hashed.mapInArrow(_sketches, "doc long, h1 long, h2 long, n_words long, sketch array<long>"), "sketches")
-    firsts = sketched.where("n_words > 0").groupBy("h1", "h2").agg(F.min("doc").alias("first"), F.min_by("sketch", "doc").alias("sketch"))
-    firsts = stored(spark, firsts, "texts")
-    buckets = firsts.select("first", F.posexplode("sketch").alias("table", "value"))
-    hubs = buckets.groupBy("table", "value").agg(F.min("first").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    pairs = buckets.join(hubs, ["table", "value"]).where("hub < first").select("hub", "first").distinct()
-    pairs = stored(spark, pairs, "pairs")
-    left = pairs.join(texts.select(F.col("doc").alias("first"), F.col("body").alias("b")), "first")
-    both = left.join(texts.select(F.col("doc").alias("hub"), F.col("body").alias("a")), "hub").select("hub", "first", "a", "b")
-    links = both.mapInArrow(_verified(threshold), "hub long, first long")
-    roots = components(spark, links)
+    sketched = stored(spark, hashed.mapInArrow(_sketches, "doc long, h1 long, h2 long, n_words long, sketch array<long>, bins binary"), "sketches")
+    kept = [F.min_by(c, "doc").alias(c) for c in ("sketch", "bins", "n_words")]
+    firsts = stored(spark, sketched.where("n_words > 0").groupBy("h1", "h2").agg(F.min("doc").alias("first"), *kept), "texts")
+    links = _links(spark, firsts, texts, threshold)
+    roots = components(spark, reduce(DataFrame.union, links)) if links else spark.createDataFrame([], "node long, root long")
     copies = sketched.where("n_words > 0").select("doc", "h1", "h2", "n_words").join(firsts.select("h1", "h2", "first"), ["h1", "h2"])
     classes = copies.join(roots, copies["first"] == roots["node"], "left").select("doc", F.coalesce("root", "first").alias("class_id"), "n_words")
     alone = sketched.where("n_words = 0").select("doc", F.col("doc").alias("class_id"), "n_words")

@@ -51,6 +51,21 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert order_minhash.duplicate_classes(spark, frame(spark, texts).limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("original", [0, 100])
+def test_copies_that_only_resemble_their_original_share_its_class(spark, original):
+    rng = random.Random(5)
+    base = prose(rng, 300).split()
+    texts = []
+    for _ in range(100):
+        at = rng.randrange(260)
+        texts.append(" ".join([*base[:at], *prose(rng, 40).split(), *base[at + 40 :]]))
+    texts.insert(original, " ".join(base))
+    # Texts that share a passage but are not similar end as classes of their own.
+    texts += [" ".join([*base[:60], prose(rng, 60)]) for _ in range(20)]
+    got = {r.doc_id: r.class_id for r in order_minhash.duplicate_classes(spark, frame(spark, texts)).collect()}
+    assert got == {i: i if i > 100 else 0 for i in range(121)}
+
+
 @pytest.mark.parametrize("limit", [0, 500_000])
 def test_benchmark_words_are_found_with_and_without_a_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", limit)
