@@ -1,6 +1,6 @@
 """Near duplicates by order min-hash sketches and banded alignment.
 
-Five-word shingles are labelled with how often they have occurred in the text so
+Three-word shingles are labelled with how often they have occurred in the text so
 far. Each of several hash functions picks the labelled shingles with the
 smallest hashes, and keeps them in text order. Two texts agree on such a sketch
 when they hold the same shingles in the same order, so sketches follow edit
@@ -28,9 +28,10 @@ from tallyspark.llm.byte_arrays import PIECE, Hasher, flat, mix
 from tallyspark.llm.components import components
 from tallyspark.session import stored
 
-SHINGLE = 5
+# So many sketches of two short shingles that texts with a fifth of their words changed have one in common in 99% of cases.
+SHINGLE = 3
 KEPT = 2
-TABLES = 16
+TABLES = 48
 SIMILARITY = 0.8
 BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)

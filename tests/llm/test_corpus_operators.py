@@ -11,6 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tallyspark.llm import chat_format, decontamination, licenses, order_minhash, piece_offsets, quality_rules, site_trees, skew, subword, token_files, url_vocabulary
+from tallyspark.llm.byte_arrays import Hasher
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "  two  spaces ", "été — naïve\t x", "</s><s>[INST] <|endoftext|>", "it's 1,000.5% ok…. b", "日本語 " * 40, "word " * 3000]
 
@@ -51,6 +52,22 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert order_minhash.duplicate_classes(spark, frame(spark, texts).limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("n_words", [60, 400])
+def test_texts_at_the_threshold_have_a_sketch_in_common(n_words):
+    rng = random.Random(7)
+    texts = []
+    for _ in range(300):
+        words = prose(rng, n_words).split()
+        edited = list(words)
+        for i in rng.sample(range(n_words), n_words // 5):
+            edited[i] = "edit" + str(rng.random())
+        texts += [" ".join(words).encode(), " ".join(edited).encode()]
+        assert order_minhash.similar(*texts[-2:])
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    found = order_minhash.sketch(data, np.cumsum([0, *map(len, texts)]), Hasher(len(data)))[0]
+    assert (found[::2] == found[1::2]).any(axis=1).mean() > 0.97
+
+
 @pytest.mark.parametrize("original", [0, 100])
 def test_copies_that_only_resemble_their_original_share_its_class(spark, original):
     rng = random.Random(5)
