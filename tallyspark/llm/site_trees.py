@@ -7,9 +7,13 @@ carries content. The entropy of its versions, on a scale from 0 to 1, is its
 importance, half for its presentation (the sequence of children) and half for its
 text. Branches below ``IMPORTANT`` are removed from each page.
 
+Copies of a page say nothing about its site's template, so pages that differ only in
+branches named as something else than content count once, and a branch is judged by
+its versions only if at least ``FEW`` distinct pages have it.
+
 Markup often says what a branch is for. A branch named as a menu, footer, advert,
 form or the like has importance 0, and ``article`` or ``main`` has importance 1, so
-that sites with one page, or with copies of one page, are read correctly too.
+that sites with few pages are read correctly too.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from tallyspark.llm.skew import join_hot
 from tallyspark.session import stored
 
 IMPORTANT = 0.3
+FEW = 4
 PART = r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>"""
 MARKUP = re.compile(PART, re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -122,24 +127,31 @@ def _holds_content(branch: Branch) -> bool:
     return any(not isinstance(x, str) and (x.role(False) > 0 or _holds_content(x)) for x in branch.children)
 
 
-def candidates(page: str) -> dict[int, tuple[int, int, int]]:
-    """Tree node -> (role, presentation, text) of each branch of a page that could be removed; equal neighbours count as one."""
+def candidates(page: str) -> tuple[int, dict[int, tuple[int, int, int]]]:
+    """A hash of the page's text outside branches named as something else than content, and tree node -> (role, presentation, text) of each branch that could be removed.
+
+    Equal neighbours count as one.
+    """
     found: dict[int, tuple[int, list, list]] = {}
+    own_text: list[str] = []
 
     def visit(branch: Branch, key: int, inside: bool) -> None:
         for child in branch.children:
             if isinstance(child, str):
+                own_text.extend(child.split())
                 continue
             role, own = child.role(inside), _key(key, child)
             if role < 0 or not (role or inside or _holds_content(child)):
-                entry = found.setdefault(own, (role, [], []))
-                entry[1].append(" ".join(x.tag for x in child.children if not isinstance(x, str)))
-                entry[2].append(" ".join(_text(child).split()))
+                text = " ".join(_text(child).split())
+                if text or not inside:
+                    entry = found.setdefault(own, (role, [], []))
+                    entry[1].append(" ".join(x.tag for x in child.children if not isinstance(x, str)))
+                    entry[2].append(text)
             if role >= 0:
                 visit(child, own, inside or role > 0)
 
     visit(parse(page), 0, False)
-    return {k: (role, _hash("\n".join(style)), _hash("\n".join(text))) for k, (role, style, text) in found.items()}
+    return _hash(" ".join(own_text)), {k: (role, _hash("\n".join(style)), _hash("\n".join(text))) for k, (role, style, text) in found.items()}
 
 
 def main_text(page: str, removed: frozenset[int]) -> str:
@@ -165,12 +177,15 @@ def main_text(page: str, removed: frozenset[int]) -> str:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, node, role, presentation, text) of the removable branches of each page."""
+    """(host, page, node, role, presentation, text) of the removable branches of each page."""
     for batch in batches:
-        rows = [(host, k, *v) for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) for k, v in candidates(page.as_py() or "").items()]
-        columns = list(zip(*rows, strict=True)) or [()] * 5
-        kinds = (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "node", "role", "style", "text"])
+        rows = []
+        for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            copy, branches = candidates(page.as_py() or "")
+            rows += [(host, copy, k, *v) for k, v in branches.items()]
+        columns = list(zip(*rows, strict=True)) or [()] * 6
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "page", "node", "role", "style", "text"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +206,12 @@ def _entropy(nodes: DataFrame, version: str) -> DataFrame:
 
 def importances(nodes: DataFrame) -> DataFrame:
     """(host, node, importance) of the style trees that the pages' branches merge into."""
-    both = _entropy(nodes, "style").join(_entropy(nodes, "text").drop("pages"), ["host", "node", "role"])
-    return both.select("host", "node", F.when(F.col("role") < 0, 0.0).otherwise((F.col("style") + F.col("text")) / 2).alias("importance"))
+    named = nodes.where("role < 0").select("host", "node", F.lit(0.0).alias("importance")).distinct()
+    first = F.min(F.struct("style", "text")).alias("version")
+    pages = nodes.where("role >= 0").groupBy("host", "node", "role", "page").agg(first).select("host", "node", "role", "version.*")
+    both = _entropy(pages, "style").join(_entropy(pages, "text").drop("pages"), ["host", "node", "role"])
+    judged = F.when(F.col("pages") < FEW, 1.0).otherwise((F.col("style") + F.col("text")) / 2)
+    return named.union(both.select("host", "node", judged.alias("importance")))
 
 
 def extract_text(spark: SparkSession, pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -205,7 +224,7 @@ def extract_text(spark: SparkSession, pages: DataFrame, id_col: str = "page_id",
     """
     host = F.coalesce(F.lower(F.regexp_extract(pages[url_col], r"://([^/?#]*)", 1)), F.lit(""))
     sources = pages.select(pages[id_col].alias("id"), pages[url_col].alias("url"), pages[html_col].alias("html"), host.alias("host"))
-    nodes = stored(spark, sources.select("host", "html").mapInArrow(_nodes, "host string, node long, role int, style long, text long"), "page-nodes")
+    nodes = stored(spark, sources.select("host", "html").mapInArrow(_nodes, "host string, page long, node long, role int, style long, text long"), "page-nodes")
     weak = importances(nodes).where(F.col("importance") < IMPORTANT)
     cuts = stored(spark, weak.groupBy("host").agg(F.collect_set("node").alias("removed")), "site-cuts")
     joined = join_hot(sources, cuts, "host", ["id", "url"])

@@ -196,6 +196,20 @@ def test_page_text_leaves_out_everything_around_the_article(spark):
     assert [got[i + 2] for i in range(20)] == [f"Page {i} says {i * i}" for i in range(20)]
 
 
+def page_texts(spark, pages):
+    rows = [(i, f"http://a.org/{i}", page) for i, page in enumerate(pages)]
+    got = site_trees.extract_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in sorted(got.collect(), key=lambda r: r.page_id)]
+
+
+def test_copies_of_a_page_do_not_make_its_text_a_template(spark):
+    # Made-up pages without an article; most are copies of the first, or all are.
+    pages = [f"<body><div id=text><p>Page {i} says {i * i}</div>" for i in range(20)]
+    texts = [f"Page {i} says {i * i}" for i in range(20)]
+    assert page_texts(spark, pages[:1] * 60 + pages) == texts[:1] * 60 + texts
+    assert page_texts(spark, pages[:1] * 2) == texts[:1] * 2
+
+
 def test_url_rules_and_words(spark):
     urls = ["http://a.NET/x", "http://b.example.net/en/1", "http://net", "https://casino-win.org/", "http://casinos.org", "http://free-bets.org", "http://free.org", None, "xxx"]
     got = [(r.rule, r.verdict) for r in sorted(url_vocabulary.judge_urls(frame(spark, urls, "page_id long, url string, host string")).collect(), key=lambda r: r.page_id)]
