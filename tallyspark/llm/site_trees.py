@@ -13,7 +13,8 @@ its versions only if at least ``FEW`` distinct pages have it.
 
 Markup often says what a branch is for. A branch named as a menu, footer, advert,
 form or the like has importance 0, and ``article`` or ``main`` has importance 1, so
-that sites with few pages are read correctly too.
+that sites with few pages are read correctly too. Blocks within them are judged by
+their versions like those outside.
 """
 
 from __future__ import annotations
@@ -130,7 +131,7 @@ def _holds_content(branch: Branch) -> bool:
 def candidates(page: str) -> tuple[int, dict[int, tuple[int, int, int]]]:
     """A hash of the page's text outside branches named as something else than content, and tree node -> (role, presentation, text) of each branch that could be removed.
 
-    Equal neighbours count as one.
+    Equal neighbours count as one. Within content only blocks with text can be removed, since phrases belong to their sentence.
     """
     found: dict[int, tuple[int, list, list]] = {}
     own_text: list[str] = []
@@ -141,7 +142,7 @@ def candidates(page: str) -> tuple[int, dict[int, tuple[int, int, int]]]:
                 own_text.extend(child.split())
                 continue
             role, own = child.role(inside), _key(key, child)
-            if role < 0 or not (role or inside or _holds_content(child)):
+            if role < 0 or not (role or inside and child.tag not in BLOCKS or _holds_content(child)):
                 text = " ".join(_text(child).split())
                 if text or not inside:
                     entry = found.setdefault(own, (role, [], []))

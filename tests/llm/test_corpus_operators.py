@@ -210,6 +210,12 @@ def test_copies_of_a_page_do_not_make_its_text_a_template(spark):
     assert page_texts(spark, pages[:1] * 2) == texts[:1] * 2
 
 
+def test_blocks_that_repeat_within_the_content_are_left_out(spark):
+    # Made-up pages whose main part encloses an unnamed menu.
+    pages = [f"<body><main><div id=top><a>Home</a> <a>Contact</a></div><div id=text><p>Page {i}<br>says <b>only</b> {i * i}</div></main>" for i in range(20)]
+    assert page_texts(spark, pages) == [f"Page {i} says only {i * i}" for i in range(20)]
+
+
 def test_url_rules_and_words(spark):
     urls = ["http://a.NET/x", "http://b.example.net/en/1", "http://net", "https://casino-win.org/", "http://casinos.org", "http://free-bets.org", "http://free.org", None, "xxx"]
     got = [(r.rule, r.verdict) for r in sorted(url_vocabulary.judge_urls(frame(spark, urls, "page_id long, url string, host string")).collect(), key=lambda r: r.page_id)]
