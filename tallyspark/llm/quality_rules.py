@@ -5,8 +5,9 @@ stratum, such as the language. A cutoff is taken only if labelled good documents
 show, by an exact binomial bound, that it rejects no more than the allowed share
 of the stratum's good documents. Cutoffs are tried from lenient to strict and
 the first that cannot be proven ends the search, so trying many costs no
-confidence; the error level is divided among all strata and rules. Everything
-runs as DataFrame operations.
+confidence. All rules of a stratum are tightened together and the documents that any
+of them rejects are counted, so only strata share the error level. Everything runs as
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -86,25 +87,24 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def proven_cutoffs(measures: DataFrame, good: DataFrame, false_rejection: float = FALSE_REJECTION, error_level: float = ERROR_LEVEL) -> DataFrame:
-    """(stratum, rule, cutoff): the strictest proven cutoff of each rule; strata with too few good documents have none.
+    """(stratum, rule, cutoff): the strictest cutoffs that are proven together; strata with too few good documents have none.
 
     ``good`` has the ids of documents labelled as good. With probability ``1 -
     error_level``, in no stratum do all rules together reject more than
     ``false_rejection`` of the good documents.
     """
     labelled = measures.where(~base_failed()).join(good.toDF("doc").distinct(), "doc")
-    share = false_rejection / len(RULES)
-    bins = [F.struct(F.lit(rule).alias("rule"), F.ceil(F.least(_rates()[rule] / top, F.lit(1.0)) * STEPS).cast("int").alias("bin")) for rule, top in RULES.items()]
-    counts = labelled.select("stratum", F.inline(F.array(*bins))).groupBy("stratum", "rule", "bin").count()
-    per_rule = counts.groupBy("stratum", "rule").agg(F.sum("count").alias("n"), F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("bins"))
-    tests = per_rule.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))))
+    bins = [F.ceil(F.least(_rates()[rule] / top, F.lit(1.0)) * STEPS).cast("int") for rule, top in RULES.items()]
+    counts = labelled.select("stratum", F.greatest(*bins).alias("bin")).groupBy("stratum", "bin").count()
+    per_stratum = counts.groupBy("stratum").agg(F.sum("count").alias("n"), F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("bins"))
+    tests = per_stratum.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))))
     above = F.aggregate(F.map_entries("bins"), F.lit(0).cast("long"), lambda s, e: s + F.when(e["key"] > F.col("step"), e["value"]).otherwise(F.lit(0)))
     tests = tests.withColumn("rejected", above)
-    families = max(1, per_rule.count())
-    judged = tests.withColumn("proven", binomial_tail(F.col("rejected"), F.col("n"), share) <= error_level / families)
-    best = judged.groupBy("stratum", "rule").agg(F.coalesce(F.max(F.when(~F.col("proven"), F.col("step"))), F.lit(-1)).alias("failed"))
-    tops = reduce(lambda c, rule: c.when(F.col("rule") == rule, F.lit(RULES[rule])), list(RULES)[1:], F.when(F.col("rule") == next(iter(RULES)), F.lit(next(iter(RULES.values())))))
-    return best.where(F.col("failed") < STEPS - 1).select("stratum", "rule", ((F.col("failed") + 1) / STEPS * tops).alias("cutoff"))
+    families = max(1, per_stratum.count())
+    judged = tests.withColumn("proven", binomial_tail(F.col("rejected"), F.col("n"), false_rejection) <= error_level / families)
+    best = judged.groupBy("stratum").agg(F.coalesce(F.max(F.when(~F.col("proven"), F.col("step"))), F.lit(-1)).alias("failed"))
+    cutoffs = [F.struct(F.lit(rule).alias("rule"), ((F.col("failed") + 1) / STEPS * top).alias("cutoff")) for rule, top in RULES.items()]
+    return best.where(F.col("failed") < STEPS - 1).select("stratum", F.inline(F.array(*cutoffs)))
 
 
 def base_failed() -> Column:

@@ -124,6 +124,14 @@ def test_quality_cutoffs_reject_few_good_documents(spark):
     assert none.where("kept").count() == 1600
 
 
+def test_small_strata_get_quality_cutoffs(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 60) for _ in range(1000)] + [prose(rng, 60).replace(" ", "### ") for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, "abcd"[i % 4]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(1000)], "doc_id long, quality int")
+    assert {r.doc_id for r in quality_rules.judge(spark, docs, labels).where("kept").collect()} == set(range(1000))
+
+
 def test_binomial_tail(spark):
     from math import comb
 
