@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontamination, order_minhash, piece_offsets, quality_rules, repeats, site_trees, token_files, url_vocabulary
+from tallyspark.llm import anchored_simhash, collocations, decontamination, order_minhash, piece_offsets, quality_rules, repeats, site_trees, token_files, url_vocabulary
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL of each page is allowed or blocked, and by which rule."""
     return url_vocabulary.judge_urls(table(spark, folder, "pages"))
+
+
+def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the class that close fingerprints link it to."""
+    found = anchored_simhash.fingerprint_classes(spark, table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose parts stand together most often beyond chance."""
+    return collocations.collocations(spark, table(spark, folder, "documents"))
