@@ -34,7 +34,8 @@ LEAST = 100
 TOP = 2000
 # A candidate goes if a longer one is found in so many percent of its places.
 ABSORBED = 100
-SHARD = 1 << 25
+# Bytes of text that are taken apart at once: some 30 times as much memory.
+SHARD = 1 << 21
 # Bits of the hashes that pick a place in a table of frequent words or pairs: 8 MB.
 PLACES = 26
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
