@@ -1,10 +1,12 @@
 """Near duplicates by order min-hash sketches and banded alignment.
 
-Three-word shingles are labelled with how often they have occurred in the text so
+Two-word shingles are labelled with how often they have occurred in the text so
 far. Each of several hash functions picks the labelled shingles with the
 smallest hashes, and keeps them in text order. Two texts agree on such a sketch
 when they hold the same shingles in the same order, so sketches follow edit
-similarity, where plain min-hashes would also match reordered text.
+similarity, where plain min-hashes would also match reordered text. Short texts have
+too few shingles for that. They also meet by what is left when as many words are taken
+out as may change, which finds all similar pairs among them.
 
 Equal texts are grouped first. Texts with a sketch in common form a bucket. In
 rounds, some texts of each bucket become its hubs, and the others are compared with
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +31,13 @@ from tallyspark.llm.byte_arrays import PIECE, Hasher, flat, mix
 from tallyspark.llm.components import components
 from tallyspark.session import stored
 
-# So many sketches of two short shingles that texts with a fifth of their words changed have one in common in 99% of cases.
-SHINGLE = 3
-KEPT = 2
+# So many sketches that texts with a fifth of their words changed have one in common in 97% of cases or more.
+# Three shingles in each keep texts apart that only share a passage.
+SHINGLE = 2
+KEPT = 3
 TABLES = 48
+# Texts of up to so many words are also compared by what is left of them.
+SHORT = 14
 SIMILARITY = 0.8
 BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
@@ -66,12 +72,21 @@ def _labelled(shingles: np.ndarray, row: np.ndarray) -> np.ndarray:
     return mix(shingles + mix(count))
 
 
-def sketch(data: np.ndarray, offsets: np.ndarray, hasher: Hasher, tables: int = TABLES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(one row of ``tables`` sketches per text, number of words, words by bin) of joined texts; texts without words have zeros.
+def remainders(words: Sequence[int], threshold: float = SIMILARITY) -> set[int]:
+    """Hashes of what is left of a text's words after taking out any words that may change.
 
-    A bin counts up to 255 words.
+    Two texts are similar enough only if they have a remainder in common: taking the
+    changed words out of both leaves the same.
+    """
+    most = int((1 - threshold) * len(words) + 1e-9)
+    return {hash(left) for n in range(most + 1) for left in combinations(words, len(words) - n)}
+
+
+def sketch(words: np.ndarray, at: np.ndarray, tables: int = TABLES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(one row of ``tables`` sketches per text, number of words, words by bin) of the hashed words of texts; texts without words have zeros.
+
+    The words of a text end before its place in ``at``. A bin counts up to 255 words.
     """
-    words, at = _word_hashes(data, offsets, hasher)
     counts = np.diff(at)
     places = np.repeat(np.arange(len(counts)), counts) * BINS + (mix(words) % np.uint64(BINS)).astype(np.int64)
     bins = np.minimum(np.bincount(places, minlength=len(counts) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
@@ -119,8 +134,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = data[offsets[at] : offsets[stop]]
             if hasher is None or len(hasher.up) <= len(part):
                 hasher = Hasher(max(PIECE, len(part)))
-            values, counts, bins = sketch(part, offsets[at : stop + 1] - offsets[at], hasher)
-            lists = pa.ListArray.from_arrays(np.arange(0, values.size + 1, TABLES, dtype=np.int32), pa.array(values.ravel().view(np.int64)))
+            words, ends = _word_hashes(part, offsets[at : stop + 1] - offsets[at], hasher)
+            values, counts, bins = sketch(words, ends)
+            keys = list(values.view(np.int64))
+            for i in np.flatnonzero((counts > 0) & (counts <= SHORT)):
+                keys[i] = np.concatenate([keys[i], np.fromiter(remainders(words[ends[i] : ends[i + 1]].tolist()), np.int64)])
+            sizes = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(sizes, pa.array(np.concatenate(keys)))
             rest = [batch.column(i).slice(at, stop - at) for i in (0, 2, 3)]
             yield pa.RecordBatch.from_arrays([*rest, pa.array(counts), lists, pa.array([row.tobytes() for row in bins], pa.binary())], names=["doc", "h1", "h2", "n_words", "sketch", "bins"])
             at = stop
@@ -192,22 +212,22 @@ def _possible(threshold: float):
 
 def _links(spark: SparkSession, firsts: DataFrame, texts: DataFrame, threshold: float) -> list[DataFrame]:
     """Stored tables (a, b) of similar texts that connect every class of the texts ``firsts``."""
-    buckets = firsts.select("first", F.explode("sketch").alias("value"))
+    buckets = firsts.select("first", "n_words", F.explode("sketch").alias("value"))
     shared = buckets.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    members = buckets.join(shared, "value").select("value", "first", F.col("first").alias("class"), F.lit(0).cast("long").alias("n_links"), F.lit(False).alias("was_hub"))
+    members = buckets.join(shared, "value").select("value", "first", "n_words", F.col("first").alias("class"), F.lit(0).cast("long").alias("n_links"), F.lit(False).alias("was_hub"))
     members = stored(spark, members, "buckets")
     counts = firsts.select("first", "n_words", "bins")
+    least, most = F.least("n_words", "hub_words"), F.greatest("n_words", "hub_words")
     found, n_hubs = [], 1
     while members.head(1):
         # Each bucket is dealt into groups, and the text with most links in each group becomes a hub.
         group = F.pmod(F.xxhash64("first", F.lit(n_hubs)), F.lit(n_hubs))
-        chosen = members.where("not was_hub").groupBy("value", group.alias("group")).agg(F.max_by(F.struct(F.col("first").alias("hub"), F.col("class").alias("hub_class")), F.struct("n_links", -F.col("first"))).alias("chosen"))
+        chosen = members.where("not was_hub").groupBy("value", group.alias("group")).agg(F.max_by(F.struct(F.col("first").alias("hub"), F.col("class").alias("hub_class"), F.col("n_words").alias("hub_words")), F.struct("n_links", -F.col("first"))).alias("chosen"))
         hubs = stored(spark, chosen.select("value", "chosen.*"), "hubs")
-        met = members.where("not was_hub").join(hubs, "value").where("class != hub_class")
+        met = members.where("not was_hub").join(hubs, "value").where((F.col("class") != F.col("hub_class")) & (least >= threshold * most - 1e-9))
         pairs = met.select(F.least("hub", "first").alias("a"), F.greatest("hub", "first").alias("b")).distinct()
         counted = pairs.join(counts.toDF("a", "n_a", "bins_a"), "a").join(counts.toDF("b", "n_b", "bins_b"), "b")
-        near = counted.where(F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b") - 1e-9).select("a", "b", "n_a", "n_b", "bins_a", "bins_b")
-        possible = stored(spark, near.mapInArrow(_possible(threshold), "a long, b long"), "pairs")
+        possible = stored(spark, counted.select("a", "b", "n_a", "n_b", "bins_a", "bins_b").mapInArrow(_possible(threshold), "a long, b long"), "pairs")
         left = possible.join(texts.select(F.col("doc").alias("b"), F.col("body").alias("body_b")), "b")
         both = left.join(texts.select(F.col("doc").alias("a"), F.col("body").alias("body_a")), "a").select("a", "b", "body_a", "body_b")
         links = stored(spark, both.mapInArrow(_verified(threshold), "a long, b long"), "links")
@@ -218,7 +238,7 @@ def _links(spark: SparkSession, firsts: DataFrame, texts: DataFrame, threshold:
             degrees = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("new_links"))
             roots = components(spark, reduce(DataFrame.union, found)).toDF("first", "root")
             members = members.join(roots.join(degrees, "first", "left"), "first", "left")
-            members = members.select("value", "first", F.coalesce("root", "class").alias("class"), (F.col("n_links") + F.coalesce("new_links", F.lit(0))).alias("n_links"), "was_hub")
+            members = members.select("value", "first", "n_words", F.coalesce("root", "class").alias("class"), (F.col("n_links") + F.coalesce("new_links", F.lit(0))).alias("n_links"), "was_hub")
         members = stored(spark, members, "buckets")
         unsettled = members.groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("was_hub").alias("done")).where("low != high and not done")
         members = stored(spark, members.join(unsettled.select("value"), "value", "left_semi"), "buckets")

@@ -6,12 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from tallyspark.llm import chat_format, decontamination, licenses, order_minhash, piece_offsets, quality_rules, site_trees, skew, subword, token_files, url_vocabulary
-from tallyspark.llm.byte_arrays import Hasher
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "  two  spaces ", "été — naïve\t x", "</s><s>[INST] <|endoftext|>", "it's 1,000.5% ok…. b", "日本語 " * 40, "word " * 3000]
 
@@ -52,7 +52,15 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert order_minhash.duplicate_classes(spark, frame(spark, texts).limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("n_words", [60, 400])
+def sketches(texts):
+    """All sketches of each text."""
+    n = len(texts)
+    columns = [pa.array(range(n)), pa.array([t.encode() for t in texts]), pa.array([0] * n), pa.array([0] * n)]
+    batches = order_minhash._sketches(iter([pa.RecordBatch.from_arrays(columns, names=["doc", "body", "h1", "h2"])]))
+    return [set(keys) for batch in batches for keys in batch.column("sketch").to_pylist()]
+
+
+@pytest.mark.parametrize("n_words", [5, 6, 10, 14, 15, 16, 20, 60, 400])
 def test_texts_at_the_threshold_have_a_sketch_in_common(n_words):
     rng = random.Random(7)
     texts = []
@@ -61,11 +69,43 @@ def test_texts_at_the_threshold_have_a_sketch_in_common(n_words):
         edited = list(words)
         for i in rng.sample(range(n_words), n_words // 5):
             edited[i] = "edit" + str(rng.random())
-        texts += [" ".join(words).encode(), " ".join(edited).encode()]
-        assert order_minhash.similar(*texts[-2:])
-    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    found = order_minhash.sketch(data, np.cumsum([0, *map(len, texts)]), Hasher(len(data)))[0]
-    assert (found[::2] == found[1::2]).any(axis=1).mean() > 0.97
+        texts += [" ".join(words), " ".join(edited)]
+        assert order_minhash.similar(texts[-2].encode(), texts[-1].encode())
+    found = sketches(texts)
+    met = np.mean([bool(a & b) for a, b in zip(found[::2], found[1::2], strict=True)])
+    assert met == 1 if n_words <= order_minhash.SHORT else met > 0.95
+
+
+def test_classes_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(12)
+    texts = ["", None, "a", "A", "a b"]
+    for size in (3, 5, 9, 12, 30, 120):
+        for _ in range(8):
+            base = prose(rng, size).split()
+            for changes in (0, 1, size // 10, size // 6, size // 3):
+                words = list(base)
+                for _ in range(changes):
+                    at = rng.randrange(len(words))
+                    words[at : at + 1] = rng.choice([[], ["new"], [words[at], "more"]])
+                    words = words or ["left"]
+                texts.append(" ".join(words))
+    group = list(range(len(texts)))
+    bodies = [(t or "").encode() for t in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if bodies[i].strip() and bodies[j].strip() and order_minhash.similar(bodies[i], bodies[j])]
+    for _ in texts:
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    rows = frame(spark, texts)
+    got = {r.doc_id: r.class_id for r in order_minhash.duplicate_classes(spark, rows.union(rows.limit(4))).collect()}
+    assert got == dict(enumerate(group))
+
+
+def test_texts_that_share_a_passage_are_seldom_compared():
+    rng = random.Random(13)
+    passage = prose(rng, 80)
+    found = sketches([f"{prose(rng, 160)} {passage} {prose(rng, 160)}" for _ in range(200)])
+    met = np.mean([bool(a & b) for i, a in enumerate(found) for b in found[:i]])
+    assert met < 0.12
 
 
 @pytest.mark.parametrize("original", [0, 100])
