@@ -8,12 +8,14 @@ similarity, where plain min-hashes would also match reordered text. Short texts
 too few shingles for that. They also meet by what is left when as many words are taken
 out as may change, which finds all similar pairs among them.
 
-Equal texts are grouped first. Texts with a sketch in common form a bucket. In
+Equal texts are grouped first. Texts with a sketch in common form a bucket. In two
 rounds, some texts of each bucket become its hubs, and the others are compared with
 them, by word alignment within a band that is as wide as the threshold allows.
-Verified links are closed to classes. A bucket is done when it is within one class
-or when each of its texts has been a hub, so classes do not depend on the order of ids.
-Texts with many links become hubs first, which joins the copies of one text early.
+Verified links are closed to classes. This joins the copies of one text, as texts with
+many links become hubs first. What is left are buckets of texts that share a passage or
+the like. Within those, word counts of all texts of different classes are compared, and
+only pairs that can be similar go on to alignment. So every pair of a bucket is either
+in one class or compared, and classes do not depend on the order of ids.
 """
 
 from __future__ import annotations
@@ -44,8 +46,10 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.
 LAST = np.uint64(2**64 - 1)
 # Word counts are compared in so many bins before texts are aligned.
 BINS = 64
-# From round to round, a bucket has so many times more hubs.
-MORE_HUBS = 8
+# Hubs of a bucket in each round.
+HUBS = (1, 8)
+# So many texts of a bucket are compared with as many others at once.
+SLICE = 1024
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
@@ -196,54 +200,117 @@ def _verified(threshold: float):
     return links
 
 
+def _apart(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The fewest edits that turn texts with words by bin ``x`` into those with ``y``: one edit moves one word of the longer text at most.
+
+    A full bin may hide further words that both texts have.
+    """
+    more, less = (np.zeros(np.broadcast_shapes(x.shape, y.shape)[:-1], dtype=np.int16) for _ in range(2))
+    for at in range(BINS):
+        change = x[..., at] - y[..., at]
+        more += np.maximum(change, 0)
+        less += np.maximum(-change, 0)
+    return np.maximum(more, less)
+
+
+def _bins(column: pa.Array) -> np.ndarray:
+    return flat(column)[0].reshape(-1, BINS).astype(np.int16)
+
+
 def _possible(threshold: float):
-    """Drops pairs whose word counts differ too much for ``threshold``: one edit moves one word of the longer text at most."""
+    """Drops pairs whose word counts differ too much for ``threshold``."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (flat(batch.column(i))[0].reshape(-1, BINS).astype(np.int32) for i in (4, 5))
             longer = np.maximum(batch.column(2).to_numpy(), batch.column(3).to_numpy())
-            # A full bin may hide further words that both texts have.
-            apart = np.maximum(np.maximum(x - y, 0).sum(axis=1), np.maximum(y - x, 0).sum(axis=1))
+            apart = _apart(_bins(batch.column(4)), _bins(batch.column(5)))
             yield batch.select([0, 1]).filter(pa.array(apart <= (1 - threshold) * longer + 1e-9))
 
     return pairs
 
 
+def _possible_in_slices(threshold: float):
+    """Pairs (a, b) of different classes within each slice whose word counts allow for ``threshold``."""
+
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        first, n_words, kind = (rows.column(c).to_numpy() for c in ("first", "n_words", "class"))
+        side, bins = rows.column("side").to_numpy(), _bins(rows.column("bins").combine_chunks())
+        a, b, step = [], [], 64
+        others = np.flatnonzero(side != 0)
+        for at in range(0, int((side != 1).sum()), step):
+            some = np.flatnonzero(side != 1)[at : at + step]
+            near = _apart(bins[some][:, None], bins[others][None]) <= (1 - threshold) * np.maximum(n_words[some][:, None], n_words[others][None]) + 1e-9
+            x, y = np.nonzero(near & (kind[some][:, None] != kind[others][None]))
+            a.append(first[some[x]])
+            b.append(first[others[y]])
+        a, b = (np.concatenate([*x, np.zeros(0, np.int64)]) for x in (a, b))
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, kept = None, []
+        for batch in batches:
+            keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), len(batch)]
+            for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+                if start < stop:
+                    if key != (now := tuple(keys[:, start])) and kept:
+                        yield compared(pa.Table.from_batches(kept))
+                        kept = []
+                    key = now
+                    kept.append(batch.slice(start, stop - start))
+        if kept:
+            yield compared(pa.Table.from_batches(kept))
+
+    return pairs
+
+
+def _sliced(members: DataFrame, counts: DataFrame) -> DataFrame:
+    """The texts of each bucket in slices that each pair of them shares once. ``side`` tells the two halves of a slice apart; 2 stands for both."""
+    deals = members.groupBy("value").agg(F.ceil(F.count("*") / SLICE).alias("deals"))
+    own = F.pmod(F.xxhash64("first"), F.col("deals"))
+    dealt = members.join(deals, "value").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("deals") - 1)))
+    side = F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int"))
+    placed = dealt.select("value", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "first", "class", side.alias("side"))
+    return placed.join(counts, "first").select("value", "row", "column", "first", "class", "side", "n_words", "bins").repartition("value", "row", "column").sortWithinPartitions("value", "row", "column")
+
+
+def _aligned(spark: SparkSession, possible: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose texts are similar. Texts without a possible partner are read, but neither kept nor shuffled if there are few pairs."""
+    asked = possible.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    bodies = stored(spark, texts.select("doc", "body").join(asked, "doc", "left_semi"), "compared-texts")
+    both = possible.join(bodies.toDF("b", "body_b"), "b").join(bodies.toDF("a", "body_a"), "a").select("a", "b", "body_a", "body_b")
+    return stored(spark, both.mapInArrow(_verified(threshold), "a long, b long"), "links")
+
+
 def _links(spark: SparkSession, firsts: DataFrame, texts: DataFrame, threshold: float) -> list[DataFrame]:
     """Stored tables (a, b) of similar texts that connect every class of the texts ``firsts``."""
     buckets = firsts.select("first", "n_words", F.explode("sketch").alias("value"))
     shared = buckets.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    members = buckets.join(shared, "value").select("value", "first", "n_words", F.col("first").alias("class"), F.lit(0).cast("long").alias("n_links"), F.lit(False).alias("was_hub"))
+    members = buckets.join(shared, "value").select("value", "first", "n_words", F.col("first").alias("class"), F.lit(0).cast("long").alias("n_links"))
     members = stored(spark, members, "buckets")
     counts = firsts.select("first", "n_words", "bins")
     least, most = F.least("n_words", "hub_words"), F.greatest("n_words", "hub_words")
-    found, n_hubs = [], 1
-    while members.head(1):
+    found = []
+    for n_hubs in HUBS:
         # Each bucket is dealt into groups, and the text with most links in each group becomes a hub.
         group = F.pmod(F.xxhash64("first", F.lit(n_hubs)), F.lit(n_hubs))
-        chosen = members.where("not was_hub").groupBy("value", group.alias("group")).agg(F.max_by(F.struct(F.col("first").alias("hub"), F.col("class").alias("hub_class"), F.col("n_words").alias("hub_words")), F.struct("n_links", -F.col("first"))).alias("chosen"))
-        hubs = stored(spark, chosen.select("value", "chosen.*"), "hubs")
-        met = members.where("not was_hub").join(hubs, "value").where((F.col("class") != F.col("hub_class")) & (least >= threshold * most - 1e-9))
+        hub = F.struct(F.col("first").alias("hub"), F.col("class").alias("hub_class"), F.col("n_words").alias("hub_words"))
+        hubs = members.groupBy("value", group.alias("group")).agg(F.max_by(hub, F.struct("n_links", -F.col("first"))).alias("chosen")).select("value", "chosen.*")
+        met = members.join(hubs, "value").where((F.col("class") != F.col("hub_class")) & (least >= threshold * most - 1e-9))
         pairs = met.select(F.least("hub", "first").alias("a"), F.greatest("hub", "first").alias("b")).distinct()
         counted = pairs.join(counts.toDF("a", "n_a", "bins_a"), "a").join(counts.toDF("b", "n_b", "bins_b"), "b")
-        possible = stored(spark, counted.select("a", "b", "n_a", "n_b", "bins_a", "bins_b").mapInArrow(_possible(threshold), "a long, b long"), "pairs")
-        left = possible.join(texts.select(F.col("doc").alias("b"), F.col("body").alias("body_b")), "b")
-        both = left.join(texts.select(F.col("doc").alias("a"), F.col("body").alias("body_a")), "a").select("a", "b", "body_a", "body_b")
-        links = stored(spark, both.mapInArrow(_verified(threshold), "a long, b long"), "links")
-        found.append(links)
-        members = members.join(hubs.select("value", F.col("hub").alias("first"), F.lit(True).alias("is_hub")), ["value", "first"], "left")
-        members = members.withColumn("was_hub", F.col("was_hub") | F.col("is_hub").isNotNull()).drop("is_hub")
-        if links.head(1):
-            degrees = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("new_links"))
+        possible = counted.select("a", "b", "n_a", "n_b", "bins_a", "bins_b").mapInArrow(_possible(threshold), "a long, b long")
+        found.append(_aligned(spark, stored(spark, possible, "pairs"), texts, threshold))
+        if found[-1].head(1):
+            degrees = found[-1].select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("new_links"))
             roots = components(spark, reduce(DataFrame.union, found)).toDF("first", "root")
             members = members.join(roots.join(degrees, "first", "left"), "first", "left")
-            members = members.select("value", "first", "n_words", F.coalesce("root", "class").alias("class"), (F.col("n_links") + F.coalesce("new_links", F.lit(0))).alias("n_links"), "was_hub")
+            members = members.select("value", "first", "n_words", F.coalesce("root", "class").alias("class"), (F.col("n_links") + F.coalesce("new_links", F.lit(0))).alias("n_links"))
         members = stored(spark, members, "buckets")
-        unsettled = members.groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("was_hub").alias("done")).where("low != high and not done")
+        unsettled = members.groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
         members = stored(spark, members.join(unsettled.select("value"), "value", "left_semi"), "buckets")
-        n_hubs *= MORE_HUBS
-    return found
+    rest = _sliced(members.select("value", "first", "class"), counts).mapInArrow(_possible_in_slices(threshold), "a long, b long").distinct()
+    return [*found, _aligned(spark, stored(spark, rest, "pairs"), texts, threshold)]
 
 
 def duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY) -> DataFrame:
@@ -260,7 +327,7 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     kept = [F.min_by(c, "doc").alias(c) for c in ("sketch", "bins", "n_words")]
     firsts = stored(spark, sketched.where("n_words > 0").groupBy("h1", "h2").agg(F.min("doc").alias("first"), *kept), "texts")
     links = _links(spark, firsts, texts, threshold)
-    roots = components(spark, reduce(DataFrame.union, links)) if links else spark.createDataFrame([], "node long, root long")
+    roots = components(spark, reduce(DataFrame.union, links))
     copies = sketched.where("n_words > 0").select("doc", "h1", "h2", "n_words").join(firsts.select("h1", "h2", "first"), ["h1", "h2"])
     classes = copies.join(roots, copies["first"] == roots["node"], "left").select("doc", F.coalesce("root", "first").alias("class_id"), "n_words")
     alone = sketched.where("n_words = 0").select("doc", F.col("doc").alias("class_id"), "n_words")

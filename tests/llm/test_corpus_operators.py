@@ -76,7 +76,9 @@ def test_texts_at_the_threshold_have_a_sketch_in_common(n_words):
     assert met == 1 if n_words <= order_minhash.SHORT else met > 0.95
 
 
-def test_classes_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("slice_size", [3, order_minhash.SLICE])
+def test_classes_equal_a_comparison_of_all_pairs(spark, monkeypatch, slice_size):
+    monkeypatch.setattr(order_minhash, "SLICE", slice_size)
     rng = random.Random(12)
     texts = ["", None, "a", "A", "a b"]
     for size in (3, 5, 9, 12, 30, 120):
