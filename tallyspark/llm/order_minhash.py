@@ -8,20 +8,19 @@ similarity, where plain min-hashes would also match reordered text. Short texts
 too few shingles for that. They also meet by what is left when as many words are taken
 out as may change, which finds all similar pairs among them.
 
-Equal texts are grouped first. Texts with a sketch in common form a bucket. In two
-rounds, some texts of each bucket become its hubs, and the others are compared with
-them, by word alignment within a band that is as wide as the threshold allows.
-Verified links are closed to classes. This joins the copies of one text, as texts with
-many links become hubs first. What is left are buckets of texts that share a passage or
-the like. Within those, word counts of all texts of different classes are compared, and
-only pairs that can be similar go on to alignment. So every pair of a bucket is either
-in one class or compared, and classes do not depend on the order of ids.
+Equal texts are grouped first. Texts with a sketch in common form a bucket. The text of
+each bucket with the smallest id is compared with the others, by word alignment within a
+band that is as wide as the threshold allows. Verified links are closed to classes,
+which joins most copies of one text. What is left are buckets of several classes, such
+as texts that share a passage. Within those, word counts of all texts of different
+classes are compared, and only pairs that can be similar go on to alignment. So every
+pair of a bucket is either in one class or compared, and classes do not depend on the
+order of ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -45,9 +44,7 @@ BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 LAST = np.uint64(2**64 - 1)
 # Word counts are compared in so many bins before texts are aligned.
-BINS = 64
-# Hubs of a bucket in each round.
-HUBS = (1, 8)
+BINS = 128
 # So many texts of a bucket are compared with as many others at once.
 SLICE = 1024
 
@@ -275,42 +272,29 @@ def _sliced(members: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _aligned(spark: SparkSession, possible: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose texts are similar. Texts without a possible partner are read, but neither kept nor shuffled if there are few pairs."""
+    """The pairs whose texts are similar. Only texts with a possible partner are sent along with pairs."""
     asked = possible.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    bodies = stored(spark, texts.select("doc", "body").join(asked, "doc", "left_semi"), "compared-texts")
+    bodies = stored(spark, texts.select("doc", "body").join(asked.hint("merge"), "doc", "left_semi"), "compared-texts")
     both = possible.join(bodies.toDF("b", "body_b"), "b").join(bodies.toDF("a", "body_a"), "a").select("a", "b", "body_a", "body_b")
     return stored(spark, both.mapInArrow(_verified(threshold), "a long, b long"), "links")
 
 
-def _links(spark: SparkSession, firsts: DataFrame, texts: DataFrame, threshold: float) -> list[DataFrame]:
-    """Stored tables (a, b) of similar texts that connect every class of the texts ``firsts``."""
+def _links(spark: SparkSession, firsts: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) of similar texts that connect every class of the texts ``firsts``."""
     buckets = firsts.select("first", "n_words", F.explode("sketch").alias("value"))
     shared = buckets.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    members = buckets.join(shared, "value").select("value", "first", "n_words", F.col("first").alias("class"), F.lit(0).cast("long").alias("n_links"))
-    members = stored(spark, members, "buckets")
+    members = stored(spark, buckets.join(shared, "value"), "buckets")
     counts = firsts.select("first", "n_words", "bins")
-    least, most = F.least("n_words", "hub_words"), F.greatest("n_words", "hub_words")
-    found = []
-    for n_hubs in HUBS:
-        # Each bucket is dealt into groups, and the text with most links in each group becomes a hub.
-        group = F.pmod(F.xxhash64("first", F.lit(n_hubs)), F.lit(n_hubs))
-        hub = F.struct(F.col("first").alias("hub"), F.col("class").alias("hub_class"), F.col("n_words").alias("hub_words"))
-        hubs = members.groupBy("value", group.alias("group")).agg(F.max_by(hub, F.struct("n_links", -F.col("first"))).alias("chosen")).select("value", "chosen.*")
-        met = members.join(hubs, "value").where((F.col("class") != F.col("hub_class")) & (least >= threshold * most - 1e-9))
-        pairs = met.select(F.least("hub", "first").alias("a"), F.greatest("hub", "first").alias("b")).distinct()
-        counted = pairs.join(counts.toDF("a", "n_a", "bins_a"), "a").join(counts.toDF("b", "n_b", "bins_b"), "b")
-        possible = counted.select("a", "b", "n_a", "n_b", "bins_a", "bins_b").mapInArrow(_possible(threshold), "a long, b long")
-        found.append(_aligned(spark, stored(spark, possible, "pairs"), texts, threshold))
-        if found[-1].head(1):
-            degrees = found[-1].select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("new_links"))
-            roots = components(spark, reduce(DataFrame.union, found)).toDF("first", "root")
-            members = members.join(roots.join(degrees, "first", "left"), "first", "left")
-            members = members.select("value", "first", "n_words", F.coalesce("root", "class").alias("class"), (F.col("n_links") + F.coalesce("new_links", F.lit(0))).alias("n_links"))
-        members = stored(spark, members, "buckets")
-        unsettled = members.groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-        members = stored(spark, members.join(unsettled.select("value"), "value", "left_semi"), "buckets")
-    rest = _sliced(members.select("value", "first", "class"), counts).mapInArrow(_possible_in_slices(threshold), "a long, b long").distinct()
-    return [*found, _aligned(spark, stored(spark, rest, "pairs"), texts, threshold)]
+    hubs = members.groupBy("value").agg(F.min(F.struct(F.col("first").alias("a"), F.col("n_words").alias("n"))).alias("hub")).select("value", "hub.*")
+    met = members.join(hubs, "value").where((F.col("first") != F.col("a")) & (F.least("n_words", "n") >= threshold * F.greatest("n_words", "n") - 1e-9))
+    counted = met.select("a", F.col("first").alias("b")).distinct().join(counts.toDF("a", "n_a", "bins_a"), "a").join(counts.toDF("b", "n_b", "bins_b"), "b")
+    possible = counted.select("a", "b", "n_a", "n_b", "bins_a", "bins_b").mapInArrow(_possible(threshold), "a long, b long")
+    links = _aligned(spark, stored(spark, possible, "pairs"), texts, threshold)
+    roots = components(spark, links).toDF("first", "root")
+    members = stored(spark, members.join(roots, "first", "left").select("value", "first", F.coalesce("root", "first").alias("class")), "buckets")
+    unsettled = members.groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    rest = _sliced(members.join(unsettled.select("value"), "value", "left_semi"), counts).mapInArrow(_possible_in_slices(threshold), "a long, b long").distinct()
+    return links.union(_aligned(spark, stored(spark, rest, "pairs"), texts, threshold))
 
 
 def duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY) -> DataFrame:
@@ -326,8 +310,7 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     sketched = stored(spark, hashed.mapInArrow(_sketches, "doc long, h1 long, h2 long, n_words long, sketch array<long>, bins binary"), "sketches")
     kept = [F.min_by(c, "doc").alias(c) for c in ("sketch", "bins", "n_words")]
     firsts = stored(spark, sketched.where("n_words > 0").groupBy("h1", "h2").agg(F.min("doc").alias("first"), *kept), "texts")
-    links = _links(spark, firsts, texts, threshold)
-    roots = components(spark, reduce(DataFrame.union, links))
+    roots = components(spark, _links(spark, firsts, texts, threshold))
     copies = sketched.where("n_words > 0").select("doc", "h1", "h2", "n_words").join(firsts.select("h1", "h2", "first"), ["h1", "h2"])
     classes = copies.join(roots, copies["first"] == roots["node"], "left").select("doc", F.coalesce("root", "first").alias("class_id"), "n_words")
     alone = sketched.where("n_words = 0").select("doc", F.col("doc").alias("class_id"), "n_words")
