@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import anchored_simhash, collocations, decontamination, order_minhash, piece_offsets, quality_rules, repeats, site_trees, token_files, url_vocabulary
+from tallyspark.llm import anchored_simhash, collocations, decontamination, licenses, order_minhash, piece_offsets, quality_rules, repeats, site_trees, token_files, url_vocabulary
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,12 +61,19 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its number of characters."""
-    return site_trees.extract_text(spark, table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    return site_trees.extract_text(spark, table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_removed")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL of each page is allowed or blocked, and by which rule."""
-    return url_vocabulary.judge_urls(table(spark, folder, "pages"))
+    return url_vocabulary.judge_urls(table(spark, folder, "pages")).select("page_id", "host", "path", "rule", "verdict", "strict", "soft")
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences of each file of the repositories, its own or those of the nearest folder above it."""
+    files = table(spark, folder, "source_files").select("file_id", F.concat_ws("/", F.col("repo_id").cast("string"), "path").alias("path"), "content")
+    found = licenses.file_licenses(files, text_col="content")
+    return files.select("file_id", "path").join(found, "path")
 
 
 def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ from tallyspark.session import stored
 
 IMPORTANT = 0.3
 FEW = 4
-PART = r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>"""
+PART = r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>|<[!?][^>]*+>"""
 MARKUP = re.compile(PART, re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 DIGITS = re.compile(r"\d+")
@@ -50,20 +50,25 @@ ASIDE_NAMES = frozenset(
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside those in a name. Within content, a name with any other word, such as share-price, tells nothing.
+PARTS = frozenset("area articles banner bar block box button buttons container form icons inline inner items left link links list outer panel posts right section signup slot thread top wrap wrapper".split())
 HEADERS = frozenset({"header"})
+# Text in these is never judged by repetition within content: subheadings and rows recur on good pages too.
+TEXT_BLOCKS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 
 
 class Branch:
     """An element with its children: branches and strings."""
 
-    __slots__ = ("tag", "names", "children")
+    __slots__ = ("tag", "names", "children", "holds_content")
 
     def __init__(self, tag: str, names: tuple[str, ...] = ()):
-        self.tag, self.names, self.children = tag, names, []
+        self.tag, self.names, self.children, self.holds_content = tag, names, [], False
 
     def role(self, inside: bool) -> int:
         """1 for content, -1 for anything that its markup says is not content, 0 for neither. ``inside``: within content."""
-        words = {w for name in self.names for w in re.split(r"[-_\s]+", name.lower())}
+        names = [set(re.split(r"[-_\s\d]+", name.lower())) - {""} for name in self.names]
+        words = {w for name in names if not inside or name <= ASIDE_NAMES | PARTS for w in name}
         if self.tag in ASIDE or words & ASIDE_NAMES and self.tag not in ("html", "body") or not inside and (self.tag in HEADERS or "header" in words):
             return -1
         return 1 if self.tag in CONTENT or "main" in self.names else 0
@@ -101,6 +106,11 @@ def parse(page: str) -> Branch:
                 break
         branch = Branch(tag, _names(found[3]))
         open_branches[-1].children.append(branch)
+        if branch.role(False) > 0:
+            for above in reversed(open_branches):
+                if above.holds_content:
+                    break
+                above.holds_content = True
         if tag not in VOID and not found[3].endswith("/"):
             open_branches.append(branch)
     if at < len(page):
@@ -113,7 +123,14 @@ def _names(attributes: str) -> tuple[str, ...]:
 
 
 def _text(branch: Branch) -> str:
-    return " ".join(x if isinstance(x, str) else _text(x) for x in branch.children)
+    found, waiting = [], [branch]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, str):
+            found.append(part)
+        else:
+            waiting += reversed(part.children)
+    return " ".join(found)
 
 
 def _hash(value: str) -> int:
@@ -124,69 +141,63 @@ def _key(parent: int, branch: Branch) -> int:
     return _hash(f"{parent} {branch.tag} {DIGITS.sub('0', ' '.join(branch.names))}")
 
 
-def _holds_content(branch: Branch) -> bool:
-    return any(not isinstance(x, str) and (x.role(False) > 0 or _holds_content(x)) for x in branch.children)
-
+def candidates(page: str) -> tuple[int, dict[int, tuple[int, int]]]:
+    """A hash of the page's text outside branches named as something else than content, and tree node -> (presentation, text) of each unnamed branch that could be removed.
 
-def candidates(page: str) -> tuple[int, dict[int, tuple[int, int, int]]]:
-    """A hash of the page's text outside branches named as something else than content, and tree node -> (role, presentation, text) of each branch that could be removed.
-
-    Equal neighbours count as one. Within content only blocks with text can be removed, since phrases belong to their sentence.
+    Equal neighbours count as one. Within content only blocks that hold others can be removed, since phrases belong to their sentence.
     """
-    found: dict[int, tuple[int, list, list]] = {}
+    found: dict[int, tuple[list, list]] = {}
     own_text: list[str] = []
-
-    def visit(branch: Branch, key: int, inside: bool) -> None:
-        for child in branch.children:
-            if isinstance(child, str):
-                own_text.extend(child.split())
-                continue
-            role, own = child.role(inside), _key(key, child)
-            if role < 0 or not (role or inside and child.tag not in BLOCKS or _holds_content(child)):
-                text = " ".join(_text(child).split())
-                if text or not inside:
-                    entry = found.setdefault(own, (role, [], []))
-                    entry[1].append(" ".join(x.tag for x in child.children if not isinstance(x, str)))
-                    entry[2].append(text)
-            if role >= 0:
-                visit(child, own, inside or role > 0)
-
-    visit(parse(page), 0, False)
-    return _hash(" ".join(own_text)), {k: (role, _hash("\n".join(style)), _hash("\n".join(text))) for k, (role, style, text) in found.items()}
+    waiting = [(child, 0, False) for child in reversed(parse(page).children)]
+    while waiting:
+        branch, parent, inside = waiting.pop()
+        if isinstance(branch, str):
+            own_text += branch.split()
+            continue
+        role, own = branch.role(inside), _key(parent, branch)
+        if role < 0:
+            continue
+        if not (role or inside and (branch.tag not in BLOCKS or branch.tag in TEXT_BLOCKS) or branch.holds_content):
+            text = " ".join(_text(branch).split())
+            if text or not inside:
+                style, texts = found.setdefault(own, ([], []))
+                style.append(" ".join(x.tag for x in branch.children if not isinstance(x, str)))
+                texts.append(text)
+        waiting += [(child, own, inside or role > 0) for child in reversed(branch.children)]
+    return _hash(" ".join(own_text)), {k: (_hash("\n".join(style)), _hash("\n".join(text))) for k, (style, text) in found.items()}
 
 
 def main_text(page: str, removed: frozenset[int]) -> str:
-    """The blocks of a page outside the removed branches, one per line."""
+    """The blocks of a page outside named and removed branches, one per line."""
     blocks: list[list[str]] = [[]]
-
-    def visit(branch: Branch, key: int) -> None:
-        for child in branch.children:
-            if isinstance(child, str):
-                blocks[-1].append(child)
-            elif (own := _key(key, child)) not in removed:
-                if child.tag in BLOCKS:
-                    blocks.append([])
-                elif child.tag == "br":
-                    blocks[-1].append(" ")
-                visit(child, own)
-                if child.tag in BLOCKS:
-                    blocks.append([])
-
-    visit(parse(page), 0)
+    waiting: list = [(child, 0, False) for child in reversed(parse(page).children)]
+    while waiting:
+        branch, parent, inside = waiting.pop()
+        if branch is None:
+            blocks.append([])
+        elif isinstance(branch, str):
+            blocks[-1].append(branch)
+        elif (role := branch.role(inside)) >= 0 and (own := _key(parent, branch)) not in removed:
+            if branch.tag in BLOCKS:
+                blocks.append([])
+                waiting.append((None, own, inside))
+            elif branch.tag == "br":
+                blocks[-1].append(" ")
+            waiting += [(child, own, inside or role > 0) for child in reversed(branch.children)]
     lines = (" ".join("".join(block).split()) for block in blocks)
     return "\n".join(line for line in lines if line)
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, page, node, role, presentation, text) of the removable branches of each page."""
+    """(host, page, node, presentation, text) of the removable branches of each page."""
     for batch in batches:
         rows = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             copy, branches = candidates(page.as_py() or "")
             rows += [(host, copy, k, *v) for k, v in branches.items()]
-        columns = list(zip(*rows, strict=True)) or [()] * 6
-        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "page", "node", "role", "style", "text"])
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "page", "node", "style", "text"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,35 +209,34 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _entropy(nodes: DataFrame, version: str) -> DataFrame:
-    """(host, node, role, pages, entropy) of the versions of each node, in units of the entropy when every page has its own."""
-    counts = nodes.groupBy("host", "node", "role", version).agg(F.count("*").alias("n"))
-    sums = counts.groupBy("host", "node", "role").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
+    """(host, node, pages, entropy) of the versions of each node, in units of the entropy when every page has its own."""
+    counts = nodes.groupBy("host", "node", version).agg(F.count("*").alias("n"))
+    sums = counts.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
     share = F.when(F.col("pages") > 1, 1 - F.try_divide(F.col("s"), F.col("pages") * F.log("pages"))).otherwise(1.0)
-    return sums.select("host", "node", "role", "pages", share.alias(version))
+    return sums.select("host", "node", "pages", share.alias(version))
 
 
-def importances(nodes: DataFrame) -> DataFrame:
-    """(host, node, importance) of the style trees that the pages' branches merge into."""
-    named = nodes.where("role < 0").select("host", "node", F.lit(0.0).alias("importance")).distinct()
+def importances(nodes: DataFrame, few: int = FEW) -> DataFrame:
+    """(host, node, importance) of the style trees that the pages' branches merge into. Branches of less than ``few`` distinct pages have importance 1."""
     first = F.min(F.struct("style", "text")).alias("version")
-    pages = nodes.where("role >= 0").groupBy("host", "node", "role", "page").agg(first).select("host", "node", "role", "version.*")
-    both = _entropy(pages, "style").join(_entropy(pages, "text").drop("pages"), ["host", "node", "role"])
-    judged = F.when(F.col("pages") < FEW, 1.0).otherwise((F.col("style") + F.col("text")) / 2)
-    return named.union(both.select("host", "node", judged.alias("importance")))
+    pages = nodes.groupBy("host", "node", "page").agg(first).select("host", "node", "version.*")
+    both = _entropy(pages, "style").join(_entropy(pages, "text").drop("pages"), ["host", "node"])
+    judged = F.when(F.col("pages") < few, 1.0).otherwise((F.col("style") + F.col("text")) / 2)
+    return both.select("host", "node", judged.alias("importance"))
 
 
-def extract_text(spark: SparkSession, pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def extract_text(spark: SparkSession, pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", few: int = FEW) -> DataFrame:
     """Each page with its main ``text``, empty if there is none, and ``n_removed``, the number of branches that its site's tree marks as removable.
 
     Null pages count as empty and null urls as one host. Every input row gives one
-    row; repeated rows are read alike. Columns other than the three named are dropped.
-    The branches to remove are listed by host: a site's templates bound that list,
+    row; repeated rows are read alike, and an empty table gives none. Columns other than the
+    three named are dropped. The unnamed branches to remove are listed by host: a site's templates bound that list,
     not its number of pages, as digits in names are taken as equal.
     """
     host = F.coalesce(F.lower(F.regexp_extract(pages[url_col], r"://([^/?#]*)", 1)), F.lit(""))
     sources = pages.select(pages[id_col].alias("id"), pages[url_col].alias("url"), pages[html_col].alias("html"), host.alias("host"))
-    nodes = stored(spark, sources.select("host", "html").mapInArrow(_nodes, "host string, page long, node long, role int, style long, text long"), "page-nodes")
-    weak = importances(nodes).where(F.col("importance") < IMPORTANT)
+    nodes = stored(spark, sources.select("host", "html").mapInArrow(_nodes, "host string, page long, node long, style long, text long"), "page-nodes")
+    weak = importances(nodes, few).where(F.col("importance") < IMPORTANT)
     cuts = stored(spark, weak.groupBy("host").agg(F.collect_set("node").alias("removed")), "site-cuts")
     joined = join_hot(sources, cuts, "host", ["id", "url"])
     texts = joined.select("id", "url", "html", "removed").mapInArrow(_texts, f"id {dict(sources.dtypes)['id']}, url string, text string, n_removed int")

@@ -266,6 +266,19 @@ def test_blocks_that_repeat_within_the_content_are_left_out(spark):
     assert page_texts(spark, pages) == [f"Page {i} says only {i * i}" for i in range(20)]
 
 
+def test_recurring_subheadings_and_telling_words_in_longer_names_stay(spark):
+    # Made-up recipes: their subheadings recur, one paragraph is named share-price, and a quote is left open.
+    pages = [
+        f"<article><h1>Cake {i}</h1><h2>Ingredients</h2><p class='share-price'>Egg {i}</p><section class=related-work><p title=5\">Oven {i * i}</p></section><div class='share-buttons'>Send</div></article>"
+        for i in range(20)
+    ]
+    assert page_texts(spark, pages) == [f"Cake {i}\nIngredients\nEgg {i}\nOven {i * i}" for i in range(20)]
+
+
+def test_deeply_nested_pages_are_read(spark):
+    assert page_texts(spark, ["<div>" * 5000 + "deep" + "</div>" * 5000, ""]) == ["deep", ""]
+
+
 def test_url_rules_and_words(spark):
     urls = ["http://a.NET/x", "http://b.example.net/en/1", "http://net", "https://casino-win.org/", "http://casinos.org", "http://free-bets.org", "http://free.org", None, "xxx"]
     got = [(r.rule, r.verdict) for r in sorted(url_vocabulary.judge_urls(frame(spark, urls, "page_id long, url string, host string")).collect(), key=lambda r: r.page_id)]
