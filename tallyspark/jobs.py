@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import venue_id
-from tallyspark.operators import clean, downloads, geo, history, integrity, ranking, runoff, territory, turnout, votes
+from tallyspark.operators import clean, comparisons, downloads, geo, history, integrity, placement, ranking, runoff, territory, timeline, turnout, votes
 from tallyspark import streaming
 from tallyspark.plans import governor, maps, publish, results
 from tallyspark.session import run_dir, stored
@@ -313,6 +313,26 @@ def results_as_of(spark: SparkSession, root: str) -> DataFrame:
     return downloads.results_as_of(downloads.refresh_tally_snapshots(_tables(spark, root).downloads))
 
 
+def _download_votes(t: Tables, sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vote rows of all good downloads, parsed once, and those downloads."""
+    good = stored(t.spark, downloads.good_downloads(t.downloads), "good-downloads")
+    return stored(t.spark, sheets.ingest_tally_sheets(sheet_rows, good, t.contests)["votes"], "download-votes"), good
+
+
+def count_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """How the governor count of each department moved with every download."""
+    t = _tables(spark, root)
+    titles = [r.sheet_title for r in t.contests.where(F.col("slug") == GOVERNOR).select("sheet_title").collect()]
+    counted, good = _download_votes(t, t.sheet_rows.where(F.col("sheet").isin(titles)))
+    return timeline.count_timeline(counted.where(F.col("contest") == GOVERNOR), good)
+
+
+def download_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Polling tables that a newer download of a feed added, withdrew or changed."""
+    t = _tables(spark, root)
+    return timeline.download_revisions(*_download_votes(t, t.sheet_rows))
+
+
 # Workbook sheets
 
 
@@ -728,3 +748,24 @@ FROM (SELECT feature_id, ltrim(trim(c_ut), '0') AS muni_id FROM muni_layer
 LEFT JOIN ({results.PUBLISHED_SQL + territory.TERRITORY_ROLLUP_SQL}) r
   ON r.dept = 8 AND r.contest = 'gobernador-a' AND r.level = 'province' AND r.unit_id = substr(p.muni_id, 1, 3)
 """
+
+
+# Comparisons
+
+
+def split_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Governor and mayor shares of each party per municipality, and how many voters must have split their vote."""
+    t = _tables(spark, root)
+    return comparisons.split_tickets(clean.counted_votes(t.votes.where(F.col("contest").isin(comparisons.GOVERNOR, comparisons.MAYOR))))
+
+
+def unusual_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Polling tables that voted unlike the rest of their venue."""
+    t = _tables(spark, root)
+    return comparisons.unusual_tables(clean.counted_votes(t.votes, t.contests))
+
+
+def venue_territory_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each mapped venue lies in the municipality that its tallies name."""
+    t = _tables(spark, root)
+    return placement.venue_territory_check(t.turnout, geo.venue_points(t.venue_layer), t.muni_layer)

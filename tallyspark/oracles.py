@@ -46,6 +46,8 @@ from tallyspark.operators.downloads import (
     STREAM_TALLY_REFRESH_SQL,
 )
 from tallyspark.operators.geo import LOAD_GEO_LAYERS_SQL, MAPPABLE_VENUES_SQL, VENUE_POINTS_SQL
+from tallyspark.operators.comparisons import SPLIT_TICKETS_SQL
+from tallyspark.operators.timeline import COUNT_TIMELINE_SQL, DOWNLOAD_REVISIONS_SQL
 from tallyspark.operators.turnout import (
     ATTACH_SCOPE_SQL,
     BALLOT_RATES_SQL,
@@ -168,5 +170,8 @@ ORACLE_SQL: dict[str, str] = {
     "active_parties": CLEAN_TALLIES_SQL + SHARES_CTE_SQL + ACTIVE_PARTIES_SQL,
     "filter_drilldown": FILTER_DRILLDOWN_SQL,
     "stream_live_turnout": STREAM_LIVE_TURNOUT_SQL,
+    "count_timeline": COUNT_TIMELINE_SQL,
+    "download_revisions": DOWNLOAD_REVISIONS_SQL,
+    "split_tickets": CLEAN_TALLIES_SQL + SPLIT_TICKETS_SQL,
     "admin_options": CLEAN_TALLIES_SQL + ADMIN_OPTIONS_SQL,
 }

@@ -21,23 +21,32 @@ from tallyspark.sources import sheets
 
 def stored_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Per feed, the download whose tallies are stored, its time and its batch."""
-    latest = spark.read.parquet(f"{root}/feeds").groupBy(*FEED).agg(F.max(F.struct("as_of", "download_id", "batch")).alias("_now"))
-    return latest.select(*FEED, "_now.download_id", "_now.as_of", "_now.batch")
+    latest = spark.read.parquet(f"{root}/feeds").groupBy(*FEED).agg(F.max(F.struct("as_of", "download_id", "landed", "batch")).alias("_now"))
+    return latest.select(*FEED, "_now.download_id", "_now.as_of", "_now.landed", "_now.batch")
 
 
-def changed_feeds(spark: SparkSession, root: str, downloads: DataFrame) -> DataFrame:
-    """Feeds of which ``downloads`` has a good download that is newer than the stored one."""
-    landed = current_downloads(decode_payloads(downloads)).select(*FEED, "download_id", "as_of")
-    if not path_exists(spark, f"{root}/feeds"):
-        return landed
-    before = stored_feeds(spark, root).select(*FEED, F.struct("as_of", "download_id").alias("_before"))
-    joined = landed.join(before, FEED, "left")
-    return joined.where(F.col("_before").isNull() | (F.struct("as_of", "download_id") > F.col("_before"))).drop("_before")
+def changed_feeds(spark: SparkSession, root: str, downloads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Feeds of which ``downloads`` has a good download that is newer than the stored one, and feeds whose missing sheets have landed.
+
+    ``landed`` tells whether the download has sheet rows.
+    """
+    new = current_downloads(decode_payloads(downloads)).select(*FEED, "download_id", "as_of")
+    waiting = None
+    if path_exists(spark, f"{root}/feeds"):
+        before = stored_feeds(spark, root)
+        known = before.select(*FEED, F.struct("as_of", "download_id").alias("_before"))
+        new = new.join(known, FEED, "left").where(F.col("_before").isNull() | (F.struct("as_of", "download_id") > F.col("_before"))).drop("_before")
+        new = stored(spark, new, "new-downloads")
+        waiting = before.where("not landed").select(new.columns).join(new.select(FEED), FEED, "left_anti")
+    asked = new if waiting is None else new.unionByName(waiting)
+    there = sheet_rows.join(asked.select("download_id"), "download_id", "left_semi").select("download_id").distinct().withColumn("landed", F.lit(True))
+    found = new.join(there, "download_id", "left").withColumn("landed", F.coalesce("landed", F.lit(False)))
+    return found if waiting is None else found.unionByName(waiting.join(there, "download_id"))
 
 
 def refresh(spark: SparkSession, root: str, downloads: DataFrame, sheet_rows: DataFrame, contests: DataFrame) -> None:
-    """Stores the tallies of every feed whose current download changed: ``votes``, ``turnout`` and ``quarantine``."""
-    changed = stored(spark, changed_feeds(spark, root, downloads), "changed-feeds")
+    """Stores the tallies of every feed whose current download changed or has got its sheets: ``votes``, ``turnout`` and ``quarantine``."""
+    changed = stored(spark, changed_feeds(spark, root, downloads, sheet_rows), "changed-feeds")
     if changed.isEmpty() and path_exists(spark, f"{root}/feeds"):
         return
     batch = f"b{uuid.uuid4().hex}"

@@ -104,7 +104,7 @@ def stream_tally_refresh(
         .start()
     )
     query.awaitTermination()
-    return feed_store.stored_feeds(spark, store.root).drop("batch")
+    return feed_store.stored_feeds(spark, store.root).drop("batch", "landed")
 
 
 def governor_sheet_turnout(sheet_rows: DataFrame, current: DataFrame, contests: DataFrame) -> DataFrame:
