@@ -8,9 +8,10 @@ similarity, where plain min-hashes would also match reordered text. Short texts
 too few shingles for that. They also meet by what is left when as many words are taken
 out as may change, which finds all similar pairs among them.
 
-Equal texts are grouped first. Texts with a sketch in common form a bucket. The text of
-each bucket with the smallest id is compared with the others, by word alignment within a
-band that is as wide as the threshold allows. Verified links are closed to classes,
+Equal texts are grouped first. Texts with a sketch in common form a bucket, led by the
+text with the smallest id. Each text is compared with the leader that it shares most
+buckets with, by word alignment within a band that is as wide as the threshold allows.
+Verified links are closed to classes,
 which joins most copies of one text. What is left are buckets of several classes, such
 as texts that share a passage. Within those, word counts of all texts of different
 classes are compared, and only pairs that can be similar go on to alignment. So every
@@ -287,7 +288,10 @@ def _links(spark: SparkSession, firsts: DataFrame, texts: DataFrame, threshold:
     counts = firsts.select("first", "n_words", "bins")
     hubs = members.groupBy("value").agg(F.min(F.struct(F.col("first").alias("a"), F.col("n_words").alias("n"))).alias("hub")).select("value", "hub.*")
     met = members.join(hubs, "value").where((F.col("first") != F.col("a")) & (F.least("n_words", "n") >= threshold * F.greatest("n_words", "n") - 1e-9))
-    counted = met.select("a", F.col("first").alias("b")).distinct().join(counts.toDF("a", "n_a", "bins_a"), "a").join(counts.toDF("b", "n_b", "bins_b"), "b")
+    # Each text is compared with the one that it shares most sketches with. Others may be as similar, but those are left for later.
+    shared_with = met.groupBy(F.col("first").alias("b"), "a").agg(F.count("*").alias("n"))
+    nearest = shared_with.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
+    counted = nearest.select("a", "b").join(counts.toDF("a", "n_a", "bins_a"), "a").join(counts.toDF("b", "n_b", "bins_b"), "b")
     possible = counted.select("a", "b", "n_a", "n_b", "bins_a", "bins_b").mapInArrow(_possible(threshold), "a long, b long")
     links = _aligned(spark, stored(spark, possible, "pairs"), texts, threshold)
     roots = components(spark, links).toDF("first", "root")
