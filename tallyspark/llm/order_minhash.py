@@ -9,7 +9,7 @@ too few shingles for that. They also meet by what is left when as many words are
 out as may change, which finds all similar pairs among them.
 
 Equal texts are grouped first. Texts with a sketch in common form a bucket, led by the
-text with the smallest id. Each text is compared with the leader that it shares most
+text with the smallest id. Each text is compared with the leaders that it shares most
 buckets with, by word alignment within a band that is as wide as the threshold allows.
 Verified links are closed to classes,
 which joins most copies of one text. What is left are buckets of several classes, such
@@ -46,6 +46,8 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.
 LAST = np.uint64(2**64 - 1)
 # Word counts are compared in so many bins before texts are aligned.
 BINS = 128
+# A text is first compared with so many leaders of its buckets.
+LEADERS = 8
 # So many texts of a bucket are compared with as many others at once.
 SLICE = 1024
 
@@ -288,9 +290,10 @@ def _links(spark: SparkSession, firsts: DataFrame, texts: DataFrame, threshold:
     counts = firsts.select("first", "n_words", "bins")
     hubs = members.groupBy("value").agg(F.min(F.struct(F.col("first").alias("a"), F.col("n_words").alias("n"))).alias("hub")).select("value", "hub.*")
     met = members.join(hubs, "value").where((F.col("first") != F.col("a")) & (F.least("n_words", "n") >= threshold * F.greatest("n_words", "n") - 1e-9))
-    # Each text is compared with the one that it shares most sketches with. Others may be as similar, but those are left for later.
+    # Each text is compared with the leaders that it shares most sketches with. Word counts decide about all others below.
     shared_with = met.groupBy(F.col("first").alias("b"), "a").agg(F.count("*").alias("n"))
-    nearest = shared_with.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
+    by_number = F.sort_array(F.collect_list(F.struct("n", (-F.col("a")).alias("a"))), asc=False)
+    nearest = shared_with.groupBy("b").agg(F.slice(by_number, 1, LEADERS).alias("most")).select("b", F.explode("most.a").alias("a")).withColumn("a", -F.col("a"))
     counted = nearest.select("a", "b").join(counts.toDF("a", "n_a", "bins_a"), "a").join(counts.toDF("b", "n_b", "bins_b"), "b")
     possible = counted.select("a", "b", "n_a", "n_b", "bins_a", "bins_b").mapInArrow(_possible(threshold), "a long, b long")
     links = _aligned(spark, stored(spark, possible, "pairs"), texts, threshold)
