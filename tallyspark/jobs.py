@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import venue_id
-from tallyspark.operators import clean, comparisons, downloads, geo, history, integrity, placement, ranking, runoff, territory, timeline, turnout, votes
+from tallyspark.operators import clean, comparisons, downloads, geo, history, integrity, placement, ranking, runoff, territory, timeline, transfers, turnout, votes
 from tallyspark import streaming
 from tallyspark.plans import governor, maps, publish, results
 from tallyspark.session import run_dir, stored
@@ -448,6 +448,12 @@ def runoff_swing(spark: SparkSession, root: str) -> DataFrame:
     return runoff.runoff_swing(gov_t, gov_v, t.departments)
 
 
+def runoff_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Where each party's first-round governor voters went in the runoff."""
+    t = _tables(spark, root)
+    return transfers.runoff_transfers(clean.counted_votes(_only(t.votes, {"contest": GOVERNOR})), t.departments)
+
+
 # Checks
 
 
