@@ -579,6 +579,13 @@ def publish_round_results(spark: SparkSession, root: str, out: str | None = None
     return pub.rows
 
 
+def publish_round_results_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publishes round 1 and returns every value that its documents hold."""
+    base = _out(spark, "round-results", out)
+    publish_round_results(spark, root, base)
+    return publish.published_values(spark, base)
+
+
 def publish_governor_view(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _tables(spark, root)
     tc, tally = _clean(t, round=1, contest=GOVERNOR)

@@ -11,16 +11,31 @@ however many documents are produced.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions import round_ratio
 from tallyspark.operators import downloads as dl
+from tallyspark.operators.clean import registry
+from tallyspark.operators.ranking import party_ranking
+from tallyspark.operators.votes import sparse_shares
 from tallyspark.plans import governor, results
-from tallyspark.sinks.keyed_json import new_version, write_keyed_json
+from tallyspark.sinks.keyed_json import largest_department, latest_version, new_version, read_values, write_keyed_json
 
 COUNT_FIELDS = ["valid_votes", "blank_votes", "null_votes", "cast_votes", "registered"]
+SUMMARY_FIELDS = ["name", "winner", "winner_share", *COUNT_FIELDS, "valid_rate"]
+
+# Folders of a round-1 publication, what their documents hold and which fields are text.
+ROUND_DOCUMENTS = [
+    ("resultados", "results", ["muni_id", "venue_name"]),
+    ("departamentos", "summaries", ["name", "winner"]),
+    ("municipios", "summaries", ["name", "winner"]),
+    ("partidos", "parties", []),
+    ("porcentajes_recintos", "venue_shares", []),
+    ("porcentajes_ambitos", "scope_shares", []),
+    ("timestamp", "as_of", ["as_of"]),
+]
 
 
 @dataclass
@@ -47,39 +62,50 @@ def publish_round_results(
     downloads: DataFrame,
     round_no: int = 1,
 ) -> Publication:
-    """Round-1 documents: venue results per contest, scope summaries, party shares and the as-of time.
+    """Round-1 documents per contest: venue results, scope summaries, party order and party shares; and the as-of time.
 
     Ratios are published rounded half up to 4 places of their exact fractions.
+    Where departments share a key, its record is that of the largest one; the
+    returned rows keep all of them.
     """
     out = new_version(out)
     t1 = turnout.filter(F.col("round") == round_no)
     v1 = tally.filter(F.col("round") == round_no)
     venues = results.rounded_venue_results(results.venue_results(t1, v1, points, contests))
     venues = _materialized(spark, venues.select(*results.VENUE_RESULT_COLUMNS, "scope_winner_votes"), f"{out}/_venues")
-    record = ["muni_id", "venue_name", *COUNT_FIELDS, "valid_rate", "scope_winner_share", "x", "y"]
-    write_keyed_json(venues, f"{out}/resultados", "venue_id", record, ["contest"])
-
-    summary = results.scope_summary(t1, v1, contests, departments)
-    summary = summary.withColumn("winner_share", F.round("winner_share", 4)).withColumn(
-        "valid_rate", round_ratio("valid_votes", "cast_votes")
-    )
-    levels = F.broadcast(contests.select(F.col("slug").alias("contest"), "scope_level"))
-    summary = summary.join(levels, "contest", "left")
-    fields = ["contest", "name", "winner", "winner_share", *COUNT_FIELDS, "valid_rate"]
-    for folder, in_level in (("departamentos", F.col("scope_level") != "municipio"), ("municipios", F.col("scope_level") == "municipio")):
-        write_keyed_json(summary.filter(in_level), f"{out}/{folder}", "scope_id", fields, ["contest"])
-
-    shares = results.party_share_table(v1, contests)
-    shares = shares.withColumn("_key", F.concat_ws("|", "level", "unit_id", "party"))
-    write_keyed_json(
-        shares, f"{out}/partidos", "_key", ["scope_level", "level", "unit_id", "party", "share", "party_rank"], ["contest"]
-    )
+    placed = largest_department(venues, ["contest", "venue_id"])
+    write_keyed_json(placed, f"{out}/resultados", "venue_id", results.VENUE_RESULT_COLUMNS[4:], ["contest"])
+
+    summary = results.scope_summary(t1, v1, contests, departments, rounded=True)
+    summary = _materialized(spark, largest_department(summary, ["contest", "scope_id"]), f"{out}/_ambitos")
+    of_municipality = registry(contests).scope_level() == "municipio"
+    for folder, in_level in (("departamentos", ~of_municipality), ("municipios", of_municipality)):
+        write_keyed_json(summary.filter(in_level), f"{out}/{folder}", "scope_id", SUMMARY_FIELDS, ["contest"])
+
+    order = party_ranking(v1).filter(F.col("mode") == ("share_sum" if round_no == 1 else "votes"))
+    write_keyed_json(order, f"{out}/partidos", "party", ["rank"], ["contest"])
+    shares = largest_department(sparse_shares(v1, contests), ["contest", "level", "unit_id"])
+    shares = shares.groupBy("contest", "level", "unit_id").agg(F.map_from_entries(F.collect_list(F.struct("party", "share"))).alias("shares"))
+    shares = _materialized(spark, shares, f"{out}/_porcentajes")
+    for folder, level in (("porcentajes_recintos", "venue"), ("porcentajes_ambitos", "scope")):
+        write_keyed_json(shares.filter(F.col("level") == level), f"{out}/{folder}", "unit_id", F.col("shares"), ["contest"])
 
     as_of = dl.results_as_of(dl.refresh_tally_snapshots(downloads)).filter(F.col("round") == round_no)
-    as_of.write.mode("errorifexists").json(f"{out}/timestamp")
+    as_of = as_of.withColumn("as_of", F.date_format("as_of", "yyyy-MM-dd HH:mm:ss"))
+    write_keyed_json(as_of, f"{out}/timestamp", "round", ["as_of"])
     return Publication(out, venues.select(*results.VENUE_RESULT_COLUMNS))
 
 
+def published_values(spark: SparkSession, out: str) -> DataFrame:
+    """Every value of the last round-1 publication below ``out``, read back from its documents."""
+    latest = latest_version(spark, out)
+    found = [
+        read_values(spark, f"{latest}/{folder}", text).select(F.lit(document).alias("document"), "*")
+        for folder, document, text in ROUND_DOCUMENTS
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def publish_governor_view(
     spark: SparkSession,
     out: str,
@@ -139,8 +165,7 @@ def publish_runoff_results(
     r2t = governor.governor_rows(turnout, round_no=2)
     r2v = governor.governor_rows(tally, round_no=2)
     dept_summary = results.scope_summary(r2t, r2v, contests, departments)
-    fields = ["name", "winner", "winner_share", *COUNT_FIELDS, "valid_rate"]
-    write_keyed_json(dept_summary, f"{out}/departamentos", "scope_id", fields)
+    write_keyed_json(dept_summary, f"{out}/departamentos", "scope_id", SUMMARY_FIELDS)
     munis = results.municipality_dim(r2t, r2v, contests).filter(F.col("round") == 2)
     write_keyed_json(munis, f"{out}/municipios", "muni_id", ["dept", "muni_name", "has_results"])
     shares = results.party_share_table(r2v, contests).withColumn("_key", F.concat_ws("|", "level", "unit_id", "party"))

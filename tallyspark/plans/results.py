@@ -106,12 +106,19 @@ def municipality_dim(turnout: DataFrame, votes: DataFrame, contests: DataFrame)
 
 
 def scope_summary(
-    turnout: DataFrame, votes: DataFrame, contests: DataFrame, departments: DataFrame
+    turnout: DataFrame, votes: DataFrame, contests: DataFrame, departments: DataFrame, *, rounded: bool = False
 ) -> DataFrame:
-    """Per department or municipality and contest: name, winner and its share, five counts and valid rate."""
+    """Per department or municipality and contest: name, winner and its share, five counts and valid rate.
+
+    ``rounded`` gives both ratios rounded half up to 4 places of their exact fractions.
+    """
     venues = venue_turnout(turnout)
     counts = scope_turnout(venues, votes, contests)
-    winners = scope_winners(votes, contests).select(*K, "scope_id", "winner", "winner_share")
+    winners = scope_winners(votes, contests)
+    if rounded:
+        counts = counts.withColumn("valid_rate", round_ratio("valid_votes", "cast_votes"))
+        winners = winners.withColumn("winner_share", round_ratio("winner_votes", "valid_votes"))
+    winners = winners.select(*K, "scope_id", "winner", "winner_share")
     dept_names = F.broadcast(
         departments.select(F.col("dept").cast("string").alias("scope_id"), F.col("dept_name").alias("_dept_name"))
     )

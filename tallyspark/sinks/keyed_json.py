@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
@@ -21,9 +21,18 @@ from tallyspark.session import path_exists
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def keyed_lines(df: DataFrame, key: str, record: Sequence[str], documents: Sequence[str] = ()) -> DataFrame:
-    """One JSON line per row, ``{"<key>": {record}}``, beside the document columns."""
-    rec = F.struct(*[F.col(c) for c in record])
+def largest_department(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Where departments share a key, only the rows of the one with the largest code, so that a document holds each key once."""
+    largest = F.max("dept").over(Window.partitionBy(*key))
+    return df.withColumn("_largest", largest).where(F.col("dept") == F.col("_largest")).drop("_largest")
+
+
+def keyed_lines(df: DataFrame, key: str, record: Sequence[str] | Column, documents: Sequence[str] = ()) -> DataFrame:
+    """One JSON line per row, ``{"<key>": {record}}``, beside the document columns.
+
+    ``record`` names the columns of the record, or is a struct or map itself.
+    """
+    rec = record if isinstance(record, Column) else F.struct(*[F.col(c) for c in record])
     line = F.to_json(F.create_map(F.col(key).cast("string"), rec), JSON_OPTIONS)
     return df.select(*documents, line.alias("value"))
 
@@ -41,7 +50,7 @@ def latest_version(spark: SparkSession, out: str) -> str:
 
 
 def write_keyed_json(
-    df: DataFrame, path: str, key: str, record: Sequence[str], documents: Sequence[str] = ()
+    df: DataFrame, path: str, key: str, record: Sequence[str] | Column, documents: Sequence[str] = ()
 ) -> None:
     """Writes ``df`` as keyed JSON Lines documents under ``path``, one folder per document.
 
@@ -89,6 +98,27 @@ def read_keyed_json(
     return parsed.select("source", "document", F.col("key").alias(key), "value.*")
 
 
+def read_values(spark: SparkSession, path: str, text_fields: Sequence[str] = ()) -> DataFrame:
+    """Every value of the documents in ``path`` as a row: ``contest``, ``key``, ``field`` and the value as ``text`` or ``number``.
+
+    Values of ``text_fields`` are text and all others numbers; an explicit null
+    gives a row with both NULL. ``contest`` is empty for documents of no contest.
+    """
+    lines = spark.read.text(path)
+    contest = F.col("contest").cast("string") if "contest" in lines.columns else F.lit("")
+    records = F.from_json("value", MapType(StringType(), MapType(StringType(), StringType())))
+    values = lines.select(contest.alias("contest"), F.explode(records).alias("key", "record"))
+    values = values.select("contest", "key", F.explode("record").alias("field", "value"))
+    is_text = F.col("field").isin(*text_fields) if text_fields else F.lit(False)
+    return values.select(
+        "contest",
+        "key",
+        "field",
+        F.when(is_text, F.col("value")).alias("text"),
+        F.when(~is_text, F.col("value").try_cast("double")).alias("number"),
+    )
+
+
 def _uri_prefix(src: str) -> str:
     """A regex matching the source folder at the start of a file URI, with or without a scheme."""
     import re
