@@ -20,6 +20,7 @@ from tallyspark.sinks import parquet as parquet_sink
 from tallyspark.sinks import tallies as tally_sink
 from tallyspark.sources import sheets
 from tallyspark.sources.tables import Tables
+from tallyspark.streaming import batches
 
 GOVERNOR = governor.GOVERNOR
 
@@ -683,6 +684,14 @@ def stream_tally_refresh(spark: SparkSession, root: str, store: str | None = Non
     )
 
 
+def stream_tally_refresh_batches(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Lands the envelopes day by day and logs which downloads became current with each day."""
+    t = _tables(spark, root)
+    base = _out(spark, "daily-refresh", store)
+    batches.land_by_day(t.downloads, f"{base}/landing")
+    return batches.stream_refresh_batches(spark, f"{base}/landing", t.downloads, base)
+
+
 def stream_live_turnout(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     t = _tables(spark, root)
     refresh_store = streaming.RefreshStore(_out(spark, "live-turnout", store))

@@ -96,6 +96,7 @@ from tallyspark.plans.results import (
 PUBLISHED = PUBLISHED_SQL
 
 from tallyspark.jobs import FILTER_DRILLDOWN_SQL
+from tallyspark.streaming.batches import STREAM_TALLY_REFRESH_BATCHES_SQL
 from tallyspark.streaming.refresh import STREAM_LIVE_TURNOUT_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -170,6 +171,7 @@ ORACLE_SQL: dict[str, str] = {
     "active_parties": CLEAN_TALLIES_SQL + SHARES_CTE_SQL + ACTIVE_PARTIES_SQL,
     "filter_drilldown": FILTER_DRILLDOWN_SQL,
     "stream_live_turnout": STREAM_LIVE_TURNOUT_SQL,
+    "stream_tally_refresh_batches": STREAM_TALLY_REFRESH_BATCHES_SQL,
     "count_timeline": COUNT_TIMELINE_SQL,
     "download_revisions": DOWNLOAD_REVISIONS_SQL,
     "split_tickets": CLEAN_TALLIES_SQL + SPLIT_TICKETS_SQL,

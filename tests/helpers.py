@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,8 @@ def _norm(v):
         return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         v = v.item()
+    if type(v) is date:
+        return datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None
