@@ -7,6 +7,8 @@ Parameters of the map queries default to the values the map pages open with.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,9 @@ def _tally(t: Tables, **keep: int | str) -> DataFrame:
     return stored(t.spark, votes.party_tally(clean.counted_votes(_only(t.votes, keep), t.contests)), "tally")
 
 
-def _clean(t: Tables, **keep: int | str) -> tuple[DataFrame, DataFrame]:
-    """Cleaned turnout and the party tally."""
-    return clean.clean_turnout(_only(t.turnout, keep), t.contests), _tally(t, **keep)
+def _clean(t: Tables, names: Sequence[str] = clean.NAMES, **keep: int | str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned turnout with the given name columns, and the party tally."""
+    return clean.clean_turnout(_only(t.turnout, keep), t.contests, names), _tally(t, **keep)
 
 
 def _governor_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -71,7 +73,7 @@ def _governor_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def venue_turnout(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    df = turnout.venue_turnout(clean.clean_turnout(t.turnout, t.contests))
+    df = turnout.venue_turnout(clean.clean_turnout(t.turnout, t.contests, ["venue_name", "loc_name"]))
     return df.select(*clean.K, "venue_id", "muni_id", "venue_name", "loc_name", *turnout.SUMMED, "polling_tables")
 
 
@@ -88,13 +90,13 @@ def reconcile_valid(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_scope(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    venues = turnout.venue_turnout(clean.clean_turnout(t.turnout, t.contests))
+    venues = turnout.venue_turnout(clean.clean_turnout(t.turnout, t.contests, []))
     return turnout.attach_scope(venues, t.contests).select(*clean.K, "venue_id", "scope_level", "scope_id")
 
 
 def scope_turnout(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, vc = _clean(t)
+    tc, vc = _clean(t, [])
     df = turnout.scope_turnout(turnout.venue_turnout(tc), vc, t.contests)
     return df.select(
         *clean.K, "scope_id", "registered", "valid_votes", "blank_votes", "null_votes", "cast_votes", "valid_rate"
@@ -103,13 +105,13 @@ def scope_turnout(spark: SparkSession, root: str) -> DataFrame:
 
 def ballot_rates(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, vc = _clean(t)
+    tc, vc = _clean(t, [])
     return turnout.ballot_rates(turnout.venue_turnout(tc), vc)
 
 
 def turnout_by_level(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, vc = clean.clean_turnout(t.turnout, t.contests), clean.counted_votes(t.votes, t.contests)
+    tc, vc = clean.clean_turnout(t.turnout, t.contests, []), clean.counted_votes(t.votes, t.contests)
     return turnout.turnout_by_level(tc, vc).select(
         *clean.K, "level", "unit_id", "registered", "cast_votes", "valid_votes", "participation"
     )
@@ -168,20 +170,20 @@ def party_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_results(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, vc = _clean(t)
+    tc, vc = _clean(t, ["venue_name"])
     df = results.venue_results(tc, vc, geo.venue_points(t.venue_layer), t.contests)
     return df.select(*results.VENUE_RESULT_COLUMNS)
 
 
 def municipality_dim(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, vc = _clean(t)
+    tc, vc = _clean(t, ["muni_name"])
     return results.municipality_dim(tc, vc, t.contests)
 
 
 def scope_summary(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, vc = _clean(t)
+    tc, vc = _clean(t, ["muni_name"])
     return results.scope_summary(tc, vc, t.contests, t.departments)
 
 
@@ -192,14 +194,14 @@ def party_share_table(spark: SparkSession, root: str) -> DataFrame:
 
 def combine_departments(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, vc = _clean(t, round=1)
+    tc, vc = _clean(t, ["venue_name"], round=1)
     r = results.venue_results(tc, vc, geo.venue_points(t.venue_layer), t.contests).filter(F.col("round") == 1)
     return results.combine_departments(r)
 
 
 def carry_coordinates(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, vc = _clean(t, round=1, contest=GOVERNOR)
+    tc, vc = _clean(t, ["venue_name"], round=1, contest=GOVERNOR)
     r1 = results.venue_results(
         governor.governor_rows(tc), governor.governor_rows(vc), geo.venue_points(t.venue_layer), t.contests
     )
@@ -416,7 +418,8 @@ def _governor_tables(t: Tables, round_no: int = 1) -> tuple[DataFrame, DataFrame
 
 def reallocate_runoff(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tg, vg = _governor_tables(t)
+    tg = clean.distinct_turnout(governor.governor_rows(t.turnout), clean.REPORTED)
+    vg = clean.distinct_votes(governor.governor_rows(t.votes), ["party", "votes"]).filter(F.col("votes") >= 0)
     return runoff.reallocation_rows(runoff.reallocate_runoff(tg, vg, t.departments))
 
 
@@ -443,7 +446,7 @@ def missing_finalists(spark: SparkSession, root: str) -> DataFrame:
 
 def runoff_swing(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally = _clean(t, contest=GOVERNOR)
+    tc, tally = _clean(t, [], contest=GOVERNOR)
     gov_t = tc.filter(F.col("contest") == GOVERNOR)
     gov_v = tally.filter(F.col("contest") == GOVERNOR)
     return runoff.runoff_swing(gov_t, gov_v, t.departments)
@@ -460,8 +463,8 @@ def runoff_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 def read_tallies(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    tt = clean.distinct_turnout(clean.registered_only(t.turnout, t.contests))
-    vv = clean.distinct_votes(clean.registered_only(t.votes, t.contests))
+    tt = clean.distinct_turnout(clean.registered_only(t.turnout, t.contests), [])
+    vv = clean.distinct_votes(clean.registered_only(t.votes, t.contests), ["party", "votes"])
     return integrity.read_tallies(tt, vv)
 
 
@@ -497,19 +500,19 @@ def attach_admin_names(spark: SparkSession, root: str) -> DataFrame:
 
 def admin_options(spark: SparkSession, root: str, dept: int = 8) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally = _clean(t)
+    tc, tally = _clean(t, ["muni_name"])
     return territory.admin_options(results.municipality_dim(tc, tally, t.contests), dept)
 
 
 def prune_party_tables(spark: SparkSession, root: str, dept: int = 8) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally = _clean(t, dept=dept)
+    tc, tally = _clean(t, [], dept=dept)
     return territory.prune_party_tables(votes.sparse_shares(tally, t.contests), tc, dept)
 
 
 def active_parties(spark: SparkSession, root: str, dept: int = 8, contest: str = GOVERNOR) -> DataFrame:
     t = _tables(spark, root)
-    tc, tally = _clean(t, contest=contest)
+    tc, tally = _clean(t, [], contest=contest)
     pruned = territory.prune_party_tables(votes.sparse_shares(tally, t.contests), tc, dept)
     return territory.active_parties(pruned, ranking.party_ranking(tally), contest)
 
@@ -519,7 +522,7 @@ def active_parties(spark: SparkSession, root: str, dept: int = 8, contest: str =
 
 def _published(t: Tables, **keep: int | str) -> tuple[DataFrame, DataFrame]:
     """Round-1 venue results and the rounded venue shares the map pages read."""
-    tc, tally = _clean(t, round=1, **keep)
+    tc, tally = _clean(t, ["venue_name"], round=1, **keep)
     r1 = results.venue_results(tc, tally, geo.venue_points(t.venue_layer), t.contests).filter(F.col("round") == 1)
     shares = votes.sparse_shares(tally, t.contests).filter((F.col("round") == 1) & (F.col("level") == "venue"))
     return r1, shares
@@ -712,7 +715,7 @@ def stream_live_turnout(spark: SparkSession, root: str, store: str | None = None
 
 
 def _map_inputs(t: Tables, contest: str):
-    tc, tally = _clean(t, round=1, contest=contest)
+    tc, tally = _clean(t, ["venue_name", "muni_name", "prov_name"], round=1, contest=contest)
     r1 = results.venue_results(tc, tally, geo.venue_points(t.venue_layer), t.contests).filter(F.col("round") == 1)
     shares = votes.sparse_shares(tally, t.contests).filter(F.col("round") == 1)
     return tc, tally, r1, shares

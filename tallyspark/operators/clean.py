@@ -8,6 +8,7 @@ the map side before it reaches the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,10 @@ from tallyspark.functions import muni_id, non_negative, venue_id
 K = ["round", "dept", "contest"]
 ADMIN = ["prov", "prov_name", "sec", "muni_name", "loc", "loc_name", "venue", "venue_name", "table_id", "table_no"]
 COUNTS = ["registered", "valid_reported", "blank_votes", "null_votes", "cast_votes", "valid_real", "cast_real"]
+REPORTED = COUNTS[:5]
 TURNOUT_KEY = K + ["table_id"]
 VOTES_KEY = K + ["table_id", "ballot_pos"]
+NAMES = ("venue_name", "muni_name")
 
 
 class ContestRegistry:
@@ -83,13 +86,15 @@ def registered_only(df: DataFrame, contests: DataFrame | ContestRegistry) -> Dat
     return df.filter(registry(contests).registered())
 
 
-def distinct_turnout(turnout: DataFrame) -> DataFrame:
-    """Identical repeated turnout rows once.
+def distinct_turnout(turnout: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Identical repeated turnout rows once, over ``columns`` and the natural key, or whole rows.
 
-    A ``distinct`` over whole rows is a keys-only hash aggregation: copies are
-    collapsed on the map side and nothing is sorted.
+    A ``distinct`` is a keys-only hash aggregation: copies are collapsed on the
+    map side and nothing is sorted. Every column it covers is read and shuffled.
     """
-    return turnout.distinct()
+    if columns is None:
+        return turnout.distinct()
+    return turnout.select(*TURNOUT_KEY, *[c for c in columns if c not in TURNOUT_KEY]).distinct()
 
 
 def distinct_votes(votes: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -100,13 +105,19 @@ def distinct_votes(votes: DataFrame, columns: list[str] | None = None) -> DataFr
     return votes.select(*columns, *missing).distinct()
 
 
-def clean_turnout(turnout: DataFrame, contests: DataFrame | None = None) -> DataFrame:
-    """Turnout of registered contests, once per polling table, negative counts as NULL, with keys."""
+def clean_turnout(turnout: DataFrame, contests: DataFrame | None = None, names: Sequence[str] = NAMES) -> DataFrame:
+    """Turnout of registered contests, once per polling table, negative counts as NULL, with keys.
+
+    ``names`` are the name columns to keep. Text is most of a turnout row, so
+    callers that need fewer names read and shuffle much less.
+    """
     df = registered_only(turnout, contests) if contests is not None else turnout
-    df = distinct_turnout(df)
+    df = distinct_turnout(df, ["prov", "sec", "loc", "venue", *names, *REPORTED])
     return df.select(
-        *[c for c in df.columns if c not in COUNTS],
-        *[non_negative(c).alias(c) for c in COUNTS],
+        *TURNOUT_KEY,
+        "prov",
+        *names,
+        *[non_negative(c).alias(c) for c in REPORTED],
         venue_id().alias("venue_id"),
         muni_id().alias("muni_id"),
     )
@@ -137,8 +148,8 @@ def sanitize_counts(turnout: DataFrame) -> DataFrame:
 
     ``cast_rebuilt`` flags tables whose cast count was rebuilt as valid + blank + null.
     """
-    df = distinct_turnout(turnout)
-    reg, valid, blank, null, cast = (non_negative(c) for c in COUNTS[:5])
+    df = distinct_turnout(turnout, REPORTED)
+    reg, valid, blank, null, cast = (non_negative(c) for c in REPORTED)
     valid0 = F.coalesce(valid, F.lit(0))
     rebuilt = valid0 + F.coalesce(blank, F.lit(0)) + F.coalesce(null, F.lit(0))
     return df.select(

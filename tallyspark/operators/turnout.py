@@ -24,12 +24,11 @@ def venue_turnout(turnout: DataFrame) -> DataFrame:
     """Venue rows from cleaned turnout: summed counts, polling tables, first names and municipality.
 
     Names are the smallest non-null value by code point; the municipality the
-    smallest key when a venue's rows disagree.
+    smallest key when a venue's rows disagree. Names that the turnout lacks are left out.
     """
     return turnout.groupBy(*K, "venue_id").agg(
         F.min("muni_id").alias("muni_id"),
-        F.min("venue_name").alias("venue_name"),
-        F.min("loc_name").alias("loc_name"),
+        *[F.min(name).alias(name) for name in ("venue_name", "loc_name") if name in turnout.columns],
         *[_sum0(c) for c in SUMMED],
         F.count(F.lit(1)).alias("polling_tables"),
     )

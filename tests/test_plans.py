@@ -38,6 +38,14 @@ def test_turnout_scan_gets_the_contest_filter(spark):
     assert "PushedFilters: [In(contest" in plan
 
 
+@pytest.mark.parametrize("name, names", [("venue_turnout", {"venue_name", "loc_name"}), ("turnout_by_level", set()), ("venue_results", {"venue_name"})])
+def test_turnout_scan_reads_only_needed_columns(spark, name, names):
+    plan = formatted_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    schema = next(line for line in plan.splitlines() if "ReadSchema" in line and "registered" in line)
+    unused = {"prov_name", "muni_name", "loc_name", "venue_name", "table_no", "valid_real", "cast_real"} - names
+    assert all(column in schema for column in names) and not any(column in schema for column in unused)
+
+
 @pytest.mark.parametrize(
     "name",
     [
