@@ -47,13 +47,19 @@ COUNT_COLUMNS = [
 
 FILE = ["round", "dept_slug", "contest"]
 
+# Lines end as CSV prescribes, so that a plain line break can stand in a quoted name.
+LINE_END = "\r\n"
+
 # Header lines are placed by a Python step; ship this module by value to the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _csv_cell(c) -> F.Column:
-    """A value as a CSV cell: empty for NULL, quoted when it holds a comma, quote or line break."""
-    text = F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
+    """A value as a CSV cell: empty for NULL, quoted when it holds a comma, quote or line break.
+
+    A line break of two characters is written as one, as the two end a line.
+    """
+    text = F.replace((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(LINE_END), F.lit("\n"))
     quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
     return F.when(text.isNull(), F.lit("")).when(text.rlike('[",\\r\\n]'), quoted).otherwise(text)
 
@@ -63,11 +69,19 @@ def dept_slugs(departments: DataFrame) -> DataFrame:
 
 
 def vote_files(votes: DataFrame, departments: DataFrame) -> DataFrame:
-    """One row per vote file: its department slug, header and number of polling tables."""
-    parties = votes.groupBy(*K, "party").agg(F.min("ballot_pos").alias("_pos"))
-    ordered = parties.groupBy(*K).agg(F.array_sort(F.collect_list(F.struct("_pos", "party"))).alias("_p"))
-    tables = votes.groupBy(*K).agg(F.countDistinct("table_id").alias("data_rows"))
+    """One row per vote file: its department slug, header, number of polling tables and vote columns.
+
+    ``header`` names each party once. ``columns`` has a party as often as it
+    stands on one table's ballot, which is nearly always once.
+    """
+    lines = votes.groupBy(*K, "table_id", "party").agg(F.min("ballot_pos").alias("_pos"), F.count(F.lit(1)).cast("int").alias("_lines"))
+    parties = lines.groupBy(*K, "party").agg(F.min("_pos").alias("_pos"), F.max("_lines").alias("_lines"))
+    ordered = parties.groupBy(*K).agg(F.array_sort(F.collect_list(F.struct("_pos", "party", "_lines"))).alias("_p"))
+    tables = lines.groupBy(*K).agg(F.countDistinct("table_id").alias("data_rows"))
     admin = F.array(*[F.lit(src) for src, _ in ADMIN_COLUMNS])
+    repeated = F.transform(
+        "_p", lambda p: F.transform(F.sequence(F.lit(1), p["_lines"]), lambda nth: F.struct(p["party"].alias("party"), nth.alias("nth")))
+    )
     return (
         ordered.join(tables, K, "inner")
         .join(dept_slugs(departments), "dept", "left")
@@ -77,6 +91,7 @@ def vote_files(votes: DataFrame, departments: DataFrame) -> DataFrame:
             "contest",
             F.concat(admin, F.transform("_p", lambda e: e["party"])).alias("header"),
             "data_rows",
+            F.flatten(repeated).alias("columns"),
         )
     )
 
@@ -85,14 +100,18 @@ def wide_vote_lines(votes: DataFrame, files: DataFrame) -> DataFrame:
     """Each polling table of a vote file as a CSV line in the file's column order."""
     admin_cols = [ours for _, ours in ADMIN_COLUMNS]
     per_table = votes.groupBy(*K, *admin_cols).agg(
-        F.map_from_entries(F.collect_list(F.struct("party", "votes"))).alias("_cells")
+        F.array_sort(F.collect_list(F.struct("ballot_pos", "party", "votes"))).alias("_cells")
     )
-    df = per_table.join(files.select(*K, "dept_slug", "header"), K, "inner")
-    parties = F.slice("header", len(ADMIN_COLUMNS) + 1, F.size("header"))
-    cells = F.transform(parties, lambda p: _csv_cell(F.element_at(F.col("_cells"), p)))
+    df = per_table.join(files.select(*K, "dept_slug", "columns"), K, "inner")
+
+    def count(column: F.Column) -> F.Column:
+        of_party = F.filter("_cells", lambda c: c["party"] == column["party"])
+        return F.try_element_at(of_party, column["nth"])["votes"]
+
+    cells = F.transform("columns", lambda c: _csv_cell(count(c)))
     line = F.concat_ws(",", *[_csv_cell(c) for c in admin_cols], F.array_join(cells, ",", ""))
-    line = F.when(F.size(parties) > 0, line).otherwise(F.concat_ws(",", *[_csv_cell(c) for c in admin_cols]))
-    header = F.array_join(F.transform("header", lambda h: _csv_cell(h)), ",")
+    names = F.concat(F.array(*[F.lit(src) for src, _ in ADMIN_COLUMNS]), F.col("columns.party"))
+    header = F.array_join(F.transform(names, lambda name: _csv_cell(name)), ",")
     return df.select(*FILE, *admin_cols, header.alias("_header"), line.alias("value"))
 
 
@@ -123,7 +142,7 @@ def write_csv_lines(lines: DataFrame, path: str, order: list[str]) -> None:
         _with_headers, "round int, dept_slug string, contest string, seq long, value string"
     )
     out = with_headers.sortWithinPartitions(*FILE, "seq").select(*FILE, "value")
-    out.write.mode("errorifexists").partitionBy(*FILE).text(path)
+    out.write.mode("errorifexists").partitionBy(*FILE).option("lineSep", LINE_END).text(path)
 
 
 def turnout_lines(turnout: DataFrame, departments: DataFrame) -> DataFrame:
@@ -145,7 +164,7 @@ def write_tallies(turnout: DataFrame, votes: DataFrame, departments: DataFrame,
     files = vote_files(votes, departments)
     write_csv_lines(turnout_lines(turnout, departments), f"{path}/participacion", order)
     write_csv_lines(wide_vote_lines(votes, files), f"{path}/validos", order)
-    return files
+    return files.drop("columns")
 
 
 # A comma outside double quotes: the CSV field separator.
@@ -169,7 +188,7 @@ def read_vote_files(spark, path: str) -> DataFrame:
 
     Each line is paired with its part file's header; empty cells give no row.
     """
-    df = spark.read.text(f"{path}/validos").withColumn("_file", F.input_file_name())
+    df = spark.read.option("lineSep", LINE_END).text(f"{path}/validos").withColumn("_file", F.input_file_name())
     df = df.withColumn("_cells", csv_cells("value"))
     is_header = F.try_element_at(F.col("_cells"), F.lit(1)) == F.lit(ADMIN_COLUMNS[0][0])
     headers = df.filter(is_header).select("_file", F.col("_cells").alias("_header"))

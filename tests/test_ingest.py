@@ -14,7 +14,7 @@ from tallyspark.sources import sheets
 from tallyspark.streaming import RefreshStore, stream_live_turnout, stream_tally_refresh
 
 from conftest import data_dir
-from helpers import rows_of
+from helpers import rows_of, turnout_row, vote_row, write_case
 
 SHEET_SCHEMA = "download_id long, sheet string, row_no int, cells array<string>"
 CONTESTS = [("gobernador", "gobernador-a", "departamento", "Gobernador(a)", 4)]
@@ -210,6 +210,17 @@ def test_vote_files_round_trip_to_the_same_long_rows(spark, scratch_dir):
     assert rows_of(back.groupBy("contest", "table_id", "party").agg({"votes": "sum"})) == rows_of(expected)
 
 
+def test_vote_files_keep_repeated_parties_and_line_breaks(spark, scratch_dir):
+    # Made-up ballots: party A stands on two lines of table 1, and a party's name has a line break.
+    rows = [vote_row(1, "A", 5, 1), vote_row(1, "B\nC, \"D\"", 6, 2), vote_row(1, "A", 7, 3), vote_row(2, "A", 8, 1), vote_row(2, "E", None, 4)]
+    rows = [(*r[:10], "Escuela\nNorte", *r[11:]) for r in rows]
+    root = write_case(spark, f"{scratch_dir}/tables", [turnout_row(1), turnout_row(2)], rows)
+    written = jobs.write_tallies(spark, root, f"{scratch_dir}/out").collect()
+    assert [(r.header[10:], r.data_rows) for r in written] == [(["A", "B\nC, \"D\"", "E"], 2)]
+    back = tallies.read_vote_files(spark, f"{scratch_dir}/out").select("table_id", "party", "votes")
+    assert rows_of(back) == rows_of(spark.createDataFrame([(r[11], r[13], r[15]) for r in rows if r[15] is not None], back.schema))
+
+
 def test_keyed_json_round_trip_prefers_the_first_source(spark, scratch_dir):
     df = spark.createDataFrame(
         [("a", "k1", 1, None), ("a", "k2", 2, "x"), ("b", "k3", 3, "y")], "doc string, key string, n long, s string"
