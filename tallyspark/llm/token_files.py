@@ -37,8 +37,14 @@ def _checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
+def store_address(path: str) -> str:
+    """A folder or file as Arrow names it: Spark's ``s3a`` and ``s3n`` addresses are ``s3`` there."""
+    scheme, colon, rest = path.partition("://")
+    return f"s3://{rest}" if colon and scheme.lower() in ("s3a", "s3n") else path
+
+
 def _opened(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path)
+    return FileSystem.from_uri(store_address(path))
 
 
 class TokenWriter:

@@ -203,6 +203,11 @@ def test_compiled_character_map_rewrites_as_the_library_does():
         assert "▁" + out.decode().replace(" ", "▁") == library.normalize(text)
 
 
+def test_token_files_accept_addresses_of_spark():
+    paths = ["s3a://bucket/tokens", "file:///tokens", "/tokens"]
+    assert [token_files.store_address(p) for p in paths] == ["s3://bucket/tokens", "file:///tokens", "/tokens"]
+
+
 def test_token_files_give_back_every_document(spark, scratch_dir):
     files = token_files.write_token_files(spark, frame(spark, ODD_TEXTS), f"file://{scratch_dir}/tokens").collect()
     encoder = subword.byte_encoder(subword.tokenizer_file(token_files.MODEL))
