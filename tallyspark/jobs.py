@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import venue_id
 from tallyspark.operators import clean, comparisons, downloads, geo, history, integrity, placement, ranking, runoff, territory, timeline, transfers, turnout, votes
 from tallyspark import streaming
-from tallyspark.plans import governor, maps, publish, results
+from tallyspark.plans import governor, maps, publish, results, tiles
 from tallyspark.session import run_dir, stored
 from tallyspark.sinks import feed_store
 from tallyspark.sinks import parquet as parquet_sink
@@ -322,14 +322,33 @@ def _download_votes(t: Tables, sheet_rows: DataFrame) -> tuple[DataFrame, DataFr
     return stored(t.spark, sheets.ingest_tally_sheets(sheet_rows, good, t.contests)["votes"], "download-votes"), good
 
 
+def _governor_sheets(t: Tables) -> DataFrame:
+    """The sheets of the governor contest."""
+    titles = [r.sheet_title for r in t.contests.where(F.col("slug") == GOVERNOR).select("sheet_title").collect()]
+    return t.sheet_rows.where(F.col("sheet").isin(titles))
+
+
 def count_timeline(spark: SparkSession, root: str) -> DataFrame:
     """How the governor count of each department moved with every download."""
     t = _tables(spark, root)
-    titles = [r.sheet_title for r in t.contests.where(F.col("slug") == GOVERNOR).select("sheet_title").collect()]
-    counted, good = _download_votes(t, t.sheet_rows.where(F.col("sheet").isin(titles)))
+    counted, good = _download_votes(t, _governor_sheets(t))
     return timeline.count_timeline(counted.where(F.col("contest") == GOVERNOR), good)
 
 
+def project_final_count(spark: SparkSession, root: str) -> DataFrame:
+    """Each department's expected final governor result at every moment of the count."""
+    t = _tables(spark, root)
+    good = stored(spark, downloads.good_downloads(t.downloads), "good-downloads")
+    rows = _governor_sheets(t).join(good.select("download_id"), "download_id", "left_semi")
+    parsed = stored(spark, sheets.parse_sheets(rows, t.contests), "parsed-sheets")
+    counted = stored(spark, sheets.ingest_tally_sheets(rows, good, t.contests, parsed=parsed)["votes"], "download-votes")
+    town = F.concat("prov", F.lit("."), "sec").alias("muni_id")
+    registered = F.greatest(F.coalesce("registered", F.lit(0)), F.lit(0)).alias("registered")
+    places = sheets.turnout_fields(parsed).select("download_id", "table_id", town, registered)
+    expected = clean.distinct_turnout(t.turnout.where(F.col("contest") == GOVERNOR), ["prov", "sec", "registered"])
+    return timeline.project_final_count(counted, places, good, expected.select("round", "dept", "table_id", town, registered))
+
+
 def download_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Polling tables that a newer download of a feed added, withdrew or changed."""
     t = _tables(spark, root)
@@ -481,6 +500,13 @@ def tally_integrity_report(spark: SparkSession, root: str, out: str | None = Non
     return stored.select(*clean.K, "table_id", "rule", "detail")
 
 
+def published_tally_check(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Polling tables whose published votes agree with their workbooks, differ or are missing on one side."""
+    t = _tables(spark, root)
+    published = clean.distinct_votes(t.votes.where("votes >= 0"), ["party", "votes"])
+    return integrity.published_tally_check(published, refresh_stored_tallies(spark, root, store).where("votes >= 0"))
+
+
 # Keys, names and selectors
 
 
@@ -590,6 +616,14 @@ def publish_round_results_documents(spark: SparkSession, root: str, out: str | N
     return publish.published_values(spark, base)
 
 
+def publish_map_tiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publishes round-1 venue results as map tiles and lists the tiles."""
+    t = _tables(spark, root)
+    tc, tally = _clean(t, ["venue_name"], round=1)
+    venues = results.venue_results(tc, tally, geo.venue_points(t.venue_layer), t.contests)
+    return tiles.publish_map_tiles(spark, _out(spark, "map-tiles", out), venues.select(*results.VENUE_RESULT_COLUMNS))
+
+
 def publish_governor_view(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _tables(spark, root)
     tc, tally = _clean(t, round=1, contest=GOVERNOR)
@@ -794,3 +828,10 @@ def venue_territory_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether each mapped venue lies in the municipality that its tallies name."""
     t = _tables(spark, root)
     return placement.venue_territory_check(t.turnout, geo.venue_points(t.venue_layer), t.muni_layer)
+
+
+def past_election_swing(spark: SparkSession, root: str) -> DataFrame:
+    """How far each party gained or lost in every municipality since each earlier election to the same office."""
+    t = _tables(spark, root)
+    past = history.past_results(t.history_lines, history.flatten_catalog(t.catalog))
+    return comparisons.past_election_swing(past, clean.counted_votes(_only(t.votes, {"round": 1}), t.contests), t.contests)

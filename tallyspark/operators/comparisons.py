@@ -7,9 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions import ratio
+from tallyspark.functions import ratio, strip_zeros
 from tallyspark.functions.text import party_key
 from tallyspark.operators.clean import K
+from tallyspark.operators.history import PAST_RESULTS_SQL
 
 GOVERNOR, MAYOR = "gobernador-a", "alcaldesaalcalde"
 UNLIKELY = 0.001
@@ -81,6 +82,32 @@ def unusual_tables(votes: DataFrame, unlikely: float = UNLIKELY) -> DataFrame:
     return judged.withColumn("unusual", unusual)
 
 
+def past_election_swing(past: DataFrame, votes: DataFrame, contests: DataFrame) -> DataFrame:
+    """Each party's share in a municipality in every past election to the same office, and its share today.
+
+    ``past`` are long past results with the name of their subprocess, ``votes`` counted
+    vote rows. A municipality needs votes on both sides, and a party votes on either.
+    ``volatility`` is half the sum of all changes of share in the municipality.
+    """
+    offices = contests.select(F.col("contest").alias("subprocess"), F.col("slug").alias("contest"))
+    place = ["file_id", "contest", "year", "muni_id"]
+    before = past.where("votes >= 0 and muni_code is not null").join(F.broadcast(offices), "subprocess")
+    before = before.select("file_id", "contest", "year", strip_zeros("muni_code").alias("muni_id"), party_key("option").alias("party"), "votes")
+    before = before.where("party != ''").groupBy(*place, "party").agg(F.sum("votes").alias("before"))
+    today = votes.where("round = 1").select("contest", "muni_id", party_key("party").alias("party"), "votes")
+    today = today.where("party != ''").groupBy("contest", "muni_id", "party").agg(F.sum("votes").alias("now"))
+    here = before.select(*place).distinct().join(today, ["contest", "muni_id"])
+    sides = before.withColumn("now", F.lit(0).cast("long")).unionByName(here.withColumn("before", F.lit(0).cast("long")))
+    parties = sides.groupBy(*place, "party").agg(F.sum("before").alias("before"), F.sum("now").alias("now"))
+    municipality = Window.partitionBy("file_id", "contest", "muni_id")
+    totals = parties.withColumns({"all_before": F.sum("before").over(municipality), "all_now": F.sum("now").over(municipality)}).where("all_before > 0 and all_now > 0")
+    # Summed in whole numbers, as in split_tickets.
+    apart = F.sum(F.abs(F.col("before").cast("decimal(18,0)") * F.col("all_now") - F.col("now").cast("decimal(18,0)") * F.col("all_before"))).over(municipality)
+    volatility = apart.cast("double") / (2.0 * F.col("all_before") * F.col("all_now"))
+    shares = totals.select(*place, "party", ratio("before", "all_before").alias("past_share"), ratio("now", "all_now").alias("share"), volatility.alias("volatility"))
+    return shares.where("past_share > 0 or share > 0")
+
+
 # Reference SQL (DuckDB), after the cleaned-table prefix.
 SPLIT_TICKETS_SQL = """
 , l AS (SELECT dept, muni_id, contest, regexp_replace(upper(strip_accents(party)), '\\s+', '', 'g') AS party, votes
@@ -92,3 +119,20 @@ SELECT dept, muni_id, party, g / tg AS governor_share, m / tm AS mayor_share,
        sum(abs(g / tg - m / tm)) OVER (PARTITION BY dept, muni_id) / 2 AS split_share
 FROM t WHERE tg > 0 AND tm > 0
 """
+
+PAST_ELECTION_SWING_SQL = PAST_RESULTS_SQL + """
+, b AS (SELECT p.file_id, r.slug AS contest, p.year, ltrim(p.muni_code, '0') AS muni_id,
+               upper(trim(regexp_replace(strip_accents(p.option), '\\s+', ' ', 'g'))) AS party, sum(p.votes) AS v
+        FROM past p JOIN contest_registry r ON r.contest = p.subprocess WHERE p.votes >= 0 AND p.muni_code IS NOT NULL GROUP BY ALL),
+n AS (SELECT contest, CAST(dept * 10000 + prov * 100 + sec AS VARCHAR) AS muni_id,
+             upper(trim(regexp_replace(strip_accents(party), '\\s+', ' ', 'g'))) AS party, sum(votes) AS v
+      FROM (SELECT DISTINCT * FROM mesa_votes) WHERE round = 1 AND votes >= 0 GROUP BY ALL),
+bt AS (SELECT file_id, contest, year, muni_id, sum(v) AS total FROM b GROUP BY ALL HAVING sum(v) > 0),
+nt AS (SELECT contest, muni_id, sum(v) AS total FROM n GROUP BY ALL HAVING sum(v) > 0),
+u AS (SELECT bt.file_id, bt.contest, bt.year, bt.muni_id, bt.total AS tb, nt.total AS tn FROM bt JOIN nt USING (contest, muni_id)),
+k AS (SELECT u.*, b.party FROM u JOIN b USING (file_id, muni_id) UNION SELECT u.*, n.party FROM u JOIN n USING (contest, muni_id)),
+s AS (SELECT k.file_id, k.contest, k.year, k.muni_id, k.party, coalesce(b.v, 0) / tb AS past_share, coalesce(n.v, 0) / tn AS share
+      FROM k LEFT JOIN b USING (file_id, muni_id, party) LEFT JOIN n ON n.contest = k.contest AND n.muni_id = k.muni_id AND n.party = k.party)
+SELECT *, sum(abs(past_share - share)) OVER (PARTITION BY file_id, muni_id) / 2 AS volatility FROM s
+WHERE past_share > 0 OR share > 0
+"""

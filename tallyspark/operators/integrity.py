@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.text import party_key
 from tallyspark.operators.clean import COUNTS, K, TURNOUT_KEY, VOTES_KEY
+from tallyspark.operators.downloads import REFRESH_TALLY_SNAPSHOTS_SQL
+from tallyspark.sources.sheets import INGEST_TALLY_SHEETS_SQL
 
 
 def read_tallies(turnout: DataFrame, votes: DataFrame) -> DataFrame:
@@ -88,6 +91,23 @@ def tally_integrity_report(turnout: DataFrame, votes: DataFrame) -> DataFrame:
     return out.filter(F.col("detail") > 0).withColumn("detail", F.col("detail").cast("long"))
 
 
+def published_tally_check(published: DataFrame, workbook: DataFrame) -> DataFrame:
+    """Whether the published votes of each polling table agree with those of its workbook.
+
+    Both are vote rows without NULL or negative votes. ``difference`` adds up how far the
+    two sides are apart for each party, so votes moved between parties show as well.
+    """
+    sides = [rows.select(*TURNOUT_KEY, party_key("party").alias("party"), F.lit(side).alias("side"), "votes") for side, rows in (("published", published), ("workbook", workbook))]
+    votes_of = lambda side: F.sum(F.when(F.col("side") == side, F.col("votes")))
+    parties = sides[0].unionByName(sides[1]).where("party != ''").groupBy(*TURNOUT_KEY, "party").agg(votes_of("published").alias("p"), votes_of("workbook").alias("w"))
+    count = lambda c: F.coalesce(c, F.lit(0))
+    tables = parties.groupBy(*TURNOUT_KEY).agg(
+        F.sum("p").alias("p"), F.sum("w").alias("w"), F.sum(F.abs(count(F.col("p")) - count(F.col("w")))).alias("difference")
+    )
+    status = F.when(F.col("w").isNull(), "only_published").when(F.col("p").isNull(), "only_workbook").when(F.col("difference") == 0, "same").otherwise("different")
+    return tables.select(*TURNOUT_KEY, status.alias("status"), count(F.col("p")).alias("published_votes"), count(F.col("w")).alias("workbook_votes"), "difference")
+
+
 # Reference SQL (DuckDB) of the tally checks.
 READ_TALLIES_SQL = """
 WITH reg AS (SELECT slug FROM contest_registry),
@@ -130,3 +150,19 @@ checks AS (
   UNION ALL SELECT round, dept, contest, table_id, 'negative_votes', neg FROM vt)
 SELECT round, dept, contest, table_id, rule, CAST(detail AS BIGINT) AS detail FROM checks WHERE detail > 0
 """
+
+PUBLISHED_TALLY_CHECK_SQL = f"""
+WITH v AS (
+  SELECT round, dept, contest, table_id, party, votes, 1 AS side FROM (SELECT DISTINCT * FROM mesa_votes)
+  UNION ALL
+  SELECT i.round, i.dept, i.contest, i.table_id, i.party, i.votes, 2 FROM ({INGEST_TALLY_SHEETS_SQL}) i
+  SEMI JOIN ({REFRESH_TALLY_SNAPSHOTS_SQL}) c ON i.download_id = c.download_id),
+k AS (SELECT round, dept, contest, table_id, upper(trim(regexp_replace(strip_accents(party), '\\s+', ' ', 'g'))) AS party,
+             sum(votes) FILTER (side = 1) AS p, sum(votes) FILTER (side = 2) AS w FROM v WHERE votes >= 0 GROUP BY ALL)
+SELECT round, dept, contest, table_id,
+       CASE WHEN count(w) = 0 THEN 'only_published' WHEN count(p) = 0 THEN 'only_workbook'
+            WHEN bool_and(coalesce(p, 0) = coalesce(w, 0)) THEN 'same' ELSE 'different' END AS status,
+       CAST(coalesce(sum(p), 0) AS BIGINT) AS published_votes, CAST(coalesce(sum(w), 0) AS BIGINT) AS workbook_votes,
+       CAST(sum(abs(coalesce(p, 0) - coalesce(w, 0))) AS BIGINT) AS difference
+FROM k WHERE party <> '' GROUP BY round, dept, contest, table_id
+"""

@@ -18,7 +18,7 @@ from tallyspark.operators.history import (
     READ_HISTORICAL_SQL,
     UNPIVOT_OPTIONS_SQL,
 )
-from tallyspark.operators.integrity import READ_TALLIES_SQL, TALLY_INTEGRITY_REPORT_SQL
+from tallyspark.operators.integrity import PUBLISHED_TALLY_CHECK_SQL, READ_TALLIES_SQL, TALLY_INTEGRITY_REPORT_SQL
 from tallyspark.operators.runoff import (
     MISSING_FINALISTS_SQL,
     MOCK_RUNOFF_TALLIES_SQL,
@@ -46,7 +46,7 @@ from tallyspark.operators.downloads import (
     STREAM_TALLY_REFRESH_SQL,
 )
 from tallyspark.operators.geo import LOAD_GEO_LAYERS_SQL, MAPPABLE_VENUES_SQL, VENUE_POINTS_SQL
-from tallyspark.operators.comparisons import SPLIT_TICKETS_SQL
+from tallyspark.operators.comparisons import PAST_ELECTION_SWING_SQL, SPLIT_TICKETS_SQL
 from tallyspark.operators.timeline import COUNT_TIMELINE_SQL, DOWNLOAD_REVISIONS_SQL
 from tallyspark.operators.turnout import (
     ATTACH_SCOPE_SQL,
@@ -95,6 +95,7 @@ from tallyspark.plans.results import (
 
 PUBLISHED = PUBLISHED_SQL
 
+from tallyspark.plans.tiles import PUBLISH_MAP_TILES_SQL
 from tallyspark.jobs import FILTER_DRILLDOWN_SQL
 from tallyspark.streaming.batches import STREAM_TALLY_REFRESH_BATCHES_SQL
 from tallyspark.streaming.refresh import STREAM_LIVE_TURNOUT_SQL
@@ -175,5 +176,8 @@ ORACLE_SQL: dict[str, str] = {
     "count_timeline": COUNT_TIMELINE_SQL,
     "download_revisions": DOWNLOAD_REVISIONS_SQL,
     "split_tickets": CLEAN_TALLIES_SQL + SPLIT_TICKETS_SQL,
+    "past_election_swing": PAST_ELECTION_SWING_SQL,
+    "published_tally_check": PUBLISHED_TALLY_CHECK_SQL,
+    "publish_map_tiles": CLEAN_TALLIES_SQL + PUBLISH_MAP_TILES_SQL,
     "admin_options": CLEAN_TALLIES_SQL + ADMIN_OPTIONS_SQL,
 }

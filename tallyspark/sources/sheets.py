@@ -133,16 +133,19 @@ def split_turnout_votes(sheet_rows: DataFrame, contests: DataFrame) -> tuple[Dat
     Returns ``(turnout, votes)``.
     """
     rows = with_contest(data_rows(sheet_rows), contests)
+    return turnout_fields(rows), party_cells(rows)
+
+
+def turnout_fields(rows: DataFrame) -> DataFrame:
+    """The fixed-schema turnout row of each parsed data row; a missing or unreadable number is NULL."""
     cells = rows.select("download_id", "contest", "sheet", "row_no", *[named_cell(src).alias(out) for out, src, _ in TURNOUT_FIELDS])
-    turnout = cells.select(
+    return cells.select(
         "download_id",
         "contest",
         "sheet",
         "row_no",
         *[whole_number(out).try_cast(kind).alias(out) for out, _, kind in TURNOUT_FIELDS],
     )
-    votes = party_cells(rows)
-    return turnout, votes
 
 
 def party_cells(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.operators import clean, comparisons, placement
+from tallyspark.operators import clean, comparisons, integrity, placement
 
 from helpers import VOTES_SCHEMA, vote_row
 
@@ -65,3 +65,27 @@ def test_cells_change_nothing(spark):
     turnout = spark.createDataFrame([(1, i, 1, 1, 1) for i in range(100)], "dept int, loc long, venue int, prov int, sec int")
     small, large = (sorted(map(str, placement.venue_territory_check(turnout, points, layer, cell).collect())) for cell in (0.1, 100.0))
     assert small == large
+
+
+def test_shares_of_past_elections_and_today(spark):
+    past = [(1, "A b", 30, "010101", 2015, "gobernador"), (1, "B", 10, "010101", 2015, "gobernador"), (1, "á  B", 10, "10101", 2015, "gobernador"), (1, "B", 5, "10102", 2015, "gobernador")]
+    past += [(2, "A B", 5, None, 2010, "gobernador"), (2, "A B", -5, "10101", 2010, "gobernador"), (2, "Z", 5, "10101", None, "gobernador"), (3, "A B", 5, "10101", 2010, "senadores")]
+    long = spark.createDataFrame(past, "file_id long, option string, votes long, muni_code string, year int, subprocess string")
+    offices = spark.createDataFrame([("gobernador", "gobernador-a")], "contest string, slug string")
+    today = [vote_row(1, "A B", 10, 1), vote_row(2, "C", 30, 2), vote_row(3, "D", 0, 3), vote_row(4, "C", 90, 2, round=2)]
+    rows = comparisons.past_election_swing(long, clean.counted_votes(spark.createDataFrame(today, VOTES_SCHEMA)), offices).collect()
+    found = {(r.file_id, r.muni_id, r.party): (r.contest, r.year, r.past_share, r.share, r.volatility) for r in rows}
+    old, older = ("gobernador-a", 2015), ("gobernador-a", None)
+    assert found == {
+        (1, "10101", "A B"): (*old, 0.8, 0.25, 0.75), (1, "10101", "B"): (*old, 0.2, 0.0, 0.75), (1, "10101", "C"): (*old, 0.0, 0.75, 0.75),
+        (2, "10101", "A B"): (*older, 0.0, 0.25, 1.0), (2, "10101", "C"): (*older, 0.0, 0.75, 1.0), (2, "10101", "Z"): (*older, 1.0, 0.0, 1.0),
+    }
+
+
+def test_published_votes_against_workbooks(spark):
+    schema = "round int, dept int, contest string, table_id long, party string, votes long"
+    side = lambda rows: spark.createDataFrame([(1, 1, "x", *r) for r in rows], schema)
+    published = side([(1, "A", 5), (1, "B", 3), (2, "Á ", 2), (2, "a", 3), (3, "A", 0), (5, "A", 1), (5, "B", 0)])
+    workbook = side([(1, "A", 3), (1, "B", 5), (2, "A", 5), (4, "A", 7), (5, "A", 1)])
+    found = {r.table_id: tuple(r)[4:] for r in integrity.published_tally_check(published, workbook).collect()}
+    assert found == {1: ("different", 8, 8, 4), 2: ("same", 5, 5, 0), 3: ("only_published", 0, 0, 0), 4: ("only_workbook", 0, 7, 7), 5: ("same", 1, 1, 0)}
