@@ -22,7 +22,7 @@ from tallyspark.sinks import parquet as parquet_sink
 from tallyspark.sinks import tallies as tally_sink
 from tallyspark.sources import sheets
 from tallyspark.sources.tables import Tables
-from tallyspark.streaming import batches
+from tallyspark.streaming import batches, venues
 
 GOVERNOR = governor.GOVERNOR
 
@@ -745,6 +745,23 @@ def stream_live_turnout(spark: SparkSession, root: str, store: str | None = None
     )
 
 
+def maintain_venue_results(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Brings stored venue results up to date with the envelopes and workbooks that landed."""
+    t = _tables(spark, root)
+    return venues.maintain_venue_results(
+        spark,
+        t.root,
+        t.downloads.schema,
+        t.root,
+        t.sheet_rows.schema,
+        geo.venue_points(t.venue_layer),
+        t.contests,
+        streaming.RefreshStore(_out(spark, "live-venues", store)),
+        envelope_glob="tally_downloads.parquet",
+        sheet_glob="sheet_rows.parquet",
+    )
+
+
 # Map page views
 
 

@@ -91,18 +91,18 @@ def with_file_positions(df: DataFrame) -> DataFrame:
     return df.withColumn("ballot_pos", F.min("ballot_pos").over(Window.partitionBy(*K, "party")))
 
 
-def scope_party_votes(tally: DataFrame, contests: DataFrame) -> DataFrame:
-    """Votes per contest scope and party, with the party's ballot position in its file."""
+def scope_party_votes(tally: DataFrame, contests: DataFrame, file_positions: bool = True) -> DataFrame:
+    """Votes per contest scope and party, with the party's ballot position in its file, or in the scope alone."""
     fine = scoped_tally(tally, contests)
     sp = fine.groupBy(*K, "scope_id", "party").agg(
         F.sum("votes").cast("long").alias("votes"), F.min("ballot_pos").alias("ballot_pos")
     )
-    return with_file_positions(sp)
+    return with_file_positions(sp) if file_positions else sp
 
 
-def scope_winners(tally: DataFrame, contests: DataFrame) -> DataFrame:
+def scope_winners(tally: DataFrame, contests: DataFrame, file_positions: bool = True) -> DataFrame:
     """The plurality winner of each contest scope with a positive total, and its share."""
-    sp = scope_party_votes(tally, contests)
+    sp = scope_party_votes(tally, contests, file_positions)
     agg = sp.groupBy(*K, "scope_id").agg(F.sum("votes").cast("long").alias("valid_votes"), best().alias("_best"))
     return agg.filter(F.col("valid_votes") > 0).select(
         *K,
@@ -151,10 +151,10 @@ def votes_of(parties: Column, party: Column) -> Column:
     return F.aggregate(picked, F.lit(0).cast("long"), lambda acc, p: acc + p["votes"])
 
 
-def winner_share_by_venue(tally: DataFrame, contests: DataFrame) -> DataFrame:
+def winner_share_by_venue(tally: DataFrame, contests: DataFrame, file_positions: bool = True) -> DataFrame:
     """The share that the scope's winner got at each venue, whether or not it won there."""
     venues = venue_summary(tally, contests).filter(F.col("valid_votes") > 0)
-    winners = scope_winners(tally, contests).select(*K, "scope_id", F.col("winner").alias("scope_winner"))
+    winners = scope_winners(tally, contests, file_positions).select(*K, "scope_id", F.col("winner").alias("scope_winner"))
     df = venues.join(winners, [*K, "scope_id"], "inner")
     wv = votes_of(F.col("_parties"), F.col("scope_winner"))
     return df.select(

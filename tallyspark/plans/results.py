@@ -43,16 +43,18 @@ def venue_results(
     *,
     keep_empty: bool = False,
     keep_unplaced: bool = False,
+    file_positions: bool = True,
 ) -> DataFrame:
     """Per venue and contest: five counts, valid rate, the scope winner's local share and coordinates.
 
     By default venues with no valid vote or no usable point are left out (they
     still count toward the scope winner). ``keep_empty`` keeps the former with
     rates 0 and ``keep_unplaced`` the latter with NULL coordinates. The counts
-    behind each ratio (``scope_winner_votes``) are kept for exact rounding.
+    behind each ratio (``scope_winner_votes``) are kept for exact rounding. A tie for
+    winner goes to the party that stands first in the whole file, or in the scope alone.
     """
     venues = venue_turnout(turnout)
-    share = winner_share_by_venue(votes, contests).select(
+    share = winner_share_by_venue(votes, contests, file_positions).select(
         *K, "venue_id", "valid_votes", "scope_winner_share", "scope_winner_votes"
     )
     df = venues.join(share, [*K, "venue_id"], "left").withColumn(
