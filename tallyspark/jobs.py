@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import venue_id
-from tallyspark.operators import clean, comparisons, downloads, geo, history, integrity, placement, ranking, runoff, territory, timeline, transfers, turnout, votes
+from tallyspark.operators import clean, comparisons, downloads, geo, history, integrity, placement, ranking, runoff, strongholds, territory, timeline, transfers, turnout, votes
 from tallyspark import streaming
 from tallyspark.plans import governor, maps, publish, results, tiles
 from tallyspark.session import run_dir, stored
@@ -852,3 +852,10 @@ def past_election_swing(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     past = history.past_results(t.history_lines, history.flatten_catalog(t.catalog))
     return comparisons.past_election_swing(past, clean.counted_votes(_only(t.votes, {"round": 1}), t.contests), t.contests)
+
+
+def party_strongholds(spark: SparkSession, root: str, near_km: float = strongholds.NEAR_KM) -> DataFrame:
+    """Groups of neighbouring venues where the same party won the governor vote."""
+    t = _tables(spark, root)
+    winners = votes.venue_winners(_tally(t, round=1, contest=GOVERNOR)).where(F.col("contest") == GOVERNOR)
+    return strongholds.party_strongholds(spark, winners, geo.venue_points(t.venue_layer), near_km)

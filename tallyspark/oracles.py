@@ -47,6 +47,7 @@ from tallyspark.operators.downloads import (
 )
 from tallyspark.operators.geo import LOAD_GEO_LAYERS_SQL, MAPPABLE_VENUES_SQL, VENUE_POINTS_SQL
 from tallyspark.operators.comparisons import PAST_ELECTION_SWING_SQL, SPLIT_TICKETS_SQL
+from tallyspark.operators.strongholds import PARTY_STRONGHOLDS_SQL
 from tallyspark.operators.timeline import COUNT_TIMELINE_SQL, DOWNLOAD_REVISIONS_SQL
 from tallyspark.operators.turnout import (
     ATTACH_SCOPE_SQL,
@@ -176,6 +177,7 @@ ORACLE_SQL: dict[str, str] = {
     "count_timeline": COUNT_TIMELINE_SQL,
     "download_revisions": DOWNLOAD_REVISIONS_SQL,
     "split_tickets": CLEAN_TALLIES_SQL + SPLIT_TICKETS_SQL,
+    "party_strongholds": PARTY_STRONGHOLDS_SQL,
     "past_election_swing": PAST_ELECTION_SWING_SQL,
     "published_tally_check": PUBLISHED_TALLY_CHECK_SQL,
     "publish_map_tiles": CLEAN_TALLIES_SQL + PUBLISH_MAP_TILES_SQL,
