@@ -12,6 +12,7 @@ from pyspark.sql import Window
 
 from tallyspark.functions import ratio
 from tallyspark.operators.clean import K
+from tallyspark.session import sized
 
 OTHERS = "otros"
 DEFAULT_TOP_N = 3
@@ -84,15 +85,14 @@ def fold_units(unit_votes: DataFrame, units: DataFrame, top: DataFrame) -> DataF
     unit ``(dept, unit_id)``; ``top`` is the output of :func:`top_parties`.
     Each unit gets exactly its department's top-N rows plus one ``otros`` row.
     """
-    top_keys = top.select("dept", "party", F.lit(True).alias("_top"))
-    tagged = unit_votes.join(top_keys, ["dept", "party"], "left")
+    others = units.select("dept").distinct().select("dept", F.lit(OTHERS).alias("party"), F.lit(False).alias("_top"))
+    slots = sized(top.select("dept", "party", F.lit(True).alias("_top")).unionByName(others), "top-parties")
+    tagged = unit_votes.join(slots.where("_top"), ["dept", "party"], "left")
     folded_party = F.when(F.col("_top"), F.col("party")).otherwise(F.lit(OTHERS))
     folded = tagged.groupBy("dept", "unit_id", folded_party.alias("party")).agg(
         F.sum("votes").cast("long").alias("votes")
     )
-    others = units.select("dept").distinct().withColumn("party", F.lit(OTHERS))
-    slots = top.select("dept", "party").unionByName(others)
-    grid = units.select("dept", "unit_id").distinct().join(slots, "dept", "inner")
+    grid = units.select("dept", "unit_id").distinct().join(slots.drop("_top"), "dept", "inner")
     return grid.join(folded, ["dept", "unit_id", "party"], "left").select(
         "dept", "unit_id", "party", F.coalesce("votes", F.lit(0)).cast("long").alias("votes")
     )

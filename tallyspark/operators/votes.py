@@ -17,6 +17,7 @@ from pyspark.sql import Window
 
 from tallyspark.functions import party_key, ratio, round_ratio
 from tallyspark.operators.clean import K, with_scope
+from tallyspark.session import sized
 
 
 def party_tally(votes: DataFrame) -> DataFrame:
@@ -119,6 +120,7 @@ def venue_winners(tally: DataFrame) -> DataFrame:
     vp = tally.groupBy(*K, "venue_id", "party").agg(F.sum("votes").cast("long").alias("votes"))
     # One row per ballot line: a window over venues would put a party's venues in one task.
     lines = tally.groupBy(*K, "party").agg(F.min("ballot_pos").alias("ballot_pos")).toDF(*(f"_{c}" for c in [*K, "party"]), "ballot_pos")
+    lines = sized(lines, "ballot-lines")
     vp = vp.join(lines, reduce(and_, (vp[c].eqNullSafe(lines[f"_{c}"]) for c in [*K, "party"])), "left")
     agg = vp.groupBy(*K, "venue_id").agg(F.sum("votes").cast("long").alias("valid_votes"), best().alias("_best"))
     has = F.col("valid_votes") > 0
@@ -155,7 +157,7 @@ def winner_share_by_venue(tally: DataFrame, contests: DataFrame, file_positions:
     """The share that the scope's winner got at each venue, whether or not it won there."""
     venues = venue_summary(tally, contests).filter(F.col("valid_votes") > 0)
     winners = scope_winners(tally, contests, file_positions).select(*K, "scope_id", F.col("winner").alias("scope_winner"))
-    df = venues.join(winners, [*K, "scope_id"], "inner")
+    df = venues.join(sized(winners, "scope-winners"), [*K, "scope_id"], "inner")
     wv = votes_of(F.col("_parties"), F.col("scope_winner"))
     return df.select(
         *K,

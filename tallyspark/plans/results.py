@@ -15,6 +15,7 @@ from tallyspark.operators.clean import CLEAN_TALLIES_SQL, K, registry
 from tallyspark.operators.ranking import party_ranking
 from tallyspark.operators.turnout import scope_turnout, venue_turnout
 from tallyspark.operators.votes import SHARES_CTE_SQL, scope_winners, sparse_shares, winner_share_by_venue
+from tallyspark.session import sized
 
 VENUE_RESULT_COLUMNS = [
     "round",
@@ -160,7 +161,7 @@ def party_share_table(votes: DataFrame, contests: DataFrame) -> DataFrame:
     )
     return (
         shares.withColumn("scope_level", registry(contests).scope_level())
-        .join(ranking.select("round", "contest", "party", F.col("rank").alias("party_rank")), ["round", "contest", "party"], "left")
+        .join(sized(ranking.select("round", "contest", "party", F.col("rank").alias("party_rank")), "ranking"), ["round", "contest", "party"], "left")
         .select(*K, "scope_level", "level", "unit_id", "party", "share", "party_rank")
     )
 

@@ -74,3 +74,12 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def sized(df: DataFrame, name: str) -> DataFrame:
+    """A summary table stored before it is joined, so that its size is known when the join is planned.
+
+    Spark then broadcasts it if it is small enough (``spark.sql.autoBroadcastJoinThreshold``),
+    and the larger table needs no shuffle; a summary that outgrows this is shuffled as usual.
+    """
+    return stored(df.sparkSession, df, name)

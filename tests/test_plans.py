@@ -68,3 +68,9 @@ def test_hull_reduces_points_in_every_partition_before_merging(spark):
     plan = formatted_plan(jobs.hull_centroid(spark, data_dir("sf0.01")))
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" in plan
     assert plan.index("FlatMapGroupsInPandas") < plan.index("MapInPandas")
+
+
+def test_venues_meet_small_tables_without_a_shuffle(spark):
+    """Scope winners are small, so they are sent to the venues rather than venues dealt out by scope."""
+    plan = jobs.winner_share_by_venue(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "scope_id" not in "".join(line for line in plan.splitlines() if "hashpartitioning" in line)
