@@ -154,6 +154,20 @@ def test_sheets_count_whether_they_land_with_or_after_their_download(spark, scra
     assert seen == [[(1, 2, 200)], [(1, 2, 200), (2, 1, 100)]]
 
 
+def _landed_tables(spark, folder):
+    """One made-up download and its sheet, each table as a folder of part files."""
+    down = _downloads(spark, [(1, 1, 1, 10, dt.datetime(2026, 4, 1, 12), None, 5, None, None)])
+    down.write.parquet(f"{folder}/tally_downloads.parquet")
+    spark.createDataFrame(_made_up_sheet(1, [11, 12]), SHEET_SCHEMA).repartition(2).write.parquet(f"{folder}/sheet_rows.parquet")
+    return write_case(spark, folder)
+
+
+def test_live_results_read_tables_of_several_files(spark, scratch_dir):
+    folder = _landed_tables(spark, scratch_dir)
+    assert rows_of(jobs.stream_live_turnout(spark, folder).select("dept", "counted_tables", "registered")) == [(1, 2, 200)]
+    assert rows_of(jobs.maintain_venue_results(spark, folder).select("dept", "venue_id", "registered")) == [(1, "7.1", 200)]
+
+
 def test_unreadable_codes_and_counts_are_quarantined(spark):
     # Made-up cells: a code that is no number, a count that is none, and one beyond an int.
     rows = _made_up_sheet(1, ["x1", 12]) + _made_up_sheet(2, [13], registered="many") + _made_up_sheet(3, ["3000000000", " "])
