@@ -168,6 +168,13 @@ def test_live_results_read_tables_of_several_files(spark, scratch_dir):
     assert rows_of(jobs.maintain_venue_results(spark, folder).select("dept", "venue_id", "registered")) == [(1, "7.1", 200)]
 
 
+def test_stored_tallies_read_tables_of_several_files(spark, scratch_dir):
+    folder = _landed_tables(spark, scratch_dir)
+    got = jobs.stream_tally_refresh(spark, folder, f"{scratch_dir}/store")
+    assert rows_of(got.select("feed_id", "download_id")) == [(10, 1)]
+    assert rows_of(feed_store.stored_table(spark, f"{scratch_dir}/store").select("table_id", "votes")) == [(11, 5), (12, 5)]
+
+
 def test_unreadable_codes_and_counts_are_quarantined(spark):
     # Made-up cells: a code that is no number, a count that is none, and one beyond an int.
     rows = _made_up_sheet(1, ["x1", 12]) + _made_up_sheet(2, [13], registered="many") + _made_up_sheet(3, ["3000000000", " "])
