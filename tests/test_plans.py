@@ -74,3 +74,15 @@ def test_venues_meet_small_tables_without_a_shuffle(spark):
     """Scope winners are small, so they are sent to the venues rather than venues dealt out by scope."""
     plan = jobs.winner_share_by_venue(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "scope_id" not in "".join(line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
+@pytest.mark.parametrize("cleaned", ["counted_votes", "clean_turnout"])
+def test_rows_are_dealt_out_by_their_number_before_copies_are_sought(spark, monkeypatch, cleaned):
+    """A task that sought copies among all rows it reads would need more memory the larger the table."""
+    t = Tables(spark, data_dir("sf0.001"))
+    rows = t.votes if cleaned == "counted_votes" else t.turnout
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 10)
+    df = getattr(clean, cleaned)(rows, t.contests)
+    assert df.rdd.getNumPartitions() > rows.count() // 20
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange") :]
