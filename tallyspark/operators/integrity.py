@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import party_key
-from tallyspark.operators.clean import COUNTS, K, TURNOUT_KEY, VOTES_KEY
+from tallyspark.operators.clean import COUNTS, K, TURNOUT_KEY, VOTES_KEY, dealt_out
 from tallyspark.operators.downloads import REFRESH_TALLY_SNAPSHOTS_SQL
 from tallyspark.sources.sheets import INGEST_TALLY_SHEETS_SQL
 
@@ -49,6 +49,8 @@ def read_tallies(turnout: DataFrame, votes: DataFrame) -> DataFrame:
 
 def tally_integrity_report(turnout: DataFrame, votes: DataFrame) -> DataFrame:
     """One row per polling table and broken rule, with a detail count, over every contest."""
+    turnout = dealt_out(turnout.select(*TURNOUT_KEY, *COUNTS), *TURNOUT_KEY)
+    votes = dealt_out(votes.select(*VOTES_KEY, "votes"), *TURNOUT_KEY)
     t = turnout.groupBy(*TURNOUT_KEY).agg(
         F.count(F.lit(1)).alias("_copies"),
         *[F.first(c, ignorenulls=False).alias(c) for c in COUNTS],

@@ -8,7 +8,7 @@ import io
 import pytest
 
 from tallyspark import jobs
-from tallyspark.operators import clean
+from tallyspark.operators import clean, integrity
 from tallyspark.sources.tables import Tables
 
 from conftest import data_dir
@@ -83,6 +83,12 @@ def test_rows_are_dealt_out_by_their_number_before_copies_are_sought(spark, monk
     rows = t.votes if cleaned == "counted_votes" else t.turnout
     monkeypatch.setattr(clean, "ROWS_PER_TASK", 10)
     df = getattr(clean, cleaned)(rows, t.contests)
-    assert df.rdd.getNumPartitions() > rows.count() // 20
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange") :]
+    assert df.rdd.getNumPartitions() > rows.count() // 20
+
+
+def test_integrity_checks_deal_rows_out_by_their_number(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    plan = integrity.tally_integrity_report(t.turnout, t.votes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
