@@ -92,3 +92,8 @@ def test_integrity_checks_deal_rows_out_by_their_number(spark):
     t = Tables(spark, data_dir("sf0.001"))
     plan = integrity.tally_integrity_report(t.turnout, t.votes)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_published_and_workbook_votes_are_dealt_out_by_their_number(spark):
+    plan = jobs.published_tally_check(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
