@@ -5,20 +5,26 @@ ballot order. Rows are range-partitioned on the file and admin columns, so a
 large file is spread over many tasks; each task writes its part of a file
 with that file's header line first, and the parts of a folder read back as one
 CSV. Empty cells mean "not on this ballot".
+
+Vote rows repeat their polling table's names, so they are brought together as one
+row per polling table first. Lines and headers are made where they are written,
+so that no text is moved between tasks that can be made there.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import slugify
-from tallyspark.operators.clean import K
+from tallyspark.operators.clean import ADMIN, K, TURNOUT_KEY, dealt_out, ranged_out
+from tallyspark.session import stored
 
 # Source names of the 10 admin columns, in file order, with our column names.
 ADMIN_COLUMNS = [
@@ -68,22 +74,28 @@ def dept_slugs(departments: DataFrame) -> DataFrame:
     return F.broadcast(departments.select("dept", slugify("dept_name").alias("dept_slug")).dropDuplicates(["dept"]))
 
 
-def vote_files(votes: DataFrame, departments: DataFrame) -> DataFrame:
+def ballots(votes: DataFrame) -> DataFrame:
+    """The vote rows of each polling table as one row: its admin columns and ``cells``, by party and ballot position. Copies count once."""
+    cells = F.array_sort(F.collect_set(F.struct("party", "ballot_pos", "votes")))
+    return dealt_out(votes.select(*K, *ADMIN, "party", "ballot_pos", "votes"), *TURNOUT_KEY).groupBy(*K, *ADMIN).agg(cells.alias("cells"))
+
+
+def vote_files(tables: DataFrame, departments: DataFrame) -> DataFrame:
     """One row per vote file: its department slug, header, number of polling tables and vote columns.
 
-    ``header`` names each party once. ``columns`` has a party as often as it
-    stands on one table's ballot, which is nearly always once.
+    ``tables`` are the polling tables of :func:`ballots`. ``header`` names each
+    party once. ``columns`` has a party as often as it stands on one table's
+    ballot, which is nearly always once.
     """
-    lines = votes.groupBy(*K, "table_id", "party").agg(F.min("ballot_pos").alias("_pos"), F.count(F.lit(1)).cast("int").alias("_lines"))
-    parties = lines.groupBy(*K, "party").agg(F.min("_pos").alias("_pos"), F.max("_lines").alias("_lines"))
+    own = F.col("cells.party")
+    nth = F.transform("cells", lambda c, i: F.struct(c["party"].alias("party"), c["ballot_pos"].alias("pos"), (i + 2 - F.array_position("_own", c["party"])).alias("nth")))
+    lines = tables.withColumn("_own", own).select(*K, F.inline(nth))
+    parties = lines.groupBy(*K, "party").agg(F.min("pos").alias("_pos"), F.max("nth").cast("int").alias("_lines"))
     ordered = parties.groupBy(*K).agg(F.array_sort(F.collect_list(F.struct("_pos", "party", "_lines"))).alias("_p"))
-    tables = lines.groupBy(*K).agg(F.countDistinct("table_id").alias("data_rows"))
+    counted = tables.select(*TURNOUT_KEY).distinct().groupBy(*K).agg(F.count(F.lit(1)).alias("data_rows"))
     admin = F.array(*[F.lit(src) for src, _ in ADMIN_COLUMNS])
-    repeated = F.transform(
-        "_p", lambda p: F.transform(F.sequence(F.lit(1), p["_lines"]), lambda nth: F.struct(p["party"].alias("party"), nth.alias("nth")))
-    )
     return (
-        ordered.join(tables, K, "inner")
+        ordered.join(counted, K, "inner")
         .join(dept_slugs(departments), "dept", "left")
         .select(
             *K[:2],
@@ -91,79 +103,90 @@ def vote_files(votes: DataFrame, departments: DataFrame) -> DataFrame:
             "contest",
             F.concat(admin, F.transform("_p", lambda e: e["party"])).alias("header"),
             "data_rows",
-            F.flatten(repeated).alias("columns"),
+            F.flatten(F.transform("_p", lambda e: F.array_repeat(e["party"], e["_lines"]))).alias("columns"),
         )
     )
 
 
-def wide_vote_lines(votes: DataFrame, files: DataFrame) -> DataFrame:
-    """Each polling table of a vote file as a CSV line in the file's column order."""
-    admin_cols = [ours for _, ours in ADMIN_COLUMNS]
-    per_table = votes.groupBy(*K, *admin_cols).agg(
-        F.array_sort(F.collect_list(F.struct("ballot_pos", "party", "votes"))).alias("_cells")
-    )
-    df = per_table.join(files.select(*K, "dept_slug", "columns"), K, "inner")
-
-    def count(column: F.Column) -> F.Column:
-        of_party = F.filter("_cells", lambda c: c["party"] == column["party"])
-        return F.try_element_at(of_party, column["nth"])["votes"]
-
-    cells = F.transform("columns", lambda c: _csv_cell(count(c)))
-    line = F.concat_ws(",", *[_csv_cell(c) for c in admin_cols], F.array_join(cells, ",", ""))
-    names = F.concat(F.array(*[F.lit(src) for src, _ in ADMIN_COLUMNS]), F.col("columns.party"))
-    header = F.array_join(F.transform(names, lambda name: _csv_cell(name)), ",")
-    return df.select(*FILE, *admin_cols, header.alias("_header"), line.alias("value"))
-
-
-def _with_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Puts each file's header line before its first line in this task, keeping the sorted order."""
+def _with_headers(batches: Iterator[pa.RecordBatch], header_of: Callable[[tuple], str]) -> Iterator[pa.RecordBatch]:
+    """Puts each file's header line before its first line in this task and numbers the lines in their sorted order."""
     last = None
-    base = 0
-    for pdf in batches:
-        if pdf.empty:
+    seq = 0
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        keys = pdf[FILE].astype(str).agg("\x1f".join, axis=1)
-        first = keys != keys.shift()
-        first.iloc[0] = keys.iloc[0] != last
-        last = keys.iloc[-1]
-        order = base + 2 * pd.RangeIndex(len(pdf)).to_numpy()
-        data = pdf[FILE].assign(seq=order + 1, value=pdf["value"].to_numpy())
-        heads = pdf.loc[first.to_numpy(), FILE].assign(
-            seq=order[first.to_numpy()], value=pdf.loc[first.to_numpy(), "_header"].to_numpy()
-        )
-        base += 2 * len(pdf)
-        yield pd.concat([heads, data], ignore_index=True).sort_values("seq", kind="stable")
-
-
-def write_csv_lines(lines: DataFrame, path: str, order: list[str]) -> None:
-    """Writes CSV lines partitioned by file, sorted by ``order`` within each file, headers first."""
-    ranged = lines.repartitionByRange(*FILE, *order).sortWithinPartitions(*FILE, *order)
-    with_headers = ranged.select(*FILE, "_header", "value").mapInPandas(
-        _with_headers, "round int, dept_slug string, contest string, seq long, value string"
+        same = np.ones(batch.num_rows - 1, bool)
+        for name in FILE:
+            codes = batch.column(name).dictionary_encode(null_encoding="encode").indices.to_numpy(zero_copy_only=False)
+            same &= codes[1:] == codes[:-1]
+        starts = [0, *(np.flatnonzero(~same) + 1).tolist()]
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            part = batch.slice(start, end - start)
+            file = tuple(part.column(name)[0].as_py() for name in FILE)
+            if file != last:
+                header = pa.array([header_of(file)], part.column("value").type)
+                yield pa.record_batch([*[part.column(name).slice(0, 1) for name in FILE], pa.array([seq], pa.int64()), header], [*FILE, "seq", "value"])
+                seq += 1
+                last = file
+            numbers = pa.array(np.arange(seq, seq + part.num_rows))
+            yield pa.record_batch([*[part.column(name) for name in FILE], numbers, part.column("value")], [*FILE, "seq", "value"])
+            seq += part.num_rows
+
+
+def write_csv_lines(lines: DataFrame, path: str, header_of: Callable[[tuple], str]) -> None:
+    """Writes CSV lines partitioned by file, sorted by the admin columns within each task, headers first."""
+    # Nothing may come between the sort and the headers: Spark drops a sort below a join.
+    ordered = lines.sortWithinPartitions(*FILE, *ADMIN).select(*FILE, "value")
+    with_headers = ordered.mapInArrow(
+        lambda batches: _with_headers(batches, header_of), "round int, dept_slug string, contest string, seq long, value string"
     )
     out = with_headers.sortWithinPartitions(*FILE, "seq").select(*FILE, "value")
     out.write.mode("errorifexists").partitionBy(*FILE).option("lineSep", LINE_END).text(path)
 
 
 def turnout_lines(turnout: DataFrame, departments: DataFrame) -> DataFrame:
-    """Each turnout row as a CSV line of the 10 admin columns and the 7 counts."""
+    """Each turnout row as a CSV line of the 10 admin columns and the 7 counts, in ranges of file and admin columns. Copies count once."""
     cols = [ours for _, ours in ADMIN_COLUMNS + COUNT_COLUMNS]
-    header = ",".join(src for src, _ in ADMIN_COLUMNS + COUNT_COLUMNS)
-    df = turnout.join(dept_slugs(departments), "dept", "left")
-    return df.select(
-        *FILE,
-        *[ours for _, ours in ADMIN_COLUMNS],
-        F.lit(header).alias("_header"),
-        F.concat_ws(",", *[_csv_cell(c) for c in cols]).alias("value"),
+    rows = turnout.join(dept_slugs(departments), "dept", "left").select(*FILE, "dept", *cols)
+    rows = ranged_out(rows, *FILE, *ADMIN).distinct()
+    return rows.select(*FILE, *ADMIN, F.concat_ws(",", *[_csv_cell(c) for c in cols]).alias("value"))
+
+
+def wide_vote_lines(tables: DataFrame, files: DataFrame) -> DataFrame:
+    """Each polling table of :func:`ballots` as a CSV line in its file's column order, in ranges of file and admin columns."""
+    rows = ranged_out(tables.join(F.broadcast(files.select(*K, "dept_slug")), K), *FILE, *ADMIN)
+    df = rows.join(F.broadcast(files.select(*K, "columns")), K).withColumn("_own", F.col("cells.party"))
+
+    # A party's nth line on a ballot stands in its nth column. Each count follows as many commas as it is columns after the one before.
+    placed = F.transform(
+        "cells",
+        lambda c, i: F.struct(
+            (F.array_position("columns", c["party"]) + i + 1 - F.array_position("_own", c["party"])).cast("int").alias("at"), c["votes"].alias("votes")
+        ),
     )
+    df = df.withColumn("_placed", F.array_sort(placed))
+    before = lambda i: F.coalesce(F.get("_placed", i - 1)["at"], F.lit(0))
+    counts = F.transform("_placed", lambda c, i: F.concat(F.repeat(F.lit(","), c["at"] - before(i)), F.coalesce(c["votes"].cast("string"), F.lit(""))))
+    rest = F.repeat(F.lit(","), F.size("columns") - F.element_at("_placed", -1)["at"])
+    line = F.concat(F.concat_ws(",", *[_csv_cell(c) for c in ADMIN]), F.array_join(counts, ""), rest)
+    return df.select(*FILE, *ADMIN, line.alias("value"))
+
+
+def vote_headers(files: DataFrame) -> dict[tuple, str]:
+    """The header line of each vote file: one per round, department and contest, so they are few."""
+    names = F.concat(F.array(*[F.lit(src) for src, _ in ADMIN_COLUMNS]), "columns")
+    lines = files.select(*FILE, F.array_join(F.transform(names, lambda name: _csv_cell(name)), ",").alias("line"))
+    return {tuple(row[:3]): row.line for row in lines.collect()}
 
 
 def write_tallies(turnout: DataFrame, votes: DataFrame, departments: DataFrame, path: str) -> DataFrame:
-    """Writes ``participacion`` and ``validos`` CSVs under ``path`` and returns the vote files written."""
-    order = [ours for _, ours in ADMIN_COLUMNS]
-    files = vote_files(votes, departments)
-    write_csv_lines(turnout_lines(turnout, departments), f"{path}/participacion", order)
-    write_csv_lines(wide_vote_lines(votes, files), f"{path}/validos", order)
+    """Writes ``participacion`` and ``validos`` CSVs under ``path`` and returns the vote files written. Copies of a row count once."""
+    spark = votes.sparkSession
+    tables = stored(spark, ballots(votes), "ballots")
+    files = stored(spark, vote_files(tables, departments), "vote-files")
+    turnout_header = ",".join(src for src, _ in ADMIN_COLUMNS + COUNT_COLUMNS)
+    write_csv_lines(turnout_lines(turnout, departments), f"{path}/participacion", lambda file: turnout_header)
+    write_csv_lines(wide_vote_lines(tables, files), f"{path}/validos", vote_headers(files).__getitem__)
     return files.drop("columns")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -231,6 +233,22 @@ def test_vote_files_round_trip_to_the_same_long_rows(spark, scratch_dir):
     assert rows_of(back.groupBy("contest", "table_id", "party").agg({"votes": "sum"})) == rows_of(expected)
 
 
+def test_polling_tables_are_sorted_into_vote_files_as_one_row_each(spark, scratch_dir):
+    """Vote rows repeat their polling table's names, so moving each of them would take many times the size of the files."""
+    root = data_dir("sf0.001")
+    votes = spark.read.parquet(os.path.join(root, "mesa_votes.parquet"))
+    assert tallies.ballots(votes).count() == votes.select("round", "dept", "contest", "table_id").distinct().count()
+    jobs.write_tallies(spark, root, f"{scratch_dir}/out")
+    for kind in ("participacion", "validos"):
+        parts = glob.glob(f"{scratch_dir}/out/{kind}/*/*/*/*.txt")
+        assert parts
+        for part in parts:
+            with open(part, newline="", encoding="utf-8") as lines:
+                header, *rows = list(csv.reader(lines))
+            provinces = [int(row[0]) for row in rows]
+            assert header[0] == "CodigoProvincia" and provinces == sorted(provinces)
+
+
 def test_vote_files_keep_repeated_parties_and_line_breaks(spark, scratch_dir):
     # Made-up ballots: party A stands on two lines of table 1, and a party's name has a line break.
     rows = [vote_row(1, "A", 5, 1), vote_row(1, "B\nC, \"D\"", 6, 2), vote_row(1, "A", 7, 3), vote_row(2, "A", 8, 1), vote_row(2, "E", None, 4)]
