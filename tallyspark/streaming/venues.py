@@ -45,7 +45,7 @@ def checked_rows(parsed: DataFrame) -> DataFrame:
     missing = F.array_contains(F.array(*[F.col(c).isNull() for c in CODES]), True)
     reason = F.when(unreadable, "unreadable_number").when(missing, "missing_code")
     parties = F.filter(filled, lambda c: ~c["name"].isin(sheets.FIXED_COLUMNS))
-    return rows.withColumns({"reason": reason, "parties": parties}).drop("_cells", "header")
+    return rows.withColumns({"reason": reason, "parties": parties}).drop("_cells", "header", "layout")
 
 
 def feed_sums(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +80,7 @@ def recount(spark: SparkSession, store: RefreshStore, sheet_schema: StructType,
         return
     # Rows can land twice.
     rows = landed.join(changed.select("download_id"), "download_id", "left_semi").dropDuplicates(["download_id", "sheet", "row_no"])
-    checked = checked_rows(sheets.parse_sheets(rows, contests)).join(changed.select("download_id", *PLACE), "download_id")
+    checked = checked_rows(sheets.with_contest(sheets.data_rows(rows), contests)).join(changed.select("download_id", *PLACE), "download_id")
     checked = stored(spark, checked, "checked-rows")
     bad = checked.where("reason is not null")
     bad.select("download_id", *K, "sheet", "row_no", "cells", "reason").write.parquet(f"{store.root}/quarantine/batch={batch}")

@@ -9,6 +9,7 @@ import pytest
 
 from tallyspark import jobs
 from tallyspark.operators import clean, integrity
+from tallyspark.sources import sheets
 from tallyspark.sources.tables import Tables
 
 from conftest import data_dir
@@ -97,3 +98,11 @@ def test_integrity_checks_deal_rows_out_by_their_number(spark):
 def test_published_and_workbook_votes_are_dealt_out_by_their_number(spark):
     plan = jobs.published_tally_check(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_columns_of_a_sheet_are_looked_up_once_per_header(spark):
+    """Looked up again for each data row, they took most of the time of reading the sheets."""
+    t = Tables(spark, data_dir("sf0.001"))
+    turnout, _ = sheets.split_turnout_votes(t.sheet_rows, t.contests)
+    plan = turnout._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" in plan and "array_position" not in plan[: plan.index("Join")]
