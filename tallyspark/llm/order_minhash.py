@@ -13,7 +13,9 @@ each bucket with the smallest id is compared with the others, by word alignment
 band that is as wide as the threshold allows. Verified links are closed to classes,
 which joins most copies of one text. What is left are buckets of several classes, such
 as texts that share a passage. Within those, word counts of all texts of different
-classes are compared, and only pairs that can be similar go on to alignment. So every
+classes are compared, and only pairs that can be similar go on to alignment. First by
+bins, which is fast, then word by word: long texts fill every bin alike, so bins alone
+would send nearly all pairs of a group with a long common passage to alignment. So every
 pair of a bucket is either in one class or compared, and classes do not depend on the
 order of ids.
 """
@@ -45,6 +47,8 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.
 LAST = np.uint64(2**64 - 1)
 # Word counts are compared in so many bins before texts are aligned.
 BINS = 128
+# Each first, second or later occurrence of a word has one of so many marks, a multiple of ``BINS``.
+MARKS = 1 << 16
 # So many texts of a bucket are compared with as many others at once.
 SLICE = 1024
 
@@ -84,17 +88,16 @@ def remainders(words: Sequence[int], threshold: float = SIMILARITY) -> set[int]:
 
 
 def sketch(words: np.ndarray, at: np.ndarray, tables: int = TABLES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(one row of ``tables`` sketches per text, number of words, words by bin) of the hashed words of texts; texts without words have zeros.
+    """(one row of ``tables`` sketches per text, number of words, marks of all words) of the hashed words of texts; texts without words have zeros.
 
-    The words of a text end before its place in ``at``. A bin counts up to 255 words.
+    The words of a text end before its place in ``at``.
     """
     counts = np.diff(at)
-    places = np.repeat(np.arange(len(counts)), counts) * BINS + (mix(words) % np.uint64(BINS)).astype(np.int64)
-    bins = np.minimum(np.bincount(places, minlength=len(counts) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
     out = np.zeros((len(counts), tables), dtype=np.uint64)
     full = np.flatnonzero(counts)
     if not len(full):
-        return out, counts, bins
+        return out, counts, np.zeros(0, dtype=np.uint16)
+    marks = (_labelled(words, np.repeat(np.arange(len(counts)), counts)) % np.uint64(MARKS)).astype(np.uint16)
     sizes = np.maximum(counts[full] - SHINGLE + 1, 1)
     begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     row = np.repeat(np.arange(len(full)), sizes)
@@ -122,7 +125,7 @@ def sketch(words: np.ndarray, at: np.ndarray, tables: int = TABLES) -> tuple[np.
             there = ordered[k] != LAST
             value = mix(value * np.uint64(0x100000001B3) + np.where(there, shingles[np.where(there, ordered[k], 0).astype(np.int64)], np.uint64(k)))
         out[full, table] = value
-    return out, counts, bins
+    return out, counts, marks
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,14 +139,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if hasher is None or len(hasher.up) <= len(part):
                 hasher = Hasher(max(PIECE, len(part)))
             words, ends = _word_hashes(part, offsets[at : stop + 1] - offsets[at], hasher)
-            values, counts, bins = sketch(words, ends)
+            values, counts, marks = sketch(words, ends)
             keys = list(values.view(np.int64))
             for i in np.flatnonzero((counts > 0) & (counts <= SHORT)):
                 keys[i] = np.concatenate([keys[i], np.fromiter(remainders(words[ends[i] : ends[i + 1]].tolist()), np.int64)])
             sizes = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(sizes, pa.array(np.concatenate(keys)))
             rest = [batch.column(i).slice(at, stop - at) for i in (0, 2, 3)]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(counts), lists, pa.array([row.tobytes() for row in bins], pa.binary())], names=["doc", "h1", "h2", "n_words", "sketch", "bins"])
+            yield pa.RecordBatch.from_arrays([*rest, pa.array(counts), lists, pa.array([marks[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], names=["doc", "h1", "h2", "n_words", "sketch", "marks"])
             at = stop
 
 
@@ -210,8 +213,29 @@ def _apart(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum(more, less)
 
 
-def _bins(column: pa.Array) -> np.ndarray:
-    return flat(column)[0].reshape(-1, BINS).astype(np.int16)
+def _marks(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The marks of all texts, joined, and the places at which texts begin and end."""
+    data, offsets = flat(column)
+    return np.frombuffer(data.tobytes(), np.uint16).astype(np.int64), offsets // 2
+
+
+def _bins(marks: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each text's words by bin. A bin counts up to 255 words."""
+    places = np.repeat(np.arange(len(ends) - 1), np.diff(ends)) * BINS + marks % BINS
+    return np.minimum(np.bincount(places, minlength=(len(ends) - 1) * BINS), 255).astype(np.int16).reshape(-1, BINS)
+
+
+def _in_common(marks: np.ndarray, ends: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each text of ``some``, the most words that it can have in common with each of ``others``, repeats included. Every text has words."""
+    sizes = ends[others + 1] - ends[others]
+    begins = np.cumsum(sizes) - sizes
+    theirs = marks[np.repeat(ends[others] - begins, sizes) + np.arange(sizes.sum())]
+    common = np.empty((len(some), len(others)), dtype=np.int64)
+    for i, one in enumerate(some):
+        own = np.zeros(MARKS, dtype=np.int32)
+        own[marks[ends[one] : ends[one + 1]]] = 1
+        common[i] = np.add.reduceat(own[theirs], begins)
+    return common
 
 
 def _possible(threshold: float):
@@ -220,7 +244,7 @@ def _possible(threshold: float):
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             longer = np.maximum(batch.column(2).to_numpy(), batch.column(3).to_numpy())
-            apart = _apart(_bins(batch.column(4)), _bins(batch.column(5)))
+            apart = _apart(_bins(*_marks(batch.column(4))), _bins(*_marks(batch.column(5))))
             yield batch.select([0, 1]).filter(pa.array(apart <= (1 - threshold) * longer + 1e-9))
 
     return pairs
@@ -231,15 +255,22 @@ def _possible_in_slices(threshold: float):
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
         first, n_words, kind = (rows.column(c).to_numpy() for c in ("first", "n_words", "class"))
-        side, bins = rows.column("side").to_numpy(), _bins(rows.column("bins").combine_chunks())
+        side, (marks, ends) = rows.column("side").to_numpy(), _marks(rows.column("marks").cast(pa.large_binary()).combine_chunks())
+        bins = _bins(marks, ends)
         a, b, step = [], [], 64
         others = np.flatnonzero(side != 0)
         for at in range(0, int((side != 1).sum()), step):
             some = np.flatnonzero(side != 1)[at : at + step]
-            near = _apart(bins[some][:, None], bins[others][None]) <= (1 - threshold) * np.maximum(n_words[some][:, None], n_words[others][None]) + 1e-9
-            x, y = np.nonzero(near & (kind[some][:, None] != kind[others][None]))
+            longer = np.maximum(n_words[some][:, None], n_words[others][None])
+            most = (1 - threshold) * longer + 1e-9
+            near = (_apart(bins[some][:, None], bins[others][None]) <= most) & (kind[some][:, None] != kind[others][None])
+            if not near.any():
+                continue
+            left = np.ix_(near.any(axis=1), near.any(axis=0))
+            some, met = some[near.any(axis=1)], others[near.any(axis=0)]
+            x, y = np.nonzero(near[left] & (longer[left] - _in_common(marks, ends, some, met) <= most[left]))
             a.append(first[some[x]])
-            b.append(first[others[y]])
+            b.append(first[met[y]])
         a, b = (np.concatenate([*x, np.zeros(0, np.int64)]) for x in (a, b))
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
@@ -268,7 +299,7 @@ def _sliced(members: DataFrame, counts: DataFrame) -> DataFrame:
     dealt = members.join(deals, "value").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("deals") - 1)))
     side = F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int"))
     placed = dealt.select("value", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "first", "class", side.alias("side"))
-    return placed.join(counts, "first").select("value", "row", "column", "first", "class", "side", "n_words", "bins").repartition("value", "row", "column").sortWithinPartitions("value", "row", "column")
+    return placed.join(counts, "first").select("value", "row", "column", "first", "class", "side", "n_words", "marks").repartition("value", "row", "column").sortWithinPartitions("value", "row", "column")
 
 
 def _aligned(spark: SparkSession, possible: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -284,11 +315,11 @@ def _links(spark: SparkSession, firsts: DataFrame, texts: DataFrame, threshold:
     buckets = firsts.select("first", "n_words", F.explode("sketch").alias("value"))
     shared = buckets.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
     members = stored(spark, buckets.join(shared, "value"), "buckets")
-    counts = firsts.select("first", "n_words", "bins")
+    counts = firsts.select("first", "n_words", "marks")
     hubs = members.groupBy("value").agg(F.min(F.struct(F.col("first").alias("a"), F.col("n_words").alias("n"))).alias("hub")).select("value", "hub.*")
     met = members.join(hubs, "value").where((F.col("first") != F.col("a")) & (F.least("n_words", "n") >= threshold * F.greatest("n_words", "n") - 1e-9))
-    counted = met.select("a", F.col("first").alias("b")).distinct().join(counts.toDF("a", "n_a", "bins_a"), "a").join(counts.toDF("b", "n_b", "bins_b"), "b")
-    possible = counted.select("a", "b", "n_a", "n_b", "bins_a", "bins_b").mapInArrow(_possible(threshold), "a long, b long")
+    counted = met.select("a", F.col("first").alias("b")).distinct().join(counts.toDF("a", "n_a", "marks_a"), "a").join(counts.toDF("b", "n_b", "marks_b"), "b")
+    possible = counted.select("a", "b", "n_a", "n_b", "marks_a", "marks_b").mapInArrow(_possible(threshold), "a long, b long")
     links = _aligned(spark, stored(spark, possible, "pairs"), texts, threshold)
     roots = components(spark, links).toDF("first", "root")
     members = stored(spark, members.join(roots, "first", "left").select("value", "first", F.coalesce("root", "first").alias("class")), "buckets")
@@ -307,8 +338,8 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc"), docs[text_col].cast("binary").alias("body")).where("doc is not null")
     hashed = texts.select("doc", "body", F.xxhash64("body").alias("h1"), F.xxhash64(F.lit(1), "body").alias("h2"))
-    sketched = stored(spark, hashed.mapInArrow(_sketches, "doc long, h1 long, h2 long, n_words long, sketch array<long>, bins binary"), "sketches")
-    kept = [F.min_by(c, "doc").alias(c) for c in ("sketch", "bins", "n_words")]
+    sketched = stored(spark, hashed.mapInArrow(_sketches, "doc long, h1 long, h2 long, n_words long, sketch array<long>, marks binary"), "sketches")
+    kept = [F.min_by(c, "doc").alias(c) for c in ("sketch", "marks", "n_words")]
     firsts = stored(spark, sketched.where("n_words > 0").groupBy("h1", "h2").agg(F.min("doc").alias("first"), *kept), "texts")
     roots = components(spark, _links(spark, firsts, texts, threshold))
     copies = sketched.where("n_words > 0").select("doc", "h1", "h2", "n_words").join(firsts.select("h1", "h2", "first"), ["h1", "h2"])

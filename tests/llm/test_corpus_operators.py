@@ -125,6 +125,20 @@ def test_copies_that_only_resemble_their_original_share_its_class(spark, origina
     assert got == {i: i if i > 100 else 0 for i in range(121)}
 
 
+def test_long_texts_around_a_passage_are_told_apart_by_their_words():
+    rng = random.Random(3)
+    passage = prose(rng, 560)
+    texts = [f"{passage} {prose(rng, 190)}" for _ in range(30)]
+    texts += [" ".join([*texts[0].split()[:-100], prose(rng, 100)]), texts[0] + " " + passage[:50]]
+    columns = [pa.array(range(len(texts))), pa.array([t.encode() for t in texts]), pa.array([0] * len(texts)), pa.array([0] * len(texts))]
+    (found,) = order_minhash._sketches(iter([pa.RecordBatch.from_arrays(columns, names=["doc", "body", "h1", "h2"])]))
+    same = pa.array([0] * len(texts), pa.int64())
+    rows = [same, same, same, found["doc"], found["doc"], pa.array([2] * len(texts)), found["n_words"], found["marks"]]
+    batch = pa.RecordBatch.from_arrays(rows, names=["value", "row", "column", "first", "class", "side", "n_words", "marks"])
+    (pairs,) = order_minhash._possible_in_slices(0.8)(iter([batch]))
+    assert {tuple(pair.values()) for pair in pairs.to_pylist()} == {(0, 30), (0, 31), (30, 31)}
+
+
 @pytest.mark.parametrize("limit", [0, 500_000])
 def test_benchmark_words_are_found_with_and_without_a_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", limit)
