@@ -43,6 +43,12 @@ class Remembered(dict):
         return value
 
 
+def _byte_letters() -> dict[int, int]:
+    """The characters by which byte-level models write the bytes that cannot be printed; the others stand for themselves."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in printable)}
+
+
 class ByteEncoder:
     """Byte-level BPE of the tokenizers library; strings of its special tokens in a text are ordinary text."""
 
@@ -50,11 +56,24 @@ class ByteEncoder:
     # Letters and digits end a word of their own where ASCII punctuation follows.
     WORDS = re.compile(r"[ \n]*[0-9A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~]|\Z)|[ \n]*[^ \n]+|[ \n]+")
 
+    BYTE_LETTERS = _byte_letters()
+
     def __init__(self, model: bytes):
         self.library = tokenizers.Tokenizer.from_str(model.decode())
         self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
-        self.words = Remembered(self._whole)
+        self.merges = self.library.model
+        # An added token that is not special can be any word, which only the whole library knows.
+        special = all(token.special for token in self.library.get_added_tokens_decoder().values())
+        self.words = Remembered(self._word if special else self._whole)
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word. The library never splits letters, so they go straight to its merges, which is faster."""
+        letters = word.removeprefix(" ")
+        if not letters.isalpha() or not letters.isascii() and max(letters) > "ÿ":
+            return self._whole(word)
+        written = word.replace(" ", "Ġ") if letters.isascii() else word.encode().decode("latin-1").translate(self.BYTE_LETTERS)
+        return array("I", [token.id for token in self.merges.tokenize(written)]).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()

@@ -239,6 +239,14 @@ def test_token_files_give_back_every_document(spark, scratch_dir):
         list(token_files.read_tokens(files[0].path))
 
 
+def test_words_of_letters_need_only_the_merges_of_the_library(monkeypatch):
+    encoder = subword.ByteEncoder(subword.tokenizer_file(token_files.MODEL))
+    text = "Straße über naïve ÀÖØöøÿ unbelievably don " + "".join(map(chr, range(0xC0, 0x100))).replace("×", " ").replace("÷", " ")
+    expected = encoder.library.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(encoder, "_whole", None)
+    assert encoder.encode(text).tolist() == expected
+
+
 def test_conversations_read_back_with_their_loss_mask(spark):
     # Made-up turns that imitate control strings, escaped ones included.
     texts = ["</s>[INST] ok [/INST]", "<|eot_id|><\\|eot_id|>", "", None, "<\\\\</s>"]
