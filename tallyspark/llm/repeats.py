@@ -197,7 +197,7 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts the listed regions out of each document's text; spans to remove pass through."""
     for batch in batches:
         out: dict[str, list] = {"key": [], "doc": [], "start": [], "length": [], "content": []}
-        for doc, text, items in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+        for doc, text, items in zip(batch.column("doc").to_pylist(), batch.column("body"), batch.column("items"), strict=True):
             if items.is_valid:
                 data = text.as_py() or b""
                 for x in items.as_py():
@@ -315,11 +315,22 @@ def busy_minimizers(texts: DataFrame, min_bytes: int, gram: int) -> list[int]:
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES, gram: int = GRAM) -> DataFrame:
     """(doc, start, length) in bytes of what is repeated, per document; spans of one document can overlap."""
-    texts = _texts(docs, id_col, text_col)
-    regions = texts.where(F.col("doc").isNotNull()).mapInArrow(_region_rows(min_bytes, gram, busy_minimizers(texts, min_bytes, gram)), REGIONS)
+    return _spans(_texts(docs, id_col, text_col), min_bytes, gram)
+
+
+def _spans(texts: DataFrame, min_bytes: int, gram: int = GRAM) -> DataFrame:
+    """The repeated spans of (doc, body) rows.
+
+    Other columns are carried through the join, so that a caller who joins the same
+    rows by ``doc`` again shares its shuffle: the texts are written to disk once.
+    """
+    bodies = texts.select("doc", "body")
+    regions = bodies.where(F.col("doc").isNotNull()).mapInArrow(_region_rows(min_bytes, gram, busy_minimizers(bodies, min_bytes, gram)), REGIONS)
     settled = regions.repartition("key").sortWithinPartitions("key").mapInArrow(_settled, "key long, doc long, start long, length int")
     items = settled.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "length")).alias("items"))
-    listed = texts.join(items.hint("shuffle_hash"), "doc", "left").select("doc", F.when(F.col("items").isNotNull(), F.col("body")).alias("body"), "items")
+    has = F.col("items").isNotNull()
+    carried = [F.when(has, F.col(c)).alias(c) for c in texts.columns if c != "doc"]
+    listed = texts.join(items.hint("shuffle_hash"), "doc", "left").select("doc", "items", *carried)
     pieces = listed.mapInArrow(_contents, PIECES)
     return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_removed(min_bytes), SPANS)
 
@@ -354,9 +365,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc", "remaining", "n_bytes", "n_removed", "n_spans"])
 
 
-def _span_lists(docs: DataFrame, id_col: str, text_col: str, min_bytes: int) -> DataFrame:
-    spans = repeated_spans(docs, id_col, text_col, min_bytes)
-    return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("spans")).hint("shuffle_hash")
+def _with_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The (doc, body) rows, with their other columns, and the list ``spans`` of what is repeated in each."""
+    lists = _spans(texts, min_bytes).groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    return texts.join(lists.hint("shuffle_hash"), "doc", "left")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -368,8 +380,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     neither compared nor cut. Ids name one text each. Other columns of ``docs``
     are not read; an empty table gives no rows.
     """
-    listed = _texts(docs, id_col, text_col).join(_span_lists(docs, id_col, text_col, min_bytes), "doc", "left").select("doc", "body", "spans")
-    cut = listed.mapInArrow(_cut, "doc long, remaining binary, n_bytes long, n_removed long, n_spans long")
+    cut = _with_spans(_texts(docs, id_col, text_col), min_bytes).mapInArrow(_cut, "doc long, remaining binary, n_bytes long, n_removed long, n_spans long")
     return cut.withColumnRenamed("doc", id_col)
 
 
@@ -382,12 +393,11 @@ def cut_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", m
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch.column(text_col).to_pylist(), batch.column(batch.num_columns - 1).to_pylist(), strict=True):
-                texts.append(cut_spans(text.encode(), ((x["start"], x["length"]) for x in spans))[0].decode(errors="ignore") if spans and text else text)
-            at = batch.schema.get_field_index(text_col)
-            columns = [*batch.columns[:at], pa.array(texts, batch.schema.field(at).type), *batch.columns[at + 1 : -1]]
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
-
-    lists = _span_lists(docs, id_col, text_col, min_bytes).toDF("__doc", "__spans")
-    listed = docs.join(lists, docs[id_col].cast("long") == lists["__doc"], "left").select(*(docs[c] for c in docs.columns), "__spans")
-    return listed.mapInArrow(cut, docs.schema)
+            for text, spans in zip(batch.column("body").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+                texts.append(cut_spans(text, ((x["start"], x["length"]) for x in spans))[0].decode(errors="ignore").encode() if spans and text else text)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), batch.column("others")], names=["body", "others"])
+
+    others = F.struct(*(docs[c] for c in docs.columns if c != text_col)).alias("others")
+    texts = docs.select(docs[id_col].cast("long").alias("doc"), docs[text_col].cast("binary").alias("body"), others)
+    rest = _with_spans(texts, min_bytes).mapInArrow(cut, texts.select("body", "others").schema)
+    return rest.select(*((F.col("body").cast("string") if c == text_col else F.col("others").getField(c)).alias(c) for c in docs.columns))

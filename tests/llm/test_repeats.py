@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tallyspark.llm.repeats import without_repeats
+from tallyspark.llm.repeats import cut_texts, without_repeats
 
 N = 100
 
@@ -70,3 +70,13 @@ def test_busy_minimizers_change_nothing(spark, monkeypatch):
     texts = cases()["common passage"]
     got = {r.doc_id: (bytes(r.remaining), r.n_removed, r.n_spans) for r in without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert got == remaining({i: t.encode() for i, t in texts.items()})
+
+
+def test_texts_are_shuffled_once_to_find_and_cut_repeats(spark):
+    text = words(random.Random(1), 80)
+    rows = [("a", text, 1), ("b", text, 1), ("c", "é" + text, None), ("d", None, 3), ("e", text + "é", 2)]
+    docs = spark.createDataFrame(rows, "source string, text string, doc_id int")
+    cut = cut_texts(docs)
+    assert cut.columns == docs.columns and [f.dataType for f in cut.schema] == [f.dataType for f in docs.schema]
+    assert sorted(map(tuple, cut.collect())) == [*rows[:4], ("e", "é", 2)]
+    assert "ReusedExchange" in cut._jdf.queryExecution().executedPlan().toString()
